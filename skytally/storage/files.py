@@ -1,0 +1,58 @@
+"""Folder listings and small state files, on any file system that Spark can reach."""
+
+import secrets
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, location: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a pattern, in sorted order."""
+    file_system, path = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or ``None`` if there is no such file."""
+    file_system, path = locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = locate(spark, source)
+    if not file_system.rename(path, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
+def isolated_commit() -> dict[str, int]:
+    """Writer options that give an append a work folder of its own.
+
+    By default all writes to a path share one, and the next append would publish whatever a killed
+    application had left in it.
+    """
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbelow(2**31 - 1)}

@@ -1,0 +1,27 @@
+"""Submitting independent Spark actions side by side, so that small ones do not idle the cluster."""
+
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def for_each(
+    spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]
+) -> list[Result]:
+    """Run ``action`` on all items at once, in the caller's job group and scratch scope.
+
+    If any fails, the others are awaited before the failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+    return [future.result() for future in started]

@@ -1,0 +1,77 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skytally.storage import files
+
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the enclosing ``scratch_scope`` ends, or else until the application does.
+    """
+    folder = f"{_shared_root(spark).rstrip('/')}/skytally-{uuid.uuid4().hex}"
+    file_system, path = files.locate(spark, folder)
+    file_system.mkdirs(path)
+    made = _made_in_scope.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside the block, so that long jobs do not hoard them."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, write them to scratch space and return a scan of the copy.
+
+    This cuts the lineage and lets several plans share the work. It also gives the optimizer the
+    true size of the rows, which it needs to choose a join strategy before anything is shuffled.
+    """
+    spark = rows.sparkSession
+    location = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
+
+
+@contextmanager
+def cached(*frames: DataFrame) -> Iterator[None]:
+    """Cache DataFrames inside a block. Lineage is kept, so lost blocks are computed again."""
+    for frame in frames:
+        frame.persist()
+    try:
+        yield
+    finally:
+        for frame in frames:
+            frame.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skytally-"))
+    return context.getCheckpointDir()
