@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import POSITION, great_circle_km, is_on_earth
+from skytally.functions.geo import AIRPORT_POINT, POSITION, great_circle_km, is_on_earth
 from skytally.operators.enrich import active_flights
 from skytally.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
 from skytally.operators.sightings import SIGHTING_KEY, sightings
 from skytally.operators.spatial import CELL, Axis, earth_axes, in_own_cell, in_reachable_cells
 from skytally.storage.scratch import materialize
 
-_AIRFIELD = ("latitude_deg", "longitude_deg")
 _SPOT = ["snapshot_ts", *POSITION, "altitude"]
 
 
@@ -21,13 +20,14 @@ def nearest_airport_on_ground(
 
     It is the airfields that are copied to the cells around them, so each sighting makes one lookup.
     """
-    grounded = sightings(flights, "on_ground", *POSITION).where("on_ground = 1").where(is_on_earth())
+    seen = sightings(flights, "on_ground", *POSITION)
+    grounded = seen.where("on_ground = 1").where(is_on_earth())
     placed = in_own_cell(grounded, earth_axes(POSITION, within_km, 2 * within_km))
-    around = in_reachable_cells(airfields, earth_axes(_AIRFIELD, within_km, 2 * within_km))
+    around = in_reachable_cells(airfields, earth_axes(AIRPORT_POINT, within_km, 2 * within_km))
     candidate = F.when(F.col("distance_km") <= within_km, F.struct("distance_km", "airport_ident"))
     return (
         placed.join(broadcast_if_small(around), CELL, "left")
-        .withColumn("distance_km", great_circle_km(POSITION, _AIRFIELD))
+        .withColumn("distance_km", great_circle_km(POSITION, AIRPORT_POINT))
         .groupBy(*SIGHTING_KEY)
         .agg(F.min(candidate).alias("nearest"))
         .select(*SIGHTING_KEY, "nearest.airport_ident", "nearest.distance_km")
@@ -47,7 +47,9 @@ def close_aircraft(
         .where(is_on_earth() & F.col("altitude").isNotNull())
         .select("id", *_SPOT)
     )
-    spots = materialize(seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n")))
+    spots = materialize(
+        seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    )
     shared_spots = broadcast_if_small(spots.where("n > 1"))
     followers = seen.join(shared_spots, _SPOT).where("id != leader")
 
@@ -75,7 +77,8 @@ def _close_spots(spots: DataFrame, within_km: float, within_feet: int, tile_rows
     """For each spot, the other spots within both limits, their sightings and their distance."""
     # Absurd altitudes share the outermost cells, where doubles are still exact.
     height = F.expr("least(greatest(altitude, -1e12), 1e12)")
-    axes = [*earth_axes(POSITION, within_km, 6 * within_km), Axis(height, within_feet, 4 * within_feet)]
+    vertical = Axis(height, within_feet, 4 * within_feet)
+    axes = [*earth_axes(POSITION, within_km, 6 * within_km), vertical]
     other_position = ("other_latitude", "other_longitude")
     others = in_own_cell(spots, axes).toDF(
         "snapshot_ts", *other_position, "other_altitude", "other", "n", CELL

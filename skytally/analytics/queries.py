@@ -143,7 +143,8 @@ def approx_distinct_aircraft(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store daily fleet sketches, and estimate each airline's daily and weekly fleet from them."""
-    table = sketches.fleet_summary_table(spark, f"{output or scratch_folder(spark)}/fleet_summaries")
+    root = output or scratch_folder(spark)
+    table = sketches.fleet_summary_table(spark, f"{root}/fleet_summaries")
     table.overwrite_days(sketches.fleet_summaries(Dataset(spark, data_dir).flights()))
     return sketches.fleet_in_use(table.read())
 

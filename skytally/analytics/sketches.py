@@ -58,7 +58,7 @@ def fleet_in_use(summaries: DataFrame) -> DataFrame:
 def distance_quantiles(
     enriched: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99), accuracy: int = 2000
 ) -> DataFrame:
-    """Quantiles of route length per continent of origin, off by at most 1 / ``accuracy`` in rank."""
+    """Quantiles of route length by continent of origin, within 1 / ``accuracy`` in rank."""
     km = F.when(is_measured(), F.col("distance").cast("double"))
     quantiles = F.percentile_approx(km, [percent / 100 for percent in percents], accuracy)
     return (

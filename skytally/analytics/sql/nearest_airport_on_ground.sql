@@ -2,10 +2,12 @@
 -- uses: placed_sightings
 WITH airfields AS (
     SELECT ident,
-    CASE WHEN regexp_full_match(latitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    CASE WHEN regexp_full_match(
+             latitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
           AND isfinite(TRY_CAST(latitude_deg AS DOUBLE))
          THEN TRY_CAST(latitude_deg AS DOUBLE) END AS latitude,
-    CASE WHEN regexp_full_match(longitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    CASE WHEN regexp_full_match(
+             longitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
           AND isfinite(TRY_CAST(longitude_deg AS DOUBLE))
          THEN TRY_CAST(longitude_deg AS DOUBLE) END AS longitude
     FROM airports

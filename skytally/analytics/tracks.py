@@ -51,16 +51,19 @@ def destination_changes(flights: DataFrame) -> DataFrame:
 
 def flown_distance(flights: DataFrame, top_speed_kmh: float = 1500) -> DataFrame:
     """The length of each flight's observed track. Impossibly fast segments are counted instead."""
-    since, *start = [F.lag(name).over(along_flight()) for name in ("snapshot_ts", *POSITION)]
+    previous = {
+        f"previous_{name}": F.lag(name).over(along_flight()) for name in ("snapshot_ts", *POSITION)
+    }
     segments = (
         sightings(flights, *POSITION)
         .where(is_on_earth())
+        .withColumns(previous)
+        .where("previous_snapshot_ts IS NOT NULL")
         .select(
             "id",
-            great_circle_km(tuple(start), POSITION).alias("km"),
-            (minutes_between(since, "snapshot_ts") / 60).alias("hours"),
+            great_circle_km(("previous_latitude", "previous_longitude"), POSITION).alias("km"),
+            (minutes_between("previous_snapshot_ts", "snapshot_ts") / 60).alias("hours"),
         )
-        .where("hours IS NOT NULL")
     )
     jump = F.col("km") / F.col("hours") > top_speed_kmh
     return segments.groupBy("id").agg(

@@ -28,13 +28,13 @@ def continent_flows(enriched: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum(km).alias("km"), F.count(km).alias("n_measured")
     )
     flows = per_flight.cube(*ends).agg(
-        F.expr("decode(grouping_id(), 0, 'pair', 1, 'origin', 2, 'destination', 'total') breakdown"),
+        F.expr("decode(grouping_id(), 0, 'pair', 1, 'origin', 2, 'destination', 'total') AS kind"),
         F.sum("n").alias("n_rows"),
         F.count_distinct("id").alias("n_flights"),
         F.try_divide(F.sum("km"), F.sum("n_measured")).alias("distance_mean"),
     )
-    columns = ["breakdown", *ends, "n_rows", "n_flights", "distance_mean"]
-    return flows.where("n_rows > 0").select(*columns)
+    columns = ["kind AS breakdown", *ends, "n_rows", "n_flights", "distance_mean"]
+    return flows.where("n_rows > 0").selectExpr(*columns)
 
 
 def airline_daily_ranking(enriched: DataFrame) -> DataFrame:
@@ -107,6 +107,8 @@ def hourly_series(means: DataFrame, valid_hours: int = 2, trailing_hours: int =
 def traffic_density_grid(flights: DataFrame) -> DataFrame:
     """Airborne sightings and flights per day and one-degree cell."""
     seen = sightings(flights, "on_ground", "altitude", *POSITION)
+    # In floating point, one absurd altitude would swallow all the others.
+    exact_sum = F.sum(F.col("altitude").cast("decimal(19)"))
     return (
         active_flights(seen)
         .where(is_on_earth())
@@ -118,6 +120,6 @@ def traffic_density_grid(flights: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_sightings"),
             F.count_distinct("id").alias("n_flights"),
-            F.avg("altitude").alias("mean_altitude"),
+            F.try_divide(exact_sum.cast("double"), F.count("altitude")).alias("mean_altitude"),
         )
     )

@@ -1,4 +1,4 @@
-"""Distances and directions on a spherical Earth. Coordinates are in degrees."""
+"""Distances and directions on a spherical Earth."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 # The Earth's radius behind every published distance.
 EARTH_RADIUS_KM = 6373.0
 
-Point = tuple[Column | str, Column | str]
+# The names of the columns that hold a latitude and a longitude in degrees.
+Point = tuple[str, str]
 
-# Where a flight record keeps the aircraft's latitude and longitude.
+# Where a flight record keeps the aircraft's position.
 POSITION: Point = ("latitude", "longitude")
 
+# Where a lookup keeps an airport's position.
+AIRPORT_POINT: Point = ("latitude_deg", "longitude_deg")
+
 
 def great_circle_km(start: Point, end: Point, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """The haversine distance as a double; null if a coordinate is null.
@@ -19,35 +23,34 @@ def great_circle_km(start: Point, end: Point, radius_km: float = EARTH_RADIUS_KM
     Both roots are guarded, because a NaN would win every maximum.
     """
     (lat_a, lon_a), (lat_b, lon_b) = _radians(start), _radians(end)
-    spread = _haversine(lat_b - lat_a) + F.cos(lat_a) * F.cos(lat_b) * _haversine(lon_b - lon_a)
-    half_angle = F.atan2(F.sqrt(F.abs(spread)), F.sqrt(F.greatest(1 - spread, F.lit(0.0))))
-    return half_angle * (2 * radius_km)
+    haversine = (
+        f"pow(sin(({lat_b} - {lat_a}) / 2), 2)"
+        f" + cos({lat_a}) * cos({lat_b}) * pow(sin(({lon_b} - {lon_a}) / 2), 2)"
+    )
+    half_angle = f"atan2(sqrt(abs({haversine})), sqrt(greatest(1 - ({haversine}), 0)))"
+    return F.expr(f"{half_angle} * {2 * radius_km}")
 
 
 def bearing(start: Point, end: Point) -> Column:
     """The initial course from ``start`` to ``end``, in radians clockwise from north."""
     (lat_a, lon_a), (lat_b, lon_b) = _radians(start), _radians(end)
-    east = F.cos(lat_b) * F.sin(lon_b - lon_a)
-    north = F.cos(lat_a) * F.sin(lat_b) - F.sin(lat_a) * F.cos(lat_b) * F.cos(lon_b - lon_a)
-    return F.atan2(east, north)
+    east = f"cos({lat_b}) * sin({lon_b} - {lon_a})"
+    north = f"cos({lat_a}) * sin({lat_b}) - sin({lat_a}) * cos({lat_b}) * cos({lon_b} - {lon_a})"
+    return F.expr(f"atan2({east}, {north})")
 
 
-def cartesian_km(point: Point) -> tuple[Column, Column, Column]:
+def cartesian_km(point: Point) -> list[Column]:
     """Earth-centred x, y and z, in which neither the poles nor the 180th meridian are special."""
     lat, lon = _radians(point)
-    from_axis = F.cos(lat) * EARTH_RADIUS_KM
-    return from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_KM
+    directions = (f"cos({lat}) * cos({lon})", f"cos({lat}) * sin({lon})", f"sin({lat})")
+    return [F.expr(f"{direction} * {EARTH_RADIUS_KM}") for direction in directions]
 
 
 def is_on_earth(point: Point = POSITION) -> Column:
     """Whether both coordinates are in range: false for NaN, and never true for null."""
     latitude, longitude = point
-    return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
-
-
-def _radians(point: Point) -> tuple[Column, Column]:
-    return F.radians(point[0]), F.radians(point[1])
+    return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180")
 
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(angle / 2), 2)
+def _radians(point: Point) -> list[str]:
+    return [f"radians({name})" for name in point]

@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 # What the feed writes in place of a value that it does not have.
 FEED_MARKERS = ("NaN", "N/A")
 
-# What the lookup files write in place of a value.
-LOOKUP_MARKERS = ("", "\\N")
-
 _DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
@@ -23,9 +20,8 @@ def known(name: str) -> Column:
 
 
 def lookup_value(name: str) -> Column:
-    """A lookup column with the lookups' markers turned into null."""
-    value = F.col(name)
-    return F.when(~value.isin(*LOOKUP_MARKERS), value)
+    r"""A lookup column with the lookups' spellings of "missing", empty and ``\N``, made null."""
+    return F.expr(rf"if({name} IN ('', r'\N'), NULL, {name})")
 
 
 def parse_decimal(name: str, to: str) -> Column:
@@ -33,11 +29,9 @@ def parse_decimal(name: str, to: str) -> Column:
 
     A bare cast would also accept ``NaN``, ``Infinity``, hexadecimal and suffixes such as ``1f``.
     """
-    text = F.col(name)
-    number = text.try_cast(to)
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    return F.when(F.expr(f"{name} RLIKE r'{_DECIMAL}'"), finite(f"try_cast({name} AS {to})"))
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(number) < float("inf")
+def finite(number: str) -> Column:
+    """A number, or null for the infinities and for NaN, which Spark orders above them."""
+    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import POSITION, bearing, great_circle_km, is_on_earth
+from skytally.functions.geo import AIRPORT_POINT, POSITION, bearing, great_circle_km, is_on_earth
 from skytally.functions.time import instant, minutes_between
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.sequence import with_next
@@ -21,7 +21,6 @@ from skytally.storage.scratch import materialize
 
 _CODES = ("registration", "airline_icao", "flight_number", *ROUTE)
 _LAST_FIX = (*POSITION, "heading", "on_ground")
-_AIRPORT = ("latitude_deg", "longitude_deg")
 
 # Flights that agree in these columns tend to share a destination. The last habit fits any flight.
 _HABITS = ((ORIGIN, "flight_number"), (ORIGIN, "airline_icao"), (ORIGIN,), ())
@@ -39,7 +38,8 @@ def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) ->
     Training flights have a destination and were last seen before ``train_before``. The destination
     of any other flight is hidden from the clues and only shown beside the prediction.
     """
-    last_fix = F.max_by(F.struct(*_LAST_FIX), F.when(is_on_earth(), F.col("snapshot_ts")))
+    has_fix = is_on_earth() & F.expr("latitude != 0 OR longitude != 0")
+    last_fix = F.max_by(F.struct(*_LAST_FIX), F.when(has_fix, F.col("snapshot_ts")))
     taught = F.when(F.col("last_seen") < instant(train_before), F.col(DESTINATION))
     legs = materialize(
         legs_of(sightings(flights, *_CODES, *_LAST_FIX), _CODES, last_fix.alias("fix")).select(
@@ -52,14 +52,15 @@ def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) ->
     if hidden.dropna(subset=["taught", ORIGIN]).isEmpty():
         return shown.withColumn("predicted_destination", F.lit(None).cast("string"))
 
-    clues = _calibrated(_airport_ahead(hidden, airports).unionByName(_next_origin(hidden, airports)))
-    best = F.min_by("candidate", F.struct("log_doubt", "candidate"))
+    observed = _airport_ahead(hidden, airports).unionByName(_next_origin(hidden, airports))
+    clues = _calibrated(observed).unionByName(_usual_destinations(hidden), allowMissingColumns=True)
+    # Observations err independently, but the habits overlap, so only the strongest one counts.
+    log_doubt = F.expr("nvl(sum(log1p(-trust)), 0) + nvl(log1p(-max(share)), 0) AS log_doubt")
     predictions = (
-        clues.unionByName(_usual_destinations(hidden))
-        .groupBy("id", "candidate")
-        .agg(F.sum(F.log1p(-F.col("trust"))).alias("log_doubt"))
+        clues.groupBy("id", "candidate")
+        .agg(log_doubt)
         .groupBy("id")
-        .agg(best.alias("predicted_destination"))
+        .agg(F.expr("min_by(candidate, struct(log_doubt, candidate)) AS predicted_destination"))
     )
     return shown.join(predictions, "id", "left")
 
@@ -68,14 +69,15 @@ def _airport_ahead(legs: DataFrame, airports: DataFrame) -> DataFrame:
     """The airport at which the last position lies or points, graded by how far it is missed."""
     placed = in_own_cell(legs.where(is_on_earth()), earth_axes(POSITION, _SEARCH_KM, _SEARCH_KM))
     around = in_reachable_cells(
-        airports.where(is_on_earth(_AIRPORT)), earth_axes(_AIRPORT, _SEARCH_KM, _SEARCH_KM)
+        airports.where(is_on_earth(AIRPORT_POINT)),
+        earth_axes(AIRPORT_POINT, _SEARCH_KM, _SEARCH_KM),
     )
-    turn = F.acos(F.cos(F.radians("heading") - bearing(POSITION, _AIRPORT)))
+    turn = F.acos(F.cos(F.radians("heading") - bearing(POSITION, AIRPORT_POINT)))
     weight = F.coalesce(F.when(F.col("on_ground") == 0, turn + _AHEAD_WEIGHT), F.lit(1.0))
     return (
         placed.join(broadcast_if_small(around), CELL)
         .where(F.col("iata_code") != F.col(ORIGIN))
-        .withColumn("miss", great_circle_km(POSITION, _AIRPORT) * weight)
+        .withColumn("miss", great_circle_km(POSITION, AIRPORT_POINT) * weight)
         .groupBy("id", "taught")
         .agg(F.min(F.struct("miss", "iata_code")).alias("best"))
         .selectExpr(
@@ -123,7 +125,7 @@ def _calibrated(clues: DataFrame) -> DataFrame:
 
 
 def _usual_destinations(legs: DataFrame) -> DataFrame:
-    """For each habit, the most frequent training destination, trusted by its share."""
+    """For each habit, the most frequent training destination and its share, a little discounted."""
     habits = [F.struct(F.lit(n), *columns) for n, columns in enumerate(_HABITS)]
     keyed = legs.dropna(subset=[ORIGIN]).select(
         "id", "taught", F.explode(F.array(*map(F.to_json, habits))).alias("habit")
@@ -135,8 +137,8 @@ def _usual_destinations(legs: DataFrame) -> DataFrame:
         .groupBy("habit")
         .agg(
             F.expr("min_by(taught, struct(-n, taught)) AS candidate"),
-            F.expr("max(n) / (sum(n) + 1) AS trust"),
+            F.expr("max(n) / (sum(n) + 1) AS share"),
         )
     )
     matched = keyed.where("taught IS NULL").join(broadcast_if_small(favourites), "habit")
-    return matched.select("id", "candidate", "trust")
+    return matched.select("id", "candidate", "share")

@@ -1,11 +1,11 @@
 """Each airport's outbound traffic by hour for the next day.
 
-The forecast is the usual traffic of the whole network at that hour, times the airport's share of it.
+The forecast is the whole network's usual traffic at that hour, times the airport's share of it.
 Capture outages distort neither: the first is a median over days, and an hour adds to the second
 only in proportion to the traffic that was seen in it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.text import known
@@ -55,9 +55,11 @@ def forecast(
     closeness = F.when(F.col("shift") == 0, 1.0).otherwise(neighbour_weight)
 
     def weighted_traffic(name: str, *keys: str) -> DataFrame:
-        hour: Column = F.expr("pmod(hour + shift, 24) AS hour")
-        spread = past.withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
-        return spread.groupBy(*keys, hour).agg(F.sum(recency * closeness * F.col("n_flights")).alias(name))
+        return (
+            past.withColumn("shift", F.expr("explode(array(-1, 0, 1))"))
+            .groupBy(*keys, F.expr("pmod(hour + shift, 24) AS hour"))
+            .agg(F.sum(recency * closeness * F.col("n_flights")).alias(name))
+        )
 
     usual = (
         past.groupBy("day", "hour")

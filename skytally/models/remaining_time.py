@@ -1,5 +1,6 @@
 """How many minutes an airborne flight still needs until it is seen on the ground."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,7 @@ from skytally.operators.enrich import (
     best_airports,
     with_airports,
 )
+from skytally.operators.joins import broadcast_if_small
 from skytally.operators.sightings import SIGHTING_KEY, sightings
 from skytally.schemas import ROUTE
 from skytally.storage.scratch import materialize
@@ -23,12 +25,20 @@ from skytally.storage.scratch import materialize
 _FIELDS = (*ROUTE, *POSITION, "altitude", "ground_speed", "vertical_speed", "heading")
 
 
+@dataclass(frozen=True)
+class RemainingTimeModel:
+    """A regression tree that sorts sightings into situations, and each situation's median time."""
+
+    tree: DecisionTreeRegressionModel
+    medians: DataFrame
+
+
 def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) -> DataFrame:
     """Train on flights that landed before ``train_before``, and predict all later examples."""
     labelled = materialize(examples(flights))
     is_past = F.col("landed") < instant(train_before)
-    tree = fit(labelled.where(is_past), airports)
-    predicted = predict(tree, labelled.where(~is_past), airports)
+    model = fit(labelled.where(is_past), airports)
+    predicted = predict(model, labelled.where(~is_past), airports)
     return predicted.select(*SIGHTING_KEY, "actual_minutes", "predicted_minutes")
 
 
@@ -43,38 +53,41 @@ def examples(flights: DataFrame) -> DataFrame:
     )
 
 
-def fit(training: DataFrame, airports: DataFrame) -> DecisionTreeRegressionModel | None:
-    """A regression tree, or ``None`` without examples.
+def fit(training: DataFrame, airports: DataFrame) -> RemainingTimeModel | None:
+    """Learn from examples; ``None`` if there are none.
 
     The features are coarse steps, so one aggregation reduces any number of examples to a bounded,
-    weighted histogram, and the tree's many passes run over that. It learns the square root of the
-    time, whose mean is less swayed by the few very long flights.
+    weighted histogram, and the tree's many passes run over that.
     """
-    label = F.avg(F.sqrt("actual_minutes")).alias("label")
     features = _features()
+    time_step = F.expr("double(floor(2 * sqrt(actual_minutes))) AS label")
     histogram = materialize(
         with_airports(training, best_airports(airports))
-        .groupBy(*[feature.alias(name) for name, feature in features.items()])
-        .agg(label, F.count("*").alias("weight"))
+        .groupBy(time_step, *[feature.alias(name) for name, feature in features.items()])
+        .agg(F.avg("actual_minutes").alias("minutes"), F.count("*").alias("weight"))
     )
     if histogram.isEmpty():
         return None
+    points = _as_vector(histogram, list(features))
     tree = DecisionTreeRegressor(
-        weightCol="weight", maxDepth=8, maxBins=96, minInstancesPerNode=5, seed=0
-    )
-    return tree.fit(_as_vector(histogram, list(features)))
+        predictionCol="situation", weightCol="weight", maxDepth=8, maxBins=96, minInstancesPerNode=5
+    ).fit(points)
+    median = F.percentile("minutes", 0.5, F.col("weight")).alias("predicted_minutes")
+    medians = tree.transform(points).groupBy("situation").agg(median)
+    return RemainingTimeModel(tree, materialize(medians))
 
 
-def predict(
-    tree: DecisionTreeRegressionModel | None, airborne: DataFrame, airports: DataFrame
-) -> DataFrame:
-    """Add ``predicted_minutes`` to flight records, from each record's own fields alone."""
-    if tree is None:
-        return airborne.withColumn("predicted_minutes", F.lit(None).cast("double"))
+def predict(model: RemainingTimeModel | None, flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add ``predicted_minutes`` to airborne records, from each record's own fields alone."""
+    if model is None:
+        return flights.withColumn("predicted_minutes", F.lit(None).cast("double"))
     features = _features()
-    described = with_airports(airborne, best_airports(airports)).withColumns(features)
-    scored = tree.transform(_as_vector(described, list(features)))
-    return scored.select(*airborne.columns, F.pow("prediction", 2).alias("predicted_minutes"))
+    described = with_airports(flights, best_airports(airports)).withColumns(features)
+    return (
+        model.tree.transform(_as_vector(described, list(features)))
+        .join(broadcast_if_small(model.medians), "situation", "left")
+        .select(*flights.columns, "predicted_minutes")
+    )
 
 
 def _features() -> dict[str, Column]:

@@ -34,7 +34,8 @@ def airline_segments(traffic: DataFrame, k: int = 5) -> DataFrame:
     """Each airline's profile and ``segment``. Segment 0 has the smallest carriers."""
     profiles = materialize(airline_profiles(traffic))
     moments = [f"array(avg({t}), if(min({t}) < max({t}), stddev_pop({t}), 0))" for t in _TRAITS]
-    n_distinct, *scales = profiles.selectExpr(f"count(DISTINCT {', '.join(_TRAITS)})", *moments).first()
+    distinct_points = f"count(DISTINCT {', '.join(_TRAITS)})"
+    n_distinct, *scales = profiles.selectExpr(distinct_points, *moments).first()
     if min(k, n_distinct) < 2:
         return profiles.withColumn("segment", F.lit(0))
 

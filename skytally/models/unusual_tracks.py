@@ -40,7 +40,7 @@ def unusual_tracks(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight that was seen in the air on a measurable route.
 
     A deviation is in spreads from the usual value; about 1 is ordinary. It is averaged over the
-    flight on a log scale, so that a sustained departure outweighs one faulty reading, which shows in
+    flight on a log scale, so that a lasting departure outweighs one faulty reading, which shows in
     ``worst_sighting`` instead. ``score`` is the greatest deviation and ``reason`` names it.
     """
     points = materialize(_track_points(flights, airports))

@@ -29,14 +29,15 @@ def airport_communities(
     level = flown
     while (moves := _best_grouping(level, total, resolution, min_gain)) is not None:
         airports = _regrouped(airports, "community", moves)
-        level = materialize(_summed(_regrouped(_regrouped(level, "source", moves), "target", moves)))
+        merged = _regrouped(_regrouped(level, "source", moves), "target", moves)
+        level = materialize(_summed(merged))
     return _described(materialize(airports), flown)
 
 
 def _best_grouping(
     links: DataFrame, total: int, resolution: float, min_gain: float
 ) -> DataFrame | None:
-    """The best communities found for the nodes of one level, or ``None`` if they best stay apart."""
+    """The best communities found for the nodes of a level; ``None`` if they best stay apart."""
     strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     state = strengths.withColumn("community", F.col("node"))
     best, best_modularity = None, float("-inf")
@@ -112,5 +113,9 @@ def _described(airports: DataFrame, links: DataFrame) -> DataFrame:
         F.count("*").alias("community_size"),
     )
     return traffic.join(markets, "community").selectExpr(
-        "node AS airport_iata", "busiest AS community", "community_size", "n_flights", "inside_share"
+        "node AS airport_iata",
+        "busiest AS community",
+        "community_size",
+        "n_flights",
+        "inside_share",
     )

@@ -33,6 +33,7 @@ def earliest_arrival_from_hub(legs: DataFrame, transfer_minutes: int = 60) -> Da
     Of the flights that leave on one route in one capture, only the first to arrive matters, so the
     links are bounded by routes and captures rather than by flights.
     """
+    transfer = transfer_minutes * MINUTE
     links = (
         legs.where(f"{ORIGIN} != {DESTINATION} AND first_airborne IS NOT NULL")
         .groupBy(*ROUTE, F.unix_micros("first_airborne"))
@@ -41,7 +42,7 @@ def earliest_arrival_from_hub(legs: DataFrame, transfer_minutes: int = 60) -> Da
     reached = _least_from_hub(
         links.toDF("source", "target", "leaves", "arrives", "weight"),
         at_hub={"arrival": str(_BEFORE_ANY_FLIGHT)},
-        over_link={"arrival": f"if(leaves >= arrival + {transfer_minutes * MINUTE}, arrives, NULL)"},
+        over_link={"arrival": f"if(leaves >= arrival + {transfer}, arrives, NULL)"},
     )
     return reached.where("airport_iata != hub_iata AND arrival IS NOT NULL").select(
         "hub_iata", "airport_iata", F.timestamp_micros("arrival").alias("earliest_arrival")

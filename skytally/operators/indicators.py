@@ -18,7 +18,6 @@ from skytally.operators.enrich import (
     ORIGIN_CONTINENT,
     active_flights,
     is_active,
-    is_measured,
     is_regional,
 )
 from skytally.operators.joins import broadcast_if_small
@@ -36,13 +35,20 @@ CONTINENT_NAMES = {
     "OC": "Australia",
 }
 
-MEASURES = ("n_rows", "n_active", "n_measured", "distance_sum")
+# Figures that can be added up over any grouping, and how each is taken from enriched rows.
+MEASURES = {
+    "n_rows": "count(*)",
+    "n_active": "count_if(on_ground = 0)",
+    "n_measured": "count_if(distance > 0)",
+    "distance_sum": "nvl(sum(distance), 0)",
+}
 
 
 def traffic_counts(traffic: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The additive ``MEASURES`` for each combination of ``keys``, with any further aggregates."""
-    totals = [F.sum(measure).alias(measure) for measure in MEASURES]
-    return _with_measures(traffic).groupBy(*keys).agg(*totals, *aggregates)
+    """The ``MEASURES`` for each combination of ``keys``, with any further aggregates."""
+    totals = {name: f"sum({name})" for name in MEASURES} if _is_counted(traffic) else MEASURES
+    measures = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+    return traffic.groupBy(*keys).agg(*measures, *aggregates)
 
 
 def top_airline(traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -87,8 +93,7 @@ def top_manufacturer(
     ``makers`` holds one manufacturer per aircraft code. For a model that it lacks, the first word
     of the model's name stands in.
     """
-    active = _with_measures(traffic).where("n_active > 0")
-    models = traffic_counts(active, [*by, "aircraft_code", "aircraft_name"])
+    models = traffic_counts(_airborne(traffic), [*by, "aircraft_code", "aircraft_name"])
     maker = F.substring_index("aircraft_name", " ", 1)
     if makers is not None:
         models = models.join(broadcast_if_small(makers), "aircraft_code", "left")
@@ -158,24 +163,17 @@ def all_indicators(enriched: DataFrame, by: Sequence[str] = ()) -> dict[str, Dat
     }
 
 
-def _with_measures(traffic: DataFrame) -> DataFrame:
-    """Give each enriched row its own contribution to the measures. Counts already have them."""
-    if set(MEASURES) <= set(traffic.columns):
-        return traffic
-    measured = is_measured()
-    return traffic.withColumns(
-        {
-            "n_rows": F.lit(1),
-            "n_active": F.when(is_active(), 1).otherwise(0),
-            "n_measured": F.when(measured, 1).otherwise(0),
-            "distance_sum": F.when(measured, F.col("distance")).otherwise(0.0),
-        }
-    )
+def _is_counted(traffic: DataFrame) -> bool:
+    return MEASURES.keys() <= set(traffic.columns)
+
+
+def _airborne(traffic: DataFrame) -> DataFrame:
+    return traffic.where("n_active > 0") if _is_counted(traffic) else active_flights(traffic)
 
 
 def _most_active(traffic: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     """The ``name`` with the most airborne rows. Unnamed rows count 0, so they win only alone."""
-    counts = traffic_counts(_with_measures(traffic).where("n_active > 0"), [*by, name])
+    counts = traffic_counts(_airborne(traffic), [*by, name])
     scored = counts.selectExpr(*by, name, f"if({name} IS NULL, 0, n_active) AS number_of_flights")
     return top_n(scored, 1, [F.desc("number_of_flights"), name], by)
 

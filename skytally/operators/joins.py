@@ -30,7 +30,7 @@ def tiled_join(
 
     Adaptive execution judges skew by input size, and so overlooks a key whose few thousand rows
     make millions of matches. Here both sides of such a key are cut into slices of about
-    ``tile_rows`` rows, and each pair of slices is a join key of its own. No match is lost or doubled.
+    ``tile_rows`` rows, and each pair of slices is a join key of its own. The result is the same.
     """
     slices = F.ceil(F.count("*") / tile_rows).cast("int").alias("_slices")
     crowded = broadcast_if_small(materialize(right.groupBy(*keys).agg(slices).where("_slices > 1")))

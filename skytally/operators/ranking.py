@@ -38,8 +38,9 @@ def rows_at_max(
     cluster. ``among`` is a cheaper source of the same maxima, such as a stored summary.
     """
     source = rows if among is None else among
-    maxima = materialize(source.groupBy(*by).agg(F.max(value).alias(value)))
-    at_max = [rows[key].eqNullSafe(maxima[key]) for key in by] + [rows[value] == maxima[value]]
+    maxima = materialize(source.groupBy(*by).agg(F.max(value).alias(value)).dropna(subset=[value]))
+    # Plain equality would make Spark add a null check, and so compute a derived value twice.
+    at_max = [rows[name].eqNullSafe(maxima[name]) for name in (*by, value)]
     return rows.join(broadcast_if_small(maxima), at_max, "left_semi")
 
 
@@ -48,10 +49,17 @@ def latest_per_key(
 ) -> DataFrame:
     """The whole row that is greatest by ``order`` for each key, with any further aggregates.
 
-    It is an aggregate, so a hot key shrinks to one row per partition before the shuffle.
+    Rows that tie must be copies of each other. This is an aggregate, so a hot key shrinks to one
+    row per partition before the shuffle.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    rank = order[0] if len(order) == 1 else F.struct(*order)
-    grouped = rows.groupBy(*keys).agg(F.max_by(values, rank).alias("_latest"), *aggregates)
-    columns = [name if name in keys else f"_latest.{name}" for name in rows.columns]
-    return grouped.select(*columns, *grouped.columns[len(keys) + 1 :])
+    values = {name: kind for name, kind in rows.dtypes if name not in keys}
+    rank = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
+    if len(order) == 1 and set(values.values()) <= {"bigint", "double", "timestamp"}:
+        # Fixed-width columns are aggregated in a hash table, while a struct needs a sort.
+        latest = [F.expr(f"max_by({name}, {rank}) AS {name}") for name in values]
+        columns = rows.columns
+    else:
+        latest = [F.max_by(F.struct(*values), F.expr(rank)).alias("_latest")]
+        columns = [f"_latest.{name}" if name in values else name for name in rows.columns]
+    grouped = rows.groupBy(*keys).agg(*latest, *aggregates)
+    return grouped.select(*columns, *grouped.columns[len(keys) + len(latest) :])

@@ -48,7 +48,7 @@ def with_next(
     chained = rows.withColumns(
         {"next": following.over(in_capture), "_first": F.row_number().over(in_capture) == 1}
     )
-    # Inner rows are settled. Each gets a window of its own, which spares a second read of the input.
+    # Inner rows are settled. Each gets a window of its own, which spares reading the input twice.
     inner = ~F.col("_first") & F.col("next").isNotNull()
     across = Window.partitionBy(key, F.when(inner, F.struct(time, tie_break)))
     successor = F.coalesce("next", following.over(across.orderBy(time, tie_break)))

@@ -49,7 +49,7 @@ def dedupe_sightings(flights: DataFrame) -> DataFrame:
 
 
 def flight_legs(flights: DataFrame, codes: Sequence[str] = LEG_CODES) -> DataFrame:
-    """One row per flight: when it was seen and airborne, and the latest known value of each code."""
+    """One row per flight: when it was seen and airborne, and each code's latest known value."""
     return legs_of(sightings(flights, "on_ground", *codes), codes)
 
 

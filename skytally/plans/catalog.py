@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.operators.enrich import enriched_schema
@@ -22,6 +23,10 @@ class Figure:
     subject: str | None
     metric: str
 
+    def report_order(self) -> list[Column | str]:
+        """The order in which to show the rows to a person: the greatest figures first."""
+        return [F.desc(self.metric), *filter(None, [self.scope, self.subject])]
+
 
 FIGURES = {
     "top_airline": Figure(None, "airline_name", "nb_flights"),
@@ -53,7 +58,9 @@ def indicator_schemas(flights: StructType = FLIGHTS) -> dict[str, StructType]:
     }
 
 
-def as_figures(results: Results, before: Sequence[str] = (), after: Sequence[str] = ()) -> DataFrame:
+def as_figures(
+    results: Results, before: Sequence[str] = (), after: Sequence[str] = ()
+) -> DataFrame:
     """All indicators as rows of indicator, scope, subject and metric, between shared columns."""
     parts = [
         rows.selectExpr(

@@ -49,7 +49,7 @@ class CatchUpJob:
                 return
             results = compute_runs(flights_of_runs(flights, due), lookups)
             stamp = F.lit(pass_no)
-            stamped = {name: rows.withColumn("computed_in", stamp) for name, rows in results.items()}
+            stamped = {name: results[name].withColumn("computed_in", stamp) for name in results}
             self.history.store(stamped, due)
             self.progress.append(due.agg(stamp, latest).toDF(*PROGRESS.names))
 

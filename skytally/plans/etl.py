@@ -1,13 +1,16 @@
 """The whole job for one capture: archive the feed, enrich it and deliver the seven indicators."""
 
+from datetime import datetime
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from skytally.functions.time import instant
 from skytally.operators.enrich import enrich
 from skytally.operators.indicators import all_indicators
 from skytally.plans.catalog import Results, indicator_schemas
 from skytally.schemas import FLIGHTS
-from skytally.sources.feed import read_flights
+from skytally.sources.feed import read_flights, stamp_capture
 from skytally.sources.lookups import Lookups
 from skytally.sources.raw_zone import write_raw_zone
 from skytally.storage.parallel import for_each
@@ -25,20 +28,31 @@ def run_flight_etl(
     indicators: str,
     schema: StructType = FLIGHTS,
     file_format: str = "parquet",
+    captured_at: datetime | None = None,
 ) -> Results:
     """Run the job from the four input locations to the two output locations.
 
     The uncleaned flights go to ``raw_zone``. All of them together count as one snapshot, and each
     indicator replaces its table below ``indicators``. Returns those tables.
+
+    Give ``captured_at`` for records that come straight from the feed, without a ``snapshot_ts``.
     """
     feed = read_flights(spark, flights, schema, file_format)
-    lookups = Lookups.from_files(spark, airports, planes, airlines)
+    if captured_at is not None:
+        feed = stamp_capture(feed, instant(captured_at))
     tables = {
         name: Table(spark, f"{indicators}/{name}", columns)
         for name, columns in indicator_schemas(schema).items()
     }
-    write_raw_zone(feed, raw_zone)
-    with scratch_scope():
+
+    def archive() -> None:
+        write_raw_zone(feed, raw_zone)
+
+    def deliver() -> None:
+        lookups = Lookups.from_files(spark, airports, planes, airlines)
         results = all_indicators(enrich(feed, lookups))
-        for_each(spark, tables, lambda name: tables[name].overwrite(results[name].hint("rebalance")))
+        for_each(spark, tables, lambda name: tables[name].overwrite(results[name]))
+
+    with scratch_scope():
+        for_each(spark, [archive, deliver], lambda step: step())
     return {name: table.read() for name, table in tables.items()}

@@ -26,7 +26,7 @@ class TrafficMart:
         self.table = DailyTable(spark, path, MART, "flight_day")
 
     def build(self, flights: DataFrame, lookups: Lookups) -> None:
-        """Replace the days that occur in ``flights``, even those of which cleaning leaves nothing."""
+        """Replace the days that occur in ``flights``, even if cleaning leaves nothing of them."""
         dated = flights.withColumn("flight_day", utc_day("snapshot_ts"))
         days = self.table.days_of(dated) if self.table.days() else ()
         self.table.overwrite_days(traffic_counts(enrich(dated, lookups), _KEYS.names), days)

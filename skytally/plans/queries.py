@@ -20,7 +20,7 @@ from skytally.plans.release import Release
 from skytally.sources.dataset import Dataset
 from skytally.sources.feed import parse_feed_lines, valid_records
 from skytally.sources.lookups import parse_airport_lines
-from skytally.sources.queries import archive_flights
+from skytally.sources.raw_zone import write_raw_zone
 from skytally.storage.database import Database
 from skytally.storage.scratch import scratch_folder
 
@@ -70,8 +70,8 @@ def catch_up_after_stop(
 def validation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage every snapshot's indicators and check them against the release rules."""
     data = Dataset(spark, data_dir)
-    flights, root = data.flights(), output or scratch_folder(spark)
-    release = Release(spark, f"{root}/staging", f"{root}/production")
+    flights = data.flights()
+    release = Release(spark, f"{output or scratch_folder(spark)}/staging")
     release.stage(compute_runs(flights, data.lookups()), runs_of(flights))
     return release.check()
 
@@ -129,8 +129,9 @@ def upsert_airport_lookup(
 def compact_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the flights, compact the archive into a history by day, and summarise each day."""
     root = output or scratch_folder(spark)
+    write_raw_zone(Dataset(spark, data_dir).flights(), f"{root}/raw_zone")
     history = CompactHistory(spark, f"{root}/compact_history")
-    history.compact(archive_flights(spark, data_dir, root))
+    history.compact(f"{root}/raw_zone")
     return history.summary()
 
 

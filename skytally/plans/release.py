@@ -23,26 +23,22 @@ class StagingNotReady(RuntimeError):
 
 
 class Release:
-    """Three steps that share only the two folders, so each can be run, and run again, alone."""
+    """Three steps that share only the staging folder, so each can be run, and run again, alone."""
 
-    def __init__(
-        self, spark: SparkSession, staging: str, production: str, fields: StructType = FEED_FIELDS
-    ):
+    def __init__(self, spark: SparkSession, staging: str, fields: StructType = FEED_FIELDS):
         self.spark = spark
         self.fields = fields
-        flight_schema = declare(ARRIVAL_FIELDS, fields)
-        self.staged = IndicatorHistory(spark, staging, flight_schema)
-        self.production = IndicatorHistory(spark, production, flight_schema)
+        self.staged = IndicatorHistory(spark, staging, declare(ARRIVAL_FIELDS, fields))
         self.runs = Table(spark, f"{staging}/runs", pick(REPORT, RUN))
         self.report = Table(spark, f"{staging}/report", REPORT)
         self._row_counts = f"{staging}/_row_counts"
         self._checked = f"{staging}/_checked"
 
-    def run(self, lines: DataFrame, lookups: Lookups) -> DataFrame:
+    def run(self, lines: DataFrame, lookups: Lookups, production: IndicatorHistory) -> DataFrame:
         """All three steps for a delivery of feed lines. Returns the rules that each run broke."""
         self.stage_delivery(lines, lookups)
         report = self.check()
-        self.promote()
+        self.promote(production)
         return report.where("n_failures > 0")
 
     def stage_delivery(self, lines: DataFrame, lookups: Lookups) -> None:
@@ -72,13 +68,13 @@ class Release:
         files.write_text(self.spark, self._checked, "yes")
         return self.report.read()
 
-    def promote(self) -> None:
+    def promote(self, production: IndicatorHistory) -> None:
         """Copy each passing run to production whole. What it holds of other runs stays."""
         self._completed(self._checked, "check")
         passing = self.report.read().where("run_passes").select(RUN).distinct()
         chosen = broadcast_if_small(passing)
         sound = {name: rows.join(chosen, RUN, "semi") for name, rows in self.staged.read().items()}
-        self.production.store(sound, passing)
+        production.store(sound, passing)
 
     def _completed(self, marker: str, step: str) -> str:
         note = files.read_text(self.spark, marker)

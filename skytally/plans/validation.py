@@ -54,7 +54,9 @@ RELEASE_RULES = (
 )
 
 
-def validate(runs: DataFrame, figures: DataFrame, rules: Sequence[Rule] = RELEASE_RULES) -> DataFrame:
+def validate(
+    runs: DataFrame, figures: DataFrame, rules: Sequence[Rule] = RELEASE_RULES
+) -> DataFrame:
     """One row per run and rule. All rules are evaluated in one aggregation, whatever fails."""
     outcomes = [
         F.struct(
@@ -63,10 +65,11 @@ def validate(runs: DataFrame, figures: DataFrame, rules: Sequence[Rule] = RELEAS
         )
         for rule in rules
     ]
-    unblocked = ["true", *[f"({rule.failures}) = 0" for rule in rules if rule.blocks_release]]
+    unbroken = [f"({rule.failures}) = 0" for rule in rules if rule.blocks_release]
+    passes = F.expr(" AND ".join(unbroken) or "true")
     return (
         runs.join(figures, RUN, "left")
         .groupBy(RUN)
-        .agg(F.array(*outcomes).alias("outcomes"), F.expr(" AND ".join(unblocked)).alias("run_passes"))
+        .agg(F.array(*outcomes).alias("outcomes"), passes.alias("run_passes"))
         .select(RUN, F.inline("outcomes"), "run_passes")
     )

@@ -2,11 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from skytally.schemas import BOOLEAN, FEED_FIELDS, FEED_LINES, FLIGHTS, STRING, declare
+from skytally.schemas import (
+    ARRIVAL_FIELDS,
+    BOOLEAN,
+    FEED_FIELDS,
+    FEED_LINES,
+    FLIGHTS,
+    STRING,
+    declare,
+)
 
 QUARANTINE = declare(FEED_LINES, reason=STRING)
 
@@ -39,6 +47,19 @@ def read_flights(
     return spark.read.schema(schema).option("mode", "FAILFAST").format(file_format).load(location)
 
 
+def stamp_capture(records: DataFrame, snapshot_ts: Column) -> DataFrame:
+    """Give records that have only the feed fields the columns of the flights table.
+
+    Their order of arrival is unknown. ``record_id`` is therefore made from the content, so that
+    copies share one, and is negative, so that any record stamped on arrival supersedes it.
+    """
+    timed = records.withColumns({"snapshot_ts": snapshot_ts, "received_ts": snapshot_ts})
+    content = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
+    stamped = timed.withColumn("record_id", F.expr(f"-1 - shiftrightunsigned({content}, 1)"))
+    others = [name for name in records.columns if name not in ARRIVAL_FIELDS.names]
+    return stamped.select(*ARRIVAL_FIELDS.names, *others)
+
+
 def read_feed_lines(spark: SparkSession, location: str) -> DataFrame:
     """Scan the table in which the lines of delivered files wait to be parsed."""
     return spark.read.schema(FEED_LINES).parquet(location)
@@ -87,7 +108,7 @@ def ingest(lines: DataFrame, target: str, fields: StructType = FEED_FIELDS) -> I
     """Store typed records in ``target/table=records`` and the rest in ``target/table=quarantine``.
 
     One write fills both folders, so every line is read and parsed once and nothing is shuffled.
-    An earlier result at ``target`` is replaced.
+    Each delivery needs a ``target`` of its own; ingesting it there again changes nothing.
     """
     invalid = F.col("reason").isNotNull()
     routed = parse_feed_lines(lines, fields).withColumns(
@@ -96,7 +117,7 @@ def ingest(lines: DataFrame, target: str, fields: StructType = FEED_FIELDS) -> I
             "table": F.when(invalid, "quarantine").otherwise("records"),
         }
     )
-    writer = routed.write.option("partitionOverwriteMode", "static")
+    writer = routed.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(target, mode="overwrite", partitionBy="table")
 
     stored = lines.sparkSession.read.schema(routed.schema).parquet(target)

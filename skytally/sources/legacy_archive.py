@@ -13,8 +13,10 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.time import HOUR
 from skytally.operators.joins import broadcast_if_small
 from skytally.schemas import FEED_FIELDS, STRING, declare
+from skytally.sources.feed import stamp_capture
 from skytally.sources.raw_zone import snapshot_id, write_raw_zone
 from skytally.storage import files
 from skytally.storage.scratch import materialize
@@ -24,6 +26,7 @@ from skytally.storage.tables import no_rows_of
 OLD_NAMES = {"number": "flight_number", "time": "position_time"}
 
 _DAY_FOLDERS = "tech_year=*/tech_month=*/tech_day=*"
+_CAPTURES = "flights*.csv"
 _FOLDER_NAME = r"^tech_day=(\d{4})-(\d\d?)-(\d\d?)/flights\1\2\3(\d{4,8})\.csv$"
 
 # An unpadded number of one digit or of two.
@@ -44,17 +47,12 @@ def import_legacy_archive(
 
     ``time_zone`` is that of the machine that wrote the archive. Folders whose name is no time are
     reported but not imported. Importing again changes nothing, and the old archive is only read.
-
-    Legacy records have no arrival stamp. Each gets a negative ``record_id`` made from its content,
-    so that copies share one and any record of the live feed supersedes it.
     """
     records = read_legacy_archive(spark, legacy_root, old_names)
     report = materialize(capture_times(records, time_zone))
-    dated = report.select("legacy_folder", "snapshot_ts").dropna()
-    timed = records.join(broadcast_if_small(dated), "legacy_folder")
-    content = F.xxhash64(F.to_json(F.struct("*")))
-    stamps = {"record_id": -1 - F.shiftrightunsigned(content, 1), "received_ts": F.col("snapshot_ts")}
-    write_raw_zone(timed.withColumns(stamps).drop("legacy_folder"), raw_zone)
+    dated = broadcast_if_small(report.select("legacy_folder", "snapshot_ts").dropna())
+    timed = records.join(dated, "legacy_folder").drop("legacy_folder")
+    write_raw_zone(stamp_capture(timed, F.col("snapshot_ts")), raw_zone)
     return report
 
 
@@ -66,14 +64,22 @@ def read_legacy_archive(
     Columns are found by their header, which all files must share. Feed fields that it lacks are
     null, and further columns stay as text.
     """
-    if not files.glob(spark, f"{root}/{_DAY_FOLDERS}"):
+    days = files.glob(spark, f"{root}/{_DAY_FOLDERS}")
+    parts = (part for day in days for part in files.glob(spark, f"{day}/{_CAPTURES}/part-*"))
+    first_part = next(parts, None)
+    if first_part is None:
         return no_rows_of(spark, declare(FEED_FIELDS, legacy_folder=STRING))
+
     reader = spark.read.options(header=True, sep=";", multiLine=True, enforceSchema=False)
-    folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+$", 1)
-    text = reader.csv(f"{root}/{_DAY_FOLDERS}/flights*.csv").withColumn("legacy_folder", folder)
-    text = text.withColumnsRenamed(dict(old_names))
-    values = {name: F.col(name) if name in text.columns else F.lit(None) for name in FEED_FIELDS.names}
-    return text.withColumns({f.name: values[f.name].try_cast(f.dataType) for f in FEED_FIELDS})
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
+    text = (
+        reader.schema(reader.csv(first_part).schema)
+        .csv(f"{root}/{_DAY_FOLDERS}/{_CAPTURES}")
+        .withColumn("legacy_folder", folder)
+        .withColumnsRenamed(dict(old_names))
+    )
+    text = text.withColumns({n: F.lit(None) for n in FEED_FIELDS.names if n not in text.columns})
+    return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in FEED_FIELDS})
 
 
 def capture_times(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
@@ -86,8 +92,10 @@ def capture_times(records: DataFrame, time_zone: str = "UTC") -> DataFrame:
         F.count("*").alias("n_rows"), F.percentile_approx("position_time", 0.9).alias("measured")
     )
     splits = [f"^{''.join(parts)}$" for parts in product(_UNPADDED, repeat=4)]
-    readings = folders.withColumn("split", F.explode(F.lit(splits))).withColumn(
-        "reading", _read_name(F.col("split"), time_zone)
+    readings = (
+        folders.withColumn("split", F.explode(F.lit(splits)))
+        .withColumn("reading", _read_name(F.col("split"), time_zone))
+        .withColumn("reading", F.explode(F.array("reading", _repeated_hour("reading", time_zone))))
     )
     delay = F.col("reading").cast("double") - F.col("measured")
     misfit = F.struct(F.isnull("reading"), F.greatest(delay, -delay * _EARLY_PENALTY), "reading")
@@ -113,3 +121,10 @@ def _read_name(split: Column, time_zone: str) -> Column:
     hundredths = F.lpad(F.regexp_replace(clock, split, F.lit("$4")), 2, "0")
     text = F.format_string("%s %s.%s %s", day, time, hundredths, F.lit(time_zone))
     return F.when(F.rlike(clock, split), text.try_cast("timestamp"))
+
+
+def _repeated_hour(reading: str, time_zone: str) -> Column:
+    """The second instant with the same local time on the night when clocks go back, or null."""
+    later = F.timestamp_micros(F.unix_micros(reading) + HOUR)
+    same_clock = F.from_utc_timestamp(later, time_zone) == F.from_utc_timestamp(reading, time_zone)
+    return F.when(same_clock, later)

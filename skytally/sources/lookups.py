@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.functions.geo import is_on_earth
+from skytally.functions.geo import AIRPORT_POINT, is_on_earth
 from skytally.functions.text import lookup_value, parse_decimal
 from skytally.schemas import AIRLINES, AIRPORTS, PLANES
 
@@ -106,7 +106,7 @@ def prepare_airfields(airports: DataFrame) -> DataFrame:
         parse_decimal("latitude_deg", "double").alias("latitude_deg"),
         parse_decimal("longitude_deg", "double").alias("longitude_deg"),
     )
-    return airfields.dropna().where(is_on_earth(("latitude_deg", "longitude_deg")))
+    return airfields.dropna().where(is_on_earth(AIRPORT_POINT))
 
 
 def _read_lines(spark: SparkSession, location: str) -> DataFrame:

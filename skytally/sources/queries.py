@@ -23,7 +23,7 @@ def ingest_feed_records(spark: SparkSession, data_dir: str, output: str | None =
 
 def raw_zone_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the flights, and count the rows and flights in each snapshot folder."""
-    return raw_zone_inventory(read_raw_zone(spark, archive_flights(spark, data_dir, output)))
+    return raw_zone_inventory(read_raw_zone(spark, _archived(spark, data_dir, output)))
 
 
 def raw_zone_day_range(
@@ -34,12 +34,11 @@ def raw_zone_day_range(
     last_day: date | None = date(2024, 1, 1),
 ) -> DataFrame:
     """Archive the flights, and read a range of days back with their original types."""
-    archived = read_raw_zone(spark, archive_flights(spark, data_dir, output), first_day, last_day)
+    archived = read_raw_zone(spark, _archived(spark, data_dir, output), first_day, last_day)
     return archived.select(*FLIGHTS.names, "tech_day")
 
 
-def archive_flights(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
-    """Archive a dataset's flights and return the root of the raw zone."""
+def _archived(spark: SparkSession, data_dir: str, output: str | None) -> str:
     root = f"{output or scratch_folder(spark)}/raw_zone"
     write_raw_zone(Dataset(spark, data_dir).flights(), root)
     return root

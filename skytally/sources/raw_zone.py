@@ -49,7 +49,8 @@ def write_raw_zone(
     Columns beyond the standard ones are written after them.
     """
     extras = [name for name in flights.columns if name not in FLIGHTS.names + FOLDER_KEYS.names]
-    rows = flights.select(*FLIGHTS.names, *extras, snapshot_id().alias("snapshot_id"))
+    folder = F.coalesce(snapshot_id(), F.raise_error("a record without snapshot_ts has no folder"))
+    rows = flights.select(*FLIGHTS.names, *extras, folder.alias("snapshot_id"))
     if one_file_per_snapshot:
         rows = rows.repartition("snapshot_id")
     else:

@@ -3,10 +3,12 @@
 SELECT
     edition,
     iata_code,
-    CASE WHEN regexp_full_match(latitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    CASE WHEN regexp_full_match(
+             latitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
           AND isfinite(TRY_CAST(latitude_deg AS FLOAT))
          THEN TRY_CAST(latitude_deg AS FLOAT) END AS latitude_deg,
-    CASE WHEN regexp_full_match(longitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+    CASE WHEN regexp_full_match(
+             longitude_deg, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
           AND isfinite(TRY_CAST(longitude_deg AS FLOAT))
          THEN TRY_CAST(longitude_deg AS FLOAT) END AS longitude_deg,
     continent

@@ -63,7 +63,7 @@ class Table:
         """Replace the content by rows that do not depend on it."""
         rows = conform(rows, self.schema)
         self.recover()
-        rows.write.parquet(self.path, mode="overwrite")
+        rows.hint("rebalance").write.parquet(self.path, mode="overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that may be derived from it."""
@@ -108,15 +108,16 @@ class DailyTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole content by rows that do not depend on it."""
-        self.recover()
-        self._write(self._balanced(rows), self.path, "overwrite")
+        self.overwrite_days(rows, self.days())
 
     def overwrite_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace the days on which ``rows`` fall. Any of ``days`` without rows is emptied."""
-        rows = self._balanced(rows)
         self.recover()
-        self._empty(self.days() & set(days))
-        self._write(rows, self.path, "overwrite", only_written_days=True)
+        folders = self._folders(self.path) if days else {}
+        listings = {day: f"{folders[day]}/part-*" for day in folders if day in days}
+        before = {day: files.glob(self.spark, pattern) for day, pattern in listings.items()}
+        self._write(self._balanced(rows), self.path, "overwrite", only_written_days=True)
+        self._empty([day for day in before if files.glob(self.spark, listings[day]) == before[day]])
 
     def replace(
         self, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None
@@ -200,7 +201,8 @@ class DailyTable:
 
 def day_folders(spark: SparkSession, pattern: str) -> dict[date, str]:
     """The folders that match ``pattern``, by the date after the last ``=`` in their name."""
-    return {date.fromisoformat(name.rpartition("=")[2]): name for name in files.glob(spark, pattern)}
+    names = files.glob(spark, pattern)
+    return {date.fromisoformat(name.rpartition("=")[2]): name for name in names}
 
 
 def no_rows_of(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -39,11 +39,12 @@ class _Upsert:
         offered = materialize(latest_per_key(delivery, ["id"], _RECENCY))
         if not table.days():
             return cls(table, offered, table.read())
-        rivals = materialize(table.read().join(broadcast_if_small(offered.select("id")), "id", "semi"))
+        ids = broadcast_if_small(offered.select("id"))
+        rivals = materialize(table.read().join(ids, "id", "semi"))
         recency = F.struct(*_RECENCY)
         compared = offered.join(rivals.select("id", recency.alias("stored")), "id", "left")
-        newer = compared.where(F.col("stored").isNull() | (recency > F.col("stored"))).drop("stored")
-        newer = materialize(newer)
+        wins = F.col("stored").isNull() | (recency > F.col("stored"))
+        newer = materialize(compared.where(wins).drop("stored"))
         return cls(table, newer, rivals.join(newer, "id", "semi"))
 
     def apply(self) -> None:

@@ -64,7 +64,8 @@ class AircraftSessions(StreamJob):
             "registration", "snapshot_ts", "snapshot_ts", "NULL", "delivery_no"
         )
         in_order = Window.partitionBy("registration").orderBy(F.unix_micros("session_start"))
-        heard_until = F.max("session_end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+        heard_until = F.max("session_end").over(earlier)
         opens = minutes_between(heard_until, "session_start") > self.gap / timedelta(minutes=1)
         # A session that this delivery wrote before a stop already includes the new appearances.
         n_snapshots = F.expr(
