@@ -6,6 +6,7 @@ flights, and the airport that is least likely to be named by mistake alone wins.
 """
 
 from datetime import datetime
+from math import pi
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ _LAST_FIX = (*POSITION, "heading", "on_ground")
 # Flights that agree in these columns tend to share a destination. The last habit fits any flight.
 _HABITS = ((ORIGIN, "flight_number"), (ORIGIN, "airline_icao"), (ORIGIN,), ())
 
-# About as far as an aircraft gets between two captures.
-_SEARCH_KM = 450
+# How far to look around an aircraft on the ground, and ahead of one that has a capture left to fly.
+_GROUND_SEARCH_KM = 20
+_AIR_SEARCH_KM = 400
+_WIDEST_TURN = 0.5
 
 # For an aircraft in the air, a kilometre straight ahead counts as this much of one to the side.
 _AHEAD_WEIGHT = 0.05
@@ -67,17 +70,21 @@ def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) ->
 
 def _airport_ahead(legs: DataFrame, airports: DataFrame) -> DataFrame:
     """The airport at which the last position lies or points, graded by how far it is missed."""
-    placed = in_own_cell(legs.where(is_on_earth()), earth_axes(POSITION, _SEARCH_KM, _SEARCH_KM))
-    around = in_reachable_cells(
-        airports.where(is_on_earth(AIRPORT_POINT)),
-        earth_axes(AIRPORT_POINT, _SEARCH_KM, _SEARCH_KM),
-    )
-    turn = F.acos(F.cos(F.radians("heading") - bearing(POSITION, AIRPORT_POINT)))
-    weight = F.coalesce(F.when(F.col("on_ground") == 0, turn + _AHEAD_WEIGHT), F.lit(1.0))
+
+    def with_airports_near(aircraft: DataFrame, km: float) -> DataFrame:
+        placed = in_own_cell(aircraft.where(is_on_earth()), earth_axes(POSITION, km, km))
+        listed = airports.where(is_on_earth(AIRPORT_POINT))
+        around = in_reachable_cells(listed, earth_axes(AIRPORT_POINT, km, km))
+        return placed.join(broadcast_if_small(around), CELL).where(f"iata_code != {ORIGIN}")
+
+    turn = F.abs(F.pmod(F.radians("heading") - bearing(POSITION, AIRPORT_POINT) + pi, 2 * pi) - pi)
+    standing = with_airports_near(legs.where("NOT on_ground <=> 0"), _GROUND_SEARCH_KM)
+    flying = with_airports_near(legs.where("on_ground = 0"), _AIR_SEARCH_KM)
     return (
-        placed.join(broadcast_if_small(around), CELL)
-        .where(F.col("iata_code") != F.col(ORIGIN))
-        .withColumn("miss", great_circle_km(POSITION, AIRPORT_POINT) * weight)
+        flying.where(turn < _WIDEST_TURN)
+        .withColumn("weight", turn + _AHEAD_WEIGHT)
+        .unionByName(standing.withColumn("weight", F.lit(1.0)))
+        .withColumn("miss", great_circle_km(POSITION, AIRPORT_POINT) * F.col("weight"))
         .groupBy("id", "taught")
         .agg(F.min(F.struct("miss", "iata_code")).alias("best"))
         .selectExpr(

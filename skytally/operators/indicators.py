@@ -10,7 +10,7 @@ That lets several indicators share one pass over the flights, or be read off a s
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.enrich import (
@@ -64,9 +64,14 @@ def top_regional_airline(
     return _with_continent_name(_most_active(regional, [*by, "continent"], "airline_name"), names)
 
 
-def longest_active_flight(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The airborne flights with the longest route: all ties, with all their columns."""
-    return rows_at_max(active_flights(enriched), "distance", by)
+def longest_active_flight(
+    enriched: DataFrame, by: Sequence[str] = (), distances: DataFrame | None = None
+) -> DataFrame:
+    """The airborne flights with the longest route: all ties, with all their columns.
+
+    ``distances`` may be a cheaper table in which to find the airborne flights' greatest distance.
+    """
+    return rows_at_max(active_flights(enriched), "distance", by, among=distances)
 
 
 def mean_distance_per_continent(
@@ -139,7 +144,10 @@ def most_imbalanced_airport(
     if not include_one_sided:
         airports = airports.where("NOT one_sided")
     gaps = airports.select(*by, "airport_iata", "difference")
-    return top_n(gaps, 1, [F.desc("difference")], by, with_ties=True)
+    if not by:
+        return rows_at_max(materialize(gaps), "difference")
+    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("difference")))
+    return gaps.withColumn("place", place).where("place = 1").drop("place")
 
 
 def all_indicators(enriched: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
@@ -155,7 +163,7 @@ def all_indicators(enriched: DataFrame, by: Sequence[str] = ()) -> dict[str, Dat
     return {
         "top_airline": top_airline(summary, by),
         "top_regional_airline": top_regional_airline(summary, by),
-        "longest_active_flight": rows_at_max(active_flights(enriched), "distance", by, summary),
+        "longest_active_flight": longest_active_flight(enriched, by, summary),
         "mean_distance_per_continent": mean_distance_per_continent(summary, by),
         "top_aircraft_model": top_aircraft_model(summary, by),
         "top_models_per_airline": top_models_per_airline(summary, by),

@@ -80,7 +80,11 @@ def top_regional_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airborne flights with the longest route."""
-    return indicators.longest_active_flight(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    data = Dataset(spark, data_dir)
+    flights, lookups = data.flights(), data.lookups()
+    airborne = enrich.active_flights(enrich.routed_flights(flights))
+    routes = enrich.with_distance(enrich.with_airports(airborne, lookups.airports))
+    return indicators.longest_active_flight(enrich.enrich(flights, lookups), PER_SNAPSHOT, routes)
 
 
 def mean_distance_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,19 +14,18 @@ def top_n(
     n: int,
     order: Sequence[Column | str],
     by: Sequence[str] = (),
-    *,
-    with_ties: bool = False,
     rank_as: str | None = None,
 ) -> DataFrame:
     """The first ``n`` rows of each ``by`` group, or of all rows if ``by`` is empty.
 
     Spark applies the limit in every input partition before the shuffle, so the size of a group
-    does not matter. Ties are not limited: where they can be many, use ``rows_at_max``.
+    does not matter.
     """
-    rank = F.rank() if with_ties else F.row_number()
-    column = rank_as or "_rank"
-    ranked = rows.withColumn(column, rank.over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col(column) <= n).drop("_rank")
+    if not by and not rank_as:
+        return rows.orderBy(*order).limit(n)
+    rank = rank_as or "_rank"
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    return ranked.where(f"{rank} <= {n}").drop("_rank")
 
 
 def rows_at_max(

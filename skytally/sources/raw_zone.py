@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.time import format_utc, utc_day
+from skytally.operators.joins import broadcast_if_small
 from skytally.schemas import FLIGHTS, INT, STRING, declare
 from skytally.storage.files import isolated_commit
+from skytally.storage.scratch import materialize
 from skytally.storage.tables import day_folders, no_rows_of
 
 FOLDER_KEYS = declare(tech_year=INT, tech_month=STRING, tech_day=STRING, snapshot_id=STRING)
@@ -33,6 +35,9 @@ _TEXT_FORMAT = {
     "timeZone": "UTC",
 }
 
+# A snapshot is not cut into files of fewer rows than this, about 10 MB.
+_SMALLEST_SLICE = 50_000
+
 
 def snapshot_id(snapshot_ts: Column | str = "snapshot_ts") -> Column:
     """The name of a snapshot's folder: its UTC capture time to the millisecond."""
@@ -50,17 +55,15 @@ def write_raw_zone(
     """
     extras = [name for name in flights.columns if name not in FLIGHTS.names + FOLDER_KEYS.names]
     folder = F.coalesce(snapshot_id(), F.raise_error("a record without snapshot_ts has no folder"))
-    rows = flights.select(*FLIGHTS.names, *extras, folder.alias("snapshot_id"))
-    if one_file_per_snapshot:
-        rows = rows.repartition("snapshot_id")
-    else:
-        rows = rows.hint("rebalance", "snapshot_id")
+    rows = flights.select(*FLIGHTS.names, *extras)
+    rows = rows.repartition(folder) if one_file_per_snapshot else _spread_over_writers(rows)
 
     day = utc_day("snapshot_ts")
     keys = {
         "tech_year": F.year(day),
         "tech_month": F.substring_index(day.cast("string"), "-", 2),
         "tech_day": day.cast("string"),
+        "snapshot_id": folder,
     }
     writer = rows.withColumns(keys).write.options(**_TEXT_FORMAT, partitionOverwriteMode="dynamic")
     if one_file_per_snapshot:
@@ -99,3 +102,23 @@ def raw_zone_inventory(archived: DataFrame) -> DataFrame:
     return archived.groupBy(*FOLDER_KEYS.names).agg(
         F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_flights")
     )
+
+
+def _spread_over_writers(flights: DataFrame) -> DataFrame:
+    """Gather each snapshot's rows, salting any snapshot that exceeds one core's share of them.
+
+    The sizes cost a scan of one column. Adaptive execution splits slices that are still too large.
+    """
+    sizes = materialize(flights.groupBy("snapshot_ts").agg(F.count("*").alias("n")))
+    total, largest = sizes.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first()
+    cores = flights.sparkSession.sparkContext.defaultParallelism
+    slice_rows = max(total // (2 * cores), _SMALLEST_SLICE)
+    if largest <= slice_rows:
+        return flights.hint("rebalance", "snapshot_ts")
+    slices = sizes.selectExpr("snapshot_ts", f"ceil(n / {slice_rows}) AS _slices")
+    return (
+        flights.join(broadcast_if_small(slices), "snapshot_ts", "left")
+        .withColumn("_slice", F.expr("pmod(hash(record_id), _slices)"))
+        .hint("rebalance", "snapshot_ts", "_slice")
+        .select(*flights.columns)
+    )

@@ -21,6 +21,8 @@ from skytally.storage import files
 
 DAY_FOLDER = "tech_day"
 
+_SLICES_PER_DAY = 4
+
 
 class _Journal:
     """A folder with the new rows of a change, and a marker that says whether it is still due."""
@@ -178,9 +180,13 @@ class DailyTable:
         return _scan(self.spark, self.schema, wanted)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather small days into one file each and split large days over many tasks."""
-        by_day = conform(rows, self.schema).withColumn(DAY_FOLDER, self._day())
-        return by_day.hint("rebalance", DAY_FOLDER).drop(DAY_FOLDER)
+        """Gather each day's rows so that its number of files follows its size.
+
+        Every day is salted. Adaptive execution reunites small slices and splits large ones.
+        """
+        salt = F.expr(f"pmod(hash(*), {_SLICES_PER_DAY})")
+        sliced = conform(rows, self.schema).withColumns({DAY_FOLDER: self._day(), "_slice": salt})
+        return sliced.hint("rebalance", DAY_FOLDER, "_slice").drop(DAY_FOLDER, "_slice")
 
     def _write(
         self, rows: DataFrame, root: str, mode: str, only_written_days: bool = False
