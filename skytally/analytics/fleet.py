@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.time import DAY, HOUR, MINUTE, minutes_between, period_no
 from skytally.operators.sequence import with_next
+from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
-from skytally.storage.scratch import materialize
 
 
 def aircraft_turnarounds(legs: DataFrame) -> DataFrame:

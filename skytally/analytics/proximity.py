@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import AIRPORT_POINT, POSITION, great_circle_km, is_on_earth
-from skytally.operators.enrich import active_flights
-from skytally.operators.joins import TILE_ROWS, broadcast_if_small, tiled_join
+from skytally.operators.cleaning import active_flights
+from skytally.operators.joins import TILE_ROWS, tiled_join
 from skytally.operators.sightings import SIGHTING_KEY, sightings
 from skytally.operators.spatial import CELL, Axis, earth_axes, in_own_cell, in_reachable_cells
-from skytally.storage.scratch import materialize
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 
 _SPOT = ["snapshot_ts", *POSITION, "altitude"]
 

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import is_on_earth
 from skytally.functions.time import minutes_between
-from skytally.operators.enrich import (
-    enrich,
-    has_route,
-    is_active,
-    is_measured,
-    is_regional,
-    routed_flights,
-)
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import has_route, is_active, routed_flights
+from skytally.operators.enrich import enrich, is_measured, is_regional
 from skytally.operators.sequence import along_timeline
 from skytally.operators.sightings import along_flight
+from skytally.runtime.broadcast import broadcast_if_small
 from skytally.schemas import DESTINATION, ORIGIN
 from skytally.sources.lookups import Lookups
 

@@ -9,8 +9,8 @@ from skytally.operators.queries import (
     mean_distance_per_continent,
     top_regional_airline,
 )
+from skytally.runtime.scratch import scratch_folder
 from skytally.sources.dataset import Dataset
-from skytally.storage.scratch import scratch_folder
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,27 +7,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
 from skytally.functions.time import utc_day
-from skytally.operators.enrich import (
-    is_measured,
-    routed_flights,
-    with_aircraft,
-    with_airports,
-    with_distance,
-)
+from skytally.operators.cleaning import between_two_airports, on_known_route, routed_flights
+from skytally.operators.enrich import is_measured, with_aircraft, with_airports, with_distance
 from skytally.operators.joins import tiled_join
 from skytally.operators.ranking import top_n
-from skytally.schemas import DESTINATION, ORIGIN, ROUTE
-from skytally.storage.scratch import materialize
-
-
-def on_known_route(flights: DataFrame) -> DataFrame:
-    """Records in which both airports are known. Unlike cleaning, this also drops empty codes."""
-    return flights.where(is_known(ORIGIN) & is_known(DESTINATION))
-
-
-def between_two_airports(flights: DataFrame) -> DataFrame:
-    """Records on a known route that does not end where it began."""
-    return on_known_route(flights).where(f"{ORIGIN} != {DESTINATION}")
+from skytally.runtime.scratch import materialize
+from skytally.schemas import ROUTE
 
 
 def route_distances(flights: DataFrame, airports: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.analytics.routes import on_known_route
 from skytally.functions.text import is_known
 from skytally.functions.time import utc_day
+from skytally.operators.cleaning import on_known_route
 from skytally.operators.enrich import ORIGIN_CONTINENT, is_measured
 from skytally.schemas import BINARY, DATE, DESTINATION, LONG, ORIGIN, ROUTE, STRING, declare
 from skytally.storage.tables import DailyTable

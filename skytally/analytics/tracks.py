@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.geo import POSITION, great_circle_km, is_on_earth
 from skytally.functions.text import is_known, known
 from skytally.functions.time import minutes_between
-from skytally.operators.enrich import is_active
+from skytally.operators.cleaning import is_active
 from skytally.operators.sightings import along_flight, sightings
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 

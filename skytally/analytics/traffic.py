@@ -8,12 +8,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, is_on_earth
 from skytally.functions.time import HOUR, utc_day, utc_hour
-from skytally.operators.enrich import (
-    DESTINATION_CONTINENT,
-    ORIGIN_CONTINENT,
-    active_flights,
-    is_measured,
-)
+from skytally.operators.cleaning import active_flights
+from skytally.operators.enrich import DESTINATION_CONTINENT, ORIGIN_CONTINENT, is_measured
 from skytally.operators.sightings import sightings
 
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import AIRPORT_POINT, POSITION, bearing, great_circle_km, is_on_earth
 from skytally.functions.time import instant, minutes_between
-from skytally.operators.joins import broadcast_if_small
 from skytally.operators.sequence import with_next
 from skytally.operators.sightings import legs_of, sightings
 from skytally.operators.spatial import CELL, earth_axes, in_own_cell, in_reachable_cells
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
-from skytally.storage.scratch import materialize
 
 _CODES = ("registration", "airline_icao", "flight_number", *ROUTE)
 _LAST_FIX = (*POSITION, "heading", "on_ground")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import known
 from skytally.functions.time import HOUR, period_no
+from skytally.runtime.scratch import materialize
 from skytally.schemas import ORIGIN
-from skytally.storage.scratch import materialize
 
 
 def backtest(flights: DataFrame) -> DataFrame:

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import POSITION, bearing, great_circle_km, is_on_earth
 from skytally.functions.time import instant, minutes_between
-from skytally.operators.enrich import (
-    DESTINATION_POINT,
-    ORIGIN_POINT,
-    active_flights,
-    best_airports,
-    with_airports,
-)
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import active_flights
+from skytally.operators.enrich import DESTINATION_POINT, ORIGIN_POINT, best_airports, with_airports
 from skytally.operators.sightings import SIGHTING_KEY, sightings
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import ROUTE
-from skytally.storage.scratch import materialize
 
 _FIELDS = (*ROUTE, *POSITION, "altitude", "ground_speed", "vertical_speed", "heading")
 

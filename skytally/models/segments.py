@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.operators.enrich import DESTINATION_CONTINENT, ORIGIN_CONTINENT, is_regional
 from skytally.operators.indicators import traffic_counts
-from skytally.storage.scratch import materialize
+from skytally.runtime.scratch import materialize
 
 _TRAITS = ("ln(n_rows)", "ln(distance_mean)", "regional_share")
 

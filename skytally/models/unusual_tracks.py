@@ -9,19 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, bearing, great_circle_km, is_on_earth
+from skytally.operators.cleaning import active_flights
 from skytally.operators.enrich import (
     DESTINATION_POINT,
     ORIGIN_POINT,
-    active_flights,
     best_airports,
     is_measured,
     with_airports,
     with_distance,
 )
-from skytally.operators.joins import broadcast_if_small
 from skytally.operators.sightings import sightings
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import ROUTE
-from skytally.storage.scratch import materialize
 
 # What is compared, with the least spread assumed for it: km beside the direct line, feet and knots.
 _LEAST_SPREAD = {"path": 5.0, "altitude": 1000.0, "speed": 15.0}

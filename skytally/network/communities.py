@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.network.graph import both_ways, send, with_loops
-from skytally.storage.scratch import materialize
+from skytally.runtime.scratch import materialize
 
 
 def airport_communities(

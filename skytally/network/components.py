@@ -11,11 +11,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.analytics.routes import between_two_airports
 from skytally.functions.text import is_known
 from skytally.network.graph import both_ways, send, with_loops
+from skytally.operators.cleaning import between_two_airports
+from skytally.runtime.scratch import materialize
 from skytally.schemas import ROUTE
-from skytally.storage.scratch import materialize
 
 _AIRLINE = "airline_icao"
 _HOPS_PER_CONTRACTION = 4

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.analytics.routes import between_two_airports
+from skytally.operators.cleaning import between_two_airports
 from skytally.schemas import ROUTE
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.network.graph import send, with_loops
-from skytally.storage.scratch import materialize
+from skytally.runtime.scratch import materialize
 
 _STEPS_PER_JOB = 10
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_JOB + 1)]

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.time import MINUTE
 from skytally.network.graph import send, with_loops
+from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
-from skytally.storage.scratch import materialize
 
 _STEPS_PER_JOB = 5
 

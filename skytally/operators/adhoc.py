@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from skytally.operators.enrich import active_flights
+from skytally.operators.cleaning import active_flights
 
 
 def run_sql(

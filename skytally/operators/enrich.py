@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.geo import Point, great_circle_km
 from skytally.functions.text import FEED_MARKERS
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import routed_flights
 from skytally.operators.ranking import top_n
-from skytally.schemas import DESTINATION, FLIGHTS, FLOAT, ORIGIN, ROUTE, STRING, declare, pick
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.schemas import FLIGHTS, FLOAT, ROUTE, STRING, declare, pick
 from skytally.sources.lookups import Lookups
 
 ORIGIN_POINT: Point = ("origin_latitude_deg", "origin_longitude_deg")
@@ -71,16 +72,6 @@ def enriched_schema(flights: StructType = FLIGHTS) -> StructType:
     return declare(pick(flights, *ROUTE, *carried), _ADDED_COLUMNS)
 
 
-def has_route(markers: Sequence[str] = FEED_MARKERS) -> Column:
-    """True if neither airport code is null or a marker. Empty and unlisted codes count as codes."""
-    return ~F.col(ORIGIN).isin(*markers) & ~F.col(DESTINATION).isin(*markers)
-
-
-def is_active() -> Column:
-    """True for a flight in the air."""
-    return F.col("on_ground") == 0
-
-
 def is_regional() -> Column:
     """True if both ends of the route are on the same, known continent."""
     return F.col(ORIGIN_CONTINENT) == F.col(DESTINATION_CONTINENT)
@@ -91,14 +82,6 @@ def is_measured() -> Column:
     return F.col("distance") > 0
 
 
-def routed_flights(flights: DataFrame, markers: Sequence[str] = FEED_MARKERS) -> DataFrame:
-    return flights.where(has_route(markers))
-
-
-def active_flights(flights: DataFrame) -> DataFrame:
-    return flights.where(is_active())
-
-
 def with_airport(flights: DataFrame, airports: DataFrame, end: str) -> DataFrame:
     """Add the coordinates and continent of the ``origin`` or the ``destination``."""
     in_role = airports.selectExpr(

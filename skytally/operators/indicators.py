@@ -13,17 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.enrich import (
-    DESTINATION_CONTINENT,
-    ORIGIN_CONTINENT,
-    active_flights,
-    is_active,
-    is_regional,
-)
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import active_flights, is_active
+from skytally.operators.enrich import DESTINATION_CONTINENT, ORIGIN_CONTINENT, is_regional
 from skytally.operators.ranking import rows_at_max, top_n
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, ORIGIN
-from skytally.storage.scratch import materialize
 
 # The published label of each continent code. Other codes, such as AN, have none.
 CONTINENT_NAMES = {

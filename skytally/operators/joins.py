@@ -1,28 +1,16 @@
-"""Join strategies that hold up when a side is large or a key is hot."""
+"""A join that holds up when a key is hot on both sides."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.storage.scratch import materialize
-
-BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 
 TILE_ROWS = 1000
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast only if its size is within ``BROADCAST_LIMIT_BYTES``.
-
-    The size is the optimizer's, which starts from the length of the files that are read and is
-    huge where it is unknown. Beyond the limit the side is left alone: the join is then shuffled,
-    and adaptive execution splits its hot keys.
-    """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(rows) if size <= BROADCAST_LIMIT_BYTES else rows
-
-
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

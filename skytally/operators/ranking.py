@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import broadcast_if_small
-from skytally.storage.scratch import materialize
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 
 
 def top_n(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.time import DAY, period_no
 from skytally.operators.ranking import top_n
-from skytally.storage.scratch import materialize
+from skytally.runtime.scratch import materialize
 
 _TIMELINE_PERIOD = 7 * DAY
 

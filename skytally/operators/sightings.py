@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
-from skytally.operators.enrich import is_active
+from skytally.operators.cleaning import is_active
 from skytally.operators.ranking import latest_per_key
 from skytally.schemas import DESTINATION, ORIGIN
 

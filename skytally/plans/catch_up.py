@@ -8,9 +8,9 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.time import instant
 from skytally.plans.history import RUN, IndicatorHistory, compute_runs, flights_of_runs
+from skytally.runtime.scratch import materialize, scratch_scope
 from skytally.schemas import FLIGHTS, INT, TIMESTAMP, declare
 from skytally.sources.lookups import Lookups
-from skytally.storage.scratch import materialize, scratch_scope
 from skytally.storage.tables import DailyTable
 
 PROGRESS = declare(pass_no=INT, received_up_to=TIMESTAMP)

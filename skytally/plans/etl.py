@@ -9,12 +9,12 @@ from skytally.functions.time import instant
 from skytally.operators.enrich import enrich
 from skytally.operators.indicators import all_indicators
 from skytally.plans.catalog import Results, indicator_schemas
+from skytally.runtime.parallel import for_each
+from skytally.runtime.scratch import scratch_scope
 from skytally.schemas import FLIGHTS
 from skytally.sources.feed import read_flights, stamp_capture
 from skytally.sources.lookups import Lookups
 from skytally.sources.raw_zone import write_raw_zone
-from skytally.storage.parallel import for_each
-from skytally.storage.scratch import scratch_scope
 from skytally.storage.tables import Table
 
 

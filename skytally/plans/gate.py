@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.operators.joins import broadcast_if_small
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import FEED_FIELDS, FEED_LINES, declare, pick
 from skytally.sources.feed import parse_feed_lines, valid_records
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable
 
 _ORIGIN_OF_RECORD = pick(FEED_LINES, "line_id", "file_name", "snapshot_ts", "received_ts")

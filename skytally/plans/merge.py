@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.operators.sightings import SIGHTING_KEY, sightings
+from skytally.runtime.scratch import materialize, scratch_scope
 from skytally.schemas import FEED_FIELDS, FLOAT, STRING, TIMESTAMP, declare
-from skytally.storage.scratch import materialize, scratch_scope
 from skytally.storage.tables import DailyTable, Table
 
 AIRPORT_ENTRY = declare(iata_code=STRING, latitude_deg=FLOAT, longitude_deg=FLOAT, continent=STRING)

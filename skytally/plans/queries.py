@@ -17,12 +17,12 @@ from skytally.plans.mart import TrafficMart
 from skytally.plans.merge import AirportLookup, FlightHistory
 from skytally.plans.publish import Publisher
 from skytally.plans.release import Release
+from skytally.runtime.scratch import scratch_folder
 from skytally.sources.dataset import Dataset
 from skytally.sources.feed import parse_feed_lines, valid_records
 from skytally.sources.lookups import parse_airport_lines
 from skytally.sources.raw_zone import write_raw_zone
 from skytally.storage.database import Database
-from skytally.storage.scratch import scratch_folder
 
 DATABASE_URL_SETTING = "spark.skytally.database.url"
 

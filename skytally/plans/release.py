@@ -6,15 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skytally.operators.joins import broadcast_if_small
 from skytally.plans.catalog import Results, as_figures
 from skytally.plans.history import RUN, IndicatorHistory, compute_runs, runs_of
 from skytally.plans.validation import RELEASE_RULES, REPORT, Rule, validate
+from skytally.runtime import files
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize, materialize_all, scratch_scope
 from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare, pick
 from skytally.sources.feed import as_flights, parse_feed_lines, valid_records
 from skytally.sources.lookups import Lookups
-from skytally.storage import files
-from skytally.storage.scratch import cached, materialize, scratch_scope
 from skytally.storage.tables import Table
 
 
@@ -51,7 +51,8 @@ class Release:
         """Replace the content of staging. Results that do not fit the fixed schemas are refused."""
         for marker in (self._checked, self._row_counts):
             files.write_text(self.spark, marker, "")
-        with cached(*results.values()):
+        with scratch_scope():
+            results = materialize_all(self.spark, results)
             self.staged.overwrite(results)
             self.runs.overwrite(runs)
             files.write_text(self.spark, self._row_counts, json.dumps(_count_rows(results)))

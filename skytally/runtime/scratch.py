@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.storage import files
+from skytally.runtime import files
+from skytally.runtime.parallel import for_each
 
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
@@ -54,16 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-@contextmanager
-def cached(*frames: DataFrame) -> Iterator[None]:
-    """Cache DataFrames inside a block. Lineage is kept, so lost blocks are computed again."""
-    for frame in frames:
-        frame.persist()
-    try:
-        yield
-    finally:
-        for frame in frames:
-            frame.unpersist()
+def materialize_all(spark: SparkSession, named: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """``materialize`` several DataFrames side by side."""
+    return dict(zip(named, for_each(spark, named.values(), materialize)))
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.time import HOUR
-from skytally.operators.joins import broadcast_if_small
+from skytally.runtime import files
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import FEED_FIELDS, STRING, declare
 from skytally.sources.feed import stamp_capture
 from skytally.sources.raw_zone import snapshot_id, write_raw_zone
-from skytally.storage import files
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import no_rows_of
 
 # Header names that legacy files may use, with today's names for them.

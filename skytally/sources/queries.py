@@ -7,11 +7,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.runtime.scratch import scratch_folder
 from skytally.schemas import FEED_FIELDS, FLIGHTS
 from skytally.sources.dataset import Dataset
 from skytally.sources.feed import ingest
 from skytally.sources.raw_zone import raw_zone_inventory, read_raw_zone, write_raw_zone
-from skytally.storage.scratch import scratch_folder
 
 
 def ingest_feed_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.time import format_utc, utc_day
-from skytally.operators.joins import broadcast_if_small
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.files import isolated_commit
+from skytally.runtime.scratch import materialize
 from skytally.schemas import FLIGHTS, INT, STRING, declare
-from skytally.storage.files import isolated_commit
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import day_folders, no_rows_of
 
 FOLDER_KEYS = declare(tech_year=INT, tech_month=STRING, tech_day=STRING, snapshot_id=STRING)

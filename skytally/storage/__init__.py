@@ -1 +1 @@
-"""Where results are kept: Parquet tables, shared scratch space and relational databases."""
+"""Where results are kept: Parquet tables and relational databases."""

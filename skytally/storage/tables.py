@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.functions.time import utc_day
-from skytally.operators.joins import broadcast_if_small
+from skytally.runtime import files
+from skytally.runtime.broadcast import broadcast_if_small
 from skytally.schemas import DATE, conform
-from skytally.storage import files
 
 DAY_FOLDER = "tech_day"
 
@@ -126,27 +126,30 @@ class DailyTable:
     ) -> None:
         """Take out the stored rows that match a row of ``keys``, and add ``rows``.
 
-        Only days that hold a match are rewritten; ``days`` narrows the search for them. The call
-        can be repeated after a stop at any point, provided that ``keys`` covers all of ``rows``.
+        ``days`` narrows the search for matches. If there is none, the rows are appended. Otherwise
+        the days that lose or gain rows are rewritten, all of them or none. Either way, the same
+        call completes the work after a stop.
         """
         rows = conform(rows, self.schema)
         self.recover()
-        searched = self.days() if days is None else self.days() & set(days)
+        stored = self.days()
+        searched = stored if days is None else stored & set(days)
         stale = set()
         if searched:
             keys = broadcast_if_small(keys)
-            stale = self.days_of(self.read(searched).join(keys, keys.columns, "left_semi"))
+            stale = self.days_of(self.read(searched).join(keys, keys.columns, "semi"))
         if not stale:
             self.append(rows)
             return
 
-        kept = self.read(stale).join(keys, keys.columns, "left_anti")
-        self._write(self._balanced(rows.unionByName(kept)), self._journal.path, "overwrite")
-        self._journal.mark_due(" ".join(map(str, stale)))
+        journal = self._journal.path
+        kept = self.read(stale).join(keys, keys.columns, "anti")
+        self._write(self._balanced(rows.unionByName(kept)), journal, "overwrite")
+        changed = stale | self._folders(journal).keys()
+        if growing := (changed - stale) & stored:
+            self._write(self.read(growing), journal, "append")
+        self._journal.mark_due(" ".join(map(str, changed)))
         self.recover()
-        written = self._folders(self._journal.path)
-        if added := written.keys() - stale:
-            self._write(self._scan(written, added), self.path, "append")
 
     def recover(self) -> None:
         """Complete an interrupted change. Call it before reading rows in order to replace them."""
@@ -158,7 +161,8 @@ class DailyTable:
 
     def _day(self) -> Column:
         is_date = self.schema[self.time_column].dataType == DATE
-        return F.col(self.time_column) if is_date else utc_day(self.time_column)
+        day = F.col(self.time_column) if is_date else utc_day(self.time_column)
+        return F.coalesce(day, F.raise_error(f"a row without {self.time_column} has no folder"))
 
     def _days_due(self) -> set[date]:
         return set(map(date.fromisoformat, (self._journal.due() or "").split()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.runtime.scratch import materialize
 from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare
 from skytally.sources.feed import (
     QUARANTINE,
@@ -15,7 +16,6 @@ from skytally.sources.feed import (
     valid_records,
 )
 from skytally.sources.raw_zone import read_raw_zone, snapshot_id, write_raw_zone
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable
 from skytally.streaming.job import StreamJob
 

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.analytics.routes import on_known_route
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import on_known_route
 from skytally.operators.ranking import latest_per_key
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, FLIGHTS, LONG, ORIGIN, ROUTE, STRING, declare, pick
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable, Table
 from skytally.streaming.job import StreamJob
 

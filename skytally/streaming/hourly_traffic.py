@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.time import utc_hour
-from skytally.operators.enrich import active_flights, routed_flights, with_airlines
-from skytally.operators.joins import broadcast_if_small
+from skytally.operators.cleaning import active_flights, routed_flights
+from skytally.operators.enrich import with_airlines
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import FLIGHTS, LONG, STRING, TIMESTAMP, declare, pick
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable
 from skytally.streaming.job import StreamJob
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skytally.runtime.scratch import scratch_scope
 from skytally.schemas import FLIGHTS
-from skytally.storage.scratch import scratch_scope
 
 
 def deliveries(

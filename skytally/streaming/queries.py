@@ -6,9 +6,9 @@ stored table. With the same ``output`` a later call resumes; without one, scratc
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.runtime.scratch import scratch_folder
 from skytally.schemas import FEED_LINES
 from skytally.sources.dataset import Dataset
-from skytally.storage.scratch import scratch_folder
 from skytally.streaming.archive import FeedArchiver
 from skytally.streaming.flight_state import AirportBalance, LatestFlightState
 from skytally.streaming.hourly_traffic import HourlyAirlineTraffic

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.plans.history import RUN, IndicatorHistory, compute_runs, flights_of_runs
+from skytally.runtime.scratch import materialize
 from skytally.schemas import FLIGHTS, TIMESTAMP, declare
 from skytally.sources.feed import read_flights
 from skytally.sources.lookups import Lookups
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable
 from skytally.streaming.job import StreamJob
 

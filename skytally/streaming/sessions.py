@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
 from skytally.functions.time import minutes_between
-from skytally.operators.joins import broadcast_if_small
+from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.schemas import LONG, STRING, TIMESTAMP, declare
-from skytally.storage.scratch import materialize
 from skytally.storage.tables import DailyTable
 from skytally.streaming.job import StreamJob
 

@@ -6,7 +6,8 @@ from pytest import approx
 
 from skytally.operators import indicators
 from skytally.operators.adhoc import run_sql
-from skytally.operators.enrich import active_flights, enrich, enriched_schema, routed_flights
+from skytally.operators.cleaning import active_flights, routed_flights
+from skytally.operators.enrich import enrich, enriched_schema
 from skytally.plans.catalog import indicator_schemas
 from skytally.schemas import FLIGHTS, STRING, conform, declare
 from tests.support import assert_same_rows, flight, frame, named, rows_of, small_lookups

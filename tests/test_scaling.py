@@ -7,10 +7,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytally.analytics.proximity import close_aircraft
-from skytally.operators import joins, queries
-from skytally.operators.joins import broadcast_if_small, tiled_join
+from skytally.operators import queries
+from skytally.operators.joins import tiled_join
 from skytally.operators.sequence import with_next
 from skytally.plain_sql import statement
+from skytally.runtime import broadcast
+from skytally.runtime.broadcast import broadcast_if_small
 from skytally.sources.dataset import Dataset
 from tests.support import assert_same_rows, duck, flight, physical_plan, settings, write_parquet
 
@@ -34,18 +36,19 @@ def test_an_indicator_scans_the_flights_once_filtered_and_pruned(spark, sample_d
     assert "ATAN2" not in plan
 
 
-def test_only_sides_within_the_limit_are_broadcast(spark):
-    def plan(n_rows):
-        side = broadcast_if_small(spark.range(n_rows))
-        return physical_plan(spark.range(10**10).join(side, "id"))
-
+@pytest.mark.parametrize(
+    ("n_rows", "width", "is_broadcast"),
+    [(10**3, 1, True), (500_000, 1, True), (500_000, 400, False), (10**9, 1, False)],
+)
+def test_only_sides_within_the_limit_are_broadcast(spark, n_rows, width, is_broadcast):
+    side = spark.range(n_rows).selectExpr("id", f"repeat('x', {width}) AS text")
     with settings(spark, NO_AUTOMATIC_BROADCAST):
-        assert "Broadcast" in plan(10**3)
-        assert "Broadcast" not in plan(10**9)
+        plan = physical_plan(spark.range(10**10).join(broadcast_if_small(side), "id"))
+    assert ("Broadcast" in plan) == is_broadcast
 
 
 def test_large_lookups_are_shuffled_with_the_same_result(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(broadcast, "BROADCAST_LIMIT", 0)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         enriched = queries.enriched_flights(spark, awkward_dir)
         assert "Broadcast" not in physical_plan(enriched)

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from skytally.runtime.scratch import materialize, scratch_folder, scratch_scope
 from skytally.schemas import DATE, LONG, STRING, SchemaMismatch, conform, declare
-from skytally.storage.scratch import materialize, scratch_folder, scratch_scope
 from skytally.storage.tables import DailyTable, Table
 from tests.support import data_files, frame, rows_of, stopping, write_parquet
 
@@ -38,15 +38,23 @@ def change_is_due(table):
     return Path(f"{table.path}.journal/_due").exists()
 
 
-def test_replace_rewrites_only_days_with_a_match(spark, table, rows):
-    untouched = data_files(f"{table.path}/tech_day=2024-01-03")
+def test_replace_rewrites_only_days_that_lose_or_gain_rows(spark, table, rows):
+    table.append(rows(("f", 5, 0)))
+    untouched = data_files(f"{table.path}/tech_day=2024-01-05")
     update = rows(("a", 1, 1), ("c", 3, 1), ("e", 4, 1))
     table.replace(update, update.select("key"))
 
-    expected = [("a", 1, 1), ("b", 1, 0), ("c", 3, 1), ("d", 3, 0), ("e", 4, 1)]
+    expected = [("a", 1, 1), ("b", 1, 0), ("c", 3, 1), ("d", 3, 0), ("e", 4, 1), ("f", 5, 0)]
     assert content(table.read()) == expected
     assert content(spark.read.parquet(table.path)) == expected
-    assert untouched.items() <= data_files(table.path).items()
+    assert data_files(f"{table.path}/tech_day=2024-01-05") == untouched
+
+
+def test_replace_without_a_match_rewrites_nothing(table, rows):
+    before = data_files(table.path)
+    update = rows(("x", 1, 1))
+    table.replace(update, update.select("key"))
+    assert before.items() < data_files(table.path).items()
 
 
 def test_a_replace_that_stops_with_the_old_files_gone_loses_nothing(spark, table, rows):

@@ -2,10 +2,12 @@
 
 import os
 import shutil
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skytally.plain_sql import statement
 from skytally.schemas import FEED_LINES
@@ -131,3 +133,24 @@ def test_streamed_lines_add_to_a_snapshot_that_a_batch_job_archived(spark, tmp_p
     running.stop()
     assert rows_of(read_raw_zone(spark, raw_zone), "id") == [("early",), ("late",)]
     assert rows_of(job.quarantine.read(), "file_name", "payload") == [("late.jsonl", "{")]
+
+
+@pytest.mark.parametrize("writes_before_stop", [1, 2, 3])
+def test_a_session_that_moves_to_the_next_day_survives_a_stop(spark, tmp_path, writes_before_stop):
+    def seen(*hours):
+        records = [flight("a", snapshot_ts=at(hour), registration="R") for hour in hours]
+        return job.select(frame(spark, records))
+
+    job = AircraftSessions(spark, str(tmp_path))
+    job.absorb(seen(22, 23), 0)
+    writes = count(1)
+    with stopping(
+        DataFrameWriter,
+        "parquet",
+        after=True,
+        when=lambda _, path, **__: path.startswith(job.root) and next(writes) == writes_before_stop,
+    ):
+        job.absorb(seen(24), 1)
+    job.absorb(seen(24), 1)
+    sessions = rows_of(job.table.read(), "session_start", "session_end", "n_snapshots")
+    assert sessions == [(at(22), at(24), 3)]
