@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import enrich, indicators, sightings
+from skytally.operators import cleaning, enrich, indicators, sightings
 from skytally.operators.adhoc import run_sql
 from skytally.schemas import ROUTE
 from skytally.sources.dataset import Dataset
@@ -27,13 +27,13 @@ AIRLINE_ACTIVITY = """
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight records that have a route."""
-    return enrich.routed_flights(Dataset(spark, data_dir).flights())
+    return cleaning.routed_flights(Dataset(spark, data_dir).flights())
 
 
 def flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each routed record with the place and continent of both airports and the route's length."""
     data = Dataset(spark, data_dir)
-    routed = enrich.routed_flights(data.flights()).select(*ROUTE, "record_id")
+    routed = cleaning.routed_flights(data.flights()).select(*ROUTE, "record_id")
     return enrich.with_distance(enrich.with_airports(routed, data.airports()))
 
 
@@ -65,7 +65,7 @@ def enriched_flights_best_match(spark: SparkSession, data_dir: str) -> DataFrame
 
 def active_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airborne rows of the wide table."""
-    return enrich.active_flights(enriched_flights(spark, data_dir))
+    return cleaning.active_flights(enriched_flights(spark, data_dir))
 
 
 def top_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airborne flights with the longest route."""
     data = Dataset(spark, data_dir)
     flights, lookups = data.flights(), data.lookups()
-    airborne = enrich.active_flights(enrich.routed_flights(flights))
+    airborne = cleaning.active_flights(cleaning.routed_flights(flights))
     routes = enrich.with_distance(enrich.with_airports(airborne, lookups.airports))
     return indicators.longest_active_flight(enrich.enrich(flights, lookups), PER_SNAPSHOT, routes)
 
