@@ -17,7 +17,7 @@ from skytally.plans.publish import Publisher
 from skytally.plans.release import Release
 from skytally.session import build_session
 from skytally.sources.feed import read_feed_lines, read_flights
-from skytally.sources.legacy_archive import import_legacy_archive
+from skytally.sources.legacy_archive import import_legacy_archive, with_archived_rows
 from skytally.sources.lookups import Lookups
 from skytally.storage.database import Database
 
@@ -106,10 +106,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy an archive in the legacy layout into the raw zone."""
+    """Copy an archive in the legacy layout into the raw zone, and show the doubtful folders."""
     report = import_legacy_archive(spark, args.archive, args.raw_zone, args.time_zone)
-    report.groupBy("dated_by").count().show()
-    report.where("dated_by IN ('guess', 'nothing')").show(truncate=False)
+    checked = with_archived_rows(report, args.raw_zone)
+    checked.where("dated_by = 'guess' OR n_archived != n_rows").show(truncate=False)
 
 
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:

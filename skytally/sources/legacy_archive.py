@@ -19,7 +19,7 @@ from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.schemas import FEED_FIELDS, STRING, declare
 from skytally.sources.feed import stamp_capture
-from skytally.sources.raw_zone import snapshot_id, write_raw_zone
+from skytally.sources.raw_zone import read_raw_zone, snapshot_id, write_raw_zone
 from skytally.storage.tables import no_rows_of
 
 # Header names that legacy files may use, with today's names for them.
@@ -56,6 +56,14 @@ def import_legacy_archive(
     return report
 
 
+def with_archived_rows(report: DataFrame, raw_zone: str) -> DataFrame:
+    """Add to an import's report the rows that the raw zone now holds of each capture."""
+    archived = read_raw_zone(report.sparkSession, raw_zone)
+    counts = archived.groupBy("snapshot_id").agg(F.count("*").alias("n_archived"))
+    checked = report.join(counts, "snapshot_id", "left").fillna(0, ["n_archived"])
+    return checked.select(*report.columns, "n_archived")
+
+
 def read_legacy_archive(
     spark: SparkSession, root: str, old_names: Mapping[str, str] = OLD_NAMES
 ) -> DataFrame:

@@ -31,12 +31,15 @@ _TEXT_FORMAT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
 
+# Only the writer needs this pattern. Spark reads ISO timestamps faster without one.
+_TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 # A snapshot is not cut into files of fewer rows than this, about 10 MB.
 _SMALLEST_SLICE = 50_000
+_SLICES_PER_CORE = 4
 
 
 def snapshot_id(snapshot_ts: Column | str = "snapshot_ts") -> Column:
@@ -65,11 +68,10 @@ def write_raw_zone(
         "tech_day": day.cast("string"),
         "snapshot_id": folder,
     }
-    writer = rows.withColumns(keys).write.options(**_TEXT_FORMAT, partitionOverwriteMode="dynamic")
+    options = {**_TEXT_FORMAT, **isolated_commit(), "timestampFormat": _TIMESTAMP_PATTERN}
     if one_file_per_snapshot:
-        writer = writer.option("maxRecordsPerFile", 0)
-    if append:
-        writer = writer.options(**isolated_commit())
+        options["maxRecordsPerFile"] = 0
+    writer = rows.withColumns(keys).write.options(**options, partitionOverwriteMode="dynamic")
     writer.partitionBy(*FOLDER_KEYS.names).csv(root, mode="append" if append else "overwrite")
 
 
@@ -105,20 +107,22 @@ def raw_zone_inventory(archived: DataFrame) -> DataFrame:
 
 
 def _spread_over_writers(flights: DataFrame) -> DataFrame:
-    """Gather each snapshot's rows, salting any snapshot that exceeds one core's share of them.
+    """Gather each snapshot's rows, salting those snapshots that would hold up the write.
 
     The sizes cost a scan of one column. Adaptive execution splits slices that are still too large.
     """
     sizes = materialize(flights.groupBy("snapshot_ts").agg(F.count("*").alias("n")))
     total, largest = sizes.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first()
     cores = flights.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(total // (2 * cores), _SMALLEST_SLICE)
+    slice_rows = max(total // (_SLICES_PER_CORE * cores), _SMALLEST_SLICE)
     if largest <= slice_rows:
         return flights.hint("rebalance", "snapshot_ts")
     slices = sizes.selectExpr("snapshot_ts", f"ceil(n / {slice_rows}) AS _slices")
+    # The input partition, which is the same on a retry, tells the copies of one record apart.
+    salt = F.expr("pmod(hash(record_id) % _slices + spark_partition_id(), _slices)")
     return (
         flights.join(broadcast_if_small(slices), "snapshot_ts", "left")
-        .withColumn("_slice", F.expr("pmod(hash(record_id), _slices)"))
+        .withColumn("_slice", salt)
         .hint("rebalance", "snapshot_ts", "_slice")
         .select(*flights.columns)
     )

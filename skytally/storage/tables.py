@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from skytally.functions.time import utc_day
 from skytally.runtime import files
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.schemas import DATE, conform
+from skytally.schemas import BINARY, DATE, DOUBLE, FLOAT, conform
 
 DAY_FOLDER = "tech_day"
 
@@ -63,9 +63,9 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that do not depend on it."""
-        rows = conform(rows, self.schema)
+        rows = conform(rows, self.schema).hint("rebalance", *_stable_columns(self.schema))
         self.recover()
-        rows.hint("rebalance").write.parquet(self.path, mode="overwrite")
+        rows.write.parquet(self.path, mode="overwrite")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the content by rows that may be derived from it."""
@@ -188,7 +188,7 @@ class DailyTable:
 
         Every day is salted. Adaptive execution reunites small slices and splits large ones.
         """
-        salt = F.expr(f"pmod(hash(*), {_SLICES_PER_DAY})")
+        salt = F.pmod(F.hash(*_stable_columns(self.schema)), _SLICES_PER_DAY)
         sliced = conform(rows, self.schema).withColumns({DAY_FOLDER: self._day(), "_slice": salt})
         return sliced.hint("rebalance", DAY_FOLDER, "_slice").drop(DAY_FOLDER, "_slice")
 
@@ -223,3 +223,8 @@ def no_rows_of(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _scan(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else no_rows_of(spark, schema)
+
+
+def _stable_columns(schema: StructType) -> list[str]:
+    """Columns safe to shuffle by. A float sum or a sketch may differ on a task's retry."""
+    return [field.name for field in schema if field.dataType not in (FLOAT, DOUBLE, BINARY)]

@@ -4,9 +4,11 @@ import math
 from datetime import date
 from itertools import product
 
+import pytest
+
 from skytally.plans.compaction import CompactHistory
 from skytally.schemas import FLIGHTS, STRING, declare
-from skytally.sources.legacy_archive import import_legacy_archive
+from skytally.sources.legacy_archive import import_legacy_archive, with_archived_rows
 from skytally.sources.raw_zone import read_raw_zone, write_raw_zone
 from tests.support import assert_same_rows, at, data_files, flight, frame, rows_of, settings
 
@@ -56,6 +58,21 @@ def test_a_large_snapshot_is_split_unless_one_file_is_asked_for(spark, tmp_path)
     assert len(data_files(tmp_path / "single")) == 1
 
 
+def test_a_dominant_snapshot_is_salted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.sources.raw_zone._SMALLEST_SLICE", 10)
+    records = [flight(str(n)) for n in range(300)] + [flight("other", snapshot_ts=at(13))] * 5
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_raw_zone(frame(spark, records), str(tmp_path))
+    assert len(data_files(tmp_path)) - 1 == len(data_files(tmp_path / NOON)) > 4
+    archived = read_raw_zone(spark, str(tmp_path)).select(*FLIGHTS.names)
+    assert_same_rows(archived, frame(spark, records))
+
+
+def test_a_record_without_a_capture_time_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="without snapshot_ts"):
+        write_raw_zone(frame(spark, [{"id": "a"}]), str(tmp_path))
+
+
 def test_a_day_range_reads_no_other_day(spark, tmp_path):
     root = str(tmp_path)
     rows = [flight(str(day), snapshot_ts=at(days=day - 1)) for day in (1, 2, 3)]
@@ -115,12 +132,13 @@ def test_legacy_capture_times_are_settled_by_the_positions(spark, tmp_path):
     for _ in range(2):
         report = import_legacy_archive(spark, str(legacy), raw_zone)
 
-    assert rows_of(report, "snapshot_id", "dated_by", "n_rows") == [
-        (None, "nothing", 2),
-        ("20240101010101110", "guess", 2),
-        ("20240101013002580", "positions", 2),
-        ("20240101130025070", "positions", 2),
-        ("20240101235959990", "name", 2),
+    checked = with_archived_rows(report, raw_zone)
+    assert rows_of(checked, "snapshot_id", "dated_by", "n_rows", "n_archived") == [
+        (None, "nothing", 2, 0),
+        ("20240101010101110", "guess", 2, 2),
+        ("20240101013002580", "positions", 2, 2),
+        ("20240101130025070", "positions", 2, 2),
+        ("20240101235959990", "name", 2, 2),
     ]
     archived = read_raw_zone(spark, raw_zone, schema=declare(FLIGHTS, zone=STRING))
     values = rows_of(archived, "altitude", "callsign", "flight_number", "zone")
