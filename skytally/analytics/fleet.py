@@ -8,6 +8,12 @@ from skytally.operators.sequence import with_next
 from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 
+# Flights that agree in these columns have the same connections.
+_KIND_OF_MOVEMENT = ["airport_iata", "far_end", "airline", "time"]
+
+# Stands in for an unknown airline in join keys. No leg has an empty code.
+_NO_AIRLINE = ""
+
 
 def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     """Each flight with the same aircraft's next one, and the time between them.
@@ -68,56 +74,52 @@ def connection_opportunities(
 ) -> DataFrame:
     """For each flight, the onward flights within the waiting time that do not go straight back.
 
-    Arrivals and departures are never paired. Both are reduced to counts per airport, far end,
-    airline and capture, and running totals of the departures answer each kind of arrival once. The
-    totals restart in every slice of time, so that a hub is spread over many tasks.
+    Arrivals and departures are never paired. Both are reduced to counts per kind of movement, and
+    running totals of the departures answer each kind of arrival once.
     """
-    shortest, longest = min_wait_minutes * MINUTE, max_wait_minutes * MINUTE
-    slice_length = longest - shortest + 1
-    kept = materialize(
-        legs.dropna(subset=[*ROUTE, "first_airborne"]).select(
-            "id", *ROUTE, "airline_icao", "first_airborne", "last_airborne"
-        )
+    required = [*ROUTE, "first_airborne", "last_airborne"]
+    kept = materialize(legs.dropna(subset=required).select("id", "airline_icao", *required))
+    ready = F.unix_micros("last_airborne") + min_wait_minutes * MINUTE
+    arrivals = _movements(kept, DESTINATION, ORIGIN, ready)
+    departures = _movements(kept, ORIGIN, DESTINATION, F.unix_micros("first_airborne"))
+    answers = _onward_counts(arrivals, departures, (max_wait_minutes - min_wait_minutes) * MINUTE)
+    return arrivals.join(answers, _KIND_OF_MOVEMENT, "left").select(
+        "id", "airport_iata", "n_onward", "n_same_airline"
     )
 
-    def events(airport: str, far_end: str, time: Column) -> DataFrame:
-        return kept.select(
-            "id",
-            F.col(airport).alias("airport_iata"),
-            F.col(far_end).alias("far_end"),
-            F.coalesce("airline_icao", F.lit("")).alias("airline"),
-            time.alias("time"),
-            period_no(F.timestamp_micros(time), slice_length).alias("slice"),
-        )
 
-    # An arrival stands at the start of its waiting time, which may run on into the next slice.
-    arrivals = events(DESTINATION, ORIGIN, F.unix_micros("last_airborne") + shortest)
-    departures = events(ORIGIN, DESTINATION, F.unix_micros("first_airborne")).withColumn(
-        "slice", F.expr("explode(array(slice - 1, slice))")
-    )
-    kind = ["airport_iata", "far_end", "airline", "time"]
+def _movements(legs: DataFrame, airport: str, far_end: str, time: Column) -> DataFrame:
+    airline = F.coalesce("airline_icao", F.lit(_NO_AIRLINE))
+    return legs.select("id", airport, far_end, airline, time).toDF("id", *_KIND_OF_MOVEMENT)
+
+
+def _onward_counts(arrivals: DataFrame, departures: DataFrame, span: int) -> DataFrame:
+    """For each kind of arrival, the fitting departures from its ``time`` to ``span`` later.
+
+    Totals restart in every slice of time, which spreads a hub over many tasks. A span may run on
+    into the next slice, so departures also appear in the slice before their own.
+    """
+    own_slice = period_no(F.timestamp_micros("time"), span + 1)
+    leaving = departures.withColumn("slice", F.explode(F.array(own_slice - 1, own_slice)))
     counts = (
-        arrivals.withColumn("leaves", F.lit(False))
-        .unionByName(departures.withColumn("leaves", F.lit(True)))
-        .groupBy(*kind, "slice")
-        .agg(F.count_if("leaves").alias("n_leaving"), F.bool_and("leaves").alias("only_leaving"))
+        arrivals.withColumns({"slice": own_slice, "leaves": F.lit(False)})
+        .unionByName(leaving.withColumn("leaves", F.lit(True)))
+        .groupBy(*_KIND_OF_MOVEMENT, "slice")
+        .agg(F.count_if("leaves").alias("n_leaving"), F.expr("any(NOT leaves) AS has_arrivals"))
     )
 
-    def leaving_in_time(*alike: str) -> Column:
+    def leaving_in_span(*alike: str) -> Column:
         in_order = Window.partitionBy("airport_iata", "slice", *alike).orderBy("time")
-        too_early, in_reach = [
+        before_start, up_to_end = [
             F.sum("n_leaving").over(in_order.rangeBetween(Window.unboundedPreceding, end))
-            for end in (-1, longest - shortest)
+            for end in (-1, span)
         ]
-        return in_reach - F.coalesce(too_early, F.lit(0))
+        return up_to_end - F.coalesce(before_start, F.lit(0))
 
-    same_airline = leaving_in_time("airline") - leaving_in_time("airline", "far_end")
-    answers = counts.withColumns(
+    same_airline = leaving_in_span("airline") - leaving_in_span("airline", "far_end")
+    return counts.withColumns(
         {
-            "n_onward": leaving_in_time() - leaving_in_time("far_end"),
-            "n_same_airline": F.when(F.col("airline") == "", 0).otherwise(same_airline),
+            "n_onward": leaving_in_span() - leaving_in_span("far_end"),
+            "n_same_airline": F.when(F.col("airline") == _NO_AIRLINE, 0).otherwise(same_airline),
         }
-    ).where("NOT only_leaving")
-    return arrivals.join(answers, kind, "left").select(
-        "id", "airport_iata", "n_onward", "n_same_airline"
-    )
+    ).where("has_arrivals")

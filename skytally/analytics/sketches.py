@@ -25,6 +25,7 @@ _MERGE_GROUPS = 256
 
 
 def fleet_summary_table(spark: SparkSession, path: str) -> DailyTable:
+    """The table in which ``fleet_summaries`` are kept, one folder per day."""
     return DailyTable(spark, path, FLEET_SUMMARY, "flight_day")
 
 

@@ -91,8 +91,8 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a stored history, or some of its days, to a database."""
     history = IndicatorHistory(spark, args.history)
-    runs = history.figures(args.day).select(RUN).distinct()
-    Publisher(Database(spark, args.url)).publish(history.read(args.day), runs)
+    publisher = Publisher(Database(spark, args.url))
+    publisher.publish(history.read(args.day), history.runs.read(args.day))
 
 
 def _at(spark: SparkSession, args: argparse.Namespace) -> None:

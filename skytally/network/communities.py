@@ -58,6 +58,8 @@ def _move(state: DataFrame, links: DataFrame, pull: float, step: int) -> DataFra
     Simultaneous moves could swap two nodes for ever. A move to a larger community is therefore
     always made, but a move to a smaller one only by a changing third of the nodes.
     """
+    # A node's strength is its traffic, and a community's size is the strength of its nodes. Each
+    # option is a node and a community that it belongs to or shares traffic with.
     sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
     options = (
         send(state, links)

@@ -94,6 +94,7 @@ def with_airport(flights: DataFrame, airports: DataFrame, end: str) -> DataFrame
 
 
 def with_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
+    """Add the coordinates and continent of both ends of the route."""
     return with_airport(with_airport(flights, airports, "destination"), airports, "origin")
 
 
@@ -104,6 +105,7 @@ def with_distance(flights: DataFrame) -> DataFrame:
 
 
 def with_aircraft(flights: DataFrame, planes: DataFrame) -> DataFrame:
+    """Give each flight one row per model that has its aircraft code, with ``aircraft_name``."""
     return flights.join(broadcast_if_small(planes), "aircraft_code", "left")
 
 

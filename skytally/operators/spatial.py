@@ -32,10 +32,12 @@ def earth_axes(point: Point, reach_km: float, cell_km: float) -> list[Axis]:
 
 
 def in_own_cell(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Add the ``cell`` in which each row lies."""
     return rows.withColumn(CELL, F.xxhash64(*[F.floor(a.value / a.cell_width) for a in axes]))
 
 
 def in_reachable_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Repeat each row for every ``cell`` in which a partner of it could lie."""
     indexes = [f"_index_{n}" for n in range(len(axes))]
     for index, axis in zip(indexes, axes):
         place, reach = F.col(index), axis.reach / axis.cell_width

@@ -12,7 +12,7 @@ from skytally.plans.validation import RELEASE_RULES, REPORT, Rule, validate
 from skytally.runtime import files
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize, materialize_all, scratch_scope
-from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare, pick
+from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare
 from skytally.sources.feed import as_flights, parse_feed_lines, valid_records
 from skytally.sources.lookups import Lookups
 from skytally.storage.tables import Table
@@ -29,7 +29,6 @@ class Release:
         self.spark = spark
         self.fields = fields
         self.staged = IndicatorHistory(spark, staging, declare(ARRIVAL_FIELDS, fields))
-        self.runs = Table(spark, f"{staging}/runs", pick(REPORT, RUN))
         self.report = Table(spark, f"{staging}/report", REPORT)
         self._row_counts = f"{staging}/_row_counts"
         self._checked = f"{staging}/_checked"
@@ -53,8 +52,7 @@ class Release:
             files.write_text(self.spark, marker, "")
         with scratch_scope():
             results = materialize_all(self.spark, results)
-            self.staged.overwrite(results)
-            self.runs.overwrite(runs)
+            self.staged.overwrite(results, runs)
             files.write_text(self.spark, self._row_counts, json.dumps(_count_rows(results)))
 
     def check(self, rules: Sequence[Rule] = RELEASE_RULES) -> DataFrame:
@@ -65,7 +63,7 @@ class Release:
         found = _count_rows(staged)
         if found != computed:
             raise StagingNotReady(f"staging holds {found} rows instead of {computed}; stage again")
-        self.report.overwrite(validate(self.runs.read(), as_figures(staged, [RUN]), rules))
+        self.report.overwrite(validate(self.staged.runs.read(), as_figures(staged, [RUN]), rules))
         files.write_text(self.spark, self._checked, "yes")
         return self.report.read()
 

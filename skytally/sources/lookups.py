@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.geo import AIRPORT_POINT, is_on_earth
 from skytally.functions.text import lookup_value, parse_decimal
-from skytally.schemas import AIRLINES, AIRPORTS, PLANES
+from skytally.schemas import AIRLINES, AIRPORTS, PLANES, STRING, declare
 
 # Inner quotes are doubled. Permissive parsing pads short records and cuts long ones.
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
@@ -43,32 +43,39 @@ class Lookups:
         )
 
 
-def read_airports(spark: SparkSession, location: str, layout: StructType = AIRPORTS) -> DataFrame:
-    """Read an airport file, which has a header. ``layout`` names its columns in order."""
-    return parse_airport_lines(_read_lines(spark, location), layout)
+def read_airports(spark: SparkSession, location: str) -> DataFrame:
+    """Read an airport file. Its header decides the order of the columns, if it names them."""
+    lines = _read_lines(spark, location)
+    header = [name for (line,) in lines.take(1) for name in line.replace('"', "").split(",")]
+    if not {"iata_code", "continent", *AIRPORT_POINT} <= set(header):
+        return parse_airport_lines(lines)
+    names = [name if name in AIRPORTS.names else f"unused_{n}" for n, name in enumerate(header)]
+    return parse_airport_lines(lines, declare(**dict.fromkeys(names, STRING)))
 
 
 def read_planes(spark: SparkSession, location: str, layout: StructType = PLANES) -> DataFrame:
-    """Read a headerless file of aircraft models."""
+    """Read a headerless file of aircraft models. ``layout`` names its columns in order."""
     return parse_plane_lines(_read_lines(spark, location), layout)
 
 
 def read_airlines(spark: SparkSession, location: str, layout: StructType = AIRLINES) -> DataFrame:
-    """Read a headerless file of airlines."""
+    """Read a headerless file of airlines. ``layout`` names its columns in order."""
     return parse_airline_lines(_read_lines(spark, location), layout)
 
 
 def parse_airport_lines(lines: DataFrame, layout: StructType = AIRPORTS) -> DataFrame:
     """The airport lookup from a ``line_text`` column. Headers are skipped wherever they stand."""
-    first = layout.names[0]
-    return prepare_airports(_split(lines, layout).where(~F.col(first).eqNullSafe(first)))
+    title = "id" if "id" in layout.names else "iata_code"
+    return prepare_airports(_split(lines, layout).where(~F.col(title).eqNullSafe(title)))
 
 
 def parse_plane_lines(lines: DataFrame, layout: StructType = PLANES) -> DataFrame:
+    """The aircraft model lookup from a ``line_text`` column."""
     return prepare_planes(_split(lines, layout))
 
 
 def parse_airline_lines(lines: DataFrame, layout: StructType = AIRLINES) -> DataFrame:
+    """The airline lookup from a ``line_text`` column."""
     return prepare_airlines(_split(lines, layout))
 
 

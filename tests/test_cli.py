@@ -8,9 +8,11 @@ import pytest
 from skytally.cli import main
 from skytally.plans.catalog import indicator_schemas
 from skytally.plans.history import RUN
+from skytally.plans.publish import Publisher
 from skytally.schemas import FEED_FIELDS
 from skytally.sources.raw_zone import read_raw_zone
-from tests.support import at, flight, rows_of
+from skytally.storage.database import Database
+from tests.support import at, flight, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -59,6 +61,18 @@ def test_release_in_three_commands(spark, awkward_dir, tmp_path, lookup_options,
     assert leader in capsys.readouterr().out
 
 
+def test_a_caught_up_day_is_published(spark, tmp_path, lookup_options):
+    records = [flight("a"), flight("b", snapshot_ts=at(36))]
+    flights = f"--flights={write_parquet(tmp_path / 'flights.parquet', records)}"
+    job = [f"--root={tmp_path}/job", "--pass-no=1"]
+    assert main(["catch-up", flights, *lookup_options, *job], spark) == 0
+
+    url = "jdbc:derby:memory:command_line;create=true"
+    history = f"--history={tmp_path}/job/history"
+    assert main(["publish", history, f"--url={url}", "--day=2024-01-02"], spark) == 0
+    assert rows_of(Publisher(Database(spark, url)).read()["top_airline"], RUN) == [(at(36),)]
+
+
 def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert "flight_legs" in capsys.readouterr().out

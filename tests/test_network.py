@@ -1,16 +1,20 @@
 """The iterative analyses on networks whose shape is hard for them."""
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 from pytest import approx
 
+from skytally.network import queries
 from skytally.network.communities import airport_communities
 from skytally.network.components import airline_network_components
+from skytally.network.graph import weighted_links
 from skytally.network.pagerank import pagerank
 from skytally.network.paths import earliest_arrival_from_hub, shortest_paths_from_hub
 from skytally.operators.sightings import flight_legs
 from skytally.schemas import FLIGHTS, FLOAT, LONG, ROUTE, STRING, declare, pick
+from skytally.sources.dataset import Dataset
 from tests.support import at, flight, frame, named, rows_of
 
 LINKS = declare(source=STRING, target=STRING, weight=LONG)
@@ -93,3 +97,21 @@ def test_no_links_give_no_rows(spark):
     assert airport_communities(table(spark, LINKS, [])).isEmpty()
     assert shortest_paths_from_hub(table(spark, ROUTES, [])).isEmpty()
     assert airline_network_components(frame(spark, [])).isEmpty()
+
+
+def test_markets_divide_the_traffic_better_than_continents(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    links = rows_of(weighted_links(data.flights()))
+
+    def modularity(groups):
+        total, inside, strength = 2 * sum(link[2] for link in links), 0, Counter()
+        for source, target, weight in links:
+            strength[groups.get(source)] += weight
+            strength[groups.get(target)] += weight
+            inside += 2 * weight * (groups.get(source) == groups.get(target))
+        return inside / total - sum((value / total) ** 2 for value in strength.values())
+
+    markets = rows_of(queries.airport_communities(spark, sample_dir), "airport_iata", "community")
+    assert [airport for airport, _ in markets] == sorted({a for link in links for a in link[:2]})
+    continents = rows_of(data.airports(), "iata_code", "continent")
+    assert modularity(dict(markets)) > modularity(dict(continents)) + 0.03

@@ -95,6 +95,11 @@ def test_airport_file(spark, text_file):
     ]
 
 
+def test_airport_columns_are_found_by_their_header(spark, text_file):
+    location = text_file("time zone,continent,longitude_deg,iata_code,latitude_deg", "0,EU,2,AAA,1")
+    assert rows_of(read_airports(spark, location)) == [("AAA", 1.0, 2.0, "EU")]
+
+
 def test_coordinates_must_be_finite_decimal_numbers(spark):
     numbers = {"1": 1.0, " -.5 ": -0.5, "+2.": 2.0, "25E-2": 0.25}
     others = dict.fromkeys(["NaN", "Infinity", "1e39", "1f", "2d", "0x1p3", "1,5", ".", "1 2", "٣"])
