@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import AIRPORT_POINT, POSITION, great_circle_km, is_on_earth
+from skytally.functions.geo import (
+    AIRPORT_POINT,
+    EARTH_RADIUS_KM,
+    POSITION,
+    great_circle_km,
+    is_on_earth,
+)
 from skytally.operators.cleaning import active_flights
 from skytally.operators.joins import TILE_ROWS, tiled_join
 from skytally.operators.sightings import SIGHTING_KEY, sightings
@@ -13,6 +19,9 @@ from skytally.runtime.scratch import materialize
 
 _SPOT = ["snapshot_ts", *POSITION, "altitude"]
 
+# Wide cells give more candidates but fewer copies of each row, and a copy has to be shuffled.
+_CELL_IN_REACHES = 12
+
 
 def nearest_airport_on_ground(
     flights: DataFrame, airfields: DataFrame, within_km: float = 10
@@ -78,17 +87,20 @@ def _close_spots(spots: DataFrame, within_km: float, within_feet: int, tile_rows
     """For each spot, the other spots within both limits, their sightings and their distance."""
     # Absurd altitudes share the outermost cells, where doubles are still exact.
     height = F.expr("least(greatest(altitude, -1e12), 1e12)")
-    vertical = Axis(height, within_feet, 4 * within_feet)
-    axes = [*earth_axes(POSITION, within_km, 6 * within_km), vertical]
+    vertical = Axis(height, within_feet, _CELL_IN_REACHES * within_feet)
+    axes = [*earth_axes(POSITION, within_km, _CELL_IN_REACHES * within_km), vertical]
     other_position = ("other_latitude", "other_longitude")
     others = in_own_cell(spots, axes).toDF(
         "snapshot_ts", *other_position, "other_altitude", "other", "n", CELL
     )
     searches = in_reachable_cells(spots.drop("n"), axes)
     climb = F.try_subtract("altitude", "other_altitude")
+    # Most candidates fail on latitude alone, which needs no trigonometry.
+    northing = F.expr("radians(abs(latitude - other_latitude))") * EARTH_RADIUS_KM
     return (
         tiled_join(searches, others, [CELL, "snapshot_ts"], tile_rows)
-        .where((climb > -within_feet) & (climb < within_feet) & F.expr("leader != other"))
+        .where((northing <= within_km) & (climb > -within_feet) & (climb < within_feet))
+        .where("leader != other")
         .withColumn("km", great_circle_km(POSITION, other_position))
         .where(F.col("km") < within_km)
         .select("snapshot_ts", "leader", "other", "n", "km")

@@ -64,8 +64,14 @@ def fit(training: DataFrame, airports: DataFrame) -> RemainingTimeModel | None:
     if histogram.isEmpty():
         return None
     points = _as_vector(histogram, list(features))
+    # With this many bins MLlib considers every step as a split, instead of sampling some.
     tree = DecisionTreeRegressor(
-        predictionCol="situation", weightCol="weight", maxDepth=8, maxBins=96, minInstancesPerNode=5
+        predictionCol="situation",
+        weightCol="weight",
+        maxDepth=8,
+        maxBins=4096,
+        minInstancesPerNode=5,
+        seed=0,
     ).fit(points)
     median = F.percentile("minutes", 0.5, F.col("weight")).alias("predicted_minutes")
     medians = tree.transform(points).groupBy("situation").agg(median)

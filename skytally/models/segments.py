@@ -32,7 +32,7 @@ def airline_profiles(traffic: DataFrame) -> DataFrame:
 
 def airline_segments(traffic: DataFrame, k: int = 5) -> DataFrame:
     """Each airline's profile and ``segment``. Segment 0 has the smallest carriers."""
-    profiles = materialize(airline_profiles(traffic))
+    profiles = materialize(airline_profiles(traffic).sortWithinPartitions("airline_name"))
     moments = [f"array(avg({t}), if(min({t}) < max({t}), stddev_pop({t}), 0))" for t in _TRAITS]
     distinct_points = f"count(DISTINCT {', '.join(_TRAITS)})"
     n_distinct, *scales = profiles.selectExpr(distinct_points, *moments).first()

@@ -5,6 +5,8 @@ and a spread, which the outliers being sought do not move. A route with little t
 routes of similar length.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +25,22 @@ from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.schemas import ROUTE
 
-# What is compared, with the least spread assumed for it: km beside the direct line, feet and knots.
-_LEAST_SPREAD = {"path": 5.0, "altitude": 1000.0, "speed": 15.0}
+
+@dataclass(frozen=True)
+class _Trait:
+    """Profiles count values in ``step``s up to ``limit``, and assume at least ``least_spread``."""
+
+    step: float
+    limit: float
+    least_spread: float
+
+
+# What is compared: km beside the direct line, feet and knots.
+_TRAITS = {
+    "path": _Trait(step=1, limit=2000, least_spread=5),
+    "altitude": _Trait(step=100, limit=60_000, least_spread=1000),
+    "speed": _Trait(step=1, limit=1000, least_spread=15),
+}
 
 # Climb and descent change quickly, so stages near an airport are short. Cruise is cut into tenths.
 _TERMINAL_KM = 240
@@ -50,15 +66,15 @@ def unusual_tracks(flights: DataFrame, airports: DataFrame) -> DataFrame:
     deviations = (
         points.join(broadcast_if_small(materialize(own)), route_stage, "left")
         .join(broadcast_if_small(materialize(similar)), class_stage, "left")
-        .withColumns({trait: _deviation(trait) for trait in _LEAST_SPREAD})
+        .withColumns({trait: _deviation(trait) for trait in _TRAITS})
     )
     scored = deviations.groupBy("id").agg(
         *[F.max_by(end, "snapshot_ts").alias(end) for end in ROUTE],
         F.count("*").alias("n_sightings"),
-        *[F.expm1(F.avg(F.log1p(trait))).alias(f"{trait}_deviation") for trait in _LEAST_SPREAD],
-        F.max(F.greatest(*_LEAST_SPREAD)).alias("worst_sighting"),
+        *[F.expm1(F.avg(F.log1p(trait))).alias(f"{trait}_deviation") for trait in _TRAITS],
+        F.max(F.greatest(*_TRAITS)).alias("worst_sighting"),
     )
-    reasons = [F.expr(f"struct({t}_deviation AS score, '{t}' AS reason)") for t in _LEAST_SPREAD]
+    reasons = [F.expr(f"struct({t}_deviation AS score, '{t}' AS reason)") for t in _TRAITS]
     return scored.withColumn("main", F.greatest(*reasons)).select(*scored.columns, "main.*")
 
 
@@ -92,10 +108,12 @@ def _track_points(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _profile(points: DataFrame, keys: list[str], name: str) -> DataFrame:
-    quartiles = [
-        F.percentile_approx(trait, [0.25, 0.5, 0.75], 1000).alias(f"{name}_{trait}")
-        for trait in _LEAST_SPREAD
-    ]
+    """Exact quartiles of the stepped values, whose histogram is bounded for any traffic."""
+    quartiles = []
+    for column, trait in _TRAITS.items():
+        clipped = f"sign({column}) * least(abs({column}), {trait.limit})"
+        stepped = F.expr(f"rint({clipped} / {trait.step}) * {trait.step}")
+        quartiles.append(F.percentile(stepped, [0.25, 0.5, 0.75]).alias(f"{name}_{column}"))
     return points.groupBy(*keys).agg(F.count("*").alias(f"n_{name}"), *quartiles)
 
 
@@ -105,5 +123,5 @@ def _deviation(trait: str) -> Column:
         f"(class_{trait}[{q}] + nvl({own} * (route_{trait}[{q}] - class_{trait}[{q}]), 0))"
         for q in range(3)
     ]
-    spread = f"greatest(({high} - {low}) / {_QUARTILES_TO_DEVIATION}, {_LEAST_SPREAD[trait]})"
-    return F.expr(f"abs({trait} - {usual}) / {spread}")
+    spread = f"({high} - {low}) / {_QUARTILES_TO_DEVIATION}"
+    return F.expr(f"abs({trait} - {usual}) / greatest({spread}, {_TRAITS[trait].least_spread})")

@@ -74,7 +74,8 @@ def _move(state: DataFrame, links: DataFrame, pull: float, step: int) -> DataFra
     )
     pulled = F.col("strength") * F.lit(pull)
     gain = F.col("shared") - pulled * F.expr("size - if(is_own, strength, 0)")
-    place = F.struct("size", "community")
+    # Equal sizes are ordered by lot. By name, a chain of airports would only shift along by one.
+    place = F.struct("size", F.xxhash64("community", F.lit(step)), "community")
     own = F.col("is_own")
     choices = options.groupBy("node", "strength").agg(
         F.max_by(place, F.struct(gain, own, place)).alias("wanted"),

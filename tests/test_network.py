@@ -115,3 +115,11 @@ def test_markets_divide_the_traffic_better_than_continents(spark, sample_dir):
     assert [airport for airport, _ in markets] == sorted({a for link in links for a in link[:2]})
     continents = rows_of(data.airports(), "iata_code", "continent")
     assert modularity(dict(markets)) > modularity(dict(continents)) + 0.03
+
+
+def test_a_ring_of_equal_airports_falls_into_stretches(spark):
+    ring = [(f"{n:03}", f"{(n + 1) % 100:03}", 1) for n in range(100)]
+    found = rows_of(airport_communities(table(spark, LINKS, ring), min_gain=0.02))
+    markets = [row[1] for row in found]
+    borders = sum(market != markets[n - 1] for n, market in enumerate(markets))
+    assert 5 <= borders <= 20
