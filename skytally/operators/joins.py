@@ -1,4 +1,4 @@
-"""A join that holds up when a key is hot on both sides."""
+"""Joins for a long history with few wanted keys, and for keys that are hot on both sides."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,22 @@ from skytally.runtime.scratch import materialize
 TILE_ROWS = 1000
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose value is among ``keys``, a table of one of their columns.
+
+    The range of the keys is pushed down to the scan. Where they grow with time, as capture times
+    and flight ids do, the row groups of older data are then skipped without being read.
+    """
+    ((column, kind),) = keys.dtypes
+    # Timestamps travel as numbers, since Python would turn them into ambiguous local times.
+    value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
+    bounds = [F.lit(bound) for bound in keys.agg(F.min(value), F.max(value)).first()]
+    if kind == "timestamp":
+        bounds = [F.timestamp_micros(bound.cast("long")) for bound in bounds]
+    in_range = rows.where(F.col(column).between(*bounds))
+    return in_range.join(broadcast_if_small(keys), column, "semi").select(*rows.columns)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

@@ -22,6 +22,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def first_match(spark: SparkSession, pattern: str) -> str | None:
+    """One location that matches a pattern, or ``None``."""
+    file_system, path = locate(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[0].getPath().toString() if matches else None
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small file, or ``None`` if there is no such file."""
     file_system, path = locate(spark, location)

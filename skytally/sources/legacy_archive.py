@@ -73,8 +73,8 @@ def read_legacy_archive(
     null, and further columns stay as text.
     """
     days = files.glob(spark, f"{root}/{_DAY_FOLDERS}")
-    parts = (part for day in days for part in files.glob(spark, f"{day}/{_CAPTURES}/part-*"))
-    first_part = next(parts, None)
+    parts = (files.first_match(spark, f"{day}/{_CAPTURES}/part-*") for day in days)
+    first_part = next(filter(None, parts), None)
     if first_part is None:
         return no_rows_of(spark, declare(FEED_FIELDS, legacy_folder=STRING))
 

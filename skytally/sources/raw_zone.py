@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from skytally.functions.time import format_utc, utc_day
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.files import isolated_commit
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import materialize, scratch_scope
 from skytally.schemas import FLIGHTS, INT, STRING, declare
 from skytally.storage.tables import day_folders, no_rows_of
 
@@ -47,6 +47,7 @@ def snapshot_id(snapshot_ts: Column | str = "snapshot_ts") -> Column:
     return format_utc(snapshot_ts, "yyyyMMddHHmmssSSS")
 
 
+@scratch_scope()
 def write_raw_zone(
     flights: DataFrame, root: str, *, one_file_per_snapshot: bool = False, append: bool = False
 ) -> None:

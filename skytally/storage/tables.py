@@ -115,11 +115,10 @@ class DailyTable:
     def overwrite_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
         """Replace the days on which ``rows`` fall. Any of ``days`` without rows is emptied."""
         self.recover()
-        folders = self._folders(self.path) if days else {}
-        listings = {day: f"{folders[day]}/part-*" for day in folders if day in days}
-        before = {day: files.glob(self.spark, pattern) for day, pattern in listings.items()}
+        old_files = {day: files.first_match(self.spark, f"{self._folder(day)}/*") for day in days}
         self._write(self._balanced(rows), self.path, "overwrite", only_written_days=True)
-        self._empty([day for day in before if files.glob(self.spark, listings[day]) == before[day]])
+        # A day that still has one of its old files was not written.
+        self._empty([d for d, file in old_files.items() if file and files.exists(self.spark, file)])
 
     def replace(
         self, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None
@@ -167,6 +166,9 @@ class DailyTable:
     def _days_due(self) -> set[date]:
         return set(map(date.fromisoformat, (self._journal.due() or "").split()))
 
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{DAY_FOLDER}={day}"
+
     def _folders(self, root: str) -> dict[date, str]:
         return day_folders(self.spark, f"{root}/{DAY_FOLDER}=*")
 
@@ -205,8 +207,7 @@ class DailyTable:
 
     def _empty(self, days: Collection[date]) -> None:
         for day in days:
-            no_rows = _scan(self.spark, self.schema, [])
-            no_rows.write.parquet(f"{self.path}/{DAY_FOLDER}={day}", mode="overwrite")
+            no_rows_of(self.spark, self.schema).write.parquet(self._folder(day), mode="overwrite")
 
 
 def day_folders(spark: SparkSession, pattern: str) -> dict[date, str]:

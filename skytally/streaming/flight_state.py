@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.cleaning import on_known_route
+from skytally.operators.joins import rows_with_keys
 from skytally.operators.ranking import latest_per_key
-from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, FLIGHTS, LONG, ORIGIN, ROUTE, STRING, declare, pick
 from skytally.storage.tables import DailyTable, Table
@@ -34,13 +34,12 @@ class _Upsert:
 
     @classmethod
     def plan(cls, table: DailyTable, delivery: DataFrame) -> "_Upsert":
-        """The table is scanned once, and not shuffled while the delivery's ids can be broadcast."""
+        """Compare each flight's latest record in ``delivery`` with its stored row."""
         table.recover()
         offered = materialize(latest_per_key(delivery, ["id"], _RECENCY))
         if not table.days():
             return cls(table, offered, table.read())
-        ids = broadcast_if_small(offered.select("id"))
-        rivals = materialize(table.read().join(ids, "id", "semi"))
+        rivals = materialize(rows_with_keys(table.read(), offered.select("id")))
         recency = F.struct(*_RECENCY)
         compared = offered.join(rivals.select("id", recency.alias("stored")), "id", "left")
         wins = F.col("stored").isNull() | (recency > F.col("stored"))

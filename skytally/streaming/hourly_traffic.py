@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.functions.time import utc_hour
 from skytally.operators.cleaning import active_flights, routed_flights
 from skytally.operators.enrich import with_airlines
-from skytally.runtime.broadcast import broadcast_if_small
+from skytally.operators.joins import rows_with_keys
 from skytally.runtime.scratch import materialize
 from skytally.schemas import FLIGHTS, LONG, STRING, TIMESTAMP, declare, pick
 from skytally.storage.tables import DailyTable
@@ -17,11 +17,11 @@ HOURLY_COUNTS = declare(
 )
 
 _CODES = ("airline_icao", "airline_iata")
-_RECORDS = pick(FLIGHTS, "record_id", "snapshot_ts", *_CODES)
+_RECORDS = declare(pick(FLIGHTS, "record_id", "snapshot_ts", *_CODES), hour_ts=TIMESTAMP)
 
 
 class HourlyAirlineTraffic(StreamJob):
-    """Keeps four columns of every record, and counts the hours that a delivery touches anew."""
+    """Keeps a few columns of every record, and counts the hours that a delivery touches anew."""
 
     def __init__(self, spark: SparkSession, root: str, airlines: DataFrame):
         super().__init__(spark, root)
@@ -30,16 +30,15 @@ class HourlyAirlineTraffic(StreamJob):
         self._records = DailyTable(spark, f"{root}/records", _RECORDS, "snapshot_ts")
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return active_flights(routed_flights(stream)).select(*_RECORDS.names)
+        airborne = active_flights(routed_flights(stream))
+        return airborne.withColumn("hour_ts", utc_hour("snapshot_ts")).select(*_RECORDS.names)
 
     def absorb(self, delivery: DataFrame, delivery_no: int) -> None:
         # A delivery that is offered again only adds copies, and copies count once.
         self._records.append(delivery)
-        hour = utc_hour("snapshot_ts").alias("hour_ts")
-        hours = materialize(delivery.select(hour).distinct())
+        hours = materialize(delivery.select("hour_ts").distinct())
         days = self.table.days_of(hours)
-        records = self._records.read(days).select("*", hour)
-        touched = records.join(broadcast_if_small(hours), "hour_ts", "semi")
+        touched = rows_with_keys(self._records.read(days), hours)
         self.table.replace(self._count(touched), hours, days)
 
     def _count(self, records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.text import is_known
@@ -53,20 +53,37 @@ class AircraftSessions(StreamJob):
         self.table.recover()
         first_day = min(days) - timedelta(self.gap.days + 1)
         open_days = {day for day in self.table.days() if day >= first_day}
-        aircraft = broadcast_if_small(new.select("registration").distinct())
-        affected = self.table.read(open_days).join(aircraft, "registration", "semi")
+        affected = self._near(self.table.read(open_days), new) if open_days else self.table.read([])
         replaced = affected.select("registration", "session_start")
         self.table.replace(self._merged(affected, new, delivery_no), replaced, open_days)
 
+    def _near(self, sessions: DataFrame, appearances: DataFrame) -> DataFrame:
+        """The sessions that come within ``gap`` of the span of their aircraft's appearances."""
+        spans = appearances.groupBy(F.col("registration").alias("aircraft")).agg(
+            F.min("snapshot_ts").alias("first"), F.max("snapshot_ts").alias("last")
+        )
+        touching = [
+            F.col("registration") == F.col("aircraft"),
+            ~self._is_silence("session_end", "first"),
+            ~self._is_silence("last", "session_start"),
+        ]
+        return materialize(sessions.join(broadcast_if_small(spans), touching, "semi"))
+
+    def _is_silence(self, start: Column | str, end: Column | str) -> Column:
+        return minutes_between(start, end) > self.gap / timedelta(minutes=1)
+
     def _merged(self, sessions: DataFrame, appearances: DataFrame, delivery_no: int) -> DataFrame:
         """An aircraft has at most one row per capture here, which bounds its window."""
         singles = appearances.selectExpr(
-            "registration", "snapshot_ts", "snapshot_ts", "NULL", "delivery_no"
+            "registration",
+            "snapshot_ts AS session_start",
+            "snapshot_ts AS session_end",
+            "NULL AS n_snapshots",
+            "delivery_no",
         )
         in_order = Window.partitionBy("registration").orderBy(F.unix_micros("session_start"))
         earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
         heard_until = F.max("session_end").over(earlier)
-        opens = minutes_between(heard_until, "session_start") > self.gap / timedelta(minutes=1)
         # A session that this delivery wrote before a stop already includes the new appearances.
         n_snapshots = F.expr(
             f"""nvl(sum(n_snapshots), 0) + if(
@@ -75,8 +92,8 @@ class AircraftSessions(StreamJob):
                 count_if(n_snapshots IS NULL))"""
         )
         return (
-            sessions.union(singles)
-            .withColumn("opens", opens)
+            sessions.unionByName(singles)
+            .withColumn("opens", self._is_silence(heard_until, "session_start"))
             .withColumn("session_no", F.count_if("opens").over(in_order))
             .groupBy("registration", "session_no")
             .agg(F.min("session_start"), F.max("session_end"), n_snapshots, F.max("delivery_no"))

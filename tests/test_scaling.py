@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from skytally.analytics.proximity import close_aircraft
 from skytally.operators import queries
-from skytally.operators.joins import tiled_join
+from skytally.operators.joins import rows_with_keys, tiled_join
 from skytally.operators.sequence import with_next
 from skytally.plain_sql import statement
 from skytally.runtime import broadcast
 from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 from skytally.sources.dataset import Dataset
 from tests.support import assert_same_rows, duck, flight, physical_plan, settings, write_parquet
 
@@ -55,6 +56,17 @@ def test_large_lookups_are_shuffled_with_the_same_result(spark, awkward_dir, mon
         assert_same_rows(enriched, duck(statement("enriched_flights"), awkward_dir))
 
 
+def test_wanted_keys_narrow_the_scan(spark, sample_dir):
+    flights = Dataset(spark, sample_dir).flights()
+    for column in ("id", "snapshot_ts"):
+        keys = materialize(flights.where("record_id BETWEEN 500 AND 600").select(column))
+        found = rows_with_keys(flights, keys)
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+            assert f"GreaterThanOrEqual({column}," in physical_plan(found)
+        assert_same_rows(found, flights.join(keys, column, "semi").select(*flights.columns))
+        assert rows_with_keys(flights, keys.limit(0)).isEmpty()
+
+
 def test_tiles_spread_a_crowded_key_and_keep_every_match(spark):
     rows = spark.range(600).selectExpr("if(id < 300, 0, id div 2) AS key", "id % 290 AS a")
     right = rows.toDF("key", "b")
