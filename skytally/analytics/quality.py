@@ -1,18 +1,21 @@
 """Reports on what is wrong with the feed and the lookups, and on how much traffic it affects."""
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import is_on_earth
-from skytally.functions.time import minutes_between
+from skytally.functions.geo import POSITION, great_circle_km, is_on_earth
+from skytally.functions.text import is_known
+from skytally.functions.time import minutes_between, utc_day
 from skytally.operators.cleaning import has_route, is_active, routed_flights
 from skytally.operators.enrich import enrich, is_measured, is_regional
 from skytally.operators.sequence import along_timeline
-from skytally.operators.sightings import along_flight
+from skytally.operators.sightings import along_flight, sightings
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.schemas import DESTINATION, ORIGIN
+from skytally.runtime.scratch import materialize
+from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 from skytally.sources.lookups import Lookups
 
 
@@ -31,6 +34,51 @@ def feed_quality_report(flights: DataFrame, late_after_minutes: float = 30) -> D
     )
 
 
+def feed_lateness(flights: DataFrame, percents: Sequence[int] = (50, 95, 99, 100)) -> DataFrame:
+    """For each day, the whole minutes after capture within which a share of its records arrived.
+
+    It tells how long to wait before a run is computed, and for how long runs keep changing.
+    """
+    delay = F.ceil(minutes_between("snapshot_ts", "received_ts")).alias("minutes")
+    histogram = flights.groupBy(utc_day("snapshot_ts").alias("flight_day"), delay).count()
+    day = Window.partitionBy("flight_day")
+    cumulative = histogram.withColumns(
+        {"arrived": F.sum("count").over(day.orderBy("minutes")), "total": F.sum("count").over(day)}
+    )
+    waits = [
+        F.expr(f"min(if(100 * arrived >= {percent} * total, minutes, NULL)) AS minutes_p{percent}")
+        for percent in percents
+    ]
+    return cumulative.groupBy("flight_day").agg(F.sum("count").alias("n_rows"), *waits)
+
+
+def twin_flights(flights: DataFrame, within_km: float = 5) -> DataFrame:
+    """Ids under which an aircraft was tracked a second time, each with the id that it doubles.
+
+    Of the ids that share a callsign in a snapshot, the main one is the smallest that has a route,
+    or else the smallest. Any other within ``within_km`` of it is its twin.
+    """
+    call = ["callsign", "snapshot_ts"]
+    seen = materialize(
+        sightings(flights, "callsign", *ROUTE, *POSITION)
+        .where(is_known("callsign") & is_on_earth())
+        .select(*call, "id", *POSITION, has_route().eqNullSafe(True).alias("routed"))
+    )
+    main = F.min_by(F.struct("id", *POSITION), F.struct(~F.col("routed"), "id")).alias("main")
+    shared = materialize(seen.groupBy(*call).agg(main, F.count("*").alias("n")).where("n > 1"))
+    return (
+        seen.join(broadcast_if_small(shared), call)
+        .where("id != main.id")
+        .where(great_circle_km(POSITION, ("main.latitude", "main.longitude")) <= within_km)
+        .groupBy("id", F.col("main.id").alias("main_id"), "callsign")
+        .agg(
+            F.count("*").alias("n_snapshots"),
+            F.min("snapshot_ts").alias("first_seen"),
+            F.max("snapshot_ts").alias("last_seen"),
+        )
+    )
+
+
 def cleaning_funnel(flights: DataFrame, lookups: Lookups) -> DataFrame:
     """Each snapshot's rows as received, cleaned and enriched, and under each indicator filter."""
     received = flights.groupBy("snapshot_ts").agg(

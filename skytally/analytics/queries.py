@@ -18,6 +18,16 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality_report(Dataset(spark, data_dir).flights())
 
 
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's records took to arrive."""
+    return quality.feed_lateness(Dataset(spark, data_dir).flights())
+
+
+def twin_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flight ids that double another one of the same aircraft."""
+    return quality.twin_flights(Dataset(spark, data_dir).flights())
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's row counts through cleaning, enrichment and the indicators' filters."""
     data = Dataset(spark, data_dir)

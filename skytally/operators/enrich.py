@@ -19,6 +19,8 @@ from skytally.runtime.broadcast import broadcast_if_small
 from skytally.schemas import FLIGHTS, FLOAT, ROUTE, STRING, declare, pick
 from skytally.sources.lookups import Lookups
 
+Match = Literal["all", "best"]
+
 ORIGIN_POINT: Point = ("origin_latitude_deg", "origin_longitude_deg")
 DESTINATION_POINT: Point = ("destination_latitude_deg", "destination_longitude_deg")
 ORIGIN_CONTINENT = "origin_airport_continent"
@@ -41,7 +43,7 @@ _ADDED_COLUMNS = declare(
 def enrich(
     flights: DataFrame,
     lookups: Lookups,
-    match: Literal["all", "best"] = "all",
+    match: Match = "all",
     markers: Sequence[str] = FEED_MARKERS,
 ) -> DataFrame:
     """Flights that have a route, with both airports, route length, aircraft model and airline.

@@ -12,7 +12,7 @@ from skytally.plans.catalog import as_figures
 from skytally.plans.catch_up import CatchUpJob
 from skytally.plans.compaction import CompactHistory
 from skytally.plans.gate import SchemaGate
-from skytally.plans.history import RUN, IndicatorHistory, compute_runs, runs_of
+from skytally.plans.history import RUN, IndicatorHistory, changed_figures, compute_runs, runs_of
 from skytally.plans.mart import TrafficMart
 from skytally.plans.merge import AirportLookup, FlightHistory
 from skytally.plans.publish import Publisher
@@ -51,6 +51,17 @@ def restate_indicator_history(
     return _backfilled(spark, data_dir, output).restate(data.flights(), data.next_lookups())
 
 
+def shared_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published figures that would differ if shared lookup codes multiplied no flights."""
+    data = Dataset(spark, data_dir)
+    flights, lookups = data.flights(), data.lookups()
+    published = as_figures(compute_runs(flights, lookups), [RUN])
+    counted_once = as_figures(compute_runs(flights, lookups, match="best"), [RUN])
+    return changed_figures(published, counted_once).withColumnsRenamed(
+        {"old_metric": "published_metric", "new_metric": "best_match_metric"}
+    )
+
+
 def catch_up_after_stop(
     spark: SparkSession,
     data_dir: str,

@@ -1,44 +1,3 @@
 -- The indicator history under the next edition of the lookups.
--- uses: enriched_editions
-WITH wide AS (
-    SELECT *, snapshot_ts AS date_heure FROM enriched_editions WHERE edition = 'next'
-), candidates AS (
-    SELECT date_heure, 'top_airline' AS indicator, CAST(NULL AS VARCHAR) AS scope,
-        airline_name AS subject, CAST(count(airline_name) AS DOUBLE) AS metric
-    FROM wide WHERE on_ground = 0 GROUP BY ALL
-    UNION ALL
-    SELECT date_heure, 'top_regional_airline', origin_airport_continent, airline_name,
-        count(airline_name)
-    FROM wide
-    WHERE on_ground = 0 AND origin_airport_continent = destination_airport_continent
-    GROUP BY ALL
-    UNION ALL
-    SELECT date_heure, 'longest_active_flight', NULL, id, distance
-    FROM wide WHERE on_ground = 0 AND distance IS NOT NULL
-    UNION ALL
-    SELECT date_heure, 'mean_distance_per_continent', origin_airport_continent, NULL, avg(distance)
-    FROM wide WHERE distance > 0 GROUP BY ALL
-    UNION ALL
-    SELECT date_heure, 'top_aircraft_model', NULL, aircraft_name, count(aircraft_name)
-    FROM wide WHERE on_ground = 0 GROUP BY ALL
-    UNION ALL
-    SELECT date_heure, 'top_models_per_airline', airline_name, aircraft_name, count(*)
-    FROM wide WHERE airline_name IS NOT NULL AND aircraft_name IS NOT NULL GROUP BY ALL
-    UNION ALL
-    SELECT date_heure, 'most_imbalanced_airport', NULL, code, abs(outbound.n - inbound.n)
-    FROM (
-        SELECT date_heure, origin_airport_iata AS code, count(id) AS n FROM wide GROUP BY ALL
-    ) AS outbound
-    JOIN (
-        SELECT date_heure, destination_airport_iata AS code, count(id) AS n FROM wide GROUP BY ALL
-    ) AS inbound USING (date_heure, code)
-)
-SELECT *
-FROM candidates
-WINDOW rivals AS (PARTITION BY date_heure, indicator, scope)
-QUALIFY CASE
-    WHEN indicator IN ('longest_active_flight', 'most_imbalanced_airport')
-    THEN metric = max(metric) OVER rivals
-    ELSE row_number() OVER (rivals ORDER BY metric DESC, subject)
-        <= if(indicator = 'top_models_per_airline', 3, 1)
-END
+-- uses: alternative_figures
+SELECT * EXCLUDE (variant) FROM alternative_figures WHERE variant = 'next'
