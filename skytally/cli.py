@@ -7,6 +7,7 @@ from datetime import date, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.plans.catalog import FIGURES, Results
 from skytally.plans.catch_up import CatchUpJob
@@ -15,6 +16,8 @@ from skytally.plans.etl import run_flight_etl
 from skytally.plans.history import RUN, IndicatorHistory
 from skytally.plans.publish import Publisher
 from skytally.plans.release import Release
+from skytally.runtime import files
+from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare
 from skytally.session import build_session
 from skytally.sources.feed import read_feed_lines, read_flights
 from skytally.sources.legacy_archive import import_legacy_archive, with_archived_rows
@@ -61,57 +64,84 @@ def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
     """Archive one capture and deliver its seven indicators."""
     inputs = (args.flights, args.airports, args.planes, args.airlines)
     outputs = (args.raw_zone, args.indicators)
-    _show(run_flight_etl(spark, *inputs, *outputs, file_format=args.format, captured_at=args.at))
+    _show(run_flight_etl(spark, *inputs, *outputs, _flight_schema(args), args.format, args.at))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring ROOT/history up to date with the records received since the last pass."""
-    flights, lookups = read_flights(spark, args.flights), _lookups(spark, args)
-    CatchUpJob(spark, args.root).run_pass(flights, lookups, args.pass_no, args.received_before)
+    flights = read_flights(spark, args.flights, _flight_schema(args))
+    job = CatchUpJob(spark, args.root, flights.schema)
+    job.run_pass(flights, _lookups(spark, args), args.pass_no, args.received_before)
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute the indicators of delivered feed lines and stage them."""
     lines = read_feed_lines(spark, args.feed_lines)
-    Release(spark, args.staging).stage_delivery(lines, _lookups(spark, args))
+    _release(spark, args).stage_delivery(lines, _lookups(spark, args))
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the staged runs. The exit status is 1 if any of them may not be released."""
-    failures = Release(spark, args.staging).check().where("n_failures > 0")
+    failures = _release(spark, args).check().where("n_failures > 0")
     failures.orderBy("run_passes", RUN).show(truncate=False)
     return 0 if failures.where("NOT run_passes").isEmpty() else 1
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the staged runs that passed the check to production."""
-    Release(spark, args.staging).promote(IndicatorHistory(spark, args.production))
+    _release(spark, args).promote(IndicatorHistory(spark, args.production, _flight_schema(args)))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a stored history, or some of its days, to a database."""
-    history = IndicatorHistory(spark, args.history)
-    publisher = Publisher(Database(spark, args.url))
+    history = _stored_history(spark, args)
+    publisher = Publisher(Database(spark, args.url), _flight_schema(args))
     publisher.publish(history.read(args.day), history.runs.read(args.day))
 
 
 def _at(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the stored indicators of one UTC hour."""
-    _show(IndicatorHistory(spark, args.history).at(args.day, args.hour))
+    _show(_stored_history(spark, args).at(args.day, args.hour))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite days of the text archive as Parquet, without repeated records."""
-    CompactHistory(spark, args.target).compact(args.raw_zone, args.first_day, args.last_day)
+    history = CompactHistory(spark, args.target, _flight_schema(args))
+    history.compact(_existing(spark, args.raw_zone), args.first_day, args.last_day)
 
 
 def _import_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy an archive in the legacy layout into the raw zone, and show the doubtful folders."""
-    report = import_legacy_archive(spark, args.archive, args.raw_zone, args.time_zone)
+    archive = _existing(spark, args.archive)
+    report = import_legacy_archive(spark, archive, args.raw_zone, args.time_zone)
     checked = with_archived_rows(report, args.raw_zone)
     checked.where("dated_by = 'guess' OR n_archived != n_rows").show(truncate=False)
 
 
+def _feed_fields(args: argparse.Namespace) -> StructType:
+    extras = [StructType.fromDDL(args.extra_fields)] if args.extra_fields else []
+    return declare(FEED_FIELDS, *extras)
+
+
+def _flight_schema(args: argparse.Namespace) -> StructType:
+    return declare(ARRIVAL_FIELDS, _feed_fields(args))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> Release:
+    return Release(spark, args.staging, _feed_fields(args))
+
+
+def _stored_history(spark: SparkSession, args: argparse.Namespace) -> IndicatorHistory:
+    return IndicatorHistory(spark, _existing(spark, args.history), _flight_schema(args))
+
+
+def _existing(spark: SparkSession, location: str) -> str:
+    """A table that was never written reads as empty, which would hide a mistyped location."""
+    if not files.exists(spark, location):
+        raise SystemExit(f"{location} does not exist")
+    return location
+
+
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
     return Lookups.from_files(spark, args.airports, args.planes, args.airlines)
 
@@ -125,6 +155,7 @@ def _show(results: Results) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Air traffic analytics on Spark.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument("--extra-fields", help='further feed fields, such as "receiver STRING"')
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 

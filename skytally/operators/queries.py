@@ -27,7 +27,7 @@ AIRLINE_ACTIVITY = """
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight records that have a route."""
-    return cleaning.routed_flights(Dataset(spark, data_dir).flights())
+    return cleaning.routed_flights(Dataset(spark, data_dir).flights_with_extras())
 
 
 def flight_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,13 +54,13 @@ def airline_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table: one row per routed record and combination of matching lookup rows."""
     data = Dataset(spark, data_dir)
-    return enrich.enrich(data.flights(), data.lookups())
+    return enrich.enrich(data.flights_with_extras(), data.lookups())
 
 
 def enriched_flights_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with exactly one row per routed record."""
     data = Dataset(spark, data_dir)
-    return enrich.enrich(data.flights(), data.lookups(), match="best")
+    return enrich.enrich(data.flights_with_extras(), data.lookups(), match="best")
 
 
 def active_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def top_regional_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airborne flights with the longest route."""
     data = Dataset(spark, data_dir)
-    flights, lookups = data.flights(), data.lookups()
+    flights, lookups = data.flights_with_extras(), data.lookups()
     airborne = cleaning.active_flights(cleaning.routed_flights(flights))
     routes = enrich.with_distance(enrich.with_airports(airborne, lookups.airports))
     return indicators.longest_active_flight(enrich.enrich(flights, lookups), PER_SNAPSHOT, routes)

@@ -140,8 +140,9 @@ def upsert_airport_lookup(
 def compact_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the flights, compact the archive into a history by day, and summarise each day."""
     root = output or scratch_folder(spark)
-    write_raw_zone(Dataset(spark, data_dir).flights(), f"{root}/raw_zone")
-    history = CompactHistory(spark, f"{root}/compact_history")
+    flights = Dataset(spark, data_dir).flights_with_extras()
+    write_raw_zone(flights, f"{root}/raw_zone")
+    history = CompactHistory(spark, f"{root}/compact_history", flights.schema)
     history.compact(f"{root}/raw_zone")
     return history.summary()
 

@@ -20,8 +20,16 @@ class Dataset:
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def flights(self, schema: StructType = schemas.FLIGHTS) -> DataFrame:
-        return feed.read_flights(self.spark, self.location("flights"), schema)
+    def flights(self) -> DataFrame:
+        """The flights with their standard columns."""
+        return feed.read_flights(self.spark, self.location("flights"))
+
+    def flights_with_extras(self) -> DataFrame:
+        """The flights with their standard columns, followed by any others that the files have."""
+        location = self.location("flights")
+        found = self.spark.read.parquet(location).schema
+        extras = schemas.pick(found, *[n for n in found.names if n not in schemas.FLIGHTS.names])
+        return feed.read_flights(self.spark, location, schemas.declare(schemas.FLIGHTS, extras))
 
     def feed_lines(self) -> DataFrame:
         return feed.read_feed_lines(self.spark, self.location("feed_lines"))

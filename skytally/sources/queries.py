@@ -40,5 +40,5 @@ def raw_zone_day_range(
 
 def _archived(spark: SparkSession, data_dir: str, output: str | None) -> str:
     root = f"{output or scratch_folder(spark)}/raw_zone"
-    write_raw_zone(Dataset(spark, data_dir).flights(), root)
+    write_raw_zone(Dataset(spark, data_dir).flights_with_extras(), root)
     return root

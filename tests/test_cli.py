@@ -1,6 +1,7 @@
 """The jobs as a scheduler calls them: from files, through the command line."""
 
 import json
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,7 @@ from skytally.cli import main
 from skytally.plans.catalog import indicator_schemas
 from skytally.plans.history import RUN
 from skytally.plans.publish import Publisher
-from skytally.schemas import FEED_FIELDS
+from skytally.schemas import FEED_FIELDS, FLIGHTS, STRING, declare
 from skytally.sources.raw_zone import read_raw_zone
 from skytally.storage.database import Database
 from tests.support import at, flight, rows_of, write_parquet
@@ -79,3 +80,21 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     locations = [f"--data={awkward_dir}", f"--output={tmp_path}"]
     assert main(["query", "flight_legs", *locations], spark) == 0
     assert not spark.read.parquet(f"{tmp_path}/results/flight_legs").isEmpty()
+
+
+def test_a_mistyped_input_is_reported(spark, tmp_path):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main(["compact", f"--raw-zone={tmp_path}/typo", f"--target={tmp_path}/out"], spark)
+
+
+def test_further_feed_columns_of_a_dataset_pass_through(spark, awkward_dir, tmp_path):
+    data = shutil.copytree(awkward_dir, tmp_path / "data")
+    schema = declare(FLIGHTS, receiver=STRING)
+    write_parquet(data / "flights.parquet", [flight("a", receiver="r1")], schema)
+    for name in ("longest_active_flight", "raw_zone_archive"):
+        assert main(["query", name, f"--data={data}", f"--output={tmp_path}"], spark) == 0
+    compact = ["compact", f"--raw-zone={tmp_path}/raw_zone", f"--target={tmp_path}/compact"]
+    assert main(["--extra-fields=receiver STRING", *compact], spark) == 0
+
+    for output in ("results/longest_active_flight", "compact"):
+        assert set(rows_of(spark.read.parquet(f"{tmp_path}/{output}"), "receiver")) == {("r1",)}
