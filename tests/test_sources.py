@@ -52,7 +52,7 @@ def feed_lines(spark, payloads):
 @pytest.fixture
 def text_file(tmp_path):
     def write(*lines):
-        path = tmp_path / "lookup.dat"
+        path = tmp_path / "lookup.csv"
         path.write_text("\n".join(lines), encoding="utf-8")
         return str(path)
 
@@ -110,7 +110,7 @@ def test_coordinates_must_be_finite_decimal_numbers(spark):
 
 def test_any_quoted_name_survives_the_plane_file(spark, tmp_path):
     names = sorted("".join(letters) for letters in product('"\\, #é', repeat=3))
-    with open(tmp_path / "planes.dat", "w", newline="", encoding="utf-8") as file:
+    with open(tmp_path / "models.csv", "w", newline="", encoding="utf-8") as file:
         csv.writer(file).writerows((name, "", "A100") for name in names)
     assert rows_of(read_planes(spark, file.name)) == [(name, "A100") for name in names]
 
