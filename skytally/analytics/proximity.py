@@ -1,26 +1,12 @@
-"""What is near an aircraft: the airfield that it stands on, or other aircraft in the air."""
+"""The airfield on which a grounded aircraft stands."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import (
-    AIRPORT_POINT,
-    EARTH_RADIUS_KM,
-    POSITION,
-    great_circle_km,
-    is_on_earth,
-)
-from skytally.operators.cleaning import active_flights
-from skytally.operators.joins import TILE_ROWS, tiled_join
+from skytally.functions.geo import AIRPORT_POINT, POSITION, great_circle_km, is_on_earth
 from skytally.operators.sightings import SIGHTING_KEY, sightings
-from skytally.operators.spatial import CELL, Axis, earth_axes, in_own_cell, in_reachable_cells
+from skytally.operators.spatial import CELL, earth_axes, in_own_cell, in_reachable_cells
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
-
-_SPOT = ["snapshot_ts", *POSITION, "altitude"]
-
-# Wide cells give more candidates but fewer copies of each row, and a copy has to be shuffled.
-_CELL_IN_REACHES = 12
 
 
 def nearest_airport_on_ground(
@@ -42,66 +28,3 @@ def nearest_airport_on_ground(
         .agg(F.min(candidate).alias("nearest"))
         .select(*SIGHTING_KEY, "nearest.airport_ident", "nearest.distance_km")
     )
-
-
-def close_aircraft(
-    flights: DataFrame, within_km: float = 9.26, within_feet: int = 1000, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """Each airborne sighting that is close to others, with their number and the nearest of them.
-
-    Sightings at exactly the same spot, such as the placeholder (0, 0), have the same neighbours.
-    Only the one with the smallest id, the spot's *leader*, searches; the others take its answer.
-    """
-    seen = materialize(
-        active_flights(sightings(flights, "on_ground", "altitude", *POSITION))
-        .where(is_on_earth() & F.col("altitude").isNotNull())
-        .select("id", *_SPOT)
-    )
-    spots = materialize(
-        seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    )
-    shared_spots = broadcast_if_small(spots.where("n > 1"))
-    followers = seen.join(shared_spots, _SPOT).where("id != leader")
-
-    same_spot = followers.selectExpr("snapshot_ts", "leader", "id AS other", "1 AS n", "0D AS km")
-    leaders = materialize(
-        _close_spots(spots, within_km, within_feet, tile_rows)
-        .unionByName(same_spot)
-        .groupBy("leader", "snapshot_ts")
-        .agg(F.sum("n").alias("n_close"), F.min(F.struct("km", "other")).alias("nearest"))
-    )
-    of_leaders = leaders.selectExpr(
-        "leader AS id",
-        "snapshot_ts",
-        "n_close",
-        "nearest.other AS nearest_id",
-        "nearest.km AS nearest_km",
-    )
-    of_followers = followers.join(leaders, ["leader", "snapshot_ts"]).selectExpr(
-        "id", "snapshot_ts", "n_close", "least(leader, nearest.other)", "nearest.km"
-    )
-    return of_leaders.union(of_followers)
-
-
-def _close_spots(spots: DataFrame, within_km: float, within_feet: int, tile_rows: int) -> DataFrame:
-    """For each spot, the other spots within both limits, their sightings and their distance."""
-    # Absurd altitudes share the outermost cells, where doubles are still exact.
-    height = F.expr("least(greatest(altitude, -1e12), 1e12)")
-    vertical = Axis(height, within_feet, _CELL_IN_REACHES * within_feet)
-    axes = [*earth_axes(POSITION, within_km, _CELL_IN_REACHES * within_km), vertical]
-    other_position = ("other_latitude", "other_longitude")
-    others = in_own_cell(spots, axes).toDF(
-        "snapshot_ts", *other_position, "other_altitude", "other", "n", CELL
-    )
-    searches = in_reachable_cells(spots.drop("n"), axes)
-    climb = F.try_subtract("altitude", "other_altitude")
-    # Most candidates fail on latitude alone, which needs no trigonometry.
-    northing = F.expr("radians(abs(latitude - other_latitude))") * EARTH_RADIUS_KM
-    return (
-        tiled_join(searches, others, [CELL, "snapshot_ts"], tile_rows)
-        .where((northing <= within_km) & (climb > -within_feet) & (climb < within_feet))
-        .where("leader != other")
-        .withColumn("km", great_circle_km(POSITION, other_position))
-        .where(F.col("km") < within_km)
-        .select("snapshot_ts", "leader", "other", "n", "km")
-    )

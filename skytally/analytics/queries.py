@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import fleet, proximity, quality, routes, sketches, tracks, traffic
+from skytally.analytics import (
+    airspace,
+    fleet,
+    proximity,
+    quality,
+    routes,
+    sketches,
+    tracks,
+    traffic,
+)
 from skytally.operators.queries import (
     enriched_flights,
     flight_legs,
@@ -146,7 +155,7 @@ def nearest_airport_on_ground(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airborne flights within five nautical miles and a thousand feet of another."""
-    return proximity.close_aircraft(Dataset(spark, data_dir).flights())
+    return airspace.close_aircraft(Dataset(spark, data_dir).flights())
 
 
 def approx_distinct_aircraft(

@@ -70,12 +70,12 @@ def active_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airline with the most flights in the air."""
-    return indicators.top_airline(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.top_airline(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def top_regional_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's leading airline within each continent."""
-    return indicators.top_regional_airline(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.top_regional_airline(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,38 +89,38 @@ def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_distance_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's mean route length by continent of origin."""
-    return indicators.mean_distance_per_continent(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.mean_distance_per_continent(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def top_aircraft_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's aircraft model with the most flights in the air."""
-    return indicators.top_aircraft_model(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.top_aircraft_model(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's manufacturer with the most flights in the air."""
     makers = Dataset(spark, data_dir).makers()
-    return indicators.top_manufacturer(enriched_flights(spark, data_dir), makers, PER_SNAPSHOT)
+    return indicators.top_manufacturer(_enriched(spark, data_dir), makers, PER_SNAPSHOT)
 
 
 def top_models_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's three most used models of each airline."""
-    return indicators.top_models_per_airline(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.top_models_per_airline(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def top_models_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's three most used models of each airline home country."""
-    return indicators.top_models_per_country(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.top_models_per_country(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def airport_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's departures and arrivals by airport."""
-    return indicators.airport_traffic(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.airport_traffic(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def most_imbalanced_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airports with the largest gap between departures and arrivals."""
-    return indicators.most_imbalanced_airport(enriched_flights(spark, data_dir), PER_SNAPSHOT)
+    return indicators.most_imbalanced_airport(_enriched(spark, data_dir), PER_SNAPSHOT)
 
 
 def sql_over_flights(
@@ -138,3 +138,9 @@ def dedupe_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per flight, with its times, aircraft, airline and route."""
     return sightings.flight_legs(Dataset(spark, data_dir).flights())
+
+
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide table for aggregates, which need not look for further feed columns."""
+    data = Dataset(spark, data_dir)
+    return enrich.enrich(data.flights(), data.lookups())

@@ -31,9 +31,14 @@ def earth_axes(point: Point, reach_km: float, cell_km: float) -> list[Axis]:
     return [Axis(value, reach_km + _SLACK_KM, cell_km) for value in cartesian_km(point)]
 
 
+def own_cell(axes: Sequence[Axis]) -> Column:
+    """A number for the cell in which a row lies."""
+    return F.xxhash64(*[F.floor(axis.value / axis.cell_width) for axis in axes])
+
+
 def in_own_cell(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     """Add the ``cell`` in which each row lies."""
-    return rows.withColumn(CELL, F.xxhash64(*[F.floor(a.value / a.cell_width) for a in axes]))
+    return rows.withColumn(CELL, own_cell(axes))
 
 
 def in_reachable_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:

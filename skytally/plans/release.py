@@ -41,7 +41,7 @@ class Release:
         return report.where("n_failures > 0")
 
     def stage_delivery(self, lines: DataFrame, lookups: Lookups) -> None:
-        """Stage one run per delivered snapshot, computed from its valid lines."""
+        """Stage one run per snapshot. With a late file, pass its snapshot's other lines too."""
         with scratch_scope():
             flights = materialize(as_flights(valid_records(parse_feed_lines(lines, self.fields))))
             self.stage(compute_runs(flights, lookups), runs_of(lines))

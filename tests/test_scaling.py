@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from skytally.analytics.proximity import close_aircraft
+from skytally.analytics.airspace import Search, close_aircraft
 from skytally.operators import queries
 from skytally.operators.joins import rows_with_keys, tiled_join
 from skytally.operators.sequence import with_next
@@ -15,7 +15,16 @@ from skytally.runtime import broadcast
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.sources.dataset import Dataset
-from tests.support import assert_same_rows, duck, flight, physical_plan, settings, write_parquet
+from tests.support import (
+    assert_same_rows,
+    at,
+    duck,
+    flight,
+    physical_plan,
+    rows_of,
+    settings,
+    write_parquet,
+)
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -87,21 +96,37 @@ def test_chaining_in_two_steps_equals_one_window(spark):
     assert_same_rows(chained, rows.withColumn("next", plain))
 
 
-@pytest.mark.parametrize("centre", [(0.0, 0.0), (60.0, 180.0), (89.9, 0.0)])
-def test_crowded_airspace_equals_comparing_all_pairs(spark, tmp_path, centre):
+def test_crowded_airspace_equals_comparing_all_pairs(spark, tmp_path):
+    """Crowds within crowds at the origin, on the 180th meridian and around the pole."""
     chance = random.Random(3)
 
-    def somewhere(n):
-        if n % 3 == 0:
-            return {"latitude": centre[0], "longitude": centre[1], "altitude": 500 * (n % 4)}
-        east = chance.uniform(-0.2, 0.2) * (900 if centre[0] > 89 else 1)
+    def near(latitude, longitude):
+        spread = chance.choice([0, 0.0005, 0.01, 0.01, 0.1, 0.1])
+        east = chance.uniform(-spread, spread) * (1800 if latitude > 89 else 2)
         return {
-            "latitude": centre[0] + chance.uniform(-0.1, 0.1),
-            "longitude": (centre[1] + east + 180) % 360 - 180,
-            "altitude": chance.randrange(-2000, 6000, 250),
+            "latitude": latitude + chance.uniform(-spread, spread),
+            "longitude": (longitude + east + 180) % 360 - 180,
+            "altitude": chance.choice([*range(-2000, 14_000, 250), 2**63 - 1, -(2**63)]),
         }
 
-    records = [flight(str(n), **somewhere(n)) for n in range(900)]
+    centres = [(0.0, 0.0), (60.0, 180.0), (89.9, 0.0)]
+    records = [flight(str(n), snapshot_ts=at(n % 2), **near(*centres[n % 3])) for n in range(4200)]
     write_parquet(tmp_path / "flights.parquet", records)
-    found = close_aircraft(Dataset(spark, str(tmp_path)).flights(), tile_rows=20)
-    assert_same_rows(found, duck(statement("close_aircraft"), str(tmp_path)))
+    flights = Dataset(spark, str(tmp_path)).flights()
+    expected = duck(statement("close_aircraft"), str(tmp_path))
+    assert_same_rows(close_aircraft(flights, Search(crowd_spots=10**6, tile_rows=20)), expected)
+    assert_same_rows(close_aircraft(flights, Search(crowd_spots=4, tile_rows=50)), expected)
+
+
+def test_a_huge_crowd_is_counted_without_forming_its_ten_billion_pairs(spark):
+    flights = spark.range(100_000).selectExpr(
+        "string(id) AS id",
+        "id AS record_id",
+        "timestamp_seconds(0) AS snapshot_ts",
+        "0L AS on_ground",
+        "id % 10 * 100 AS altitude",
+        "(id div 400) * 1e-4 AS latitude",
+        "(id % 400) * 1e-4 AS longitude",
+    )
+    found = close_aircraft(flights).groupBy("n_close", F.ceil(F.col("nearest_km") * 1000)).count()
+    assert rows_of(found) == [(99_999, 12, 100_000)]
