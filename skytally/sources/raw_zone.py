@@ -37,8 +37,9 @@ _TEXT_FORMAT = {
 # Only the writer needs this pattern. Spark reads ISO timestamps faster without one.
 _TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# A snapshot is not cut into files of fewer rows than this, about 10 MB.
+# The least and the most rows, about 10 MB and 400 MB, of the slices of a large snapshot.
 _SMALLEST_SLICE = 50_000
+_LARGEST_SLICE = 2_000_000
 _SLICES_PER_CORE = 4
 
 
@@ -60,7 +61,7 @@ def write_raw_zone(
     extras = [name for name in flights.columns if name not in FLIGHTS.names + FOLDER_KEYS.names]
     folder = F.coalesce(snapshot_id(), F.raise_error("a record without snapshot_ts has no folder"))
     rows = flights.select(*FLIGHTS.names, *extras)
-    rows = rows.repartition(folder) if one_file_per_snapshot else _spread_over_writers(rows)
+    rows = rows.repartition(folder) if one_file_per_snapshot else spread_over_writers(rows)
 
     day = utc_day("snapshot_ts")
     keys = {
@@ -107,23 +108,25 @@ def raw_zone_inventory(archived: DataFrame) -> DataFrame:
     )
 
 
-def _spread_over_writers(flights: DataFrame) -> DataFrame:
-    """Gather each snapshot's rows, salting those snapshots that would hold up the write.
+def spread_over_writers(flights: DataFrame) -> DataFrame:
+    """Gather each snapshot's rows, in several slices if it would hold up the write.
 
-    The sizes cost a scan of one column. Adaptive execution splits slices that are still too large.
+    The sizes cost a scan of one column. Adaptive execution is not asked to choose the tasks: it
+    goes by bytes, and would leave hundreds of small snapshots to one task that opens every file.
     """
     sizes = materialize(flights.groupBy("snapshot_ts").agg(F.count("*").alias("n")))
-    total, largest = sizes.selectExpr("nvl(sum(n), 0)", "nvl(max(n), 0)").first()
+    count, total, largest = sizes.selectExpr("count(*)", "nvl(sum(n), 0)", "nvl(max(n), 0)").first()
     cores = flights.sparkSession.sparkContext.defaultParallelism
-    slice_rows = max(total // (_SLICES_PER_CORE * cores), _SMALLEST_SLICE)
+    slice_rows = min(max(total // (_SLICES_PER_CORE * cores), _SMALLEST_SLICE), _LARGEST_SLICE)
+    writers = max(total // slice_rows, min(count, cores), 1)
     if largest <= slice_rows:
-        return flights.hint("rebalance", "snapshot_ts")
+        return flights.repartition(writers, "snapshot_ts")
     slices = sizes.selectExpr("snapshot_ts", f"ceil(n / {slice_rows}) AS _slices")
     # The input partition, which is the same on a retry, tells the copies of one record apart.
     salt = F.expr("pmod(hash(record_id) % _slices + spark_partition_id(), _slices)")
     return (
         flights.join(broadcast_if_small(slices), "snapshot_ts", "left")
         .withColumn("_slice", salt)
-        .hint("rebalance", "snapshot_ts", "_slice")
+        .repartition(writers, "snapshot_ts", "_slice")
         .select(*flights.columns)
     )

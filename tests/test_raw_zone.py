@@ -5,12 +5,13 @@ from datetime import date
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.plans.compaction import CompactHistory
 from skytally.schemas import FLIGHTS, STRING, declare
 from skytally.sources.legacy_archive import import_legacy_archive, with_archived_rows
 from skytally.sources.raw_zone import read_raw_zone, write_raw_zone
-from tests.support import assert_same_rows, at, data_files, flight, frame, rows_of, settings
+from tests.support import assert_same_rows, at, data_files, flight, frame, rows_of
 
 NOON = "tech_year=2024/tech_month=2024-01/tech_day=2024-01-01/snapshot_id=20240101120000000"
 
@@ -50,10 +51,10 @@ def test_a_snapshot_replaces_only_its_own_folder(spark, tmp_path):
 
 
 def test_a_large_snapshot_is_split_unless_one_file_is_asked_for(spark, tmp_path):
-    flights = frame(spark, [flight(str(n)) for n in range(2000)]).repartition(8)
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
-        write_raw_zone(flights, str(tmp_path / "split"))
-        write_raw_zone(flights, str(tmp_path / "single"), one_file_per_snapshot=True)
+    record = frame(spark, [flight("a")])
+    flights = record.withColumn("record_id", F.expr("explode(sequence(1L, 200000L))"))
+    write_raw_zone(flights, str(tmp_path / "split"))
+    write_raw_zone(flights, str(tmp_path / "single"), one_file_per_snapshot=True)
     assert len(data_files(tmp_path / "split")) > 1
     assert len(data_files(tmp_path / "single")) == 1
 
@@ -61,8 +62,7 @@ def test_a_large_snapshot_is_split_unless_one_file_is_asked_for(spark, tmp_path)
 def test_a_dominant_snapshot_is_salted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("skytally.sources.raw_zone._SMALLEST_SLICE", 10)
     records = [flight(str(n)) for n in range(300)] + [flight("other", snapshot_ts=at(13))] * 5
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_raw_zone(frame(spark, records), str(tmp_path))
+    write_raw_zone(frame(spark, records), str(tmp_path))
     assert len(data_files(tmp_path)) - 1 == len(data_files(tmp_path / NOON)) > 4
     archived = read_raw_zone(spark, str(tmp_path)).select(*FLIGHTS.names)
     assert_same_rows(archived, frame(spark, records))
