@@ -15,7 +15,12 @@ from skytally.functions.text import lookup_value, parse_decimal
 from skytally.schemas import AIRLINES, AIRPORTS, PLANES, STRING, declare
 
 # Inner quotes are doubled. Permissive parsing pads short records and cuts long ones.
-_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+_CSV_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "maxColumns": "1000000",
+}
 
 
 @dataclass(frozen=True)

@@ -115,6 +115,10 @@ def test_any_quoted_name_survives_the_plane_file(spark, tmp_path):
     assert rows_of(read_planes(spark, file.name)) == [(name, "A100") for name in names]
 
 
+def test_a_line_with_very_many_surplus_fields_is_read(spark, text_file):
+    assert rows_of(read_planes(spark, text_file("Acme,,A100" + "," * 30_000))) == [("Acme", "A100")]
+
+
 def test_airline_file(spark, text_file):
     location = text_file(
         '1,"Alpha, Ltd",\\N,"AA",,"ALPHA","France","Y"',
