@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.parallel import shuffle_partitions
 from skytally.runtime.scratch import materialize
 
 TILE_ROWS = 1000
 
+# Tiles differ in cost, so several tasks for each core keep all cores busy to the end.
+_TASKS_PER_PARTITION = 4
+
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose value is among ``keys``, a table of one of their columns.
@@ -30,23 +34,35 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """An inner equi-join for keys that may be crowded on both sides.
+    """An inner equi-join for keys that may be crowded on either side.
 
-    Adaptive execution judges skew by input size, and so overlooks a key whose few thousand rows
-    make millions of matches. Here both sides of such a key are cut into slices of about
-    ``tile_rows`` rows, and each pair of slices is a join key of its own. The result is the same.
+    Adaptive execution judges work by input size, and so overlooks a key whose few thousand rows
+    make millions of matches. Here each side of such a key is cut into slices of about
+    ``tile_rows`` rows, and each pair of slices is a join key of its own. The tiles are dealt to a
+    fixed number of tasks, or Spark would broadcast or merge them for being small in bytes.
     """
-    slices = F.ceil(F.count("*") / tile_rows).cast("int").alias("_slices")
-    crowded = broadcast_if_small(materialize(right.groupBy(*keys).agg(slices).where("_slices > 1")))
+    keys = list(keys)
+    sides = left.select(*keys, F.lit("left").alias("_side")).union(
+        right.select(*keys, F.lit("right"))
+    )
+    slices = [
+        F.ceil(F.count_if(F.col("_side") == side) / tile_rows).cast("int").alias(f"_{side}_slices")
+        for side in ("left", "right")
+    ]
+    counted = sides.groupBy(*keys).agg(*slices).where("greatest(_left_slices, _right_slices) > 1")
+    crowded = broadcast_if_small(materialize(counted))
+    tile = [*keys, "_left_slice", "_right_slice"]
+    tasks = _TASKS_PER_PARTITION * shuffle_partitions(left.sparkSession)
 
     def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
-        count = F.coalesce("_slices", F.lit(1))
+        n_own, n_other = [F.greatest(f"_{side}_slices", F.lit(1)) for side in (own, other)]
         return (
-            rows.join(crowded, list(keys), "left")
-            .withColumn(own, F.pmod(F.hash(*rows.columns), count))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), count - 1)))
-            .drop("_slices")
+            rows.join(crowded, keys, "left")
+            .withColumn(f"_{own}_slice", F.pmod(F.xxhash64(*rows.columns), n_own).cast("int"))
+            .withColumn(f"_{other}_slice", F.explode(F.sequence(F.lit(0), n_other - 1)))
+            .drop("_left_slices", "_right_slices")
+            .repartition(tasks, *tile)
         )
 
-    tile = ["_left_slice", "_right_slice"]
-    return sliced(left, *tile).join(sliced(right, *reversed(tile)), [*keys, *tile]).drop(*tile)
+    built = sliced(right, "right", "left").hint("shuffle_hash")
+    return sliced(left, "left", "right").join(built, tile).drop("_left_slice", "_right_slice")

@@ -1,35 +1,47 @@
-"""The only place in which a broadcast is asked for, always behind a check of its size."""
+"""The only place in which a join side is marked for broadcast, always after it was measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MB = 1024 * 1024
+from skytally.runtime import files
 
 # The most that a broadcast side may take up in memory.
-BROADCAST_LIMIT = 128 * _MB
-
-# A side with a smaller estimate is not measured: it fits even if it was compressed thirtyfold.
-TRUSTED_ESTIMATE = 4 * _MB
+BROADCAST_LIMIT = 128 * 1024 * 1024
 
 _BYTES_PER_ROW = 48
 _BYTES_PER_VALUE = 16
+_REMEMBERED_SIZES = 1000
+
+_sizes: dict[tuple, int] = {}
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is small enough, and otherwise leave it alone.
 
-    The optimizer's estimate starts from the length of the files that are read. Since those may be
-    compressed, a side that is neither clearly small nor clearly large is measured. Without the mark
-    the join is shuffled, and adaptive execution splits its hot keys.
+    The optimizer's estimate only rules sides out, since it knows nothing of compression or of
+    ``explode``. Every other side is measured. Without the mark the join is shuffled, and adaptive
+    execution splits its hot keys.
     """
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimate > BROADCAST_LIMIT:
-        return rows
-    small = estimate <= TRUSTED_ESTIMATE or _bytes_in_memory(rows) <= BROADCAST_LIMIT
+    small = estimate <= BROADCAST_LIMIT and _size(rows) <= BROADCAST_LIMIT
     return F.broadcast(rows) if small else rows
 
 
+def _size(rows: DataFrame) -> int:
+    """A plan over unchanged files, such as a lookup, is measured once however often it is used."""
+    versions = tuple(files.version(rows.sparkSession, name) for name in sorted(rows.inputFiles()))
+    if not versions:
+        return _bytes_in_memory(rows)
+    identity = (rows.semanticHash(), rows.schema.simpleString(), versions)
+    size = _sizes.get(identity)
+    if size is None:
+        if len(_sizes) >= _REMEMBERED_SIZES:
+            _sizes.clear()
+        size = _sizes[identity] = _bytes_in_memory(rows)
+    return size
+
+
 def _bytes_in_memory(rows: DataFrame) -> int:
     content = " + ".join(f"nvl(octet_length(string(`{name}`)), 0)" for name in rows.columns)
     overhead = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(rows.columns)
-    return rows.selectExpr(f"nvl(sum({overhead} + {content}), 0)").first()[0]
+    return rows.selectExpr(f"nvl(sum({overhead}L + {content}), 0)").first()[0]

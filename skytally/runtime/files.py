@@ -1,6 +1,7 @@
 """Folder listings and small state files, on any file system that Spark can reach."""
 
 import secrets
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def version(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """A value that changes when the file with this percent-encoded address is rewritten."""
+    file_system, path = locate(spark, unquote(uri))
+    status = file_system.getFileStatus(path)
+    return uri, status.getLen(), status.getModificationTime()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The locations that match a pattern, in sorted order."""
     file_system, path = locate(spark, pattern)

@@ -12,6 +12,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def for_each(
     spark: SparkSession, items: Collection[Item], action: Callable[[Item], Result]
 ) -> list[Result]:

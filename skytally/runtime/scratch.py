@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make ``job`` store its result and give back all other scratch space before it returns."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, job(*args, **kwargs))
+
+    return run
+
+
 def materialize_all(spark: SparkSession, named: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """``materialize`` several DataFrames side by side."""
     return dict(zip(named, for_each(spark, named.values(), materialize)))

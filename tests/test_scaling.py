@@ -47,14 +47,37 @@ def test_an_indicator_scans_the_flights_once_filtered_and_pruned(spark, sample_d
 
 
 @pytest.mark.parametrize(
-    ("n_rows", "width", "is_broadcast"),
+    ("n_rows", "width", "fits"),
     [(10**3, 1, True), (500_000, 1, True), (500_000, 400, False), (10**9, 1, False)],
 )
-def test_only_sides_within_the_limit_are_broadcast(spark, n_rows, width, is_broadcast):
+def test_only_sides_within_the_limit_are_broadcast(spark, n_rows, width, fits):
     side = spark.range(n_rows).selectExpr("id", f"repeat('x', {width}) AS text")
+    assert is_broadcast(spark, side) == fits
+
+
+def is_broadcast(spark, side) -> bool:
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         plan = physical_plan(spark.range(10**10).join(broadcast_if_small(side), "id"))
-    assert ("Broadcast" in plan) == is_broadcast
+    return "Broadcast" in plan
+
+
+def test_a_tiny_file_that_expands_past_the_limit_is_shuffled(spark, tmp_path):
+    location = str(tmp_path / "side")
+    for width, fits in [(1, True), (2000, False)]:
+        rows = spark.range(100_000).selectExpr("id % 2 AS id", f"repeat('x', {width}) AS text")
+        rows.write.parquet(location, mode="overwrite")
+        assert is_broadcast(spark, spark.read.parquet(location)) == fits
+
+
+def test_a_side_that_explodes_past_the_limit_is_shuffled(spark):
+    side = materialize(spark.range(100)).selectExpr("id", "explode(sequence(1, 30000)) AS copy")
+    assert not is_broadcast(spark, side)
+
+
+def test_a_lookup_is_measured_only_once(spark, sample_dir, monkeypatch):
+    queries.enriched_flights(spark, sample_dir)
+    monkeypatch.setattr(broadcast, "_bytes_in_memory", lambda rows: pytest.fail("measured again"))
+    queries.top_airline(spark, sample_dir)
 
 
 def test_large_lookups_are_shuffled_with_the_same_result(spark, awkward_dir, monkeypatch):
@@ -76,15 +99,14 @@ def test_wanted_keys_narrow_the_scan(spark, sample_dir):
         assert rows_with_keys(flights, keys.limit(0)).isEmpty()
 
 
-def test_tiles_spread_a_crowded_key_and_keep_every_match(spark):
-    rows = spark.range(600).selectExpr("if(id < 300, 0, id div 2) AS key", "id % 290 AS a")
-    right = rows.toDF("key", "b")
-    fixed_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, NO_AUTOMATIC_BROADCAST | fixed_tasks):
-        tiled = tiled_join(rows, right, ["key"], tile_rows=20)
-        per_task = [n for _, n in tiled.groupBy(F.spark_partition_id()).count().collect()]
-        assert_same_rows(tiled, rows.join(right, "key"))
+@pytest.mark.parametrize(("n_left", "n_right"), [(300, 300), (600, 15), (15, 600)])
+def test_tiles_spread_a_crowded_key_and_keep_every_match(spark, n_left, n_right):
+    left = spark.range(700).selectExpr(f"if(id < {n_left}, 0, id) AS key", "id % 290 AS a")
+    right = spark.range(700).selectExpr(f"if(id < {n_right}, 0, id) AS key", "id % 290 AS b")
+    tiled = tiled_join(left, right, ["key"], tile_rows=20)
+    per_task = [n for _, n in tiled.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 4
+    assert_same_rows(tiled, left.join(right, "key"))
 
 
 def test_chaining_in_two_steps_equals_one_window(spark):
