@@ -2,7 +2,7 @@
 
 Texts are cut into tokens, and each number, name and unit becomes a typed placeholder, a *slot*:
 
-    Tom walks 3 km. How far does Tom walk?  ->  <name> walks <number> <unit> how far does <name> walk
+    Tom walks 3 km. Is Tom tired?  ->  <name> walks <number> <unit> is <name> tired
 
 Windows of these templates are hashed and joined. A first pass over the corpus only asks which
 documents share a window with the benchmark; the second aligns those few with the items. An
@@ -12,6 +12,7 @@ keeps different names apart. Two texts that merely share a sentence pattern rare
 Everything here is a built-in DataFrame function, so no Python runs on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -54,16 +55,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
 
     known = broadcast_if_small(materialize(items.select("template_hash").distinct()))
-    hashes = F.concat(*[_windows(width, _template_hash) for width in map(F.lit, widths)])
+    hashes = _each_window(widths, lambda width: f"xxhash64({_elements('template', width)})")
     windows = with_template(texts).select("doc", F.explode(hashes).alias("template_hash"))
     suspects = materialize(windows.join(known, "template_hash", "semi").select("doc").distinct())
 
     suspect_texts = texts.join(broadcast_if_small(suspects), "doc", "semi")
-    suspect_windows = _described_windows(with_template(suspect_texts), widths, matching, "doc")
+    suspect_windows = _described_windows(with_template(suspect_texts), "doc", widths, matching)
     item_side = items.select("match_key", F.struct("item", "start", "values").alias("theirs"))
     hits = suspect_windows.join(broadcast_if_small(item_side), "match_key").selectExpr(
         "doc",
         "theirs.item",
+        "theirs.item.origin",
         "start - theirs.start AS shift",
         "theirs.start",
         "kinds",
@@ -110,34 +112,35 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Names are told by their capitals, so each item is also read in lower and in upper case."""
     text = text_or_empty()
     spellings = F.array_distinct(F.array(text, F.lower(text), F.upper(text)))
-    items = benchmark.select("item_id", F.explode(spellings).alias("text")).distinct()
-    size = F.size("template")
-    item = F.struct("item_id", F.xxhash64("text").alias("spelling"), size.alias("n_tokens"))
+    origin = F.xxhash64(text).alias("origin")
+    items = benchmark.select("item_id", origin, F.explode(spellings).alias("text")).distinct()
+    item = F.expr("struct(item_id, origin, xxhash64(text) AS spelling, size(template) AS n_tokens)")
     items = materialize(with_template(items).withColumn("item", item))
-    long_enough = items.where(size >= max(matching.min_item_tokens, 1))
-    return _described_windows(long_enough, [F.least(size, F.lit(matching.window))], matching, "item")
+    long_enough = items.where(F.col("item.n_tokens") >= max(matching.min_item_tokens, 1))
+    return _described_windows(long_enough, "item", [matching.window], matching)
 
 
-def _windows(width: Column, describe) -> Column:
-    """``describe(start, width)`` for each window of the template. Starts count from 1."""
-    last_start = F.size("template") - width + 1
-    starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start)).otherwise(F.array())
-    return F.transform(starts, lambda start: describe(start, width))
+def _each_window(widths: list[int], describe: Callable[[int], str]) -> Column:
+    """An array with the SQL ``describe(width)`` for each ``start``. A short text is one window."""
+    starts = "sequence(0, greatest(size(template) - {}, 0))"
+    arrays = [f"transform({starts.format(width)}, start -> {describe(width)})" for width in widths]
+    return F.concat(*map(F.expr, arrays))
 
 
-def _template_hash(start: Column, width: Column) -> Column:
-    return F.xxhash64(F.slice("template", start, width))
+def _elements(array: str, width: int) -> str:
+    """Within a lambda, ``slice`` would copy the whole array for every window."""
+    return ", ".join(f"get({array}, start + {n})" for n in range(width))
 
 
-def _described_windows(texts: DataFrame, widths: list, matching: Matching, owner: str) -> DataFrame:
-    def describe(start: Column, width: Column) -> Column:
-        return F.struct(
-            start.alias("start"),
-            F.slice("template", start, width).alias("kinds"),
-            F.transform(F.slice("tokens", start, width), lambda t: F.lower(t)).alias("values"),
-        )
+def _described_windows(
+    texts: DataFrame, owner: str, widths: list[int], matching: Matching
+) -> DataFrame:
+    def describe(width: int) -> str:
+        kinds = f"array_compact(array({_elements('template', width)}))"
+        values = f"transform(array_compact(array({_elements('tokens', width)})), t -> lower(t))"
+        return f"named_struct('start', start, 'kinds', {kinds}, 'values', {values})"
 
-    windows = F.concat(*[_windows(F.lit(width), describe) for width in widths])
+    windows = _each_window(widths, describe)
     n_literals = F.size(F.filter("kinds", lambda kind: ~is_slot(kind)))
     match_key = F.when(n_literals >= matching.min_literals, F.xxhash64("kinds"))
     return texts.select(owner, F.inline(windows)).withColumns(
@@ -151,7 +154,7 @@ def _described_windows(texts: DataFrame, widths: list, matching: Matching, owner
 
 def _trusted(hits: DataFrame) -> DataFrame:
     """The matched windows that are verbatim or belong to an alignment with consistent slots."""
-    alignment = ["doc", "item", "shift"]
+    alignment = ["doc", "origin", "shift"]
     slots = hits.select(*alignment, F.inline(F.arrays_zip("kinds", "item_values", "doc_values")))
     substitutions = slots.where(is_slot(F.col("kinds"))).distinct()
 
@@ -162,7 +165,7 @@ def _trusted(hits: DataFrame) -> DataFrame:
         ambiguous(substitutions.where(F.col("kinds") == NAME), "doc_values")
     )
     windows = hits.selectExpr(
-        *alignment, "start", "size(kinds) AS width", "item_values != doc_values AS changed"
+        *alignment, "item", "start", "size(kinds) AS width", "item_values != doc_values AS changed"
     )
     changed = windows.where("changed").join(inconsistent, alignment, "anti")
     return windows.where("NOT changed").unionByName(changed)

@@ -2,7 +2,7 @@
 WITH RECURSIVE shingle_sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(greatest(len(words) - 2, least(len(words), 1))),
-        n -> array_to_string(words[n + 1:n + 3], ' ')
+        lambda n: array_to_string(words[n + 1:n + 3], ' ')
     )) AS shingles
     FROM document_words
 ), entries AS (

@@ -45,26 +45,27 @@ _TOKEN = (
 )
 
 
+def _in_any_case(words: list[str]) -> tuple[str, ...]:
+    return tuple(sorted({form for word in words for form in (word, word.title(), word.upper())}))
+
+
+# Most tokens begin with a-z, and are settled without a regular expression.
+_KIND_OF_TOKEN = rf"""CASE
+    WHEN token IN {_in_any_case(NUMBER_WORDS + UNITS)}
+        THEN if(token IN {_in_any_case(UNITS)}, '{UNIT}', '{NUMBER}')
+    WHEN token >= 'a' AND token < '{{' THEN lower(token)
+    WHEN token RLIKE r'^\p{{N}}' THEN '{NUMBER}'
+    WHEN token RLIKE r'^\p{{Lu}}\p{{Ll}}' AND token NOT IN {tuple(OPENERS)} THEN '{NAME}'
+    ELSE lower(token)
+END"""
+
+
 def with_template(texts: DataFrame) -> DataFrame:
     """Add the ``tokens`` of the text, and their ``template``: placeholders and lower-case words."""
     tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
-    return texts.withColumn("tokens", tokens).withColumn("template", F.transform("tokens", _kind))
+    template = F.expr(f"transform(tokens, token -> {_KIND_OF_TOKEN})")
+    return texts.withColumn("tokens", tokens).withColumn("template", template)
 
 
 def is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, NAME, UNIT)
-
-
-def _kind(token: Column) -> Column:
-    def is_among(words: list[str]) -> Column:
-        return token.isin(sorted({form for w in words for form in (w, w.title(), w.upper())}))
-
-    # Tokens that begin with a-z, which most do, need no look at their first letters.
-    plain = (token >= "a") & (token < "{")
-    return (
-        F.when(is_among(NUMBER_WORDS + UNITS), F.when(is_among(UNITS), UNIT).otherwise(NUMBER))
-        .when(plain, F.lower(token))
-        .when(token.rlike(r"^\p{N}"), NUMBER)
-        .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~token.isin(OPENERS), NAME)
-        .otherwise(F.lower(token))
-    )
