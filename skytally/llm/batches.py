@@ -37,12 +37,19 @@ def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slic
         start = stop
 
 
-def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+def text_slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     for texts in batches:
-        for part in slice_bounds(texts):
+        for part in slice_bounds(texts, max_bytes):
             yield texts[part].fill_null("")
 
 
+def joined_bytes(texts: pa.Array, gap: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in one array, each followed by ``gap``, and their offsets."""
+    contents = texts.cast(pa.binary()).to_pylist()
+    offsets = offsets_of(pc.binary_length(texts).to_numpy() + len(gap))
+    return np.frombuffer(gap.join([*contents, b""]), np.uint8), offsets
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive pieces of the given lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -7,8 +7,9 @@ maps over the rows: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import hash_bytes, nested, offsets_of, share, text_slices
+from skytally.llm.batches import hash_bytes, joined_bytes, nested, offsets_of, share, text_slices
 from skytally.llm.perfect_hash import PerfectHash
 from skytally.llm.rows import text_or_empty
 
@@ -32,8 +33,12 @@ MAX_VOCABULARY_BYTES = 64 << 20
 _REMEMBERED_PIECES = 300_000
 _REMEMBERED_LENGTH = 32
 
+# Text is encoded in slices of this size. Larger ones repeat more of their words.
+ENCODED_BYTES = 4 << 20
 _IDS_PER_DECODE = 1 << 20
 
+_ENDS_OF_WHITE_SPACE = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+
 
 class Tokenizer:
     """A vocabulary in which a token's id is also its rank: lower ranks are merged first."""
@@ -62,14 +67,22 @@ class Tokenizer:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and the offsets of the texts in it."""
-        pieces, ends = [], [0]
-        for text in texts.to_pylist():
-            pieces += self.pattern.findall(text)
-            ends.append(len(pieces))
-        coded = pa.array(pieces, pa.binary()).dictionary_encode()
-        ids = self._encode_pieces(coded.dictionary).take(coded.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[ends]
+        """The ids of all texts in one array, and the offsets of the texts in it.
+
+        The standard pattern never reaches from a word into the space after it. Texts are cut there
+        first, so that it runs once for each distinct word.
+        """
+        content, offsets = joined_bytes(texts)
+        is_cut = np.zeros(len(content) + 1, bool)
+        if self.pattern.pattern == SPLIT_PATTERN:
+            spaces = np.flatnonzero(content == ord(" "))
+            is_cut[spaces] = ~np.isin(content[spaces - 1], _ENDS_OF_WHITE_SPACE)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
+        ids = _once_each(self._encode_words, words, np.searchsorted(cuts, offsets))
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if the list is null or has an unknown id."""
@@ -106,6 +119,11 @@ class Tokenizer:
             start = following[start]
         return tuple(ids)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        found = list(map(self.pattern.findall, words.to_numpy(zero_copy_only=False)))
+        pieces = pa.array(list(chain.from_iterable(found)), pa.binary())
+        return _once_each(self._encode_pieces, pieces, offsets_of(list(map(len, found))))
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         contents = pieces.to_numpy(zero_copy_only=False)
         guesses = self.id_of_slot[self.perfect_hash.slots(hash_bytes(contents))]
@@ -127,6 +145,13 @@ class Tokenizer:
         return ids
 
 
+def _once_each(encode: Callable, parts: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    """Encode each distinct part once, and join the ids of the parts between the offsets."""
+    coded = parts.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return nested(ids.flatten(), ids.offsets.to_numpy()[offsets])
+
+
 def encode(
     rows: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids"
 ) -> DataFrame:
@@ -139,7 +164,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
+        for texts in text_slices(batches, ENCODED_BYTES):
             yield nested(*shared.value.encode(texts))
 
     # Unless it is marked so, the optimizer repeats the call for each later function that uses it.

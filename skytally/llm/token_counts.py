@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import nested, offsets_of, share, slice_bounds, text_slices
-from skytally.llm.bpe import Tokenizer
+from skytally.llm.batches import joined_bytes, nested, offsets_of, share, slice_bounds, text_slices
+from skytally.llm.bpe import ENCODED_BYTES, Tokenizer
 from skytally.llm.rows import text_or_empty
 
 # Who gets a token that crosses a border: the section with its first, middle or last character, or
@@ -47,7 +47,7 @@ def count_tokens(
     @F.arrow_udf(f"struct<doc_tokens: long, counts: {_COUNTS}>")
     def attributed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
-            for part in slice_bounds(texts):
+            for part in slice_bounds(texts, ENCODED_BYTES):
                 yield _attribute(shared.value, texts[part], spans[part], rule)
 
     counted = docs.select(
@@ -121,8 +121,7 @@ def _character_spans(
     tokenizer: Tokenizer, texts: pa.Array, ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """A token spans every character of which it has a byte, so neighbours may share one."""
-    content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    characters_begun = np.cumsum(content & 0xC0 != 0x80)
+    characters_begun = np.cumsum(joined_bytes(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
     byte_offsets = offsets_of(pc.binary_length(tokenizer.tokens).take(ids).to_numpy())
     return characters_begun[byte_offsets[:-1]] - 1, characters_begun[byte_offsets[1:] - 1]
 
