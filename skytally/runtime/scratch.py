@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.runtime import files
 from skytally.runtime.parallel import for_each
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -44,6 +46,17 @@ def scratch_scope() -> Iterator[None]:
             file_system.delete(path, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, write them to scratch space and return a scan of the copy.
 
