@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 # Text is worked on in slices of about this size, so memory does not depend on Spark's batch size.
 SLICE_BYTES = 1 << 20
 
+_LONG_WORD = 40
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code."""
@@ -82,9 +84,12 @@ def packed_by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
 
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of unsigned 64-bit numbers that spreads every bit."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -99,12 +104,23 @@ def hash_bytes(items: list[bytes]) -> np.ndarray:
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word, and the offsets of the texts among them.
 
-    Words lie between ASCII white space, and only A-Z are lower-cased.
+    Words lie between ASCII white space, and only A-Z are lower-cased. They are hashed side by side,
+    eight bytes at a time; the few that are very long are hashed one by one.
     """
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = split.flatten()
-    is_word = pc.binary_length(words).to_numpy() > 0
-    coded = words.dictionary_encode()
-    hashes = hash_bytes(coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False))
-    offsets = offsets_of(is_word)[split.offsets.to_numpy()]
-    return hashes[coded.indices.to_numpy()[is_word]], offsets
+    content, offsets = joined_bytes(pc.ascii_lower(texts), gap=b" " * 8)
+    in_word = (content != 32) & (content - np.uint8(9) > 4)
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_from = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    def chunks(words: slice | np.ndarray, done: int) -> np.ndarray:
+        surplus_bits = 8 * np.maximum(done + 8 - lengths[words], 0).view(np.uint64)
+        return eight_from[starts[words] + done] << surplus_bits
+
+    hashes = combine(lengths.view(np.uint64), chunks(slice(None), 0))
+    unfinished = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONG_WORD, 8):
+        hashes[unfinished] = combine(hashes[unfinished], chunks(unfinished, done))
+        unfinished = unfinished[lengths[unfinished] > done + 8]
+    hashes[unfinished] = hash_bytes([content[edges[2 * n] : edges[2 * n + 1]] for n in unfinished])
+    return hashes, np.searchsorted(starts, offsets)

@@ -26,6 +26,7 @@ _QUARTERS = range(4)
 _KEYS_PER_WORD = 2
 _WORDS_PER_SHARD = 1 << 20
 _KEYS_PER_FLUSH = 1 << 20
+_KEYS_IN_CACHE = 1 << 15
 
 
 class BloomFilter:
@@ -33,8 +34,12 @@ class BloomFilter:
         self.words = words
 
     def might_contain(self, keys: np.ndarray) -> np.ndarray:
-        masks = _masks(keys)
-        return self.words[_word_numbers(keys, len(self.words))] & masks == masks
+        found = np.empty(len(keys), bool)
+        for start in range(0, len(keys), _KEYS_IN_CACHE):
+            part = slice(start, start + _KEYS_IN_CACHE)
+            masks = _masks(keys[part])
+            found[part] = self.words[_word_numbers(keys[part], len(self.words))] & masks == masks
+        return found
 
 
 def filter_of(keys: DataFrame, max_words: int = MAX_WORDS) -> Broadcast:

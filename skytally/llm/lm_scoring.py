@@ -69,7 +69,8 @@ def _candidates(block: Block, in_tree: bloom.BloomFilter, depth: int) -> Iterato
     yield grams
     for _ in range(depth):
         grams = grams.longer()
-        yield grams.where(in_tree.might_contain(grams.hashes))
+        grams = grams.where(in_tree.might_contain(grams.hashes))
+        yield grams
 
 
 def _distinct_hashes(levels: list[Grams]) -> np.ndarray:
@@ -97,8 +98,9 @@ def _scores(
     discount: float,
 ) -> dict[str, np.ndarray]:
     """Start every token at the root, and let each deeper node of its history revise the guess."""
-    asked = pa.array(_distinct_hashes(levels))
-    answer_of = [pc.index_in(pa.array(grams.hashes), asked).to_numpy() for grams in levels]
+    hashes = [grams.hashes for grams in levels]
+    places = pc.index_in(np.concatenate(hashes), pa.array(_distinct_hashes(levels))).to_numpy()
+    answer_of = np.split(places, np.cumsum([len(part) for part in hashes[:-1]], dtype=int))
     word_counts = counts[answer_of[0]]
     probability = (word_counts + 1) / n_outcomes
     base_score = block.per_text(np.log10(probability), np.float64)

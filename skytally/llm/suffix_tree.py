@@ -14,6 +14,7 @@ Sequences are identified by 64-bit hashes.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from skytally.llm.batches import combine, flat, packed_by_shard, run_starts
 from skytally.llm.grams import Block, blocks_of
 from skytally.llm.rows import text_or_empty
 from skytally.runtime.parallel import shuffle_partitions
-from skytally.runtime.scratch import keeps_only_result, materialize
+from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 
 # The text that a task holds in memory at once, and the number of tokens that this makes.
 BLOCK_BYTES = 12 << 20
@@ -54,7 +55,7 @@ class Growth:
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``grams`` has a row for each known word and each (context, next token) of a node.
+    """``grams`` has a row for each word, frequent context, and (context, next token) of a node.
 
     Its columns are gram (the hash), length, count and backoff. The last is set where the gram is a
     node's context: the weight of the parent's prediction for the tokens that have no row.
@@ -67,13 +68,25 @@ class SuffixTree:
     discount: float
 
 
+class _Sieves(NamedTuple):
+    """Bloom filters of the frequent grams of each length so far, and of the longest contexts.
+
+    A ``hot`` context has so many occurrences that they would overfill a shard.
+    """
+
+    frequent: list[Broadcast]
+    testable: Broadcast
+    hot: Broadcast
+
+
 def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """Learn from every row's whole text. Null is empty, and repeated rows count again.
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text.
     Without any row the tree is a root that knows no token.
     """
-    grams = _grown(docs.select(text_or_empty().alias("text")), growth)
+    with shuffles_released(docs.sparkSession):
+        grams = _grown(docs.select(text_or_empty().alias("text")), growth)
     totals = grams.selectExpr(
         "nvl(sum(count) FILTER (WHERE length = 1), 0)", "count_if(length = 1)", "nvl(max(length), 1) - 1"
     )
@@ -104,10 +117,12 @@ def _grown(texts: DataFrame, growth: Growth) -> DataFrame:
         if contexts.isEmpty():
             break
         frequent.append(bloom.filter_of(common.select("gram")))
-        testable = bloom.filter_of(contexts.select("gram"))
-        counts = _sequence_counts(texts, list(frequent), testable, n_shards, growth.min_count)
+        hot = contexts.where(F.col("count") > n_outcomes / n_shards / 4)
+        of_contexts = [bloom.filter_of(grams.select("gram")) for grams in (contexts, hot)]
+        sieves = _Sieves(list(frequent), *of_contexts)
+        counts = _sequence_counts(texts, sieves, n_shards, growth.min_count)
         levels.append(materialize(_with_probabilities(counts, contexts, common, growth.discount)))
-    return _pruned(levels, growth.min_gain)
+    return _pruned(levels, growth)
 
 
 def _word_counts(texts: DataFrame, n_shards: int) -> DataFrame:
@@ -125,28 +140,25 @@ def _word_counts(texts: DataFrame, n_shards: int) -> DataFrame:
     return counted.groupBy("shard").applyInArrow(add_up, "gram long, count long")
 
 
-def _sequence_counts(
-    texts: DataFrame, frequent: list[Broadcast], testable: Broadcast, n_shards: int, min_count: int
-) -> DataFrame:
-    """The frequent sequences that are one word longer than the last of the ``frequent`` filters."""
+def _sequence_counts(texts: DataFrame, sieves: _Sieves, n_shards: int, min_count: int) -> DataFrame:
+    """The frequent sequences that are one word longer than the contexts in ``sieves``."""
 
     def counted_block(block: Block) -> pa.RecordBatch:
         grams = None
-        for known in frequent:
+        for known in sieves.frequent:
             grams = grams.longer() if grams else block.unigrams()
             grams = grams.where(known.value.might_contain(grams.hashes))
         at = grams.extendable()
-        at = at[testable.value.might_contain(grams.hashes[at])]
-        hashes = combine(grams.hashes[at], grams.hashes[at + 1])
-        firsts, counts = _totals(hashes, np.ones(len(at), np.int32))
-        at, parts = at[firsts], grams.hashes.view(np.int64)
-        shards = shard_of(hashes[firsts], n_shards)
-        # With equal contexts side by side, the shuffle compresses them away.
-        order = np.lexsort((parts[at], shards))
-        at = at[order]
-        return packed_by_shard(
-            shards[order], context=parts[at], suffix=parts[at + 1], count=counts[order].astype(np.int32)
-        )
+        at = at[sieves.testable.value.might_contain(grams.hashes[at])]
+        context, suffix = grams.hashes[at], grams.hashes[at + 1]
+        shards = shard_of(context + suffix * sieves.hot.value.might_contain(context), n_shards)
+        # One sort brings equal pairs together, and equal contexts for the shuffle to compress.
+        order = np.argsort(shards << 36 | context >> 48 << 20 | suffix >> 44)
+        context, suffix = context[order].view(np.int64), suffix[order].view(np.int64)
+        at = run_starts(context, suffix)
+        counts = np.diff(at, append=len(order)).astype(np.int32)
+        pairs = {"context": context[at], "suffix": suffix[at], "count": counts}
+        return packed_by_shard(shards[order[at]], **pairs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(counted_block, blocks_of((batch["text"] for batch in batches), _BLOCK_TOKENS))
@@ -196,7 +208,7 @@ def _tested_contexts(level: DataFrame, min_gain: float) -> DataFrame:
     )
 
 
-def _pruned(levels: list[DataFrame], min_gain: float) -> DataFrame:
+def _pruned(levels: list[DataFrame], growth: Growth) -> DataFrame:
     """From the leaves to the root, keep the contexts that diverge and the parents of those kept."""
     nodes = levels[0].selectExpr("gram AS context", "0D AS backoff").limit(0)
     tables = []
@@ -204,10 +216,11 @@ def _pruned(levels: list[DataFrame], min_gain: float) -> DataFrame:
         level = levels[length - 1]
         grams = level.join(nodes.withColumnRenamed("context", "gram"), "gram", "left")
         if length > 1:
-            parents = grams.where("backoff IS NOT NULL").selectExpr("suffix AS context", "true AS needed")
-            tested = _tested_contexts(level, min_gain).join(parents.distinct(), "context", "left")
+            parents = grams.where("backoff IS NOT NULL").selectExpr("suffix AS context").distinct()
+            parents = parents.withColumn("needed", F.lit(True))
+            tested = _tested_contexts(level, growth.min_gain).join(parents, "context", "left")
             nodes = materialize(tested.where("diverges OR needed").select("context", "backoff"))
             grams = grams.join(nodes.selectExpr("context", "true AS is_used"), "context", "left")
-            grams = grams.where("is_used OR backoff IS NOT NULL")
+            grams = grams.where(f"is_used OR count >= {growth.min_context_count}")
         tables.append(grams.select("gram", F.lit(length).alias("length"), "count", "backoff"))
     return reduce(DataFrame.union, tables)
