@@ -189,3 +189,20 @@ def decode(
                 yield shared.value.decode(lists[start : start + step])
 
     return rows.withColumn(output, token_bytes(F.col(ids)))
+
+
+def round_trip(rows: DataFrame, tokenizer: Tokenizer, output: str = "round_trip") -> DataFrame:
+    """``encode`` and ``decode`` in one pass through Python: add a struct of token_ids and decoded.
+
+    Null texts, repeated rows and other columns are treated as by ``encode``.
+    """
+    shared = share(rows.sparkSession, tokenizer)
+
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches, ENCODED_BYTES):
+            ids = nested(*shared.value.encode(texts))
+            fields = [ids, shared.value.decode(ids)]
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "decoded"])
+
+    return rows.withColumn(output, there_and_back(text_or_empty()))

@@ -13,7 +13,7 @@ from skytally.llm.lm_scoring import score_texts
 from skytally.llm.minhash import Similarity
 from skytally.llm.site_templates import extract_main_text
 from skytally.llm.suffix_tree import grow_suffix_tree
-from skytally.llm.token_counts import count_tokens, line_sections
+from skytally.llm.token_counts import count_tokens
 from skytally.llm.urls import host_of
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -30,9 +30,8 @@ def default_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = default_tokenizer()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).selectExpr(
+    encoded = bpe.round_trip(read_table(spark, data_dir, "documents"), default_tokenizer())
+    return encoded.select("doc_id", "round_trip.*").selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ','), 256) AS ids_sha256",
@@ -48,8 +47,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokens_per_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of each document are divided among its lines."""
-    docs = read_table(spark, data_dir, "documents")
-    return count_tokens(docs, default_tokenizer(), line_sections(F.col("text")))
+    return count_tokens(read_table(spark, data_dir, "documents"), default_tokenizer())
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import joined_bytes, nested, offsets_of, share, slice_bounds, text_slices
+from skytally.llm.batches import joined_bytes, nested, offsets_of, share, slice_bounds
 from skytally.llm.bpe import ENCODED_BYTES, Tokenizer
 from skytally.llm.rows import text_or_empty
 
@@ -22,17 +22,19 @@ from skytally.llm.rows import text_or_empty
 # each section in proportion to the characters that it has.
 RULES = ("first", "middle", "last", "proportional")
 
-_COUNTS = "array<struct<n_tokens: double, n_inside: long, n_crossing: long>>"
-_SECTIONS = "array<struct<name: string, start: long, end: long>>"
+_SPAN = "section: string, start: long, end: long"
+_COUNTS = "n_tokens: double, n_inside: long, n_crossing: long"
+_SPAN_NAMES, _COUNT_NAMES = ["section", "start", "end"], ["n_tokens", "n_inside", "n_crossing"]
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer: Tokenizer, sections: Column, rule: str = "middle"
+    docs: DataFrame, tokenizer: Tokenizer, sections: Column | None = None, rule: str = "middle"
 ) -> DataFrame:
     """One row for each section of each document.
 
     ``sections`` is an array of (name, start, end): code points from 0, the end excluded. They may
     overlap or leave gaps; where they cover a text exactly, ``n_tokens`` adds up to ``doc_tokens``.
+    By default they are the lines with their line breaks: a ``lead``, and the others ``body``.
     ``n_inside`` counts the tokens that lie wholly in the section, ``n_crossing`` those that lie
     partly in it, and ``n_tokens`` is what it gets of both under ``rule``, one of ``RULES``.
 
@@ -43,48 +45,29 @@ def count_tokens(
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
     shared = share(docs.sparkSession, tokenizer)
+    by_line = sections is None
 
-    @F.arrow_udf(f"struct<doc_tokens: long, counts: {_COUNTS}>")
+    @F.arrow_udf(f"struct<doc_tokens: long, sections: array<struct<{_SPAN}, {_COUNTS}>>>")
     def attributed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, spans in batches:
+        for texts, given in batches:
             for part in slice_bounds(texts, ENCODED_BYTES):
-                yield _attribute(shared.value, texts[part], spans[part], rule)
-
-    counted = docs.select(
-        "doc_id", text_or_empty().alias("text"), sections.cast(_SECTIONS).alias("sections")
-    ).select("doc_id", "sections", attributed("text", "sections").alias("found"))
-    both = F.arrays_zip(F.col("sections").alias("span"), F.col("found.counts").alias("count"))
-    return counted.select(
-        "doc_id", "found.doc_tokens", F.posexplode_outer(both).alias("section_no", "it")
-    ).selectExpr(
-        "doc_id",
-        "section_no",
-        "it.span.name AS section",
-        "it.span.start AS start",
-        "it.span.end AS end",
-        *[f"nvl(it.count.{name}, 0) AS {name}" for name in ("n_tokens", "n_inside", "n_crossing")],
-        "doc_tokens",
+                spans = _lines(texts[part]) if by_line else given[part]
+                yield _attribute(shared.value, texts[part], spans, rule)
+
+    found = attributed(text_or_empty(), F.lit(sections).cast(f"array<struct<{_SPAN}>>"))
+    return (
+        docs.select("doc_id", found.alias("found"))
+        .select("doc_id", "found.doc_tokens", F.posexplode_outer("found.sections"))
+        .selectExpr(
+            "doc_id",
+            "pos AS section_no",
+            *[f"col.{name}" for name in _SPAN_NAMES],
+            *[f"nvl(col.{name}, 0) AS {name}" for name in _COUNT_NAMES],
+            "doc_tokens",
+        )
     )
 
 
-def line_sections(text: Column) -> Column:
-    """Each line with its line break as a section: the first is ``lead``, the others ``body``."""
-
-    @F.arrow_udf(_SECTIONS)
-    def lines_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in text_slices(batches):
-            lines = pc.split_pattern(texts, "\n")
-            rows = lines.offsets.to_numpy()
-            widths = pc.utf8_length(lines.flatten()).to_numpy() + 1
-            widths[rows[1:] - 1] -= 1
-            bounds = offsets_of(widths)
-            starts = bounds[:-1] - np.repeat(bounds[rows[:-1]], np.diff(rows))
-            fields = [np.where(starts == 0, "lead", "body"), starts, starts + widths]
-            yield nested(pa.StructArray.from_arrays(fields, ["name", "start", "end"]), rows)
-
-    return lines_of(text)
-
-
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
     """The text made of some columns, and their sections. Each owns the separator that follows it."""
     parts = [F.concat(text_or_empty(name), F.lit(separator)) for name in fields[:-1]]
@@ -97,6 +80,17 @@ def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column,
     return F.concat(*parts), F.array(*sections)
 
 
+def _lines(texts: pa.Array) -> pa.Array:
+    lines = pc.split_pattern(texts, "\n")
+    rows = lines.offsets.to_numpy()
+    widths = pc.utf8_length(lines.flatten()).to_numpy() + 1
+    widths[rows[1:] - 1] -= 1
+    bounds = offsets_of(widths)
+    starts = bounds[:-1] - np.repeat(bounds[rows[:-1]], np.diff(rows))
+    fields = [np.where(starts == 0, "lead", "body"), starts, starts + widths]
+    return nested(pa.StructArray.from_arrays(fields, _SPAN_NAMES), rows)
+
+
 def _attribute(tokenizer: Tokenizer, texts: pa.Array, sections: pa.Array, rule: str) -> pa.Array:
     """Count for many documents at once, by laying them end to end on one axis of characters."""
     ids, token_offsets = tokenizer.encode(texts)
@@ -104,16 +98,17 @@ def _attribute(tokenizer: Tokenizer, texts: pa.Array, sections: pa.Array, rule:
 
     n_sections = sections.value_lengths().fill_null(0).to_numpy()
     lengths = pc.utf8_length(texts).to_numpy()
-    origins, limits = np.repeat(offsets_of(lengths)[:-1], n_sections), np.repeat(lengths, n_sections)
-    _, starts, ends = sections.flatten().flatten()
+    origins = np.repeat(offsets_of(lengths)[:-1], n_sections)
+    limits = np.repeat(lengths, n_sections)
+    _, starts, ends = spans = sections.flatten().flatten()
     starts = np.clip(starts.fill_null(np.iinfo(np.int64).max).to_numpy(), 0, limits)
     ends = np.clip(ends.fill_null(0).to_numpy(), starts, limits)
 
     counts = _interval_join(token_starts, token_ends, origins + starts, origins + ends, rule)
-    counts = pa.StructArray.from_arrays(counts, ["n_tokens", "n_inside", "n_crossing"])
+    counts = pa.StructArray.from_arrays(spans + counts, _SPAN_NAMES + _COUNT_NAMES)
     return pa.StructArray.from_arrays(
         [np.diff(token_offsets).astype(np.int64), nested(counts, offsets_of(n_sections))],
-        ["doc_tokens", "counts"],
+        ["doc_tokens", "sections"],
     )
 
 

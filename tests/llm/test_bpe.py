@@ -39,6 +39,7 @@ def test_odd_rows_come_back_exactly(spark, tokenizer, independent_encoding):
     texts = [None, "", " ", "a" * 100_000, "<|endoftext|>", "\x00🙂漢字\r\n" * 90_000, "x", "x"]
     docs = with_clashing_columns(documents(spark, list(zip([None, 1, 2, 3, 4, 5, 6, 6], texts))))
     result = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    assert physical_plan(result).count("token_ids(") == 1
     rows = rows_of(result, "text", "token_ids", "decoded", "tokens")
     assert len(rows) == len(texts)
     for text, ids, decoded, extra in rows:
@@ -67,6 +68,6 @@ def test_the_query_encodes_each_document_once(spark, sample_dir, independent_enc
 
     result = queries.bpe_round_trip(spark, sample_dir)
     docs = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert physical_plan(result).count("token_ids(") == 1
+    assert physical_plan(result).count("there_and_back(") == 1
     assert "Exchange" not in physical_plan(result)
     assert rows_of(result) == [expected(*doc) for doc in docs]

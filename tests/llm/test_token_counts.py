@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.llm import queries
-from skytally.llm.token_counts import RULES, count_tokens, joined_fields, line_sections
+from skytally.llm.token_counts import RULES, count_tokens, joined_fields
 from tests.llm.corpus import documents, table, with_clashing_columns
 from tests.support import rows_of
 
@@ -61,7 +61,7 @@ def test_odd_rows(spark, tokenizer):
         *[(2, n, 0, 2) for n in range(3)],
         (3, 0, 700_000, 700_000),
     ]
-    assert count_tokens(documents(spark, []), tokenizer, line_sections(F.col("text"))).isEmpty()
+    assert count_tokens(documents(spark, []), tokenizer).isEmpty()
 
 
 def test_the_lines_of_a_document_add_up_to_it(spark, sample_dir, independent_encoding):
