@@ -59,12 +59,12 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has no tokens. Every row stays, and columns with those three names are replaced.
     """
-    tokenizer = default_tokenizer()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer, output="round_trip")
-    return decoded.withColumns(
+    encoded = bpe.round_trip(docs, default_tokenizer())
+    return encoded.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trip": F.col("round_trip") == text_or_empty().cast("binary"),
+            "token_ids": F.col("round_trip.token_ids"),
+            "n_tokens": F.size("round_trip.token_ids").cast("long"),
+            "round_trip": F.col("round_trip.decoded") == text_or_empty().cast("binary"),
         }
     ).drop("text")
 
