@@ -1,23 +1,21 @@
 """Airborne flights that are very near one another, found exactly however dense the traffic is.
 
-Three things keep the search from comparing all the aircraft in one place with each other:
+Sightings at the very same *spot*, such as the placeholder (0, 0), have the same neighbours. Only
+the one with the smallest id, the spot's *leader*, searches, and the others take its answer.
 
-- Sightings at the very same *spot*, such as the placeholder (0, 0), have the same neighbours. Only
-  the one with the smallest id, the spot's *leader*, searches, and the others take its answer.
-- Spots meet only in the cells of a grid, and busy cells are cut into tiles.
-- A small block of space with many spots is a *crowd*. A spot with all of a crowd in range counts
-  it by altitude alone, and a member finds its nearest by widening its search step by step.
-
-Every part of the search yields *contacts*: a leader, a number ``n`` of sightings that are close to
-it, and where it is known the ``nearest`` of those.
+Leaders descend a tree of cells together, one join for each level. A cell that lies out of range is
+dropped, and one that lies wholly in range is counted without being opened. So single spots are only
+compared along the edge of the range, and right beside the leader, where its nearest must be.
 """
 
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.analytics.cell_tree import AXES, Level, build_levels
 from skytally.functions.geo import (
     EARTH_RADIUS_KM,
     POSITION,
@@ -26,41 +24,35 @@ from skytally.functions.geo import (
     is_on_earth,
 )
 from skytally.operators.cleaning import active_flights
-from skytally.operators.joins import TILE_ROWS, tiled_join
 from skytally.operators.sightings import sightings
-from skytally.operators.spatial import (
-    CELL,
-    Axis,
-    earth_axes,
-    in_own_cell,
-    in_reachable_cells,
-    own_cell,
-)
+from skytally.operators.spatial import CELL, Axis, in_own_cell, in_reachable_cells
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
+from skytally.runtime.parallel import shuffle_partitions
+from skytally.runtime.scratch import keeps_only_result, materialize
 
 _SPOT = ["snapshot_ts", *POSITION, "altitude"]
 _LEADER = ["leader", "snapshot_ts"]
-_CROWD = ["block", "snapshot_ts"]
-_OTHER_POSITION = ("other_latitude", "other_longitude")
 
-# As multiples of the range: the side of a block, and the ranges at which members look around.
-_BLOCK_WIDTH = 1 / 2
-_WIDENING_RANGES = (8**-4, 8**-3, 8**-2, 8**-1)
+# Absurd altitudes share one height in the tree, at which doubles are still exact.
+_HIGHEST_FEET = 10**12
+
+# In ranges: the side of the coarsest cells, and what rounding can at most do to a distance.
+_TOP_CELL = 8
+_SLACK = 1e-6
+
+_SQUARED_CHORD = " + ".join(f"({a} - other_{a}) * ({a} - other_{a})" for a in "xyz")
 
 
 @dataclass(frozen=True)
 class Search:
-    """``km`` and ``feet`` say what is close. The other fields affect speed, never the result."""
+    """``km`` and ``feet`` say what is close. ``leaf_spots`` affects speed, never the result."""
 
     km: float = 9.26
     feet: int = 1000
-    # In ranges. Wide cells give more candidates, but fewer copies of each row to shuffle.
-    cell_width: float = 12
-    crowd_spots: int = 2000
-    tile_rows: int = TILE_ROWS
+    leaf_spots: int = 48
 
 
+@keeps_only_result
 def close_aircraft(flights: DataFrame, search: Search = Search()) -> DataFrame:
     """Each airborne sighting that is close to others, with their number and the nearest of them."""
     seen = materialize(
@@ -68,12 +60,15 @@ def close_aircraft(flights: DataFrame, search: Search = Search()) -> DataFrame:
         .where(is_on_earth() & F.col("altitude").isNotNull())
         .select("id", *_SPOT)
     )
-    spots = materialize(
-        seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    )
-    followers = seen.join(broadcast_if_small(spots.where("n > 1")), _SPOT).where("id != leader")
+    spots = seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+    spots = materialize(_with_axes(spots, search))
+    shared = spots.where("n > 1").select(*_SPOT, "leader")
+    followers = seen.join(broadcast_if_small(shared), _SPOT).where("id != leader")
     same_spot = followers.selectExpr(*_LEADER, "1 AS n", "struct(0D AS km, id) AS nearest")
-    leaders = materialize(_per_leader(_contacts(spots, search).unionByName(same_spot)))
+    contacts = reduce(DataFrame.unionByName, _contacts(spots, search), same_spot)
+    leaders = materialize(
+        contacts.groupBy(*_LEADER).agg(F.sum("n").alias("n"), F.min("nearest").alias("nearest"))
+    )
 
     of_leaders = leaders.select(*_LEADER, "n", "nearest.id", "nearest.km")
     of_followers = followers.select("id", *_LEADER).join(leaders, _LEADER)
@@ -82,132 +77,77 @@ def close_aircraft(flights: DataFrame, search: Search = Search()) -> DataFrame:
     ).toDF("id", "snapshot_ts", "n_close", "nearest_id", "nearest_km")
 
 
-def _contacts(spots: DataFrame, search: Search) -> DataFrame:
-    """The contacts of all spots with the other spots."""
-    block = own_cell(earth_axes(POSITION, 0, _BLOCK_WIDTH * search.km))
-    blocked = spots.withColumn("block", block)
-    crowds = materialize(_crowds(blocked, search))
-    if crowds.isEmpty():
-        return _contacts_on_grid(spots, spots, search)
-
-    crowd_keys = broadcast_if_small(crowds.select(*_CROWD))
-    members = materialize(blocked.join(crowd_keys, _CROWD, "semi"))
-    nearest_members = _nearest_members(members, search)
-    searchers = blocked.join(nearest_members, _LEADER, "left")
-    meetings = materialize(_meetings(searchers, crowds, search))
-    parts = [
-        _contacts_on_grid(spots, blocked.join(crowd_keys, _CROWD, "anti"), search),
-        _contacts_in_pairs(meetings.where("NOT settled"), members, _CROWD, search),
-        _contacts_by_altitude(meetings.where("settled"), members, search),
-        nearest_members.withColumn("n", F.lit(0)),
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _crowds(blocked: DataFrame, search: Search) -> DataFrame:
-    """The blocks with many spots, each with the box around its members.
-
-    Spots that differ only in altitude are no crowd: the altitude limit bounds their contacts.
-    """
-    edges = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max")]
-    return (
-        _with_xyz(blocked)
-        .groupBy(*_CROWD)
-        .agg(F.count("*").alias("n_spots"), *edges)
-        .where(F.col("n_spots") > search.crowd_spots)
-        .where("min_x < max_x OR min_y < max_y OR min_z < max_z")
+def _with_axes(spots: DataFrame, search: Search) -> DataFrame:
+    height = F.expr(f"least(greatest(altitude, -{_HIGHEST_FEET}), {_HIGHEST_FEET})")
+    axes = [*[value / search.km for value in cartesian_km(POSITION)], height / search.feet]
+    return spots.withColumns({**dict(zip(AXES, axes)), "exact": height == F.col("altitude")})
+
+
+def _contacts(spots: DataFrame, search: Search) -> Iterator[DataFrame]:
+    """Rows of a leader, a number ``n`` of sightings close to it, and perhaps their ``nearest``."""
+    axes = [Axis(F.col(axis), 1 + _SLACK, _TOP_CELL) for axis in AXES]
+    in_snapshot = F.xxhash64(CELL, "snapshot_ts")
+    levels = build_levels(in_own_cell(spots, axes).withColumn(CELL, in_snapshot), search.leaf_spots)
+    frontier = in_reachable_cells(_searchers(levels, search), axes).withColumn(CELL, in_snapshot)
+    yield _with_single_spots(frontier, levels[0].spots, search)
+
+    def squared(gap: str) -> Column:
+        return F.expr(" + ".join(f"{gap.format(a=a)} * {gap.format(a=a)}" for a in "xyz"))
+
+    to_box = "greatest(min_{a} - {a}, {a} - max_{a}, 0)"
+    to_far_side = "greatest({a} - min_{a}, max_{a} - {a})"
+    # Straight lines are a little shorter than distances over the surface.
+    surely_close = 1 - _SLACK - (search.km / EARTH_RADIUS_KM) ** 2
+    is_reached = (squared(to_box) <= 1 + _SLACK) & (F.expr(to_box.format(a="h")) <= 1 + _SLACK)
+    is_settled = (
+        (squared(to_far_side) < surely_close**2)
+        & (F.expr(to_far_side.format(a="h")) < 1 - _SLACK)
+        & F.col("exact")
+        & (squared(to_box) > F.col("squared_bound"))
     )
+    for level in levels[1:]:
+        children = broadcast_if_small(level.cells)
+        met = frontier.withColumnRenamed(CELL, "parent").join(children, "parent").where(is_reached)
+        counted = met.where(is_settled).groupBy(*_LEADER).agg(F.sum("n").alias("n"))
+        yield counted.withColumn("nearest", F.lit(None))
+        frontier = materialize(met.where(~is_settled).select(*frontier.columns))
+        yield _with_single_spots(frontier, level.spots, search)
+
+
+def _searchers(levels: list[Level], search: Search) -> DataFrame:
+    """Every spot, with a bound on how far its nearest is. In a crowd, its own leaf tightens it."""
+    spots = reduce(DataFrame.unionByName, [level.spots for level in levels])
+    if len(levels) > 1:
+        crowd = materialize(reduce(DataFrame.unionByName, [level.spots for level in levels[1:]]))
+        closest = _level_pairs(crowd.drop("n"), crowd, search).groupBy(*_LEADER)
+        closest = closest.agg(F.sqrt(F.min(F.expr(_SQUARED_CHORD))).alias("closest"))
+        spots = spots.join(closest, _LEADER, "left")
+        spots = spots.withColumn("bound", F.least("bound", "closest"))
+        # Searchers are small in bytes but large in work, so they are dealt out by hand.
+        spots = materialize(spots.repartition(shuffle_partitions(spots.sparkSession), *_LEADER))
+    squared_bound = F.pow(F.col("bound") + _SLACK, 2).alias("squared_bound")
+    return spots.select("leader", *_SPOT, *AXES, squared_bound)
+
+
+def _level_pairs(searchers: DataFrame, spots: DataFrame, search: Search) -> DataFrame:
+    """Each searcher with the other spots of a leaf that are within its range of altitude."""
+    renamed = [f"{name} AS other_{name}" for name in (*POSITION, "altitude", *"xyz")]
+    others = spots.selectExpr(CELL, "leader AS id", "n", *renamed)
+    climb = F.try_subtract("altitude", "other_altitude")
+    is_level = (climb > -search.feet) & (climb < search.feet)
+    return searchers.join(broadcast_if_small(others), CELL).where(is_level & F.expr("leader != id"))
 
 
-def _nearest_members(members: DataFrame, search: Search) -> DataFrame:
-    """Each member's nearest other member, unless that is far away.
-
-    Members that found nobody at one range are that far apart, so few of them share a neighbour at
-    the next one.
-    """
-    found, searching = [], members
-    for fraction in _WIDENING_RANGES:
-        nearby = replace(search, km=search.km * fraction, cell_width=4)
-        found.append(materialize(_per_leader(_contacts_on_grid(searching, members, nearby))))
-        searching = materialize(searching.join(found[-1], _LEADER, "anti"))
-        if searching.isEmpty():
-            break
-    return reduce(DataFrame.union, found).drop("n")
-
-
-def _meetings(searchers: DataFrame, crowds: DataFrame, search: Search) -> DataFrame:
-    """Each spot with the crowds that reach into its range.
-
-    A meeting is ``settled`` if the whole crowd is in range and the nearest member is already known.
-    """
-    reach, width = (1 + 2 * _BLOCK_WIDTH) * search.km, 2 * search.km
-    placed = _with_xyz(searchers).withColumnRenamed("block", "own_block")
-    placed = in_own_cell(placed, [Axis(F.col(axis), reach, width) for axis in "xyz"])
-    around = in_reachable_cells(crowds, [Axis(F.col(f"min_{a}"), reach, width) for a in "xyz"])
-    to_box = " + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in "xyz")
-    to_far_corner = " + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in "xyz")
-    # Straight lines are a little shorter than distances over the surface, hence the margin.
-    settled = F.col("nearest").isNotNull() & (F.sqrt(F.expr(to_far_corner)) < 0.99 * search.km)
-    return (
-        placed.join(broadcast_if_small(around), [CELL, "snapshot_ts"])
-        .where(F.sqrt(F.expr(to_box)) < 1.01 * search.km)
-        .withColumns({"settled": settled, "n_own": F.expr("if(block = own_block, n, 0)")})
-        .select("leader", *_SPOT, "block", "settled", "n_own")
-    )
-
-
-def _contacts_on_grid(spots: DataFrame, others: DataFrame, search: Search) -> DataFrame:
-    horizontal = earth_axes(POSITION, search.km, search.cell_width * search.km)
-    axes = [*horizontal, _vertical_axis(search)]
-    searches = in_reachable_cells(spots, axes)
-    return _contacts_in_pairs(searches, in_own_cell(others, axes), [CELL, "snapshot_ts"], search)
-
-
-def _contacts_in_pairs(
-    spots: DataFrame, others: DataFrame, keys: list[str], search: Search
-) -> DataFrame:
-    """Measure the distance between every two spots that agree in ``keys``."""
-    columns = [*keys, *POSITION, "altitude", "leader"]
-    others = others.select(*columns, "n").toDF(*keys, *_OTHER_POSITION, "other_altitude", "id", "n")
-    # Most candidates fail on latitude alone, which needs no trigonometry.
-    northing = F.expr("radians(abs(latitude - other_latitude))") * EARTH_RADIUS_KM
+def _with_single_spots(searchers: DataFrame, spots: DataFrame, search: Search) -> DataFrame:
+    """Spots beyond the bound cannot be the nearest, so they are only added up."""
+    km = great_circle_km(POSITION, ("other_latitude", "other_longitude"))
+    may_be_nearest = F.expr(f"{_SQUARED_CHORD} <= squared_bound")
+    candidate = [F.when(may_be_nearest, value) for value in (km, F.col("id"))]
     return (
-        tiled_join(spots.select(*columns), others, keys, search.tile_rows)
-        .where((northing <= search.km) & _is_level(search) & F.expr("leader != id"))
-        .withColumn("km", great_circle_km(POSITION, _OTHER_POSITION))
-        .where(F.col("km") < search.km)
-        .selectExpr(*_LEADER, "n", "struct(km, id) AS nearest")
-    )
-
-
-def _contacts_by_altitude(meetings: DataFrame, members: DataFrame, search: Search) -> DataFrame:
-    """Count a crowd's members near each altitude once, for all the spots at that altitude."""
-    level, vertical = [*_CROWD, "altitude"], [_vertical_axis(replace(search, cell_width=2))]
-    present = in_own_cell(members.groupBy(*level).agg(F.sum("n").alias("n")), vertical)
-    totals = (
-        in_reachable_cells(meetings.select(*level).distinct(), vertical)
-        .join(present.withColumnRenamed("altitude", "other_altitude"), [*_CROWD, CELL])
-        .where(_is_level(search))
-        .groupBy(*level)
-        .agg(F.sum("n").alias("n"))
+        _level_pairs(searchers, spots, search)
+        .where((F.expr(_SQUARED_CHORD) <= 1 + _SLACK) & (km < search.km))
+        .groupBy(*_LEADER, *candidate)
+        .agg(F.sum("n"))
+        .toDF(*_LEADER, "km", "id", "n")
+        .selectExpr(*_LEADER, "n", "if(id IS NULL, NULL, struct(km, id)) AS nearest")
     )
-    return meetings.join(totals, level).selectExpr(*_LEADER, "n - n_own AS n", "NULL AS nearest")
-
-
-def _with_xyz(spots: DataFrame) -> DataFrame:
-    return spots.withColumns(dict(zip("xyz", cartesian_km(POSITION))))
-
-
-def _per_leader(contacts: DataFrame) -> DataFrame:
-    return contacts.groupBy(*_LEADER).agg(F.sum("n").alias("n"), F.min("nearest").alias("nearest"))
-
-
-def _vertical_axis(search: Search) -> Axis:
-    """Absurd altitudes share the outermost cells, where doubles are still exact."""
-    height = F.expr("least(greatest(altitude, -1e12), 1e12)")
-    return Axis(height, search.feet, search.cell_width * search.feet)
-
-
-def _is_level(search: Search) -> Column:
-    climb = F.try_subtract("altitude", "other_altitude")
-    return (climb > -search.feet) & (climb < search.feet)
