@@ -16,7 +16,8 @@ from skytally.runtime.scratch import materialize
 def merge_linked(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Update a table of (node, component) so that the components in ``links`` (a, b) become one."""
     for draw in count():
-        links = materialize(links.where("a != b").selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        links = materialize(ordered.distinct())
         if links.isEmpty():
             return materialize(labels) if draw else labels
         winners = materialize(_nearby_winners(links, draw))

@@ -8,13 +8,15 @@ import xxhash
 # Elements that begin a new block of text. All others flow with the text around them.
 BLOCKS = frozenset(
     """address article aside blockquote body button caption center dd details dialog div dl dt
-    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav
-    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu
+    nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 
 # Elements that have no end tag, and those whose content is never shown as text of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_OPAQUE = "audio canvas iframe noscript object script select style svg template textarea title video"
+_OPAQUE = """
+audio canvas iframe noscript object script select style svg template textarea title video
+"""
 _OPAQUE_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in _OPAQUE.split()}
 
 # A start tag ends an open element of these kinds, whose end tag is optional.
@@ -36,7 +38,7 @@ _MARKUP = re.compile(
 
 
 class Element:
-    """``parent`` is an index into the page's elements; ``digest`` covers the tags and text below."""
+    """``parent`` is an index into the page's elements; ``digest`` covers tags and text below."""
 
     __slots__ = ("tag", "attributes", "parent", "content", "digest")
 
@@ -56,7 +58,7 @@ class Run:
 
 
 class Page:
-    """``elements`` lists parents before their children, the root first; ``runs`` is in page order."""
+    """``elements`` lists parents before children, the root first; ``runs`` is in page order."""
 
     def __init__(self, html: str):
         self.elements = [Element("html", "", 0)]

@@ -68,7 +68,8 @@ def identify_languages(
     the alphabet. Repeated rows each get a result and a vote; other columns are ignored.
     """
     if not model.languages:
-        return _verdicts(rows.select(key.alias("key")), F.lit(None), F.lit(None), F.lit(None), fusion)
+        unknown = [F.lit(None)] * 3
+        return _verdicts(rows.select(key.alias("key")), *unknown, fusion)
     evidence = materialize(
         rows.select(
             key.alias("key"),
@@ -77,21 +78,18 @@ def identify_languages(
             log_likelihoods(rows.sparkSession, text_or_empty(), model).alias("log_text"),
         )
     )
-    evidence = _with_softmax(evidence, "log_text", "votes").withColumns(
-        {"suffix": suffix_of(F.col("host")), "domain": domain_of(F.col("host"))}
-    )
-    n_languages = len(model.languages)
-    totals = evidence.agg(_sum_of_votes(n_languages)).first()[0]
+    evidence = _with_softmax(evidence, "log_text", "votes")
+    totals = evidence.agg(_sum_of_votes(len(model.languages))).first()[0]
+    hosts = broadcast_if_small(_host_priors(evidence, totals, fusion))
+    declarations = broadcast_if_small(_declarations(evidence, totals, model, fusion))
 
-    fused = (
-        evidence.join(broadcast_if_small(_host_priors(evidence, totals, fusion)), "host", "left")
-        .join(broadcast_if_small(_declarations(evidence, totals, model, fusion)), "declared", "left")
-        .withColumn("log_posterior", F.array(*[_log_posterior(n, totals) for n in range(n_languages)]))
-    )
-    fused = _with_softmax(fused, "log_posterior", "posterior")
+    log_posterior = F.array(*[_log_posterior(n, totals) for n in range(len(totals))])
+    fused = evidence.join(hosts, "host", "left").join(declarations, "declared", "left")
+    fused = _with_softmax(fused.withColumn("scores", log_posterior), "scores", "posterior")
 
     def best(scores: str) -> Column:
-        return F.get(F.lit(model.languages), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+        place = F.array_position(scores, F.array_max(scores)).cast("int")
+        return F.get(F.lit(model.languages), place - 1)
 
     return _verdicts(fused, best("posterior"), F.array_max("posterior"), best("log_text"), fusion)
 
@@ -128,10 +126,11 @@ def _with_softmax(rows: DataFrame, scores: str, output: str) -> DataFrame:
     )
 
 
-def _normalised(weights: Column) -> Column:
-    return F.aggregate(
-        weights, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(weights, lambda w: w / total)
-    )
+def _normalised(weights: Column, scale: float = 1) -> Column:
+    def shares(total: Column) -> Column:
+        return F.transform(weights, lambda weight: weight / total * scale)
+
+    return F.aggregate(weights, F.lit(0.0), lambda a, b: a + b, shares)
 
 
 def _sum_of_votes(n_languages: int) -> Column:
@@ -142,7 +141,9 @@ def _sum_of_votes(n_languages: int) -> Column:
 def _host_priors(evidence: DataFrame, totals: list[float], fusion: Fusion) -> DataFrame:
     """For each host, the votes of its own rows and the pseudo-votes that it has ``inherited``."""
     votes = _sum_of_votes(len(totals))
-    hosts = materialize(evidence.where("host IS NOT NULL").groupBy("suffix", "domain", "host").agg(votes))
+    host = F.col("host")
+    hosts = evidence.where(host.isNotNull()).groupBy("host").agg(votes)
+    hosts = materialize(hosts.withColumns({"suffix": suffix_of(host), "domain": domain_of(host)}))
     levels = hosts.withColumnRenamed("votes", "host_votes")
     for level in ("domain", "suffix"):
         sums = materialize(hosts.groupBy(level).agg(votes).toDF(level, f"{level}_votes"))
@@ -156,8 +157,8 @@ def _host_priors(evidence: DataFrame, totals: list[float], fusion: Fusion) -> Da
     )
     for level, below in zip(_LEVELS, _LEVELS[1:]):
         others = F.zip_with(f"{level}_votes", f"{below}_votes", _surplus)
-        shares = _normalised(F.zip_with(others, "inherited", lambda a, b: a + b))
-        levels = levels.withColumn("inherited", F.transform(shares, lambda s: s * fusion.prior_weight))
+        smoothed = F.zip_with(others, "inherited", lambda a, b: a + b)
+        levels = levels.withColumn("inherited", _normalised(smoothed, fusion.prior_weight))
     return materialize(levels.select("host", "host_votes", "inherited"))
 
 
@@ -166,8 +167,11 @@ def _declarations(
 ) -> DataFrame:
     """For each declared code, the chance that a row of each language declares it."""
     doubt = (1 - fusion.declared_trust) / len(totals)
-    trust = [F.when(F.col("declared") == code, fusion.declared_trust).otherwise(doubt) for code in model.languages]
-    counted = evidence.where("declared IS NOT NULL").groupBy("declared").agg(_sum_of_votes(len(totals)))
+    trust = [
+        F.when(F.col("declared") == code, fusion.declared_trust).otherwise(doubt)
+        for code in model.languages
+    ]
+    counted = evidence.dropna(subset="declared").groupBy("declared").agg(_sum_of_votes(len(totals)))
     chances = [
         (F.col("votes")[n] + fusion.prior_weight * trust[n]) / (total + fusion.prior_weight)
         for n, total in enumerate(totals)

@@ -16,6 +16,7 @@ _ORDERS = (1, 3, 4)
 _BUCKET_BITS = 16
 _SMOOTHING = 0.01
 _SPACE = ord(" ")
+_PLACE = ("order", "language", "bucket")
 
 # Digits, punctuation and control characters of ASCII tell nothing of a language and become spaces.
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -59,7 +60,7 @@ def fit_language_model(
         size = F.get(F.lit([sizes[code] for code in languages]), index)
         sample = rows.where(F.pmod("lottery", size) < docs_per_language).select(index, "text")
         partial = sample.mapInArrow(_count_grams, "order int, language int, bucket int, n long")
-        *place, n = partial.groupBy("order", "language", "bucket").sum("n").toArrow().columns
+        *place, n = partial.groupBy(*_PLACE).sum("n").toArrow().columns
         counts[tuple(column.to_numpy() for column in place)] = n.to_numpy()
 
     # Every language gives an unseen n-gram the same probability, however much text it has had.
@@ -90,9 +91,9 @@ def _log_likelihoods(texts: pa.Array, model: LanguageModel) -> pa.Array:
     sums = np.zeros((len(texts), len(model.languages)))
     for weights, (buckets, offsets) in zip(model.weights, _grams(content, starts)):
         has_grams = np.diff(offsets) > 0
+        firsts = offsets[:-1][has_grams]
         for language, row in enumerate(weights):
-            values = row.take(buckets)
-            sums[has_grams, language] += np.add.reduceat(values, offsets[:-1][has_grams], dtype=float)
+            sums[has_grams, language] += np.add.reduceat(row.take(buckets), firsts, dtype=float)
 
     is_letter = content != _SPACE
     n_letters = np.add.reduceat(is_letter, starts, dtype=np.int64)
@@ -111,7 +112,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     row += np.bincount(buckets, minlength=len(row))
             orders, buckets = np.nonzero(counts)
             place = np.array([orders, np.full_like(orders, language), buckets], np.int32)
-            yield pa.record_batch([*place, counts[orders, buckets]], ["order", "language", "bucket", "n"])
+            yield pa.record_batch([*place, counts[orders, buckets]], [*_PLACE, "n"])
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

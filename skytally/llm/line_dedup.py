@@ -69,9 +69,9 @@ def repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame
         return (window.up <= F.col("up")) & (window.down <= F.col("down"))
 
     unmatched = matches.withColumn("open", F.explode(F.filter("windows", lambda w: ~is_matched(w))))
-    whole_window = "xxhash64(fingerprint, open, slice(above, 1, open.up), slice(below, 1, open.down))"
+    window = "fingerprint, open, slice(above, 1, open.up), slice(below, 1, open.down)"
     second_matches = _extended_matches(
-        unmatched.selectExpr("doc", "line", f"{whole_window} AS fingerprint", "above", "below")
+        unmatched.selectExpr("doc", "line", f"xxhash64({window}) AS fingerprint", "above", "below")
     )
     run = ["doc", "struct(line - up AS first, line + down AS last) AS run"]
     runs = matches.where(F.exists("windows", is_matched)).selectExpr(*run)
@@ -122,8 +122,8 @@ def winnow(content: bytes, length: RunLength) -> list[tuple]:
             if last - first == reach or n_words >= length.min_words:
                 chosen.setdefault(lowest, []).append((lowest - first, last - lowest))
     return [
-        (at, hashes[at], hashes[max(at - reach, 0) : at][::-1], hashes[at + 1 : at + 1 + reach], spans)
-        for at, spans in chosen.items()
+        (n, hashes[n], hashes[max(n - reach, 0) : n][::-1], hashes[n + 1 : n + 1 + reach], windows)
+        for n, windows in chosen.items()
     ]
 
 
@@ -131,8 +131,8 @@ def _extended_matches(positions: DataFrame) -> DataFrame:
     """Each later position of a fingerprint, with how far ``up`` and ``down`` the first agrees."""
     positions = materialize(positions)
     place = F.struct("doc", "line", "above", "below")
-    counts = positions.groupBy("fingerprint").agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-    shared = materialize(counts.where("n > 1").drop("n"))
+    summary = F.min(place).alias("earliest"), F.count("*").alias("n")
+    shared = materialize(positions.groupBy("fingerprint").agg(*summary).where("n > 1").drop("n"))
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(side, f"earliest.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))

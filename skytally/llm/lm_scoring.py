@@ -59,8 +59,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
         .cogroup(shards.groupBy("shard"))
         .applyInArrow(_answer, "block long, shard long, count array<long>, backoff array<double>")
     )
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
+    columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
 
 
 def _candidates(block: Block, in_tree: bloom.BloomFilter, depth: int) -> Iterator[Grams]:

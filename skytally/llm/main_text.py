@@ -25,7 +25,9 @@ _MAIN_ROLE = re.compile(r"""role\s*=\s*["']?main""", re.IGNORECASE)
 _CONTAINERS = frozenset("article body center div form main section td".split())
 
 
-def main_text(page: Page, recurring: Collection[int], site_wide: Collection[int]) -> tuple[str, int, int]:
+def main_text(
+    page: Page, recurring: Collection[int], site_wide: Collection[int]
+) -> tuple[str, int, int]:
     """The text that stays, and the characters removed as template and as other furniture.
 
     Around the article, every ``recurring`` subtree is template. Within it only the ``site_wide``
@@ -97,7 +99,11 @@ def _marked_articles(page: Page, furniture: list[bool]) -> set[int]:
     if articles := [index for index, element in with_text if element.tag == "article"]:
         has_headline = _with_ancestors(page, [element.tag == "h1" for element in page.elements])
         return {n for n in articles if has_headline[n]} or {max(articles, key=chars.__getitem__)}
-    return {n for n, element in with_text if element.tag == "main" or _MAIN_ROLE.search(element.attributes)}
+    return {
+        index
+        for index, element in with_text
+        if element.tag == "main" or _MAIN_ROLE.search(element.attributes)
+    }
 
 
 def _densest_container(page: Page, furniture: list[bool], recurs: list[bool]) -> int:

@@ -29,9 +29,9 @@ _PARITY_BITS = 64 * _PARITY_WORDS
 class Similarity:
     """Texts are linked if their sets of word shingles share ``percent`` of their union.
 
-    A half-key is made of ``hashes_per_half`` minhashes, and each pair of half-keys is the key of one
-    table. There are so many that a pair just at the threshold meets in no table with a probability
-    of at most ``miss_rate``; pairs above it are missed far more rarely still.
+    A half-key is made of ``hashes_per_half`` minhashes, and each pair of half-keys is the key of
+    one table. There are so many that a pair just at the threshold meets in no table with a
+    probability of at most ``miss_rate``; pairs above it are missed far more rarely still.
     """
 
     shingle_words: int = 5
@@ -47,8 +47,9 @@ class Similarity:
     def n_halves(self) -> int:
         """The fewest half-keys of which two or more agree often enough."""
         agree = (self.percent / 100) ** self.hashes_per_half
+        differ = 1 - agree
         return next(
-            n for n in count(2) if (1 - agree) ** (n - 1) * (1 - agree + n * agree) <= self.miss_rate
+            n for n in count(2) if differ ** (n - 1) * (differ + n * agree) <= self.miss_rate
         )
 
 

@@ -1,8 +1,8 @@
 """Near-duplicate detection by MinHash with tensored banding.
 
 Ordinary banding computes fresh minhashes for every table. Here every pair of m half-keys is a table
-key (Andoni and Indyk, 2006), so m(m - 1) / 2 tables cost only m half-keys: 78 minhashes instead of
-1,950 with the default settings. Equal sets are reduced to one node first, and only half-keys that
+key (Andoni and Indyk, 2006), so m(m - 1) / 2 tables cost only m half-keys: 72 minhashes instead of
+1,656 with the default settings. Equal sets are reduced to one node first, and only half-keys that
 another node shares are paired, so a text without a near copy yields almost no key.
 
 A bucket's pairs are never listed, since only the groups matter. Three searches follow each other,
@@ -35,14 +35,17 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     no words is linked with nothing. Repeated rows get the same result; other columns are ignored.
     """
     return _groups(docs, similarity).selectExpr(
-        "doc.doc_id", "n_shingles", "leader.doc_id AS component_id", "doc.doc_id <=> leader.doc_id AS kept"
+        "doc.doc_id",
+        "n_shingles",
+        "leader.doc_id AS component_id",
+        "doc.doc_id <=> leader.doc_id AS kept",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, the one with the smallest doc_id, with all its columns."""
     rows = _groups(docs, similarity).where("n_shingles > 0").groupBy("doc", "leader").count()
-    verdicts = rows.where("doc != leader OR count > 1").selectExpr("doc", "doc = leader AS stays_once")
+    verdicts = rows.where("doc != leader OR count > 1").selectExpr("doc", "doc = leader AS stays")
     marked, stays_once = with_decision(docs, document_key(), materialize(verdicts))
     alone = marked.where(F.col(stays_once).isNull()).drop(stays_once)
     repeated = marked.where(F.col(stays_once)).drop(stays_once).groupBy(document_key().alias("doc"))
@@ -52,17 +55,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 @keeps_only_result
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key ``doc``, its n_shingles, and the smallest key of its group as ``leader``."""
-    sketched = docs.select(document_key().alias("doc"), sketch(text_or_empty(), similarity).alias("of"))
+    sketched = docs.select(document_key(), sketch(text_or_empty(), similarity)).toDF("doc", "of")
     # Row numbers are stored before anything uses them, so a repeated task cannot change them.
     rows = materialize(sketched.select("doc", "of.*", F.monotonically_increasing_id().alias("row")))
     firsts = rows.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"))
     firsts = materialize(firsts)
     nodes = rows.withColumnRenamed("row", "node").join(firsts, "node", "semi")
 
-    grouped = materialize(
-        rows.join(materialize(firsts.join(_components(nodes, docs, similarity), "node", "left")), "set_digest", "left")
-        .selectExpr("doc", "n_shingles", "coalesce(component, node, row) AS component")
-    )
+    sets = materialize(firsts.join(_components(nodes, docs, similarity), "node", "left"))
+    group = F.coalesce("component", "node", "row").alias("component")
+    grouped = materialize(rows.join(sets, "set_digest", "left").select("doc", "n_shingles", group))
     leaders = materialize(grouped.groupBy("component").agg(F.min("doc").alias("leader")))
     return grouped.join(leaders, "component").drop("component")
 
@@ -71,7 +73,8 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     """(node, component) for every node that shares a bucket with another."""
     members = materialize(_bucket_members(nodes))
     candidates = nodes.join(members.select("node").distinct(), "node")
-    candidates = materialize(candidates.selectExpr("node", "doc", "struct(n_shingles, parity) AS sketch"))
+    outline = F.struct("n_shingles", "parity").alias("sketch")
+    candidates = materialize(candidates.select("node", "doc", outline))
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     texts = texts.join(broadcast_if_small(candidates.select("doc", "node")), "doc")
     texts = materialize(texts.select("node", "text").distinct())
@@ -92,10 +95,10 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
     A node is the more ``typical``, the more nodes share its half-keys.
     """
-    halves = materialize(nodes.select("node", "halves")).select("node", F.explode("halves").alias("half"))
+    halves = materialize(nodes.select("node", "halves")).selectExpr("node", "explode(halves) half")
     shared = materialize(halves.groupBy("half").count().where("count > 1"))
     own = halves.join(broadcast_if_small(shared), "half").groupBy("node")
-    own = own.agg(F.sort_array(F.collect_set("half")).alias("halves"), F.sum("count").alias("typical"))
+    own = own.agg(F.expr("sort_array(collect_set(half)) halves"), F.expr("sum(count) typical"))
     table_keys = F.expr(
         "flatten(transform(halves, (a, n) -> transform(slice(halves, 1, n), b -> xxhash64(a, b))))"
     )
@@ -115,7 +118,7 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that span several components, ``outside`` the largest one or not."""
     members = members.select("bucket", "node").join(labels, "node")
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = buckets.agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+    buckets = buckets.agg(F.expr("max(struct(count, component)) largest"), F.count("*").alias("n"))
     mixed = materialize(buckets.where("n > 1").selectExpr("bucket", "largest.component AS largest"))
     return members.join(mixed, "bucket").selectExpr(
         "bucket", "node", "component", "component != largest AS outside"
@@ -140,18 +143,16 @@ def _with_all_members(members: DataFrame, sketches: DataFrame, percent: int) ->
     right = rows.toDF("bucket", "b", "sketch_b", "outside")
     is_open = F.expr("a.component != b.component AND (NOT outside OR a.node < b.node)")
     is_plausible = similarity_bound(F.col("sketch_a"), F.col("sketch_b")) >= percent
-    return tiled_join(left, right, ["bucket"]).where(is_open & is_plausible).select("a", "b").distinct()
+    pairs = tiled_join(left, right, ["bucket"]).where(is_open & is_plausible)
+    return pairs.select("a", "b").distinct()
 
 
 def _pivot_pairs(seekers: DataFrame, members: DataFrame, rank: Column) -> DataFrame:
     """Each seeker as ``a``, with the highest ranking member of each of its buckets as ``b``."""
     pivot = F.max(F.struct(rank.alias("rank"), "node", "component")).alias("pivot")
     paired = seekers.join(materialize(members.groupBy("bucket").agg(pivot)), "bucket")
-    return (
-        paired.where("component != pivot.component")
-        .selectExpr("struct(node, component) a", "struct(pivot.node, pivot.component) b", "pivot.rank")
-        .distinct()
-    )
+    ends = "struct(node, component) AS a", "struct(pivot.node, pivot.component) AS b"
+    return paired.where("component != pivot.component").selectExpr(*ends, "pivot.rank").distinct()
 
 
 def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -169,7 +170,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add the value of each end from (node, value). That of ``b``, the pivot, is never reshuffled."""
+    """Add the value of each end from (node, value). A pivot's is copied after the shuffles."""
     for end in "ab":
         side = values.toDF("node", f"{values.columns[1]}_{end}")
         pairs = pairs.join(side, F.col(end).node == F.col("node")).drop("node")

@@ -63,9 +63,9 @@ def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without its site's template."""
-    return extract_main_text(read_table(spark, data_dir, "pages")).selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "template_chars", "furniture_chars"
-    )
+    pages = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return pages.select("page_id", "url", "text", n_chars, "template_chars", "furniture_chars")
 
 
 def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from its text, its stated ``lang`` and its source as the host."""
     docs = read_table(spark, data_dir, "documents")
     evidence = [F.col(name) for name in ("doc_id", "lang", "source")]
-    return identify_languages(docs, fit_language_model(docs), *evidence).withColumnRenamed("key", "doc_id")
+    model = fit_language_model(docs)
+    return identify_languages(docs, model, *evidence).withColumnRenamed("key", "doc_id")
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:

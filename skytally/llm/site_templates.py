@@ -45,10 +45,10 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """Add text, template_chars and furniture_chars to rows of (url, html).
 
     The text is the page's remaining blocks in order, joined by a blank line, with character
-    references decoded and white space collapsed. The two counts are the characters that were removed
-    for recurring and for their markup. Null or empty html gives empty text, and a page whose url
-    has no host has no template. Captures with the same article count as one page, so repeating a
-    page never empties it. Every row stays with its columns, but for those with the three new names.
+    references decoded and white space collapsed. The two counts are the characters that were
+    removed for recurring and for their markup. Null or empty html gives empty text, and a page
+    without a host has no template. Captures with the same article count as one page, so repeating
+    a page never empties it. Every row stays with its columns, but for those of the three new names.
     """
 
     @F.arrow_udf(from_arrow_type(_EXTRACT))
@@ -80,7 +80,7 @@ def recurring_subtrees(pages: DataFrame, recurrence: Recurrence = Recurrence())
         host_of(F.col("url")).alias("host"),
         outlined(text_or_empty("html")).alias("outline"),
     )
-    outlines = outlines.where("host IS NOT NULL").select("page", F.xxhash64("host").alias("host"), "outline.*")
+    outlines = outlines.dropna(subset="host").selectExpr("page", "xxhash64(host) host", "outline.*")
     outlines = materialize(outlines).where("size(subtrees) > 0")
     occurrences = outlines.withColumn("subtree", F.explode("subtrees"))
 

@@ -88,7 +88,9 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     with shuffles_released(docs.sparkSession):
         grams = _grown(docs.select(text_or_empty().alias("text")), growth)
     totals = grams.selectExpr(
-        "nvl(sum(count) FILTER (WHERE length = 1), 0)", "count_if(length = 1)", "nvl(max(length), 1) - 1"
+        "nvl(sum(count) FILTER (WHERE length = 1), 0)",
+        "count_if(length = 1)",
+        "nvl(max(length), 1) - 1",
     )
     return SuffixTree(grams, *totals.first(), growth.discount)
 
@@ -129,7 +131,8 @@ def _word_counts(texts: DataFrame, n_shards: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_of((batch["text"] for batch in batches), _BLOCK_TOKENS):
             words, counts = np.unique(block.symbols[1:], return_counts=True)
-            yield packed_by_shard(shard_of(words, n_shards), gram=words.view(np.int64), count=counts)
+            shards = shard_of(words, n_shards)
+            yield packed_by_shard(shards, gram=words.view(np.int64), count=counts)
 
     def add_up(shard: pa.Table) -> pa.Table:
         words = flat(shard["gram"])[0]
@@ -168,7 +171,8 @@ def _sequence_counts(texts: DataFrame, sieves: _Sieves, n_shards: int, min_count
         grams = combine(context.view(np.uint64), suffix.view(np.uint64)).view(np.int64)
         firsts, totals = _totals(grams, counts)
         at, totals = firsts[totals >= min_count], totals[totals >= min_count]
-        return pa.table({"gram": grams[at], "context": context[at], "suffix": suffix[at], "count": totals})
+        keys = {"gram": grams[at], "context": context[at], "suffix": suffix[at]}
+        return pa.table({**keys, "count": totals})
 
     packs = "shard long, context array<long>, suffix array<long>, count array<int>"
     shards = texts.mapInArrow(count, packs).groupBy("shard")

@@ -19,7 +19,8 @@ millimetre millimetres centimetre centimetres metre metres kilometre kilometres
 inch inches ft foot feet yd yard yards mile miles acre acres hectare hectares
 mg g kg milligram milligrams gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds
 ton tons tonne tonnes
-ml l milliliter milliliters liter liters litre litres cup cups pint pints quart quarts gallon gallons
+ml l milliliter milliliters liter liters litre litres cup cups pint pints quart quarts
+gallon gallons
 ms sec second seconds min minute minutes hr hrs hour hours day days week weeks month months
 year years mph kph knot knots
 $ € £ ¥ ₹ cent cents dollar dollars euro euros yen rupee rupees usd eur gbp

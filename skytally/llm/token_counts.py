@@ -69,7 +69,7 @@ def count_tokens(
 
 
 def joined_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, Column]:
-    """The text made of some columns, and their sections. Each owns the separator that follows it."""
+    """The text made of some columns, and their sections. Each owns the separator after it."""
     parts = [F.concat(text_or_empty(name), F.lit(separator)) for name in fields[:-1]]
     parts.append(text_or_empty(fields[-1]))
     sections, start = [], F.lit(0)
@@ -122,7 +122,11 @@ def _character_spans(
 
 
 def _interval_join(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> list[np.ndarray]:
     """Tokens ``first`` to ``stop`` touch a section; those not within the inner range cross it."""
     first = np.searchsorted(token_ends, starts, "right")
@@ -141,7 +145,11 @@ def _interval_join(
 
 
 def _shares(
-    token_starts: np.ndarray, token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: str
+    token_starts: np.ndarray,
+    token_ends: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    rule: str,
 ) -> np.ndarray:
     if rule == "proportional":
         overlaps = np.minimum(token_ends, ends) - np.maximum(token_starts, starts)

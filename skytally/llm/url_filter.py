@@ -46,9 +46,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
     # The last change of a period ends at the first of the next period that has any.
     within = Window.partitionBy(*rule, "period").orderBy("valid_from")
-    chained = changes.withColumns(
-        {"valid_to": F.lead("valid_from").over(within), "opening": F.first("valid_from").over(within)}
-    )
+    following, opening = F.lead("valid_from").over(within), F.first("valid_from").over(within)
+    chained = changes.withColumns({"valid_to": following, "opening": opening})
     next_opening = F.lead("opening").over(Window.partitionBy(*rule).orderBy("period"))
     lasts = chained.where("valid_to IS NULL").withColumn("valid_to", next_opening)
     action = F.element_at(F.lit(list(ACTIONS)), F.col("strength")).alias("action")
@@ -65,11 +64,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame, output: str = "verdi
     lists' final state. Every row stays with all its columns, but for one that is called ``output``.
     """
     key = F.struct("url", "fetched_at")
-    marked, name = with_decision(captures, key, _deciding_entries(captures.select(key.alias("capture")), entries))
+    deciding = _deciding_entries(captures.select(key.alias("capture")), entries)
+    marked, name = with_decision(captures, key, deciding)
     entry = F.col(name)
     verdict = F.struct(
         entry.action.eqNullSafe("block").alias("blocked"),
-        *[entry[field].alias(field) for field in ("list_name", "pattern", "valid_from", "valid_to")],
+        *[entry[part].alias(part) for part in ("list_name", "pattern", "valid_from", "valid_to")],
     )
     return marked.withColumn(output, verdict).drop(name)
 

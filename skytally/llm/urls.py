@@ -33,4 +33,5 @@ def suffix_of(host: Column) -> Column:
 
 def domain_of(host: Column) -> Column:
     """The suffix with the label before it, or the host itself if it has no suffix."""
-    return F.coalesce(F.nullif(F.regexp_extract(host, rf"(?<![^.])[^.]++\.{_SUFFIX}$", 0), F.lit("")), host)
+    registered = F.regexp_extract(host, rf"(?<![^.])[^.]++\.{_SUFFIX}$", 0)
+    return F.coalesce(F.nullif(registered, F.lit("")), host)

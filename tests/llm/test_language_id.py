@@ -44,8 +44,8 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text(spark, model):
 
 def test_a_declaration_that_everyone_makes_is_worth_little(spark, model):
     rows = [(n, text, "aa", None) for n, text in enumerate(["mono", *[AA, ZZ] * 100])]
-    (_, confidence), *_ = rows_of(identified(table(spark, DOCUMENTS, rows), model), "key", "confidence")
-    assert confidence == pytest.approx(0.5, abs=0.02)
+    ambiguous = identified(table(spark, DOCUMENTS, rows), model).where("key = 0").first()
+    assert ambiguous.confidence == pytest.approx(0.5, abs=0.02)
 
 
 def test_the_declared_language_of_markup(spark):
@@ -59,7 +59,8 @@ def test_odd_rows(spark, model):
     texts = [AA, None, "", "12 %!", "これは別の文字です", ZZ, ZZ, AA * 20_000]
     rows = [(n, text, None, None) for n, text in zip([None, 1, 2, 3, 4, 5, 5, 6], texts)]
     docs = with_clashing_columns(table(spark, DOCUMENTS, rows))
-    assert rows_of(identified(docs, model, Fusion(wanted=["aa"])), "key", "language", "accepted") == [
+    verdicts = identified(docs, model, Fusion(wanted=["aa"]))
+    assert rows_of(verdicts, "key", "language", "accepted") == [
         (None, "aa", True),
         *[(n, "und", False) for n in (1, 2, 3, 4)],
         *[(5, "zz", False)] * 2,
@@ -80,7 +81,8 @@ def test_held_out_documents_are_identified_without_their_labels(spark, sample_di
     assert result.selectExpr("avg(int(key = language))").first()[0] > 0.97
 
 
-def test_the_queries_accept_nearly_every_row(spark, sample_dir):
-    for query, name in [(queries.document_languages, "documents"), (queries.page_languages, "pages")]:
-        n_rows, share = query(spark, sample_dir).selectExpr("count(*)", "avg(int(accepted))").first()
-        assert n_rows == queries.read_table(spark, sample_dir, name).count() and share > 0.99
+@pytest.mark.parametrize("name", ["document", "page"])
+def test_the_queries_accept_nearly_every_row(spark, sample_dir, name):
+    verdicts = getattr(queries, f"{name}_languages")(spark, sample_dir)
+    n_rows, share = verdicts.selectExpr("count(*)", "avg(int(accepted))").first()
+    assert n_rows == queries.read_table(spark, sample_dir, f"{name}s").count() and share > 0.99

@@ -31,8 +31,8 @@ def texts_of(spark, pages):
         ('<main>a<div class="ad-slot">x</div><form>x</form><aside>x</aside></main><p>x', "a"),
         (f'<article>a</article><div id="comments"><article>{"long " * 50}</article></div>', "a"),
         ('<div class="has-sidebar shadow">a</div><div hidden>x</div><p role=banner>x', "a"),
-        ("<form><h1>Headline</h1><p>All in a form</p><nav>x</nav></form>", "Headline\n\nAll in a form"),
-        ('<div><a href="/">Home</a></div><div><p>Some text<p><a href=/>link</a>', "Some text\n\nlink"),
+        ("<form><h1>Title</h1><p>All in a form</p><nav>x</nav></form>", "Title\n\nAll in a form"),
+        ('<div><a href="/">Home</a></div><div><p>Article<p><a href=/>link</a>', "Article\n\nlink"),
         ("<p>cut</div></span> off<a href='x", "cut off"),
     ],
 )
@@ -47,7 +47,7 @@ def test_hostile_markup_is_read_in_one_scan(piece):
 
 def test_unmarked_templates_go_only_on_the_host_where_they_recur(spark):
     def page(n):
-        return f"<div id=x{n}><p>Welcome</p></div><div><p>{prose(n, 20)}</p></div><div>Imprint</div>"
+        return f"<div id=x{n}><p>Welcome</div><div><p>{prose(n, 20)}</p></div><div>Imprint</div>"
 
     found = texts_of(spark, [("a.test", page(n)) for n in range(3)] + [("b.test", page(3))])
     assert found == [*[prose(n, 20) for n in range(3)], f"Welcome\n\n{prose(3, 20)}\n\nImprint"]

@@ -65,7 +65,8 @@ def test_scores_equal_those_of_a_tree_in_memory(spark):
     chance = random.Random(4)
     phrases = ["a b c d", "e b c f", "G h", *"abcdefghijk", *[f"rare{n}" for n in range(40)]]
     weights = [30] * 14 + [1] * 40
-    texts = [" ".join(chance.choices(phrases, weights, k=chance.randint(0, 15))) for _ in range(400)]
+    lengths = (chance.randint(0, 15) for _ in range(400))
+    texts = [" ".join(chance.choices(phrases, weights, k=length)) for length in lengths]
     docs = documents(spark, list(enumerate([*texts, "never seen b c"])))
     tree = grow_suffix_tree(docs.where("doc_id < 300"), GROWTH)
     expected = TreeInMemory(texts[:300])

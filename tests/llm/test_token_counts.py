@@ -42,7 +42,7 @@ def test_any_sections_get_what_each_token_gives_them(spark, tokenizer, independe
 
 
 def test_a_token_across_two_fields_is_counted_once(spark, tokenizer):
-    rows = table(spark, "doc_id long, a string, b string, c string", [(1, " inform", None, "ation")])
+    rows = table(spark, "doc_id int, a string, b string, c string", [(1, " inform", None, "ation")])
     text, sections = joined_fields(["a", "b", "c"], separator="")
     counted = count_tokens(rows.withColumn("text", text), tokenizer, sections)
     found = rows_of(counted, "section", "n_tokens", "n_crossing")

@@ -15,7 +15,7 @@ ENTRIES = "list_name string, pattern string, action string, dated_at timestamp"
 
 def test_the_parts_of_an_address(spark):
     cases = [
-        ("HTTPS://u@WWW.A.co.uk.:80//x/%61d+s/?q=/#f", "www.a.co.uk", "/x/ad+s", "co.uk", "a.co.uk"),
+        ("HTTPS://u@WWW.A.co.uk.:80//x/%61+s/?q=/#f", "www.a.co.uk", "/x/a+s", "co.uk", "a.co.uk"),
         ("http://good.test\\@evil.test/", "good.test", "/@evil.test", "test", "good.test"),
         (" a.de/100% ", "a.de", "/100%", "de", "a.de"),
         ("http://10.0.0.1#x", "10.0.0.1", "", None, "10.0.0.1"),
