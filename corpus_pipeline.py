@@ -1,8 +1,8 @@
 """From raw documents to token ids for training a language model.
 
-Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the dataset folder, and works on all that
-the stage before it kept. All but the last return the columns that they were given, whatever those
-are called, and an empty table gives an empty table.
+Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the dataset folder, and works on all
+that the stage before it kept. All but the last return the columns that they were given, whatever
+those are called, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of three lines or fifty words, and drop the documents that this empties.
+    """Cut out repeated runs of three lines or fifty words, and drop documents that this empties.
 
     ``n_chars`` follows the texts that change. Null and empty texts stay as they are, and rows with
     the same doc_id and text all get the same result.
