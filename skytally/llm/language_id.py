@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.language_model import LanguageModel, language_code, log_likelihoods
-from skytally.llm.rows import text_or_empty, without
+from skytally.llm.rows import stored_compactly, text_or_empty, without
 from skytally.llm.urls import domain_of, suffix_of
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import keeps_only_result, materialize
@@ -102,7 +102,8 @@ def drop_rejected(
         F.xxhash64(text_or_empty()).alias("text"), declared.alias("declared"), host.alias("host")
     )
     verdicts = identify_languages(rows, model, key, declared, host, fusion)
-    return without(rows, key, materialize(verdicts.where("NOT accepted").select("key").distinct()))
+    rejected = verdicts.where("NOT accepted").select("key").distinct()
+    return without(rows, key, stored_compactly(rejected))
 
 
 def _verdicts(
@@ -143,10 +144,10 @@ def _host_priors(evidence: DataFrame, totals: list[float], fusion: Fusion) -> Da
     votes = _sum_of_votes(len(totals))
     host = F.col("host")
     hosts = evidence.where(host.isNotNull()).groupBy("host").agg(votes)
-    hosts = materialize(hosts.withColumns({"suffix": suffix_of(host), "domain": domain_of(host)}))
+    hosts = stored_compactly(hosts.withColumns({"suffix": suffix_of(host), "domain": domain_of(host)}))
     levels = hosts.withColumnRenamed("votes", "host_votes")
     for level in ("domain", "suffix"):
-        sums = materialize(hosts.groupBy(level).agg(votes).toDF(level, f"{level}_votes"))
+        sums = stored_compactly(hosts.groupBy(level).agg(votes).toDF(level, f"{level}_votes"))
         levels = levels.join(broadcast_if_small(sums), level, "left")
     levels = levels.withColumns(
         {
@@ -159,7 +160,7 @@ def _host_priors(evidence: DataFrame, totals: list[float], fusion: Fusion) -> Da
         others = F.zip_with(f"{level}_votes", f"{below}_votes", _surplus)
         smoothed = F.zip_with(others, "inherited", lambda a, b: a + b)
         levels = levels.withColumn("inherited", _normalised(smoothed, fusion.prior_weight))
-    return materialize(levels.select("host", "host_votes", "inherited"))
+    return stored_compactly(levels.select("host", "host_votes", "inherited"))
 
 
 def _declarations(
@@ -176,7 +177,7 @@ def _declarations(
         (F.col("votes")[n] + fusion.prior_weight * trust[n]) / (total + fusion.prior_weight)
         for n, total in enumerate(totals)
     ]
-    return materialize(counted.select("declared", F.array(*chances).alias("declared_chance")))
+    return stored_compactly(counted.select("declared", F.array(*chances).alias("declared_chance")))
 
 
 def _log_posterior(n: int, totals: list[float]) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.scratch import materialize
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -19,6 +20,11 @@ def document_key() -> Column:
     )
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """``materialize`` with a file for each core, for tables that are far smaller than the texts."""
+    return materialize(rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
