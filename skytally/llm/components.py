@@ -10,17 +10,17 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.runtime.scratch import materialize
+from skytally.llm.rows import stored_compactly
 
 
 def merge_linked(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Update a table of (node, component) so that the components in ``links`` (a, b) become one."""
     for draw in count():
         ordered = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = materialize(ordered.distinct())
+        links = stored_compactly(ordered.distinct())
         if links.isEmpty():
-            return materialize(labels) if draw else labels
-        winners = materialize(_nearby_winners(links, draw))
+            return stored_compactly(labels) if draw else labels
+        winners = stored_compactly(_nearby_winners(links, draw))
         labels = _renamed(labels, "component", winners)
         links = _renamed(_renamed(links, "a", winners), "b", winners)
 
@@ -30,7 +30,7 @@ def _nearby_winners(links: DataFrame, draw: int) -> DataFrame:
     neighbours = links.selectExpr(f"inline({ends})")
     lowest = F.min_by("winner", F.xxhash64("winner", F.lit(draw))).alias("winner")
     nearest = neighbours.toDF("b", "winner").groupBy("b").agg(lowest)
-    return neighbours.join(materialize(nearest), "b").groupBy("a").agg(lowest)
+    return neighbours.join(stored_compactly(nearest), "b").groupBy("a").agg(lowest)
 
 
 def _renamed(rows: DataFrame, column: str, winners: DataFrame) -> DataFrame:

@@ -74,7 +74,8 @@ def similarity_bound(a: Column, b: Column) -> Column:
     Each bit in which their parities differ needs a shingle that only one set has (Sandes, Teodoro
     and Melo, 2020), and so does each shingle by which one set is larger.
     """
-    flipped = sum(F.bit_count(a.parity[n].bitwiseXOR(b.parity[n])) for n in range(_PARITY_WORDS))
+    differences = F.zip_with(a.parity, b.parity, lambda ours, theirs: ours.bitwiseXOR(theirs))
+    flipped = F.aggregate(differences, F.lit(0), lambda total, word: total + F.bit_count(word))
     unshared = F.greatest(flipped, F.abs(a.n_shingles - b.n_shingles))
     both = a.n_shingles + b.n_shingles
     return 200 * both / (both + unshared) - 100

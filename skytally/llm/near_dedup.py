@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.components import merge_linked
 from skytally.llm.minhash import Similarity, are_similar, similarity_bound, sketch
-from skytally.llm.rows import document_key, text_or_empty, with_decision
+from skytally.llm.rows import document_key, stored_compactly, text_or_empty, with_decision
 from skytally.operators.joins import tiled_join
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import keeps_only_result, materialize
@@ -46,7 +46,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each group, the one with the smallest doc_id, with all its columns."""
     rows = _groups(docs, similarity).where("n_shingles > 0").groupBy("doc", "leader").count()
     verdicts = rows.where("doc != leader OR count > 1").selectExpr("doc", "doc = leader AS stays")
-    marked, stays_once = with_decision(docs, document_key(), materialize(verdicts))
+    marked, stays_once = with_decision(docs, document_key(), stored_compactly(verdicts))
     alone = marked.where(F.col(stays_once).isNull()).drop(stays_once)
     repeated = marked.where(F.col(stays_once)).drop(stays_once).groupBy(document_key().alias("doc"))
     return alone.union(repeated.agg(F.first(F.struct("*")).alias("row")).select("row.*"))
@@ -59,32 +59,33 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # Row numbers are stored before anything uses them, so a repeated task cannot change them.
     rows = materialize(sketched.select("doc", "of.*", F.monotonically_increasing_id().alias("row")))
     firsts = rows.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"))
-    firsts = materialize(firsts)
+    firsts = stored_compactly(firsts)
     nodes = rows.withColumnRenamed("row", "node").join(firsts, "node", "semi")
 
-    sets = materialize(firsts.join(_components(nodes, docs, similarity), "node", "left"))
+    sets = stored_compactly(firsts.join(_components(nodes, docs, similarity), "node", "left"))
     group = F.coalesce("component", "node", "row").alias("component")
-    grouped = materialize(rows.join(sets, "set_digest", "left").select("doc", "n_shingles", group))
-    leaders = materialize(grouped.groupBy("component").agg(F.min("doc").alias("leader")))
+    grouped = rows.join(sets, "set_digest", "left")
+    grouped = stored_compactly(grouped.select("doc", "n_shingles", group))
+    leaders = stored_compactly(grouped.groupBy("component").agg(F.min("doc").alias("leader")))
     return grouped.join(leaders, "component").drop("component")
 
 
 def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
     """(node, component) for every node that shares a bucket with another."""
-    members = materialize(_bucket_members(nodes))
+    members = stored_compactly(_bucket_members(nodes))
     candidates = nodes.join(members.select("node").distinct(), "node")
     outline = F.struct("n_shingles", "parity").alias("sketch")
-    candidates = materialize(candidates.select("node", "doc", outline))
+    candidates = stored_compactly(candidates.select("node", "doc", outline))
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     texts = texts.join(broadcast_if_small(candidates.select("doc", "node")), "doc")
-    texts = materialize(texts.select("node", "text").distinct())
+    texts = stored_compactly(texts.select("node", "text").distinct())
 
     sketches = candidates.select("node", "sketch")
     labels = candidates.selectExpr("node", "node AS component")
     for search in (_with_typical_member, _with_random_member, _with_all_members):
         pairs = search(members, sketches, similarity.percent)
-        labels = merge_linked(labels, _confirmed(materialize(pairs), texts, similarity))
-        members = materialize(_unsettled(members, labels))
+        labels = merge_linked(labels, _confirmed(stored_compactly(pairs), texts, similarity))
+        members = stored_compactly(_unsettled(members, labels))
         if members.isEmpty():
             break
     return labels
@@ -95,14 +96,15 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
     A node is the more ``typical``, the more nodes share its half-keys.
     """
-    halves = materialize(nodes.select("node", "halves")).selectExpr("node", "explode(halves) half")
-    shared = materialize(halves.groupBy("half").count().where("count > 1"))
+    halves = stored_compactly(nodes.select("node", "halves"))
+    halves = halves.selectExpr("node", "explode(halves) AS half")
+    shared = stored_compactly(halves.groupBy("half").count().where("count > 1"))
     own = halves.join(broadcast_if_small(shared), "half").groupBy("node")
     own = own.agg(F.expr("sort_array(collect_set(half)) halves"), F.expr("sum(count) typical"))
     table_keys = F.expr(
         "flatten(transform(halves, (a, n) -> transform(slice(halves, 1, n), b -> xxhash64(a, b))))"
     )
-    keyed = materialize(own).select(F.explode(table_keys).alias("bucket"), "node", "typical")
+    keyed = stored_compactly(own).select(F.explode(table_keys).alias("bucket"), "node", "typical")
     return _in_distinct_buckets(keyed).withColumn("component", F.col("node"))
 
 
@@ -111,7 +113,8 @@ def _in_distinct_buckets(members: DataFrame) -> DataFrame:
     digests = [F.bit_xor(F.xxhash64("node", F.lit(n))).alias(f"digest_{n}") for n in range(2)]
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *digests).where("size > 1")
     chosen = buckets.groupBy("digest_0", "digest_1").agg(F.min("bucket").alias("bucket"))
-    return members.join(broadcast_if_small(materialize(chosen.select("bucket"))), "bucket", "semi")
+    chosen = stored_compactly(chosen.select("bucket"))
+    return members.join(broadcast_if_small(chosen), "bucket", "semi")
 
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
@@ -119,8 +122,8 @@ def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     members = members.select("bucket", "node").join(labels, "node")
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = buckets.agg(F.expr("max(struct(count, component)) largest"), F.count("*").alias("n"))
-    mixed = materialize(buckets.where("n > 1").selectExpr("bucket", "largest.component AS largest"))
-    return members.join(mixed, "bucket").selectExpr(
+    mixed = buckets.where("n > 1").selectExpr("bucket", "largest.component AS largest")
+    return members.join(stored_compactly(mixed), "bucket").selectExpr(
         "bucket", "node", "component", "component != largest AS outside"
     )
 
@@ -150,7 +153,7 @@ def _with_all_members(members: DataFrame, sketches: DataFrame, percent: int) ->
 def _pivot_pairs(seekers: DataFrame, members: DataFrame, rank: Column) -> DataFrame:
     """Each seeker as ``a``, with the highest ranking member of each of its buckets as ``b``."""
     pivot = F.max(F.struct(rank.alias("rank"), "node", "component")).alias("pivot")
-    paired = seekers.join(materialize(members.groupBy("bucket").agg(pivot)), "bucket")
+    paired = seekers.join(stored_compactly(members.groupBy("bucket").agg(pivot)), "bucket")
     ends = "struct(node, component) AS a", "struct(pivot.node, pivot.component) AS b"
     return paired.where("component != pivot.component").selectExpr(*ends, "pivot.rank").distinct()
 
@@ -166,7 +169,8 @@ def _best_partners(pairs: DataFrame, merit: Column) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     is_link = are_similar(F.col("text_a"), F.col("text_b"), similarity)
-    return _with_both(pairs, texts).where(is_link).selectExpr("a.component AS a", "b.component AS b")
+    links = _with_both(pairs, texts).where(is_link)
+    return links.selectExpr("a.component AS a", "b.component AS b")
 
 
 def _with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
