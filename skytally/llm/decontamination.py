@@ -5,7 +5,7 @@ Texts are cut into tokens, and each number, name and unit becomes a typed placeh
     Tom walks 3 km. Is Tom tired?  ->  <name> walks <number> <unit> is <name> tired
 
 Windows of these templates are hashed and joined. A first pass over the corpus only asks which
-documents share a window with the benchmark; the second aligns those few with the items. An
+documents may share a window with the benchmark; the second aligns those few with the items. An
 alignment is *consistent* if it replaces each of the item's values by one value throughout, and
 keeps different names apart. Two texts that merely share a sentence pattern rarely are.
 
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.rows import document_key, text_or_empty, without
+from skytally.llm.rows import document_key, stored_compactly, text_or_empty, without
 from skytally.llm.templates import NAME, is_slot, with_template
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import keeps_only_result, materialize
@@ -54,11 +54,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     widths = widths or [matching.window]
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
 
-    known = broadcast_if_small(materialize(items.select("template_hash").distinct()))
-    hashes = _each_window(widths, lambda width: f"xxhash64({_elements('template', width)})")
-    windows = with_template(texts).select("doc", F.explode(hashes).alias("template_hash"))
-    suspects = materialize(windows.join(known, "template_hash", "semi").select("doc").distinct())
-
+    suspects = stored_compactly(_suspects(texts, items, widths, matching))
     suspect_texts = texts.join(broadcast_if_small(suspects), "doc", "semi")
     suspect_windows = _described_windows(with_template(suspect_texts), "doc", widths, matching)
     item_side = items.select("match_key", F.struct("item", "start", "values").alias("theirs"))
@@ -115,15 +111,40 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     origin = F.xxhash64(text).alias("origin")
     items = benchmark.select("item_id", origin, F.explode(spellings).alias("text")).distinct()
     item = F.expr("struct(item_id, origin, xxhash64(text) AS spelling, size(template) AS n_tokens)")
-    items = materialize(with_template(items).withColumn("item", item))
+    items = stored_compactly(with_template(items).withColumn("item", item))
     long_enough = items.where(F.col("item.n_tokens") >= max(matching.min_item_tokens, 1))
     return _described_windows(long_enough, "item", [matching.window], matching)
 
 
-def _each_window(widths: list[int], describe: Callable[[int], str]) -> Column:
-    """An array with the SQL ``describe(width)`` for each ``start``. A short text is one window."""
-    starts = "sequence(0, greatest(size(template) - {}, 0))"
-    arrays = [f"transform({starts.format(width)}, start -> {describe(width)})" for width in widths]
+def _suspects(
+    texts: DataFrame, items: DataFrame, widths: list[int], matching: Matching
+) -> DataFrame:
+    """The documents that may share a window with an item.
+
+    Whatever has a window also has its three *anchors*, the parts that are two tokens shorter. One
+    of those starts at a multiple of three, so only these places of a document need to be hashed.
+    """
+    longest = max(matching.window - 2, 1)
+    strides = {min(width, longest): max(width - longest, 0) + 1 for width in reversed(widths)}
+    starts = f"sequence(1, greatest(width - {longest}, 0) + 1)"
+    anchors = f"transform({starts}, start -> xxhash64(slice(kinds, start, {longest})))"
+    known = stored_compactly(items.selectExpr(f"explode({anchors}) AS anchor").distinct())
+
+    hashes = _each_window(strides, lambda width: f"xxhash64({_elements('template', width)})")
+    found = with_template(texts).select("doc", F.explode(hashes).alias("anchor"))
+    return found.join(broadcast_if_small(known), "anchor", "semi").select("doc").distinct()
+
+
+def _each_window(strides: dict[int, int], describe: Callable[[int], str]) -> Column:
+    """For each width, the SQL ``describe(width)`` at every ``start`` that its stride reaches.
+
+    A text that is shorter than the width is one window.
+    """
+    arrays = [
+        f"transform(sequence(0, greatest(size(template) - {width}, 0), {stride}),"
+        f" start -> {describe(width)})"
+        for width, stride in strides.items()
+    ]
     return F.concat(*map(F.expr, arrays))
 
 
@@ -140,13 +161,12 @@ def _described_windows(
         values = f"transform(array_compact(array({_elements('tokens', width)})), t -> lower(t))"
         return f"named_struct('start', start, 'kinds', {kinds}, 'values', {values})"
 
-    windows = _each_window(widths, describe)
+    windows = _each_window(dict.fromkeys(widths, 1), describe)
     n_literals = F.size(F.filter("kinds", lambda kind: ~is_slot(kind)))
     match_key = F.when(n_literals >= matching.min_literals, F.xxhash64("kinds"))
     return texts.select(owner, F.inline(windows)).withColumns(
         {
             "width": F.size("kinds"),
-            "template_hash": F.xxhash64("kinds"),
             "match_key": match_key.otherwise(F.xxhash64("kinds", "values")),
         }
     )

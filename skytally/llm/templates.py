@@ -39,10 +39,11 @@ With You
 _IN_WORD = r"[\p{L}\p{M}]"
 _CAPITALISED = rf"(?=\p{{Lu}})(?!(?:{'|'.join(OPENERS)})\b)\p{{Lu}}\p{{Ll}}{_IN_WORD}*+"
 
-# A name of up to three words, a word, a number with its separators, or a sign that is a unit.
+# A name of up to three words, a word, a number with its separators, or a sign that is a unit. The
+# leading space and the first alternative only shorten the way for the commonest tokens.
 _TOKEN = (
-    rf"{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_IN_WORD}++"
-    r"|\p{N}++(?:[.,/:]\p{N}++)*+|[\p{Sc}%°]"
+    rf" ?+([a-z]++{_IN_WORD}*+|{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}|{_IN_WORD}++"
+    r"|\p{N}++(?:[.,/:]\p{N}++)*+|[\p{Sc}%°])"
 )
 
 
@@ -63,7 +64,7 @@ END"""
 
 def with_template(texts: DataFrame) -> DataFrame:
     """Add the ``tokens`` of the text, and their ``template``: placeholders and lower-case words."""
-    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+    tokens = F.regexp_extract_all("text", F.lit(_TOKEN), 1)
     template = F.expr(f"transform(tokens, token -> {_KIND_OF_TOKEN})")
     return texts.withColumn("tokens", tokens).withColumn("template", template)
 
