@@ -144,7 +144,8 @@ def _host_priors(evidence: DataFrame, totals: list[float], fusion: Fusion) -> Da
     votes = _sum_of_votes(len(totals))
     host = F.col("host")
     hosts = evidence.where(host.isNotNull()).groupBy("host").agg(votes)
-    hosts = stored_compactly(hosts.withColumns({"suffix": suffix_of(host), "domain": domain_of(host)}))
+    above = {"suffix": suffix_of(host), "domain": domain_of(host)}
+    hosts = stored_compactly(hosts.withColumns(above))
     levels = hosts.withColumnRenamed("votes", "host_votes")
     for level in ("domain", "suffix"):
         sums = stored_compactly(hosts.groupBy(level).agg(votes).toDF(level, f"{level}_votes"))
