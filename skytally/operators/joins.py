@@ -1,8 +1,10 @@
 """Joins for a long history with few wanted keys, and for keys that are hot on both sides."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.runtime.broadcast import broadcast_if_small
@@ -14,21 +16,36 @@ TILE_ROWS = 1000
 # Tiles differ in cost, so several tasks for each core keep all cores busy to the end.
 _TASKS_PER_PARTITION = 4
 
+_MOST_RANGES = 24
+_LONGEST_PREFIX = 17
+
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` whose value is among ``keys``, a table of one of their columns.
 
-    The range of the keys is pushed down to the scan. Where they grow with time, as capture times
-    and flight ids do, the row groups of older data are then skipped without being read.
+    A few ranges that cover the keys are pushed down to the scan. Where keys grow with time, as
+    capture times and flight ids do, the row groups of other data are skipped without being read.
     """
+    (column,) = keys.columns
+    ranges = [F.col(column).between(*bounds) for bounds in _covering_ranges(keys)]
+    in_range = rows.where(reduce(or_, ranges, F.lit(False)))
+    return in_range.join(broadcast_if_small(keys), column, "semi").select(*rows.columns)
+
+
+def _covering_ranges(keys: DataFrame) -> list[tuple[Column, Column]]:
+    """Group the keys by their longest prefix that gives few groups, so an outlier widens none."""
     ((column, kind),) = keys.dtypes
     # Timestamps travel as numbers, since Python would turn them into ambiguous local times.
-    value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
-    bounds = [F.lit(bound) for bound in keys.agg(F.min(value), F.max(value)).first()]
-    if kind == "timestamp":
-        bounds = [F.timestamp_micros(bound.cast("long")) for bound in bounds]
-    in_range = rows.where(F.col(column).between(*bounds))
-    return in_range.join(broadcast_if_small(keys), column, "semi").select(*rows.columns)
+    value = f"unix_micros({column})" if kind == "timestamp" else column
+    prefixes = [f"left(string({value}), {length})" for length in range(_LONGEST_PREFIX + 1)]
+    counts = keys.selectExpr(*[f"approx_count_distinct({prefix}, 0.2)" for prefix in prefixes])
+    prefix = [p for p, count in zip(prefixes, counts.first()) if count <= _MOST_RANGES][-1]
+    found = keys.groupBy(F.expr(prefix)).agg(F.expr(f"min({value})"), F.expr(f"max({value})"))
+
+    def literal(bound: object) -> Column:
+        return F.timestamp_micros(F.lit(bound)) if kind == "timestamp" else F.lit(bound)
+
+    return [(literal(least), literal(greatest)) for _, least, greatest in found.collect()]
 
 
 def tiled_join(

@@ -1,10 +1,16 @@
 """Folder listings and small state files, on any file system that Spark can reach."""
 
+import re
 import secrets
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_OPENS = 16
+
 
 def locate(spark: SparkSession, location: str):
     """Hadoop's ``FileSystem`` and ``Path`` objects for a location."""
@@ -37,6 +43,33 @@ def first_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[0].getPath().toString() if matches else None
 
 
+def literal_path(uri: str) -> str:
+    """A percent-encoded file address as a path in which Spark's readers see no pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
+
+
+def group_by_header(spark: SparkSession, locations: Sequence[str]) -> dict[str, list[str]]:
+    """The text files at some locations, by their first line. Only that line is read."""
+    hadoop, java_io = spark._jvm.org.apache.hadoop, spark._jvm.java.io
+    configuration = spark._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(configuration)
+    to_path, decoded, buffered = hadoop.fs.Path, java_io.InputStreamReader, java_io.BufferedReader
+
+    def first_line(uri: str) -> str:
+        path = to_path(unquote(uri))
+        stream, codec = path.getFileSystem(configuration).open(path), codecs.getCodec(path)
+        content = codec.createInputStream(stream) if codec else stream
+        with closing(buffered(decoded(content, "UTF-8"))) as lines:
+            return (lines.readLine() or "").removeprefix("\ufeff")
+
+    listing = spark.read.option("recursiveFileLookup", True).text(list(locations))
+    uris, groups = sorted(listing.inputFiles()), {}
+    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
+        for uri, header in zip(uris, pool.map(first_line, uris)):
+            groups.setdefault(header, []).append(literal_path(uri))
+    return groups
+
+
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small file, or ``None`` if there is no such file."""
     file_system, path = locate(spark, location)

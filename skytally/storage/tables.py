@@ -7,20 +7,27 @@ compute the rows again, but not when they were derived from the old files. Such
 written to a journal folder beside the table, from which the next writer completes it after a stop.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skytally.functions.time import utc_day
+from skytally.functions.time import format_utc, utc_day
 from skytally.runtime import files
 from skytally.runtime.broadcast import broadcast_if_small
+from skytally.runtime.parallel import shuffle_partitions
 from skytally.schemas import BINARY, DATE, DOUBLE, FLOAT, conform
 
 DAY_FOLDER = "tech_day"
 
+# The default number of buckets in a day. Choose it so that a bucket holds up to a few hundred MB.
+BUCKETS = 4
+
+_BUCKET_FOLDER = "bucket"
+_RUN_FOLDER = "run"
 _SLICES_PER_DAY = 4
 
 
@@ -82,22 +89,44 @@ class Table:
 
 
 class DailyTable:
-    """A table in folders by the UTC day of ``time_column``, a timestamp or a date."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
+    """A table in folders by the UTC day of ``time_column``, a timestamp or a date.
+
+    With ``bucket_by``, each day has ``n_buckets`` folders by the hash of that column, and a change
+    reads and rewrites only those of its keys. Their number must stay the same for a table's life.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time_column: str,
+        bucket_by: str | None = None,
+        n_buckets: int = BUCKETS,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.time_column = time_column
+        self._bucket_by = bucket_by
         self._journal = _Journal(spark, self.path)
+        self._folder_keys = {DAY_FOLDER: self._day()}
+        if bucket_by:
+            self._folder_keys[_BUCKET_FOLDER] = F.pmod(F.xxhash64(bucket_by), F.lit(n_buckets))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given days, or of all. Folders of other days are not even listed."""
-        return self._scan(self._current_folders(), days)
+    def read(
+        self, days: Collection[date] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the given days, or of all; with ``keys``, only of the buckets they fall into.
+
+        Other folders are not even listed.
+        """
+        return self._scan(self._current_folders(days, keys).values())
 
     def days(self) -> set[date]:
         """The days that have a folder."""
-        return set(self._current_folders())
+        stored = day_folders(self.spark, f"{self.path}/{DAY_FOLDER}=*")
+        return stored.keys() | set(map(_day_of, self._folders_due()))
 
     def days_of(self, rows: DataFrame) -> set[date]:
         """The days on which ``rows`` fall. The calendar bounds their number."""
@@ -113,12 +142,9 @@ class DailyTable:
         self.overwrite_days(rows, self.days())
 
     def overwrite_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
-        """Replace the days on which ``rows`` fall. Any of ``days`` without rows is emptied."""
+        """Replace the folders into which ``rows`` fall. Any other of ``days`` is emptied."""
         self.recover()
-        old_files = {day: files.first_match(self.spark, f"{self._folder(day)}/*") for day in days}
-        self._write(self._balanced(rows), self.path, "overwrite", only_written_days=True)
-        # A day that still has one of its old files was not written.
-        self._empty([d for d, file in old_files.items() if file and files.exists(self.spark, file)])
+        self._overwrite_folders(rows, self._folders(self.path, days).values())
 
     def replace(
         self, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None
@@ -126,36 +152,36 @@ class DailyTable:
         """Take out the stored rows that match a row of ``keys``, and add ``rows``.
 
         ``days`` narrows the search for matches. If there is none, the rows are appended. Otherwise
-        the days that lose or gain rows are rewritten, all of them or none. Either way, the same
+        the folders that lose or gain rows are rewritten, all of them or none. Either way, the same
         call completes the work after a stop.
         """
         rows = conform(rows, self.schema)
         self.recover()
-        stored = self.days()
-        searched = stored if days is None else stored & set(days)
-        stale = set()
+        searched, stale = self._current_folders(days, keys), set()
         if searched:
             keys = broadcast_if_small(keys)
-            stale = self.days_of(self.read(searched).join(keys, keys.columns, "semi"))
+            stale = self._folders_of(self._scan(searched.values()).join(keys, keys.columns, "semi"))
         if not stale:
             self.append(rows)
             return
 
         journal = self._journal.path
-        kept = self.read(stale).join(keys, keys.columns, "anti")
+        kept = self._scan([searched[name] for name in stale]).join(keys, keys.columns, "anti")
         self._write(self._balanced(rows.unionByName(kept)), journal, "overwrite")
-        changed = stale | self._folders(journal).keys()
-        if growing := (changed - stale) & stored:
-            self._write(self.read(growing), journal, "append")
-        self._journal.mark_due(" ".join(map(str, changed)))
+        gaining = self._folders(journal).keys() - stale
+        stored = self._folders(self.path, set(map(_day_of, gaining)))
+        if growing := [stored[name] for name in gaining & stored.keys()]:
+            self._write(self._scan(growing), journal, "append")
+        self._journal.mark_due(" ".join(stale | gaining))
         self.recover()
 
     def recover(self) -> None:
         """Complete an interrupted change. Call it before reading rows in order to replace them."""
-        if due := self._days_due():
+        if due := self._folders_due():
             written = self._folders(self._journal.path)
-            self._write(self._scan(written, due), self.path, "overwrite", only_written_days=True)
-            self._empty(due - written.keys())
+            self._write(self._scan(written.values()), self.path, "overwrite", only_written=True)
+            emptied = [f"{self.path}/{name}" for name in due - written.keys()]
+            _empty(self.spark, self.schema, emptied)
             self._journal.mark_done()
 
     def _day(self) -> Column:
@@ -163,51 +189,102 @@ class DailyTable:
         day = F.col(self.time_column) if is_date else utc_day(self.time_column)
         return F.coalesce(day, F.raise_error(f"a row without {self.time_column} has no folder"))
 
-    def _days_due(self) -> set[date]:
-        return set(map(date.fromisoformat, (self._journal.due() or "").split()))
-
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{DAY_FOLDER}={day}"
-
-    def _folders(self, root: str) -> dict[date, str]:
-        return day_folders(self.spark, f"{root}/{DAY_FOLDER}=*")
-
-    def _current_folders(self) -> dict[date, str]:
+    def _folders_due(self) -> set[str]:
+        return set((self._journal.due() or "").split())
+
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        parts = [F.concat(F.lit(f"{name}="), key) for name, key in self._folder_keys.items()]
+        return {name for (name,) in rows.select(F.concat_ws("/", *parts)).distinct().collect()}
+
+    def _folders(self, root: str, days: Collection[date] | None = None) -> dict[str, str]:
+        """The innermost folders of some days or of all, by their names below ``root``."""
+        if days is not None and not days:
+            return {}
+        wanted = {DAY_FOLDER: "{" + ",".join(map(str, days)) + "}"} if days else {}
+        levels = [f"{name}={wanted.get(name, '*')}" for name in self._folder_keys]
+        found = files.glob(self.spark, "/".join([root, *levels]))
+        return {"/".join(folder.split("/")[-len(levels) :]): folder for folder in found}
+
+    def _current_folders(
+        self, days: Collection[date] | None, keys: DataFrame | None
+    ) -> dict[str, str]:
         """The table's folders, with those of an unfinished change taken from the journal."""
-        folders = self._folders(self.path)
-        if due := self._days_due():
-            written = self._folders(self._journal.path)
-            folders = {day: folders[day] for day in folders.keys() - due}
-            folders.update({day: written[day] for day in written.keys() & due})
+        folders = self._folders(self.path, days)
+        if due := self._folders_due():
+            folders = {name: folders[name] for name in folders.keys() - due}
+            folders.update(self._folders(self._journal.path, days))
+        if folders and keys is not None and self._bucket_by in keys.columns:
+            buckets = keys.select(self._folder_keys[_BUCKET_FOLDER]).distinct().collect()
+            endings = tuple(f"/{_BUCKET_FOLDER}={bucket}" for (bucket,) in buckets)
+            return {name: folder for name, folder in folders.items() if name.endswith(endings)}
         return folders
 
-    def _scan(self, folders: dict[date, str], days: Collection[date] | None) -> DataFrame:
-        wanted = [folders[day] for day in sorted(folders) if days is None or day in days]
-        return _scan(self.spark, self.schema, wanted)
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        return _scan(self.spark, self.schema, sorted(folders))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each day's rows so that its number of files follows its size.
+        """Gather each folder's rows so that its number of files follows its size.
 
-        Every day is salted. Adaptive execution reunites small slices and splits large ones.
+        Buckets or a salt cut every day. Adaptive execution reunites and splits the slices by size.
         """
         salt = F.pmod(F.hash(*_stable_columns(self.schema)), _SLICES_PER_DAY)
-        sliced = conform(rows, self.schema).withColumns({DAY_FOLDER: self._day(), "_slice": salt})
-        return sliced.hint("rebalance", DAY_FOLDER, "_slice").drop(DAY_FOLDER, "_slice")
+        slices = {DAY_FOLDER: self._day(), "_slice": self._folder_keys.get(_BUCKET_FOLDER, salt)}
+        sliced = conform(rows, self.schema).withColumns(slices)
+        return sliced.hint("rebalance", *slices).drop(*slices)
 
-    def _write(
-        self, rows: DataFrame, root: str, mode: str, only_written_days: bool = False
-    ) -> None:
+    def _overwrite_folders(self, rows: DataFrame, replaced: Collection[str]) -> None:
+        with emptying_unwritten(self.spark, self.schema, replaced):
+            self._write(self._balanced(rows), self.path, "overwrite", only_written=True)
+
+    def _write(self, rows: DataFrame, root: str, mode: str, only_written: bool = False) -> None:
         (
-            rows.withColumn(DAY_FOLDER, self._day())
-            .sortWithinPartitions(DAY_FOLDER, self.time_column)
+            rows.withColumns(self._folder_keys)
+            .sortWithinPartitions(*self._folder_keys, self._bucket_by or self.time_column)
             .write.options(**files.isolated_commit())
-            .option("partitionOverwriteMode", "dynamic" if only_written_days else "static")
-            .parquet(root, mode=mode, partitionBy=DAY_FOLDER)
+            .option("partitionOverwriteMode", "dynamic" if only_written else "static")
+            .parquet(root, mode=mode, partitionBy=list(self._folder_keys))
         )
 
-    def _empty(self, days: Collection[date]) -> None:
-        for day in days:
-            no_rows_of(self.spark, self.schema).write.parquet(self._folder(day), mode="overwrite")
+
+class RunTable(DailyTable):
+    """A table with a folder for each *run*, one value of ``time_column``, below that of its day.
+
+    A run is always computed afresh, so replacing it needs no journal and touches no other run.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
+        super().__init__(spark, path, schema, time_column)
+        self._folder_keys[_RUN_FOLDER] = format_utc(time_column, "'T'HHmmss.SSSSSS")
+
+    def read(
+        self, days: Collection[date] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        by_day = day_folders(self.spark, f"{self.path}/{DAY_FOLDER}=*")
+        return self._scan([by_day[day] for day in by_day if days is None or day in days])
+
+    def replace(
+        self, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the runs in ``keys``, which fall on ``days``."""
+        stored = self._folders(self.path, days)
+        replaced = stored.keys() & self._folders_of(keys) if stored else ()
+        self._overwrite_folders(rows, [stored[name] for name in replaced])
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Runs are small in bytes, so adaptive execution would leave all files to one task."""
+        writers = shuffle_partitions(self.spark)
+        return conform(rows, self.schema).repartition(writers, self.time_column)
+
+
+@contextmanager
+def emptying_unwritten(
+    spark: SparkSession, schema: StructType, folders: Collection[str]
+) -> Iterator[None]:
+    """Around a dynamic overwrite, which keeps the old rows of any folder that gets no new ones."""
+    old_files = {folder: files.first_match(spark, f"{folder}/*") for folder in folders}
+    yield
+    unwritten = [name for name, file in old_files.items() if file and files.exists(spark, file)]
+    _empty(spark, schema, unwritten)
 
 
 def day_folders(spark: SparkSession, pattern: str) -> dict[date, str]:
@@ -222,8 +299,19 @@ def no_rows_of(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def _day_of(folder_name: str) -> date:
+    return date.fromisoformat(folder_name.partition("/")[0].removeprefix(f"{DAY_FOLDER}="))
+
+
+def _empty(spark: SparkSession, schema: StructType, folders: Collection[str]) -> None:
+    for folder in folders:
+        no_rows_of(spark, schema).write.parquet(folder, mode="overwrite")
+
+
 def _scan(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else no_rows_of(spark, schema)
+    if not folders:
+        return no_rows_of(spark, schema)
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 def _stable_columns(schema: StructType) -> list[str]:

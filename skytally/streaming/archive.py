@@ -1,11 +1,10 @@
 """Delivered feed lines into the raw zone, and invalid ones into quarantine, exactly once."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skytally.operators.joins import rows_with_keys
 from skytally.runtime.scratch import materialize
 from skytally.schemas import ARRIVAL_FIELDS, FEED_FIELDS, declare
 from skytally.sources.feed import (
@@ -42,14 +41,13 @@ class FeedArchiver(StreamJob):
 
     def absorb(self, delivery: DataFrame, delivery_no: int) -> None:
         parsed = materialize(delivery)
-        snapshots = parsed.select("snapshot_ts").distinct().select(snapshot_id())
-        folders = [name for (name,) in snapshots.collect()]
-        if not folders:
+        times = materialize(parsed.select("snapshot_ts").distinct())
+        days = self.quarantine.days_of(times)
+        if not days:
             return
-        days = {datetime.strptime(name[:8], "%Y%m%d").date() for name in folders}
 
         archive = read_raw_zone(self.spark, self.raw_zone, min(days), max(days), self.flight_schema)
-        archived = archive.where(F.col("snapshot_id").isin(folders))
+        archived = rows_with_keys(archive, times.select(snapshot_id().alias("snapshot_id")))
         records = as_flights(valid_records(parsed)).join(archived, ARRIVAL_FIELDS.names, "anti")
         write_raw_zone(records, self.raw_zone, append=True)
         quarantined = self.quarantine.read(days)

@@ -10,7 +10,7 @@ from skytally.operators.joins import rows_with_keys
 from skytally.operators.ranking import latest_per_key
 from skytally.runtime.scratch import materialize
 from skytally.schemas import DESTINATION, FLIGHTS, LONG, ORIGIN, ROUTE, STRING, declare, pick
-from skytally.storage.tables import DailyTable, Table
+from skytally.storage.tables import BUCKETS, DailyTable, Table
 from skytally.streaming.job import StreamJob
 
 FLIGHT_ROUTE = pick(FLIGHTS, "id", "snapshot_ts", "record_id", *ROUTE)
@@ -39,7 +39,7 @@ class _Upsert:
         offered = materialize(latest_per_key(delivery, ["id"], _RECENCY))
         if not table.days():
             return cls(table, offered, table.read())
-        rivals = materialize(rows_with_keys(table.read(), offered.select("id")))
+        rivals = materialize(rows_with_keys(table.read(keys=offered), offered.select("id")))
         recency = F.struct(*_RECENCY)
         compared = offered.join(rivals.select("id", recency.alias("stored")), "id", "left")
         wins = F.col("stored").isNull() | (recency > F.col("stored"))
@@ -52,11 +52,12 @@ class _Upsert:
 
 
 class LatestFlightState(StreamJob):
-    """One row per flight, filed under the day of its latest snapshot, so that old days rest."""
+    """One row per flight, filed by the day of its latest snapshot and the bucket of its id."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = BUCKETS):
         super().__init__(spark, root)
-        self.table = DailyTable(spark, f"{root}/flight_state", FLIGHT_STATE, "snapshot_ts")
+        path = f"{root}/flight_state"
+        self.table = DailyTable(spark, path, FLIGHT_STATE, "snapshot_ts", "id", n_buckets)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where("id IS NOT NULL").select(*FLIGHT_STATE.names)
@@ -68,10 +69,11 @@ class LatestFlightState(StreamJob):
 class AirportBalance(StreamJob):
     """Departures and arrivals per airport. A corrected route takes its old counts back."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = BUCKETS):
         super().__init__(spark, root)
         self.table = Table(spark, f"{root}/airport_totals", AIRPORT_TOTALS)
-        self._routes = DailyTable(spark, f"{root}/routes", FLIGHT_ROUTE, "snapshot_ts")
+        path = f"{root}/routes"
+        self._routes = DailyTable(spark, path, FLIGHT_ROUTE, "snapshot_ts", "id", n_buckets)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return on_known_route(stream).where("id IS NOT NULL").select(*FLIGHT_ROUTE.names)

@@ -34,6 +34,7 @@ class HourlyAirlineTraffic(StreamJob):
         return airborne.withColumn("hour_ts", utc_hour("snapshot_ts")).select(*_RECORDS.names)
 
     def absorb(self, delivery: DataFrame, delivery_no: int) -> None:
+        delivery = materialize(delivery)
         # A delivery that is offered again only adds copies, and copies count once.
         self._records.append(delivery)
         hours = materialize(delivery.select("hour_ts").distinct())

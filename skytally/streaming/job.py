@@ -2,7 +2,7 @@
 
 Records may be any amount late and none may be dropped, so no watermark could ever release state.
 The jobs therefore keep their state in tables by day rather than in Spark's state store, and a
-delivery rewrites only the days that it changes.
+delivery rewrites only the folders that it changes.
 """
 
 import posixpath

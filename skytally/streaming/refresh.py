@@ -1,19 +1,18 @@
 """Keeping the indicator history current as new and late flight records are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.plans.history import RUN, IndicatorHistory, compute_runs, flights_of_runs
+from skytally.runtime import files
 from skytally.runtime.scratch import materialize
-from skytally.schemas import FLIGHTS, TIMESTAMP, declare
+from skytally.schemas import FLIGHTS, STRING, TIMESTAMP, declare
 from skytally.sources.feed import read_flights
 from skytally.sources.lookups import Lookups
 from skytally.storage.tables import DailyTable
 from skytally.streaming.job import StreamJob
 
-_FIRST_FILES = declare(**{RUN: TIMESTAMP}, file_time=TIMESTAMP)
-_FILE_TIME = "_metadata.file_modification_time"
+_FILES_OF_RUNS = declare(**{RUN: TIMESTAMP}, file=STRING)
 
 
 class IndicatorRefresh(StreamJob):
@@ -21,7 +20,7 @@ class IndicatorRefresh(StreamJob):
 
     A delivery only tells which snapshots have changed. They are recomputed from all their landed
     records, so the flights are never copied and a repeated delivery does no harm. The job notes the
-    age of each snapshot's oldest file, and does not open any file older than that.
+    files of each snapshot, and neither lists nor opens any others.
     """
 
     def __init__(
@@ -37,20 +36,20 @@ class IndicatorRefresh(StreamJob):
         self.lookups = lookups
         self.flight_schema = flight_schema
         self.history = IndicatorHistory(spark, f"{root}/history", flight_schema)
-        self._first_files = DailyTable(spark, f"{root}/first_files", _FIRST_FILES, RUN)
+        self._files = DailyTable(spark, f"{root}/files_of_runs", _FILES_OF_RUNS, RUN)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return stream.selectExpr(f"snapshot_ts AS {RUN}", f"{_FILE_TIME} AS file_time")
+        return stream.selectExpr(f"snapshot_ts AS {RUN}", "_metadata.file_path AS file")
 
     def absorb(self, delivery: DataFrame, delivery_no: int) -> None:
-        changed = materialize(delivery.groupBy(RUN).agg(F.min("file_time").alias("file_time")))
-        days = self._first_files.days_of(changed)
+        delivered = materialize(delivery.distinct())
+        days = self._files.days_of(delivered)
         if not days:
             return
-        self._first_files.append(changed)
-        noted = self._first_files.read(days).join(changed, RUN, "semi")
-        oldest = noted.agg(F.unix_micros(F.min("file_time"))).first()[0]
-
-        landed = read_flights(self.spark, self.landing, self.flight_schema)
-        recent = landed.where(F.col(_FILE_TIME) >= F.timestamp_micros(F.lit(oldest)))
-        self.history.store(compute_runs(flights_of_runs(recent, changed), self.lookups), changed)
+        self._files.append(delivered)
+        changed = delivered.select(RUN).distinct()
+        needed = self._files.read(days).join(changed, RUN, "semi").select("file").distinct()
+        # Spark holds the list of a scan's files in any case.
+        paths = [files.literal_path(uri) for (uri,) in needed.collect()]
+        landed = read_flights(self.spark, paths, self.flight_schema)
+        self.history.store(compute_runs(flights_of_runs(landed, changed), self.lookups), changed)

@@ -10,7 +10,7 @@ from skytally.functions.time import minutes_between
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.schemas import LONG, STRING, TIMESTAMP, declare
-from skytally.storage.tables import DailyTable
+from skytally.storage.tables import BUCKETS, DailyTable
 from skytally.streaming.job import StreamJob
 
 SESSIONS = declare(
@@ -32,21 +32,29 @@ class AircraftSessions(StreamJob):
     twice. A new appearance is a session of its own until it is merged with those near it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, gap: timedelta = timedelta(hours=3)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        gap: timedelta = timedelta(hours=3),
+        n_buckets: int = BUCKETS,
+    ):
         super().__init__(spark, root)
         self.gap = gap
-        self.table = DailyTable(spark, f"{root}/sessions", SESSIONS, "session_end")
+        path = f"{root}/sessions"
+        self.table = DailyTable(spark, path, SESSIONS, "session_end", "registration", n_buckets)
         self._appearances = DailyTable(spark, f"{root}/appearances", _APPEARANCES, "snapshot_ts")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_known("registration")).select(*_APPEARANCE)
 
     def absorb(self, delivery: DataFrame, delivery_no: int) -> None:
-        days = self._appearances.days_of(delivery)
+        appearances = materialize(delivery.distinct())
+        days = self._appearances.days_of(appearances)
         if not days:
             return
         earlier = self._appearances.read(days).where(F.col("delivery_no") != delivery_no)
-        unseen = delivery.distinct().join(earlier, _APPEARANCE, "anti")
+        unseen = appearances.join(earlier, _APPEARANCE, "anti")
         new = materialize(unseen.withColumn("delivery_no", F.lit(delivery_no).cast("long")))
         self._appearances.append(new)
 

@@ -140,6 +140,14 @@ def data_files(folder: Path) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def files_of_run(history_root: str, hour: int, minute: int = 0) -> dict[str, int]:
+    """The data files that all tables of an indicator history hold of a run on the first day."""
+    found = data_files(history_root)
+    own = {name: found[name] for name in found if f"2024-01-01/run=T{hour:02}{minute:02}" in name}
+    assert own
+    return own
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from skytally.plain_sql import statement
 from skytally.schemas import FEED_LINES
 from skytally.sources.raw_zone import read_raw_zone, write_raw_zone
-from skytally.storage.tables import DailyTable
+from skytally.storage.tables import DailyTable, RunTable
 from skytally.streaming import queries
 from skytally.streaming.archive import FeedArchiver
 from skytally.streaming.flight_state import AirportBalance, LatestFlightState
@@ -63,7 +63,7 @@ def test_shuffled_deliveries_and_two_stops(spark, awkward_dir, tmp_path, name):
     deliver(0)
     run()
     deliver(1)
-    with stopping(DailyTable, last_write):
+    with stopping(RunTable if job is IndicatorRefresh else DailyTable, last_write):
         run()
     with stopping(job, "absorb", after=True):
         run()
@@ -115,9 +115,19 @@ def test_refresh_leaves_the_files_of_other_snapshots_alone(spark, tmp_path):
     deliver_in_turn(landing, [flight("a", snapshot_ts=at(1))])
     job.drain(deliveries(spark, job.landing))
     first_run = data_files(job.history.root)
-    deliver_in_turn(landing, [], [flight("a", snapshot_ts=at(2))])
+    deliver_in_turn(landing, [], [flight("a", snapshot_ts=at(2))], [flight("b", snapshot_ts=at(2))])
     job.drain(one_by_one(spark, landing))
     assert first_run.items() < data_files(job.history.root).items()
+    assert rows_of(job.history.read()["top_airline"], "nb_flights") == [(1,), (2,)]
+
+
+def test_one_delivered_row_rewrites_only_its_own_bucket(spark, tmp_path):
+    job = LatestFlightState(spark, str(tmp_path), n_buckets=8)
+    job.absorb(job.select(frame(spark, [flight(str(n)) for n in range(200)])), 0)
+    before = data_files(job.table.path)
+    job.absorb(job.select(frame(spark, [flight("7", altitude=1)])), 1)
+    assert (len(before), len(before.items() - data_files(job.table.path).items())) == (8, 1)
+    assert rows_of(job.table.read().selectExpr("count(*)", "sum(altitude)")) == [(200, 1)]
 
 
 def test_streamed_lines_add_to_a_snapshot_that_a_batch_job_archived(spark, tmp_path):
