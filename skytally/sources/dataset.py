@@ -25,9 +25,9 @@ class Dataset:
         return feed.read_flights(self.spark, self.location("flights"))
 
     def flights_with_extras(self) -> DataFrame:
-        """The flights with their standard columns, followed by any others that the files have."""
+        """The flights with their standard columns, followed by any others that any file has."""
         location = self.location("flights")
-        found = self.spark.read.parquet(location).schema
+        found = self.spark.read.parquet(location, mergeSchema=True).schema
         extras = schemas.pick(found, *[n for n in found.names if n not in schemas.FLIGHTS.names])
         return feed.read_flights(self.spark, location, schemas.declare(schemas.FLIGHTS, extras))
 
@@ -37,8 +37,8 @@ class Dataset:
     def airports(self) -> DataFrame:
         return lookups.prepare_airports(self._read("airports", schemas.AIRPORTS))
 
-    def airfields(self) -> DataFrame:
-        return lookups.prepare_airfields(self._read("airports", schemas.AIRPORTS))
+    def airfields(self, named_by: str = "ident") -> DataFrame:
+        return lookups.prepare_airfields(self._read("airports", schemas.AIRPORTS), named_by)
 
     def planes(self) -> DataFrame:
         return lookups.prepare_planes(self._read("planes", schemas.PLANES))

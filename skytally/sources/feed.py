@@ -1,5 +1,6 @@
 """Flight records: typed files that have landed, and delivered JSON lines still to be parsed."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,22 +16,28 @@ from skytally.schemas import (
     STRING,
     declare,
 )
+from skytally.storage.tables import emptying_unwritten
 
 QUARANTINE = declare(FEED_LINES, reason=STRING)
 
 # Spark's JSON parser ignores whatever follows the first value. A payload is therefore parsed as the
-# first element of an array whose second element must be our end mark.
+# first element of an array whose second element must be an end mark that no sender can know.
 _ELEMENTS = "skytally_envelope_elements"
-_END_MARK = "skytally_envelope_end"
-_BEFORE_PAYLOAD = f'{{"{_ELEMENTS}":['
-_AFTER_PAYLOAD = f',{{"{_END_MARK}":true}}]}}'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unparsed",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 
+# The parser's limit of 50,000 bytes for a key cannot be lifted. No field has such a name, so keys
+# that could reach it are emptied first. The pattern steps over all else, a whole string at a time.
+_LONG_KEY = 10_000
+_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_A_LONG_KEY = rf'"{_CHARACTER}{{{_LONG_KEY},}}+"(?=[ \t\r\n]*+:)'
+_UP_TO_LONG_KEY = rf'\G((?:[^"]++|(?!{_A_LONG_KEY})"{_CHARACTER}*+")*+){_A_LONG_KEY}'
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -41,7 +48,10 @@ class Ingested:
 
 
 def read_flights(
-    spark: SparkSession, location: str, schema: StructType = FLIGHTS, file_format: str = "parquet"
+    spark: SparkSession,
+    location: str | list[str],
+    schema: StructType = FLIGHTS,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Scan landed flight records. Extend ``schema`` to keep further feed columns."""
     return spark.read.schema(schema).option("mode", "FAILFAST").format(file_format).load(location)
@@ -69,24 +79,27 @@ def parse_feed_lines(lines: DataFrame, fields: StructType = FEED_FIELDS) -> Data
     """Add the feed fields to each line, and a ``reason`` that is null if the line is valid.
 
     A valid payload is exactly one JSON object whose numeric fields have their declared types.
-    Unknown keys are ignored and absent ones are null. The reasons are ``blank``,
-    ``not_one_json_object`` and ``wrong_field_type``.
+    Unknown keys are ignored, however long or deeply nested, and absent ones are null. The reasons
+    are ``blank``, ``not_one_json_object`` and ``wrong_field_type``.
     """
-    element = declare(fields, **{_END_MARK: BOOLEAN})
+    end_mark = f"end_{uuid.uuid4().hex}"
+    element = declare(fields, **{end_mark: BOOLEAN})
     envelope = declare(**{_ELEMENTS: ArrayType(element)}, _unparsed=STRING)
-    wrapped = F.concat(F.lit(_BEFORE_PAYLOAD), "payload", F.lit(_AFTER_PAYLOAD))
+    shortened = F.regexp_replace("payload", _UP_TO_LONG_KEY, '$1""')
+    payload = F.when(F.octet_length("payload") > _LONG_KEY, shortened).otherwise(F.col("payload"))
+    wrapped = F.concat(F.lit(f'{{"{_ELEMENTS}":['), payload, F.lit(f',{{"{end_mark}":true}}]}}'))
     # The generator keeps later filters from being rewritten into further calls of the parser.
     parsed = lines.select("*", F.inline(F.array(F.from_json(wrapped, envelope, _STRICT_JSON))))
 
     record = F.get(_ELEMENTS, 0)
-    one_object = (F.size(_ELEMENTS) == 2) & F.get(_ELEMENTS, 1)[_END_MARK] & record.isNotNull()
+    one_object = (F.size(_ELEMENTS) == 2) & F.get(_ELEMENTS, 1)[end_mark] & record.isNotNull()
     reason = (
         F.when(one_object, F.when(F.col("_unparsed").isNotNull(), "wrong_field_type"))
         .when(F.col("payload").rlike(r"\S"), "not_one_json_object")
         .otherwise("blank")
     )
     checked = parsed.withColumns({"_record": record, "reason": reason})
-    return checked.select(*lines.columns, "_record.*", "reason").drop(_END_MARK)
+    return checked.select(*lines.columns, "_record.*", "reason").drop(end_mark)
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
@@ -108,7 +121,7 @@ def ingest(lines: DataFrame, target: str, fields: StructType = FEED_FIELDS) -> I
     """Store typed records in ``target/table=records`` and the rest in ``target/table=quarantine``.
 
     One write fills both folders, so every line is read and parsed once and nothing is shuffled.
-    Each delivery needs a ``target`` of its own; ingesting it there again changes nothing.
+    Each delivery needs a ``target`` of its own; ingesting it there again replaces both tables.
     """
     invalid = F.col("reason").isNotNull()
     routed = parse_feed_lines(lines, fields).withColumns(
@@ -118,7 +131,9 @@ def ingest(lines: DataFrame, target: str, fields: StructType = FEED_FIELDS) -> I
         }
     )
     writer = routed.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target, mode="overwrite", partitionBy="table")
+    folders = [f"{target}/table={name}" for name in ("records", "quarantine")]
+    with emptying_unwritten(lines.sparkSession, routed.drop("table").schema, folders):
+        writer.parquet(target, mode="overwrite", partitionBy="table")
 
     stored = lines.sparkSession.read.schema(routed.schema).parquet(target)
     return Ingested(

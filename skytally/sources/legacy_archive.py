@@ -19,7 +19,7 @@ from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
 from skytally.schemas import FEED_FIELDS, STRING, declare
 from skytally.sources.feed import stamp_capture
-from skytally.sources.raw_zone import read_raw_zone, snapshot_id, write_raw_zone
+from skytally.sources.raw_zone import header_names, read_raw_zone, snapshot_id, write_raw_zone
 from skytally.storage.tables import no_rows_of
 
 # Header names that legacy files may use, with today's names for them.
@@ -69,24 +69,21 @@ def read_legacy_archive(
 ) -> DataFrame:
     """Typed records with their ``legacy_folder``.
 
-    Columns are found by their header, which all files must share. Feed fields that it lacks are
-    null, and further columns stay as text.
+    Columns are found by each file's own header. Those that a file lacks are null, and any beyond
+    the feed fields stay as text.
     """
     days = files.glob(spark, f"{root}/{_DAY_FOLDERS}")
-    parts = (files.first_match(spark, f"{day}/{_CAPTURES}/part-*") for day in days)
-    first_part = next(filter(None, parts), None)
-    if first_part is None:
-        return no_rows_of(spark, declare(FEED_FIELDS, legacy_folder=STRING))
-
-    reader = spark.read.options(header=True, sep=";", multiLine=True, enforceSchema=False)
+    has_captures = any(files.first_match(spark, f"{day}/{_CAPTURES}") for day in days)
+    captures = [f"{root}/{_DAY_FOLDERS}/{_CAPTURES}"]
+    groups = files.group_by_header(spark, captures) if has_captures else {}
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -3), "/", 2)
-    text = (
-        reader.schema(reader.csv(first_part).schema)
-        .csv(f"{root}/{_DAY_FOLDERS}/{_CAPTURES}")
-        .withColumn("legacy_folder", folder)
-        .withColumnsRenamed(dict(old_names))
-    )
-    text = text.withColumns({n: F.lit(None) for n in FEED_FIELDS.names if n not in text.columns})
+
+    columns = dict.fromkeys([*FEED_FIELDS.names, "legacy_folder"], STRING)
+    text = no_rows_of(spark, declare(**columns))
+    for header in filter(None, groups):
+        layout = declare(**{old_names.get(name, name): STRING for name in header_names(header)})
+        part = spark.read.csv(groups[header], layout, sep=";", header=True, multiLine=True)
+        text = text.unionByName(part.withColumn("legacy_folder", folder), allowMissingColumns=True)
     return text.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in FEED_FIELDS})
 
 

@@ -5,6 +5,7 @@ multiplies a flight is decided at enrichment.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,13 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.geo import AIRPORT_POINT, is_on_earth
 from skytally.functions.text import lookup_value, parse_decimal
+from skytally.runtime import files
+from skytally.runtime.scratch import materialize_all
 from skytally.schemas import AIRLINES, AIRPORTS, PLANES, STRING, declare
 
-# Inner quotes are doubled. Permissive parsing pads short records and cuts long ones.
-_CSV_OPTIONS = {
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "mode": "PERMISSIVE",
-    "maxColumns": "1000000",
-}
+# Inner quotes are doubled, and permissive parsing pads short records.
+_CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "PERMISSIVE"}
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 
 
 @dataclass(frozen=True)
@@ -47,15 +46,19 @@ class Lookups:
             read_airlines(spark, airlines),
         )
 
+    def stored(self) -> "Lookups":
+        """Parsed once and kept in scratch space, for a job that joins them several times."""
+        return Lookups(**materialize_all(self.airports.sparkSession, vars(self)))
+
 
 def read_airports(spark: SparkSession, location: str) -> DataFrame:
-    """Read an airport file. Its header decides the order of the columns, if it names them."""
-    lines = _read_lines(spark, location)
-    header = [name for (line,) in lines.take(1) for name in line.replace('"', "").split(",")]
-    if not {"iata_code", "continent", *AIRPORT_POINT} <= set(header):
-        return parse_airport_lines(lines)
-    names = [name if name in AIRPORTS.names else f"unused_{n}" for n, name in enumerate(header)]
-    return parse_airport_lines(lines, declare(**dict.fromkeys(names, STRING)))
+    """Read airport files. Each one's header decides the order of its columns, if it names them."""
+    groups = files.group_by_header(spark, [location]) or {"": [location]}
+    parts = [
+        parse_airport_lines(_read_lines(spark, paths), _airport_layout(header))
+        for header, paths in groups.items()
+    ]
+    return reduce(DataFrame.union, parts)
 
 
 def read_planes(spark: SparkSession, location: str, layout: StructType = PLANES) -> DataFrame:
@@ -111,23 +114,37 @@ def prepare_makers(plane_makers: DataFrame) -> DataFrame:
     return listed.groupBy("aircraft_code").agg(F.min("manufacturer").alias("manufacturer"))
 
 
-def prepare_airfields(airports: DataFrame) -> DataFrame:
-    """Every airfield that can be named and placed, with or without a code, in full precision."""
+def prepare_airfields(airports: DataFrame, named_by: str = "ident") -> DataFrame:
+    """Every airfield that has a value in ``named_by`` and a place, in full precision."""
     airfields = airports.select(
-        lookup_value("ident").alias("airport_ident"),
+        lookup_value(named_by).alias("airport_ident"),
         parse_decimal("latitude_deg", "double").alias("latitude_deg"),
         parse_decimal("longitude_deg", "double").alias("longitude_deg"),
     )
     return airfields.dropna().where(is_on_earth(AIRPORT_POINT))
 
 
-def _read_lines(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location).toDF("line_text")
+def _airport_layout(first_line: str) -> StructType:
+    header = first_line.replace('"', "").split(",")
+    if not {"iata_code", "continent", *AIRPORT_POINT} <= set(header):
+        return AIRPORTS
+    names = [name if name in AIRPORTS.names else f"unused_{n}" for n, name in enumerate(header)]
+    return declare(**dict.fromkeys(names, STRING))
+
+
+def _read_lines(spark: SparkSession, location: str | list[str]) -> DataFrame:
+    """Lines end in LF or CRLF. Any other carriage return is data."""
+    lines = spark.read.text(location, lineSep="\n")
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("line_text"))
 
 
 def _split(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Parse each line alone, so that an unclosed quote cannot swallow the lines after it."""
-    record = F.from_csv("line_text", layout.simpleString(), _CSV_OPTIONS)
+    """Parse each line alone, so that an unclosed quote cannot swallow the lines after it.
+
+    Surplus fields are taken off first, since the parser would stop at too many.
+    """
+    wanted = F.regexp_extract("line_text", rf"^{_FIELD}(?:,{_FIELD}){{0,{len(layout) - 1}}}+", 0)
+    record = F.from_csv(wanted, layout.simpleString(), _CSV_OPTIONS)
     return lines.select(F.inline(F.array(record)))
 
 

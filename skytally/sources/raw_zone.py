@@ -5,6 +5,7 @@
 Folder keys are UTC and zero-padded, so they sort in time order.
 """
 
+import csv
 import uuid
 from datetime import date
 
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.time import format_utc, utc_day
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.files import isolated_commit
+from skytally.runtime.files import group_by_header, isolated_commit
 from skytally.runtime.scratch import materialize, scratch_scope
 from skytally.schemas import FLIGHTS, INT, STRING, declare
 from skytally.storage.tables import day_folders, no_rows_of
@@ -86,19 +87,29 @@ def read_raw_zone(
 ) -> DataFrame:
     """Archived records with their folder keys, from ``first_day`` to ``last_day`` inclusive.
 
-    Folders of other days are neither listed nor read. Columns are matched to ``schema`` by
-    position; further columns that it declares are null in files written before the feed had them.
+    Folders of other days are neither listed nor read. Columns are matched to ``schema`` by each
+    file's header, and are null where a file lacks them. A damaged record stops the read.
     """
     by_day = day_folders(spark, f"{root}/tech_year=*/tech_month=*/tech_day=*")
     first, last = first_day or date.min, last_day or date.max
     folders = [folder for day, folder in by_day.items() if first <= day <= last]
-    with_keys = declare(schema, FOLDER_KEYS)
-    if not folders:
-        return no_rows_of(spark, with_keys)
+    groups = group_by_header(spark, folders) if folders else {}
     # An empty field always reads as null. The default null marker would also claim empty text, so
     # it is replaced by one that no archived value can equal.
     options = {**_TEXT_FORMAT, "multiLine": "true", "nullValue": uuid.uuid4().hex, "basePath": root}
-    return spark.read.schema(with_keys).options(**options).csv(folders)
+    types = {field.name: field.dataType for field in schema}
+
+    records = no_rows_of(spark, declare(schema, FOLDER_KEYS))
+    for header in filter(None, groups):
+        layout = declare(**{name: types.get(name, STRING) for name in header_names(header)})
+        reader = spark.read.schema(declare(layout, FOLDER_KEYS)).options(**options, mode="FAILFAST")
+        part = reader.csv(folders if len(groups) == 1 else groups[header])
+        records = records.unionByName(part, allowMissingColumns=True)
+    return records.select(*schema.names, *FOLDER_KEYS.names)
+
+
+def header_names(header: str) -> list[str]:
+    return next(csv.reader([header], delimiter=_TEXT_FORMAT["sep"]))
 
 
 def raw_zone_inventory(archived: DataFrame) -> DataFrame:

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from skytally.plans.compaction import CompactHistory
 from skytally.schemas import FLIGHTS, STRING, declare
-from skytally.sources.legacy_archive import import_legacy_archive, with_archived_rows
+from skytally.sources.legacy_archive import (
+    import_legacy_archive,
+    read_legacy_archive,
+    with_archived_rows,
+)
 from skytally.sources.raw_zone import read_raw_zone, write_raw_zone
 from tests.support import assert_same_rows, at, data_files, flight, frame, rows_of
 
@@ -94,6 +98,27 @@ def test_a_column_that_the_feed_gained_is_null_in_older_files(spark, tmp_path):
     assert rows_of(archived, "id", "remark") == [("new", "hello"), ("old", None)]
 
 
+def test_further_columns_are_matched_by_each_files_header(spark, tmp_path):
+    for hour, name in enumerate(["receiver", "remark", "undeclared"]):
+        records = [flight(name, snapshot_ts=at(hour), **{name: "x"})]
+        write_raw_zone(frame(spark, records, declare(FLIGHTS, **{name: STRING})), str(tmp_path))
+    schema = declare(FLIGHTS, receiver=STRING, remark=STRING)
+    archived = read_raw_zone(spark, str(tmp_path), schema=schema)
+    assert rows_of(archived, "id", "receiver", "remark", "tech_year") == [
+        ("receiver", "x", None, 2024),
+        ("remark", None, "x", 2024),
+        ("undeclared", None, None, 2024),
+    ]
+
+
+def test_a_damaged_value_stops_the_read(spark, tmp_path):
+    (tmp_path / NOON).mkdir(parents=True)
+    # The number is damaged on purpose.
+    (tmp_path / NOON / "part-0.csv").write_text("id;altitude\na;35x00\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        read_raw_zone(spark, str(tmp_path)).collect()
+
+
 def test_compaction_replaces_only_its_days_and_leaves_the_archive_alone(spark, tmp_path):
     raw_zone = tmp_path / "raw"
     rows = [flight("a", snapshot_ts=at(hour)) for hour in range(20, 28)]
@@ -157,3 +182,15 @@ def test_legacy_names_are_in_the_writers_time_zone_even_when_clocks_go_back(spar
         spark, str(tmp_path / "legacy"), str(tmp_path / "raw"), time_zone="Europe/Paris"
     )
     assert rows_of(report, "snapshot_ts") == [(at(-1),), (in_summer_time,), (in_winter_time,)]
+
+
+def test_legacy_files_may_change_their_columns(spark, tmp_path):
+    legacy_folder(tmp_path, "0000", None)
+    (first_part,) = tmp_path.rglob("part-*")
+    first_part.with_name("part-1.csv").write_text("squawk;id;receiver\n0017;later;r\n")
+    first_part.with_name("part-2.csv").touch()
+    records = read_legacy_archive(spark, str(tmp_path))
+    assert rows_of(records, "id", "squawk", "zone", "receiver")[1:] == [
+        ("f0000", None, "x", None),
+        ("later", "0017", None, "r"),
+    ]

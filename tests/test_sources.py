@@ -5,10 +5,11 @@ from itertools import product
 
 import pytest
 
-from skytally.schemas import AIRPORTS, FEED_FIELDS, FEED_LINES, LONG, STRING, declare
+from skytally.schemas import AIRPORTS, FEED_FIELDS, FEED_LINES, FLIGHTS, LONG, STRING, declare
+from skytally.sources.dataset import Dataset
 from skytally.sources.feed import ingest, parse_feed_lines
 from skytally.sources.lookups import prepare_airports, read_airlines, read_airports, read_planes
-from tests.support import at, frame, named, physical_plan, rows_of
+from tests.support import at, frame, named, physical_plan, rows_of, write_parquet
 
 VALID = None
 NOT_AN_OBJECT = "not_one_json_object"
@@ -19,6 +20,13 @@ PAYLOADS = {
     ' {"altitude": -9223372036854775808, "latitude": 1e2, "longitude": 3} ': VALID,
     '{"ALTITUDE": "x", "extra": {"altitude": [true]}, "heading": null}': VALID,
     '{"callsign": "}]},{"}': VALID,
+    '{"deep": ' + '[{"a":' * 20_000 + "1" + "}]" * 20_000 + "}": VALID,
+    '{"a": "\\":", "' + "é" * 60_000 + '" : {"' + "\\n" * 60_000 + '": 1}, "heading": 1}': VALID,
+    '{"big": ' + "9" * 5000 + ', "latitude": 0.' + "1" * 5000 + "}": VALID,
+    '{"skytally_envelope_end": "text"}': VALID,
+    '{"id":"a"},{"skytally_envelope_end":true}]} junk': NOT_AN_OBJECT,
+    '{"' + "k" * 60_000 + '\\x": 1}': NOT_AN_OBJECT,
+    '{"altitude": ' + "9" * 5000 + "}": WRONG_TYPE,
     "": "blank",
     " \t": "blank",
     '{"id": "a"': NOT_AN_OBJECT,
@@ -79,6 +87,40 @@ def test_ingest_stores_records_and_quarantine_under_an_extended_schema(spark, tm
     ]
 
 
+def test_a_long_value_is_not_taken_for_a_long_key(spark):
+    parsed = parse_feed_lines(feed_lines(spark, ['{"id": "' + "x" * 60_000 + '", ":": 1}']))
+    assert rows_of(parsed, "id") == [("x" * 60_000,)]
+
+
+def test_ingesting_again_leaves_no_stale_row(spark, tmp_path):
+    for payload, counts in [("{", (0, 1)), ("{}", (1, 0)), ("{", (0, 1))]:
+        ingested = ingest(feed_lines(spark, [payload]), str(tmp_path))
+        assert (ingested.records.count(), ingested.quarantine.count()) == counts
+
+
+def test_a_quoted_carriage_return_is_data_and_crlf_ends_a_line(spark, text_file):
+    planes = read_planes(spark, text_file('"Acme\r100",,A100\r', ""))
+    assert rows_of(planes) == [("Acme\r100", "A100")]
+    airlines = read_airlines(spark, text_file('1,"Alpha\rAir",,AA,ALP,,France\r', ""))
+    assert rows_of(airlines) == [("Alpha\rAir", "AA", "ALP", "France")]
+    airports = read_airports(spark, text_file('1,X,large,"a\rb",1,2,,EU,,,,,,AAA\r', ""))
+    assert rows_of(airports) == [("AAA", 1.0, 2.0, "EU")]
+
+
+def test_each_airport_file_has_its_own_header(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("iata_code,continent,latitude_deg,longitude_deg\nA,EU,1,2")
+    (tmp_path / "b.csv").write_text("longitude_deg,latitude_deg,continent,iata_code\r\n4,3,NA,B")
+    assert rows_of(read_airports(spark, str(tmp_path))) == [("A", 1, 2, "EU"), ("B", 3, 4, "NA")]
+
+
+def test_extra_columns_are_taken_from_all_flight_files(spark, tmp_path):
+    for name in ("receiver", "remark"):
+        schema = declare(FLIGHTS, **{name: STRING})
+        write_parquet(tmp_path / f"flights.parquet/{name}.parquet", [{name: "x"}], schema)
+    flights = Dataset(spark, str(tmp_path)).flights_with_extras()
+    assert rows_of(flights, "receiver", "remark") == [(None, "x"), ("x", None)]
+
+
 def test_airport_file(spark, text_file):
     location = text_file(
         ",".join(f'"{name}"' for name in AIRPORTS.names),
