@@ -4,7 +4,7 @@ Every step is a filter, a projection or an equi-join to a lookup. While the look
 enough to broadcast, flights are never shuffled and the whole chain is one generated stage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -45,12 +45,15 @@ def enrich(
     lookups: Lookups,
     match: Match = "all",
     markers: Sequence[str] = FEED_MARKERS,
+    choose: Callable[[DataFrame], DataFrame] = lambda routes: routes,
 ) -> DataFrame:
     """Flights that have a route, with both airports, route length, aircraft model and airline.
 
     Lookup codes are not unique. With ``match="all"`` a flight gives one row per combination of
     matching lookup rows, which is how the published indicators count. With ``match="best"`` it
     gives exactly one. Unmatched codes give nulls, and further feed columns pass through.
+
+    ``choose`` may drop rows by their airports or distance before models and airlines are added.
     """
     if match not in ("all", "best"):
         raise ValueError(f"match must be 'all' or 'best', not {match!r}")
@@ -62,6 +65,7 @@ def enrich(
         flights.transform(routed_flights, markers)
         .transform(with_airports, airports)
         .transform(with_distance)
+        .transform(choose)
         .transform(with_aircraft, planes)
         .transform(add_airline, lookups.airlines)
         .select(*enriched_schema(flights.schema).names)

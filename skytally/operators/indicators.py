@@ -9,16 +9,24 @@ That lets several indicators share one pass over the flights, or be read off a s
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.cleaning import active_flights, is_active
-from skytally.operators.enrich import DESTINATION_CONTINENT, ORIGIN_CONTINENT, is_regional
+from skytally.operators.cleaning import active_flights
+from skytally.operators.enrich import (
+    DESTINATION_CONTINENT,
+    ORIGIN_CONTINENT,
+    Match,
+    enrich,
+    is_regional,
+)
 from skytally.operators.ranking import rows_at_max, top_n
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import materialize
-from skytally.schemas import DESTINATION, ORIGIN
+from skytally.schemas import DESTINATION, ORIGIN, ROUTE
+from skytally.sources.lookups import Lookups
 
 # The published label of each continent code. Other codes, such as AN, have none.
 CONTINENT_NAMES = {
@@ -60,13 +68,14 @@ def top_regional_airline(
 
 
 def longest_active_flight(
-    enriched: DataFrame, by: Sequence[str] = (), distances: DataFrame | None = None
+    routes: DataFrame, by: Sequence[str] = (), distances: DataFrame | None = None
 ) -> DataFrame:
     """The airborne flights with the longest route: all ties, with all their columns.
 
-    ``distances`` may be a cheaper table in which to find the airborne flights' greatest distance.
+    It takes enriched flights, but is cheaper as the ``choose`` step of ``enrich``. ``distances``
+    may be a smaller table in which to find the airborne flights' greatest distance.
     """
-    return rows_at_max(active_flights(enriched), "distance", by, among=distances)
+    return rows_at_max(active_flights(routes), "distance", by, among=distances)
 
 
 def mean_distance_per_continent(
@@ -119,53 +128,72 @@ def airport_traffic(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     ends = enriched.selectExpr(
         *by,
-        "id IS NOT NULL AS counted",
+        "bigint(id IS NOT NULL) AS n_identified",
         f"stack(2, {ORIGIN}, true, {DESTINATION}, false) AS (airport_iata, outbound)",
     )
-    departures, arrivals = "count_if(counted AND outbound)", "count_if(counted AND NOT outbound)"
-    return ends.groupBy(*by, "airport_iata").agg(
-        F.expr(f"{departures} AS nb_departures"),
-        F.expr(f"{arrivals} AS nb_arrivals"),
-        F.expr(f"abs({departures} - {arrivals}) AS difference"),
-        F.expr("min(outbound) = max(outbound) AS one_sided"),
-    )
+    return _per_airport(ends, by)
 
 
 def most_imbalanced_airport(
     enriched: DataFrame, by: Sequence[str] = (), include_one_sided: bool = False
 ) -> DataFrame:
     """The airports with the largest gap between departures and arrivals: all ties."""
-    airports = airport_traffic(enriched, by)
-    if not include_one_sided:
-        airports = airports.where("NOT one_sided")
-    gaps = airports.select(*by, "airport_iata", "difference")
-    if not by:
-        return rows_at_max(materialize(gaps), "difference")
-    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("difference")))
-    return gaps.withColumn("place", place).where("place = 1").drop("place")
+    return _largest_gaps(airport_traffic(enriched, by), by, include_one_sided)
 
 
-def all_indicators(enriched: DataFrame, by: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The seven published indicators by name, sharing their work.
+def all_indicators(
+    flights: DataFrame, lookups: Lookups, by: Sequence[str] = (), match: Match = "all"
+) -> dict[str, DataFrame]:
+    """The seven published indicators of uncleaned flights by name, sharing their work.
 
-    The wide table is too large to cache. One pass reduces it to a summary, whose size per group
-    the lookups bound, and that answers five indicators and finds the longest distance. Only the
-    airport counts and the details of the longest flights go back to the flights.
+    The wide table is too large to cache. One pass reduces it to a summary, by airline, model and
+    continents and by each end of the route, which answers six indicators and finds the longest
+    distance. Only the details of the longest flights go back to the flights.
     """
-    keys = [*by, "airline_name", "aircraft_name", ORIGIN_CONTINENT, DESTINATION_CONTINENT]
-    longest = F.max(F.when(is_active(), F.col("distance"))).alias("distance")
-    summary = materialize(traffic_counts(enriched, keys, longest))
+    keys = ["airline_name", "aircraft_name", ORIGIN_CONTINENT, DESTINATION_CONTINENT]
+    groupings = [[*by, *keys], [*by, ORIGIN], [*by, DESTINATION]]
+    figures = MEASURES | {
+        "distance": "max(if(on_ground = 0, distance, NULL))",
+        "n_identified": "count(id)",
+    }
+    grouped = enrich(flights, lookups, match).groupingSets(groupings, *by, *keys, *ROUTE)
+    sums = materialize(grouped.agg(*[F.expr(f"{sql} AS {name}") for name, sql in figures.items()]))
+    # Enriched flights have both airport codes, so the null codes tell the three groupings apart.
+    sums = sums.withColumns({"airport_iata": F.coalesce(*ROUTE), "outbound": F.isnotnull(ORIGIN)})
+    summary, ends = sums.where("airport_iata IS NULL"), sums.where("airport_iata IS NOT NULL")
+    longest = partial(longest_active_flight, by=by, distances=summary)
     return {
         "top_airline": top_airline(summary, by),
         "top_regional_airline": top_regional_airline(summary, by),
-        "longest_active_flight": longest_active_flight(enriched, by, summary),
+        "longest_active_flight": enrich(flights, lookups, match, choose=longest),
         "mean_distance_per_continent": mean_distance_per_continent(summary, by),
         "top_aircraft_model": top_aircraft_model(summary, by),
         "top_models_per_airline": top_models_per_airline(summary, by),
-        "most_imbalanced_airport": most_imbalanced_airport(enriched, by),
+        "most_imbalanced_airport": _largest_gaps(_per_airport(ends, by), by, False),
     }
 
 
+def _per_airport(ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    departures = "sum(if(outbound, n_identified, 0))"
+    arrivals = "sum(if(outbound, 0, n_identified))"
+    return ends.groupBy(*by, "airport_iata").agg(
+        F.expr(f"{departures} AS nb_departures"),
+        F.expr(f"{arrivals} AS nb_arrivals"),
+        F.expr(f"abs({departures} - {arrivals}) AS difference"),
+        F.expr("min(outbound) = max(outbound) AS one_sided"),
+    )
+
+
+def _largest_gaps(airports: DataFrame, by: Sequence[str], include_one_sided: bool) -> DataFrame:
+    if not include_one_sided:
+        airports = airports.where("NOT one_sided")
+    gaps = airports.select(*by, "airport_iata", "difference")
+    if not by:
+        return rows_at_max(materialize(gaps), "difference")
+    place = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("difference")))
+    return gaps.withColumn("place", place).where("place = 1").drop("place")
+
+
 def _is_counted(traffic: DataFrame) -> bool:
     return MEASURES.keys() <= set(traffic.columns)
 

@@ -1,5 +1,7 @@
 """Enrichment, indicators and sightings, ready to run on a dataset folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators import cleaning, enrich, indicators, sightings
@@ -81,10 +83,8 @@ def top_regional_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's airborne flights with the longest route."""
     data = Dataset(spark, data_dir)
-    flights, lookups = data.flights_with_extras(), data.lookups()
-    airborne = cleaning.active_flights(cleaning.routed_flights(flights))
-    routes = enrich.with_distance(enrich.with_airports(airborne, lookups.airports))
-    return indicators.longest_active_flight(enrich.enrich(flights, lookups), PER_SNAPSHOT, routes)
+    longest = partial(indicators.longest_active_flight, by=PER_SNAPSHOT)
+    return enrich.enrich(data.flights_with_extras(), data.lookups(), choose=longest)
 
 
 def mean_distance_per_continent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,15 +37,13 @@ def along_flight() -> WindowSpec:
 def dedupe_sightings(flights: DataFrame) -> DataFrame:
     """Whole sightings, each with the number of rows and of distinct records that it stands for.
 
-    Versions are counted apart, on three columns, so that the wide rows are shuffled only once.
+    One scan is reduced to records and then to sightings, both before their shuffle.
     """
-    identified = flights.where("id IS NOT NULL")
-    latest = latest_per_key(identified, SIGHTING_KEY, ["record_id"], F.count("*").alias("n_rows"))
-    versions = F.count_distinct("record_id").alias("n_versions")
-    corrected = identified.groupBy(*SIGHTING_KEY).agg(versions).where("n_versions > 1")
-    return latest.join(corrected, list(SIGHTING_KEY), "left").select(
-        *latest.columns, F.coalesce("n_versions", F.lit(1)).alias("n_versions")
-    )
+    by_record, order = [*SIGHTING_KEY, "record_id"], ["record_id"]
+    copies = F.count("*").alias("_copies")
+    records = latest_per_key(flights.where("id IS NOT NULL"), by_record, order, copies)
+    counts = F.sum("_copies").alias("n_rows"), F.count("*").alias("n_versions")
+    return latest_per_key(records, SIGHTING_KEY, order, *counts).drop("_copies")
 
 
 def flight_legs(flights: DataFrame, codes: Sequence[str] = LEG_CODES) -> DataFrame:

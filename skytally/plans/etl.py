@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from skytally.functions.time import instant
-from skytally.operators.enrich import enrich
 from skytally.operators.indicators import all_indicators
 from skytally.plans.catalog import Results, indicator_schemas
 from skytally.runtime.parallel import for_each
@@ -49,8 +48,8 @@ def run_flight_etl(
         write_raw_zone(feed, raw_zone)
 
     def deliver() -> None:
-        lookups = Lookups.from_files(spark, airports, planes, airlines)
-        results = all_indicators(enrich(feed, lookups))
+        lookups = Lookups.from_files(spark, airports, planes, airlines).stored()
+        results = all_indicators(feed, lookups)
         for_each(spark, tables, lambda name: tables[name].overwrite(results[name]))
 
     with scratch_scope():

@@ -117,13 +117,14 @@ def test_one_sided_airports_count_only_on_request(spark):
     assert rows_of(indicators.most_imbalanced_airport(wide, include_one_sided=True)) == [("EEE", 3)]
 
 
-def test_sharing_the_work_changes_no_indicator(enriched):
-    for name, shared in indicators.all_indicators(enriched).items():
+def test_sharing_the_work_changes_no_indicator(spark, enriched):
+    results = indicators.all_indicators(frame(spark, FLIGHT_ROWS), small_lookups(spark))
+    for name, shared in results.items():
         assert_same_rows(shared, getattr(indicators, name)(enriched))
 
 
 def test_no_flights_give_empty_indicators_with_their_usual_columns(spark):
-    results = indicators.all_indicators(enrich(frame(spark, []), small_lookups(spark)))
+    results = indicators.all_indicators(frame(spark, []), small_lookups(spark))
     for name, schema in indicator_schemas().items():
         assert conform(results[name], schema).isEmpty()
 
