@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import FEED_FIELDS, FEED_LINES, declare, pick
 from skytally.sources.feed import parse_feed_lines, valid_records
 from skytally.storage.tables import DailyTable
 
 _ORIGIN_OF_RECORD = pick(FEED_LINES, "line_id", "file_name", "snapshot_ts", "received_ts")
+_FILE_DAYS = pick(FEED_LINES, "file_name", "snapshot_ts")
 
 
 class SchemaGate:
@@ -19,26 +20,35 @@ class SchemaGate:
     def __init__(self, spark: SparkSession, path: str, fields: StructType = FEED_FIELDS):
         self.fields = fields
         self.table = DailyTable(spark, path, declare(_ORIGIN_OF_RECORD, fields), "snapshot_ts")
+        self._file_days = DailyTable(spark, f"{self.table.path}.files", _FILE_DAYS, "snapshot_ts")
 
+    @keeps_only_result
     def load(self, lines: DataFrame) -> DataFrame:
         """Stage the files in which every line fits, and report on each file.
 
-        A file replaces whatever was staged under its name before, also when it is refused.
+        A file replaces whatever was staged under its name before, also when it is refused. Lines
+        are parsed once, and a small table of each file's days spares reading any other day.
         """
-        parsed = parse_feed_lines(lines, self.fields)
         counted = F.col("payload") != ""
         unfit = counted & F.expr("reason IS NOT NULL OR id IS NULL")
+        flags = {"_counted": counted, "_unfit": unfit}
+        parsed = parse_feed_lines(lines, self.fields).withColumns(flags)
+        parsed = materialize(parsed.drop("payload"))
         verdicts = materialize(
             parsed.groupBy("file_name").agg(
-                F.count_if(counted).alias("n_lines"),
-                F.count_if(unfit).alias("n_unfit"),
-                F.min(F.when(unfit, F.col("line_id"))).alias("first_unfit_line"),
-                (F.count_if(unfit) == 0).alias("accepted"),
+                F.count_if("_counted").alias("n_lines"),
+                F.count_if("_unfit").alias("n_unfit"),
+                F.min(F.when(F.col("_unfit"), F.col("line_id"))).alias("first_unfit_line"),
+                (F.count_if("_unfit") == 0).alias("accepted"),
             )
         )
+        names = broadcast_if_small(verdicts.select("file_name"))
         refused = broadcast_if_small(verdicts.where("NOT accepted").select("file_name"))
-        accepted = parse_feed_lines(lines.join(refused, "file_name", "anti"), self.fields)
-        self.table.replace(valid_records(accepted), verdicts.select("file_name"))
+        records = valid_records(parsed.join(refused, "file_name", "anti")).drop(*flags)
 
-        staged = self.table.read().groupBy("file_name").agg(F.count("*").alias("n_staged"))
+        self._file_days.append(records.select(*_FILE_DAYS.names).distinct())
+        days = self.table.days_of(self._file_days.read().join(names, "file_name", "semi"))
+        self.table.replace(records, names, days)
+
+        staged = self.table.read(days).groupBy("file_name").agg(F.count("*").alias("n_staged"))
         return verdicts.join(staged, "file_name", "left").fillna(0, ["n_staged"])

@@ -6,8 +6,8 @@ from pyspark.sql.types import StructType
 
 from skytally.operators.sightings import SIGHTING_KEY, sightings
 from skytally.runtime.scratch import materialize, scratch_scope
-from skytally.schemas import FEED_FIELDS, FLOAT, STRING, TIMESTAMP, declare
-from skytally.storage.tables import DailyTable, Table
+from skytally.schemas import FEED_FIELDS, FLOAT, LONG, STRING, TIMESTAMP, declare
+from skytally.storage.tables import BUCKETS, DailyTable, Table
 
 AIRPORT_ENTRY = declare(iata_code=STRING, latitude_deg=FLOAT, longitude_deg=FLOAT, continent=STRING)
 
@@ -15,37 +15,45 @@ AIRPORT_ENTRY = declare(iata_code=STRING, latitude_deg=FLOAT, longitude_deg=FLOA
 class FlightHistory:
     """One stored row per flight and snapshot.
 
-    ``outcome`` says what the last merge that carried the row did: inserted, updated or unchanged.
+    ``line_id`` names the last delivered line that carried the row, if any did, and ``outcome`` says
+    what it did to the row: inserted, updated or unchanged. Merging that line again keeps both.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: StructType = FEED_FIELDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fields: StructType = FEED_FIELDS,
+        n_buckets: int = BUCKETS,
+    ):
         self._values = [name for name in fields.names if name != "id"]
-        schema = declare(declare(snapshot_ts=TIMESTAMP), fields, outcome=STRING)
-        self.table = DailyTable(spark, path, schema, "snapshot_ts")
+        schema = declare(declare(snapshot_ts=TIMESTAMP), fields, outcome=STRING, line_id=LONG)
+        self.table = DailyTable(spark, path, schema, "snapshot_ts", "id", n_buckets)
 
     def start_from(self, flights: DataFrame) -> None:
         """Replace the history by the sightings in ``flights``."""
         latest = sightings(flights, *self._values).drop("record_id")
-        self.table.overwrite(latest.withColumn("outcome", F.lit("unchanged")))
+        self.table.overwrite(latest.selectExpr("*", "'unchanged' outcome", "bigint(NULL) line_id"))
 
     def merge(self, records: DataFrame) -> None:
         """Upsert the last line of each flight and snapshot among ingested ``records``.
 
-        Only days on which a stored row is replaced are rewritten; new days are appended.
+        Only the buckets of the days and ids in the update are read and rewritten.
         """
         key = list(SIGHTING_KEY)
         values = F.struct(*self._values)
         outcome = (
             F.when(F.col("stored").isNull(), "inserted")
-            .when(F.col("stored") == values, "unchanged")
-            .otherwise("updated")
+            .when(F.col("stored.fields") != values, "updated")
+            .when(F.col("stored.line_id") == F.col("line_id"), F.col("stored.outcome"))
+            .otherwise("unchanged")
         )
         self.table.recover()
         with scratch_scope():
-            update = sightings(records, *self._values, arrival="line_id").drop("line_id")
-            update = materialize(update)
+            update = materialize(sightings(records, *self._values, arrival="line_id"))
             days = self.table.days_of(update)
-            stored = self.table.read(days).select(*key, values.alias("stored"))
+            row = F.struct(values.alias("fields"), "line_id", "outcome")
+            stored = self.table.read(days, update).select(*key, row.alias("stored"))
             merged = update.join(stored, key, "left").withColumn("outcome", outcome).drop("stored")
             self.table.replace(merged, update.select(*key), days)
 

@@ -24,8 +24,12 @@ def test_a_stopped_merge_can_be_run_again(spark, tmp_path):
         history.merge(records)
     for _ in range(2):
         history.merge(records)
-        merged = rows_of(history.table.read(), "id", "altitude")
-        assert merged == [("a", None), ("b", 1), ("c", 3), ("old", None)]
+        assert rows_of(history.table.read(), "id", "altitude", "outcome") == [
+            ("a", None, "updated"),
+            ("b", 1, "unchanged"),
+            ("c", 3, "inserted"),
+            ("old", None, "unchanged"),
+        ]
     assert data_files(tmp_path / "history/tech_day=2023-12-31") == old_day
 
 
@@ -56,9 +60,12 @@ def test_a_file_that_is_staged_again_replaces_itself(spark, tmp_path):
     gate = SchemaGate(spark, str(tmp_path / "staged"))
     fit = '{"id": "a"}'
     gate.load(lines(("again", fit), ("Again", fit), ("spoilt", fit)))
+    # This file is unreadable on purpose, so the load fails if it opens another day.
+    (tmp_path / "staged/tech_day=2020-01-01").mkdir()
+    (tmp_path / "staged/tech_day=2020-01-01/part-0.parquet").write_text("not a Parquet file")
     report = gate.load(lines(("again", fit), ("again", ""), ("spoilt", fit), ("spoilt", "{}")))
     assert rows_of(report) == [("again", 1, 0, None, True, 1), ("spoilt", 2, 1, 3, False, 0)]
-    assert rows_of(gate.table.read(), "file_name") == [("Again",), ("again",)]
+    assert rows_of(gate.table.read([date(2024, 1, 1)]), "file_name") == [("Again",), ("again",)]
 
 
 def test_the_mart_replaces_days_and_feeds_the_indicators(spark, tmp_path):
