@@ -52,5 +52,10 @@ def is_on_earth(point: Point = POSITION) -> Column:
     return F.expr(f"abs({latitude}) <= 90 AND abs({longitude}) <= 180")
 
 
+def has_fix() -> Column:
+    """Whether a record has a real position. The feed writes (0, 0) where it has none."""
+    return is_on_earth() & F.expr("latitude != 0 OR longitude != 0")
+
+
 def _radians(point: Point) -> list[str]:
     return [f"radians({name})" for name in point]

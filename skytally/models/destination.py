@@ -11,13 +11,20 @@ from math import pi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import AIRPORT_POINT, POSITION, bearing, great_circle_km, is_on_earth
+from skytally.functions.geo import (
+    AIRPORT_POINT,
+    POSITION,
+    bearing,
+    great_circle_km,
+    has_fix,
+    is_on_earth,
+)
 from skytally.functions.time import instant, minutes_between
 from skytally.operators.sequence import with_next
 from skytally.operators.sightings import legs_of, sightings
 from skytally.operators.spatial import CELL, earth_axes, in_own_cell, in_reachable_cells
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 
 _CODES = ("registration", "airline_icao", "flight_number", *ROUTE)
@@ -35,14 +42,14 @@ _WIDEST_TURN = 0.5
 _AHEAD_WEIGHT = 0.05
 
 
+@keeps_only_result
 def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) -> DataFrame:
     """Predict every flight with an origin, except those that serve for training.
 
     Training flights have a destination and were last seen before ``train_before``. The destination
     of any other flight is hidden from the clues and only shown beside the prediction.
     """
-    has_fix = is_on_earth() & F.expr("latitude != 0 OR longitude != 0")
-    last_fix = F.max_by(F.struct(*_LAST_FIX), F.when(has_fix, F.col("snapshot_ts")))
+    last_fix = F.max_by(F.struct(*_LAST_FIX), F.when(has_fix(), F.col("snapshot_ts")))
     taught = F.when(F.col("last_seen") < instant(train_before), F.col(DESTINATION))
     legs = materialize(
         legs_of(sightings(flights, *_CODES, *_LAST_FIX), _CODES, last_fix.alias("fix")).select(

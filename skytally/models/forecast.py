@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from skytally.functions.text import known
 from skytally.functions.time import HOUR, period_no
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import ORIGIN
 
 
+@keeps_only_result
 def backtest(flights: DataFrame) -> DataFrame:
     """Forecast the last UTC day in ``flights`` from the days before, and show what happened."""
     traffic = materialize(hourly_traffic(flights))

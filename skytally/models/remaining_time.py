@@ -14,7 +14,7 @@ from skytally.operators.cleaning import active_flights
 from skytally.operators.enrich import DESTINATION_POINT, ORIGIN_POINT, best_airports, with_airports
 from skytally.operators.sightings import SIGHTING_KEY, sightings
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import ROUTE
 
 _FIELDS = (*ROUTE, *POSITION, "altitude", "ground_speed", "vertical_speed", "heading")
@@ -28,6 +28,7 @@ class RemainingTimeModel:
     medians: DataFrame
 
 
+@keeps_only_result
 def backtest(flights: DataFrame, airports: DataFrame, train_before: datetime) -> DataFrame:
     """Train on flights that landed before ``train_before``, and predict all later examples."""
     labelled = materialize(examples(flights))

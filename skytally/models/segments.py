@@ -1,5 +1,7 @@
 """Kinds of carrier, found by k-means on size, route length and share of regional traffic."""
 
+import warnings
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 
 from skytally.operators.enrich import DESTINATION_CONTINENT, ORIGIN_CONTINENT, is_regional
 from skytally.operators.indicators import traffic_counts
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 
 _TRAITS = ("ln(n_rows)", "ln(distance_mean)", "regional_share")
 
 _MOST_STARTS = 10
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def airline_profiles(traffic: DataFrame) -> DataFrame:
@@ -30,6 +33,7 @@ def airline_profiles(traffic: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def airline_segments(traffic: DataFrame, k: int = 5) -> DataFrame:
     """Each airline's profile and ``segment``. Segment 0 has the smallest carriers."""
     profiles = materialize(airline_profiles(traffic).sortWithinPartitions("airline_name"))
@@ -52,12 +56,21 @@ def airline_segments(traffic: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _cluster(points: DataFrame, k: int, variance: float) -> KMeansModel:
-    """Start afresh while a segment stays empty or less than half of the variance is explained."""
+    """Start afresh while a segment stays empty or less than half of the variance is explained.
+
+    Each start runs until its centres rest. If none is good enough, the best comes with a warning.
+    """
     fits = []
     for seed in range(_MOST_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=30).fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=_UNTIL_CONVERGED).fit(points)
         sizes, cost = model.summary.clusterSizes, model.summary.trainingCost
-        fits.append((sizes.count(0), cost, seed, model))
-        if all(sizes) and cost <= sum(sizes) * variance / 2:
-            break
-    return min(fits)[-1]
+        unexplained = cost / (sum(sizes) * variance)
+        if all(sizes) and unexplained <= 1 / 2:
+            return model
+        fits.append((sizes.count(0), unexplained, seed, model))
+    n_empty, unexplained, _, model = min(fits)
+    warnings.warn(
+        f"the best of {_MOST_STARTS} starts leaves {unexplained:.0%} of the variance"
+        f" and {n_empty} of {k} segments empty"
+    )
+    return model

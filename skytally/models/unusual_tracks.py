@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, bearing, great_circle_km, is_on_earth
+from skytally.functions.geo import EARTH_RADIUS_KM, POSITION, bearing, great_circle_km, has_fix
 from skytally.operators.cleaning import active_flights
 from skytally.operators.enrich import (
     DESTINATION_POINT,
@@ -22,36 +22,39 @@ from skytally.operators.enrich import (
 )
 from skytally.operators.sightings import sightings
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import ROUTE
 
 
 @dataclass(frozen=True)
 class _Trait:
-    """Profiles count values in ``step``s up to ``limit``, and assume at least ``least_spread``."""
+    """Profiles count values in ``step``s, and assume a spread of at least ``least_spread``."""
 
     step: float
-    limit: float
     least_spread: float
 
 
 # What is compared: km beside the direct line, feet and knots.
 _TRAITS = {
-    "path": _Trait(step=1, limit=2000, least_spread=5),
-    "altitude": _Trait(step=100, limit=60_000, least_spread=1000),
-    "speed": _Trait(step=1, limit=1000, least_spread=15),
+    "path": _Trait(step=1, least_spread=5),
+    "altitude": _Trait(step=100, least_spread=1000),
+    "speed": _Trait(step=1, least_spread=15),
 }
 
+# Beyond this many steps, the step doubles whenever the value does.
+_FINE_STEPS = 2**14
+
 # Climb and descent change quickly, so stages near an airport are short. Cruise is cut into tenths.
 _TERMINAL_KM = 240
 _TERMINAL_STAGE_KM = 30
 
-# A route's stage needs this many sightings before its own profile counts, and then counts half.
-_ENOUGH_SIGHTINGS = 5
+# Each sighting of a route's stage leaves this part of the remaining weight to similar routes.
+_BORROWED_WEIGHT = 0.8
 
 _QUARTILES_TO_DEVIATION = 1.349
 
 
+@keeps_only_result
 def unusual_tracks(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight that was seen in the air on a measurable route.
 
@@ -61,7 +64,7 @@ def unusual_tracks(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """
     points = materialize(_track_points(flights, airports))
     route_stage, class_stage = [*ROUTE, "stage"], ["length_class", "stage"]
-    own = _profile(points, route_stage, "route").where(F.col("n_route") >= _ENOUGH_SIGHTINGS)
+    own = _profile(points, route_stage, "route")
     similar = _profile(points, class_stage, "class")
     deviations = (
         points.join(broadcast_if_small(materialize(own)), route_stage, "left")
@@ -80,7 +83,7 @@ def unusual_tracks(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 def _track_points(flights: DataFrame, airports: DataFrame) -> DataFrame:
     seen = sightings(flights, "on_ground", *ROUTE, *POSITION, "altitude", "ground_speed")
-    placed = with_airports(active_flights(seen).where(is_on_earth()), best_airports(airports))
+    placed = with_airports(active_flights(seen).where(has_fix()), best_airports(airports))
     measured = with_distance(placed).where(is_measured())
     off_course = bearing(ORIGIN_POINT, POSITION) - bearing(ORIGIN_POINT, DESTINATION_POINT)
     beside = F.asin(F.sin(F.col("flown") / EARTH_RADIUS_KM) * F.sin(off_course)) * EARTH_RADIUS_KM
@@ -111,14 +114,15 @@ def _profile(points: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Exact quartiles of the stepped values, whose histogram is bounded for any traffic."""
     quartiles = []
     for column, trait in _TRAITS.items():
-        clipped = f"sign({column}) * least(abs({column}), {trait.limit})"
-        stepped = F.expr(f"rint({clipped} / {trait.step}) * {trait.step}")
+        doublings = f"ceil(log2(greatest(abs({column}) / {trait.step * _FINE_STEPS}, 1)))"
+        step = f"({trait.step} * pow(2, {doublings}))"
+        stepped = F.expr(f"rint({column} / {step}) * {step}")
         quartiles.append(F.percentile(stepped, [0.25, 0.5, 0.75]).alias(f"{name}_{column}"))
     return points.groupBy(*keys).agg(F.count("*").alias(f"n_{name}"), *quartiles)
 
 
 def _deviation(trait: str) -> Column:
-    own = f"n_route / (n_route + {_ENOUGH_SIGHTINGS})"
+    own = f"(1 - pow({_BORROWED_WEIGHT}, n_route))"
     low, usual, high = [
         f"(class_{trait}[{q}] + nvl({own} * (route_{trait}[{q}] - class_{trait}[{q}]), 0))"
         for q in range(3)

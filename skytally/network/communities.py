@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.network.graph import both_ways, send, with_loops
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 
+# Some moves are open to a node in only one step of three, so one weak step proves little.
+_WEAK_STEPS = 3
 
+
+@keeps_only_result
 def airport_communities(
     links: DataFrame, resolution: float = 1.0, min_gain: float = 1e-3
 ) -> DataFrame:
     """Each airport with its market, which is named after the market's busiest airport.
 
     ``inside_share`` is the part of the airport's flights that stay in the market. A greater
-    ``resolution`` gives smaller markets, and a step that adds less than ``min_gain`` to the
-    modularity ends a level.
+    ``resolution`` gives smaller markets. A level ends when no node wants to move, or when several
+    steps in a row have each added less than ``min_gain`` to the best modularity so far.
     """
     flown = materialize(_summed(both_ways(with_loops(links))))
     total = flown.agg(F.sum("weight")).first()[0] or 1
@@ -40,14 +44,15 @@ def _best_grouping(
     """The best communities found for the nodes of a level; ``None`` if they best stay apart."""
     strengths = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("strength"))
     state = strengths.withColumn("community", F.col("node"))
-    best, best_modularity = None, float("-inf")
+    best, best_modularity, weak_steps = None, float("-inf"), 0
     for step in count():
         moved = materialize(_move(state, links, resolution / total, step))
         surplus, n_restless = moved.selectExpr("nvl(sum(surplus), 0)", "count_if(restless)").first()
         gain = surplus / total - best_modularity
         if gain > 0:
             best, best_modularity = (state if step else None), surplus / total
-        if gain < min_gain or not n_restless:
+        weak_steps = weak_steps + 1 if gain < min_gain else 0
+        if weak_steps == _WEAK_STEPS or not n_restless:
             return best
         state = moved.select("node", "strength", "community")
 

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from skytally.functions.text import is_known
 from skytally.network.graph import both_ways, send, with_loops
 from skytally.operators.cleaning import between_two_airports
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import ROUTE
 
 _AIRLINE = "airline_icao"
 _HOPS_PER_CONTRACTION = 4
 
 
+@keeps_only_result
 def airline_network_components(flights: DataFrame) -> DataFrame:
     """Each airline's airports, labelled with the smallest code that its flights connect them to."""
     routes = between_two_airports(flights).where(is_known(_AIRLINE)).select(_AIRLINE, *ROUTE)

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.network.graph import send, with_loops
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 
 _STEPS_PER_JOB = 10
 _RESIDUALS = [f"residual_{step}" for step in range(_STEPS_PER_JOB + 1)]
 
 
+@keeps_only_result
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Scores that sum to 1, each within a relative ``tolerance`` of its limit."""
     if not 0 <= damping < 1:

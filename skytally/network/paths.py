@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.time import MINUTE
 from skytally.network.graph import send, with_loops
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 
 _STEPS_PER_JOB = 5
@@ -13,6 +13,7 @@ _STEPS_PER_JOB = 5
 _BEFORE_ANY_FLIGHT = -(2**62)
 
 
+@keeps_only_result
 def shortest_paths_from_hub(routes: DataFrame) -> DataFrame:
     """The fewest legs and the fewest km from the airport with the most routes to all it reaches.
 
@@ -27,6 +28,7 @@ def shortest_paths_from_hub(routes: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def earliest_arrival_from_hub(legs: DataFrame, transfer_minutes: int = 60) -> DataFrame:
     """The earliest time at which a journey from the busiest origin ends at each other airport.
 

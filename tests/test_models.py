@@ -3,9 +3,10 @@
 from datetime import date
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from skytally.models import destination, forecast, queries, remaining_time
+from skytally.models import destination, forecast, queries, remaining_time, segments
 from skytally.models.segments import airline_segments
 from skytally.models.unusual_tracks import unusual_tracks
 from skytally.operators.enrich import enrich
@@ -175,6 +176,31 @@ def test_planted_odd_tracks_score_highest(spark):
     assert rows_of(scores, "worst_sighting", "id")[-1][1] == "glitch"
 
 
+def test_a_route_that_always_flies_far_off_the_direct_line_is_ordinary(spark):
+    def track(flight_id, origin, destination, latitude):
+        places = [(latitude, east) for east in (-30.0, -40.0, -50.0, -60.0)] + [(0.0, 0.0)]
+        return [
+            flight(flight_id, origin, destination, at(n), latitude=north, longitude=east)
+            for n, (north, east) in enumerate(places)
+        ]
+
+    records = [r for n in range(30) for r in track(f"far{n}", "AAA", "CCC", 25 + n / 500)]
+    records += [r for n in range(90) for r in track(f"direct{n}", "CCC", "AAA", n / 500)]
+    scores = unusual_tracks(frame(spark, records), small_lookups(spark).airports)
+    far = rows_of(scores.where("id LIKE 'far%'"), "score", "n_sightings")
+    assert len(far) == 30 and all(score < 2 and n_sightings == 4 for score, n_sightings in far)
+
+
+def test_a_poor_segmentation_is_reported(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_MOST_STARTS", 1)
+    corners = spark.range(8).selectExpr(
+        "string(id) airline_name", "1 + id % 2 n_rows", "1 + (id & 2) distance_mean", "id & 4 share"
+    )
+    monkeypatch.setattr(segments, "airline_profiles", lambda profiles: profiles)
+    with pytest.warns(UserWarning, match="of the variance"):
+        airline_segments(corners.withColumnRenamed("share", "regional_share"), k=2)
+
+
 def test_track_scores_are_finite_whatever_the_fields(spark, awkward_dir):
     scores = queries.unusual_tracks(spark, awkward_dir).toArrow()["score"].to_numpy()
     assert len(scores) and np.isfinite(scores).all()
