@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.time import DAY, HOUR, MINUTE, minutes_between, period_no
 from skytally.operators.sequence import with_next
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import DESTINATION, ORIGIN, ROUTE
 
 # Flights that agree in these columns have the same connections.
@@ -15,6 +15,7 @@ _KIND_OF_MOVEMENT = ["airport_iata", "far_end", "airline", "time"]
 _NO_AIRLINE = ""
 
 
+@keeps_only_result
 def aircraft_turnarounds(legs: DataFrame) -> DataFrame:
     """Each flight with the same aircraft's next one, and the time between them.
 
@@ -69,6 +70,7 @@ def fleet_utilisation(legs: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def connection_opportunities(
     legs: DataFrame, min_wait_minutes: int = 60, max_wait_minutes: int = 240
 ) -> DataFrame:

@@ -12,11 +12,15 @@ from skytally.runtime.broadcast import broadcast_if_small
 def nearest_airport_on_ground(
     flights: DataFrame, airfields: DataFrame, within_km: float = 10
 ) -> DataFrame:
-    """Each grounded sighting with the nearest airfield, or with nulls if none is near enough.
+    """Each grounded sighting with the nearest airfield, or with nulls if none is near enough."""
+    return nearest_airfields(sightings(flights, "on_ground", *POSITION), airfields, within_km)
+
+
+def nearest_airfields(seen: DataFrame, airfields: DataFrame, within_km: float = 10) -> DataFrame:
+    """The same for sightings that are already at hand.
 
     It is the airfields that are copied to the cells around them, so each sighting makes one lookup.
     """
-    seen = sightings(flights, "on_ground", *POSITION)
     grounded = seen.where("on_ground = 1").where(is_on_earth())
     placed = in_own_cell(grounded, earth_axes(POSITION, within_km, 2 * within_km))
     around = in_reachable_cells(airfields, earth_axes(AIRPORT_POINT, within_km, 2 * within_km))

@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.analytics import (
     airspace,
     fleet,
+    playback,
     proximity,
     quality,
     routes,
     sketches,
     tracks,
     traffic,
+    twins,
 )
 from skytally.operators.queries import (
     enriched_flights,
@@ -34,7 +36,7 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def twin_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight ids that double another one of the same aircraft."""
-    return quality.twin_flights(Dataset(spark, data_dir).flights())
+    return twins.twin_flights(Dataset(spark, data_dir).flights())
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,3 +178,8 @@ def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that hold at least a thousandth of the records, with estimated counts."""
     return sketches.frequent_routes(Dataset(spark, data_dir).flights())
+
+
+def track_playback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight's position and altitude at five-minute steps between its sightings."""
+    return playback.track_playback(Dataset(spark, data_dir).flights())

@@ -11,7 +11,7 @@ from skytally.operators.cleaning import between_two_airports, on_known_route, ro
 from skytally.operators.enrich import is_measured, with_aircraft, with_airports, with_distance
 from skytally.operators.joins import tiled_join
 from skytally.operators.ranking import top_n
-from skytally.runtime.scratch import materialize
+from skytally.runtime.scratch import keeps_only_result, materialize
 from skytally.schemas import ROUTE
 
 
@@ -55,6 +55,7 @@ def route_competition(flights: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def airline_network_overlap(flights: DataFrame) -> DataFrame:
     """For every two airlines that meet at an airport, the shared airports and the Jaccard index.
 

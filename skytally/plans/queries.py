@@ -17,7 +17,9 @@ from skytally.plans.mart import TrafficMart
 from skytally.plans.merge import AirportLookup, FlightHistory
 from skytally.plans.publish import Publisher
 from skytally.plans.release import Release
-from skytally.runtime.scratch import scratch_folder
+from skytally.plans.route_repair import repair_routes
+from skytally.runtime.scratch import keeps_only_result, scratch_folder, scratch_scope
+from skytally.schemas import ROUTE
 from skytally.sources.dataset import Dataset
 from skytally.sources.feed import parse_feed_lines, valid_records
 from skytally.sources.lookups import parse_airport_lines
@@ -51,6 +53,7 @@ def restate_indicator_history(
     return _backfilled(spark, data_dir, output).restate(data.flights(), data.next_lookups())
 
 
+@keeps_only_result
 def shared_code_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published figures that would differ if shared lookup codes multiplied no flights."""
     data = Dataset(spark, data_dir)
@@ -83,7 +86,8 @@ def validation_report(spark: SparkSession, data_dir: str, output: str | None = N
     data = Dataset(spark, data_dir)
     flights = data.flights()
     release = Release(spark, f"{output or scratch_folder(spark)}/staging")
-    release.stage(compute_runs(flights, data.lookups()), runs_of(flights))
+    with scratch_scope():
+        release.stage(compute_runs(flights, data.lookups()), runs_of(flights))
     return release.check()
 
 
@@ -97,7 +101,8 @@ def publish_to_database(spark: SparkSession, data_dir: str, url: str | None = No
     flights = data.flights()
     embedded = f"jdbc:derby:memory:indicators_{uuid.uuid4().hex};create=true"
     publisher = Publisher(Database(spark, url or spark.conf.get(DATABASE_URL_SETTING, embedded)))
-    publisher.publish(compute_runs(flights, data.lookups()), runs_of(flights))
+    with scratch_scope():
+        publisher.publish(compute_runs(flights, data.lookups()), runs_of(flights))
     return as_figures(publisher.read(), [RUN])
 
 
@@ -123,7 +128,7 @@ def merge_feed_into_history(
     history = FlightHistory(spark, f"{output or scratch_folder(spark)}/flight_history")
     history.start_from(data.flights())
     history.merge(valid_records(parse_feed_lines(data.feed_lines())))
-    return history.table.read()
+    return history.table.read().drop("line_id")
 
 
 def upsert_airport_lookup(
@@ -147,6 +152,16 @@ def compact_raw_zone(spark: SparkSession, data_dir: str, output: str | None = No
     return history.summary()
 
 
+def recover_missing_routes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the sightings with their missing airports filled in, and say where each came from."""
+    data = Dataset(spark, data_dir)
+    path = f"{output or scratch_folder(spark)}/repaired_flights"
+    repaired = repair_routes(data.flights_with_extras(), data.airfields("iata_code"), path).read()
+    return repaired.select("id", "snapshot_ts", *ROUTE, "origin_source", "destination_source")
+
+
 def _backfilled(spark: SparkSession, data_dir: str, output: str | None) -> IndicatorHistory:
     data = Dataset(spark, data_dir)
     history = IndicatorHistory(spark, f"{output or scratch_folder(spark)}/indicator_history")

@@ -1,13 +1,16 @@
 """What keeps the jobs workable on a large history: their plans, and the ways around hot keys."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from skytally.analytics.airspace import Search, close_aircraft
-from skytally.operators import queries
+from skytally.cli import ready_made_queries
+from skytally.operators import joins, queries
+from skytally.operators.indicators import all_indicators
 from skytally.operators.joins import rows_with_keys, tiled_join
 from skytally.operators.sequence import with_next
 from skytally.plain_sql import statement
@@ -37,6 +40,35 @@ def test_enrichment_is_hash_joins_to_lookups_without_python(spark, sample_dir):
         assert slow not in plan
 
 
+def test_the_longest_flights_are_chosen_before_models_and_airlines_are_joined(spark, sample_dir):
+    joins = [
+        line
+        for line in physical_plan(queries.longest_active_flight(spark, sample_dir)).splitlines()
+        if "Join" in line
+    ]
+    assert ["LeftSemi" in line for line in joins] == [False] * 3 + [True] + [False] * 2
+
+
+def test_sightings_are_deduplicated_from_one_scan_without_a_join(spark, sample_dir):
+    plan = physical_plan(queries.dedupe_sightings(spark, sample_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 2, 0)
+
+
+def test_after_the_summary_only_the_longest_flights_scan_the_flights(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    results = all_indicators(data.flights(), data.lookups())
+    scanning = [name for name in results if "flights.parquet" in str(results[name].inputFiles())]
+    assert scanning == ["longest_active_flight"]
+
+
+@pytest.mark.parametrize("name", ["close_aircraft", "twin_flights", "unusual_tracks"])
+def test_a_query_leaves_only_its_result_in_scratch_space(spark, awkward_dir, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+    ready_made_queries()[name](spark, awkward_dir)
+    assert len(set(shared.glob("*")) - before) == 1
+
+
 def test_an_indicator_scans_the_flights_once_filtered_and_pruned(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = physical_plan(queries.top_airline(spark, sample_dir))
@@ -99,6 +131,13 @@ def test_wanted_keys_narrow_the_scan(spark, sample_dir):
         assert rows_with_keys(flights, keys.limit(0)).isEmpty()
 
 
+def test_outlying_keys_do_not_widen_the_ranges_that_are_read(spark):
+    wanted = spark.range(500_000, 501_000).union(spark.range(0, 10**6, 999_999))
+    ranges = joins._covering_ranges(wanted.selectExpr("lpad(id, 6, '0') AS id"))
+    covered = sum(greatest.cast("long") - least.cast("long") + 1 for least, greatest in ranges)
+    assert rows_of(spark.range(1).select(covered)) == [(1002,)]
+
+
 @pytest.mark.parametrize(("n_left", "n_right"), [(300, 300), (600, 15), (15, 600)])
 def test_tiles_spread_a_crowded_key_and_keep_every_match(spark, n_left, n_right):
     left = spark.range(700).selectExpr(f"if(id < {n_left}, 0, id) AS key", "id % 290 AS a")
@@ -136,8 +175,8 @@ def test_crowded_airspace_equals_comparing_all_pairs(spark, tmp_path):
     write_parquet(tmp_path / "flights.parquet", records)
     flights = Dataset(spark, str(tmp_path)).flights()
     expected = duck(statement("close_aircraft"), str(tmp_path))
-    assert_same_rows(close_aircraft(flights, Search(crowd_spots=10**6, tile_rows=20)), expected)
-    assert_same_rows(close_aircraft(flights, Search(crowd_spots=4, tile_rows=50)), expected)
+    assert_same_rows(close_aircraft(flights, Search(leaf_spots=10**6)), expected)
+    assert_same_rows(close_aircraft(flights, Search(leaf_spots=6)), expected)
 
 
 def test_a_huge_crowd_is_counted_without_forming_its_ten_billion_pairs(spark):
