@@ -1,7 +1,9 @@
 """The command line: one command per job, for a scheduler to call, and the ready-made queries."""
 
 import argparse
+import csv
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
@@ -57,7 +59,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(f"{args.output}/results/{args.name}", mode="overwrite")
     else:
-        result.show(truncate=40)
+        _print(result)
 
 
 def _etl(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +85,7 @@ def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the staged runs. The exit status is 1 if any of them may not be released."""
     failures = _release(spark, args).check().where("n_failures > 0")
-    failures.orderBy("run_passes", RUN).show(truncate=False)
+    _print(failures.orderBy("run_passes", RUN))
     return 0 if failures.where("NOT run_passes").isEmpty() else 1
 
 
@@ -100,8 +102,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _at(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the stored indicators of one UTC hour."""
-    _show(_stored_history(spark, args).at(args.day, args.hour))
+    """Show or save the stored indicators of one UTC hour."""
+    results = _stored_history(spark, args).at(args.day, args.hour)
+    if not args.output:
+        _show(results)
+        return
+    for name, rows in results.items():
+        rows.write.parquet(f"{args.output}/{name}")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,7 +122,9 @@ def _import_legacy(spark: SparkSession, args: argparse.Namespace) -> None:
     archive = _existing(spark, args.archive)
     report = import_legacy_archive(spark, archive, args.raw_zone, args.time_zone)
     checked = with_archived_rows(report, args.raw_zone)
-    checked.where("dated_by = 'guess' OR n_archived != n_rows").show(truncate=False)
+    if args.output:
+        checked.write.parquet(args.output)
+    _print(checked.where("dated_by = 'guess' OR n_archived != n_rows"))
 
 
 def _feed_fields(args: argparse.Namespace) -> StructType:
@@ -149,7 +158,15 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
 def _show(results: Results) -> None:
     for name, rows in results.items():
         print(name)
-        rows.orderBy(*FIGURES[name].report_order()).show(truncate=40)
+        _print(rows.orderBy(*FIGURES[name].report_order()))
+
+
+def _print(rows: DataFrame) -> None:
+    """All rows as tab-separated text, fetched one partition at a time."""
+    output = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    output.writerow(rows.columns)
+    output.writerows(rows.selectExpr(*[f"string(`{n}`)" for n in rows.columns]).toLocalIterator())
+    print()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -188,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     option = command("at", _at, "history")
     option("--day", type=date.fromisoformat, required=True)
     option("--hour", type=int, choices=range(24), metavar="HOUR", required=True)
+    option("--output", help="a new folder for one Parquet table per indicator")
 
     option = command("compact", _compact, "raw-zone", "target")
     option("--first-day", type=date.fromisoformat)
@@ -195,4 +213,5 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("import-legacy", _import_legacy, "archive", "raw-zone")
     option("--time-zone", default="UTC", help="the zone of the machine that wrote the archive")
+    option("--output", help="a new folder for the report on all captures, as Parquet")
     return parser

@@ -1,6 +1,7 @@
 """The jobs as a scheduler calls them: from files, through the command line."""
 
 import json
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -8,12 +9,12 @@ import pytest
 
 from skytally.cli import main
 from skytally.plans.catalog import indicator_schemas
-from skytally.plans.history import RUN
+from skytally.plans.history import RUN, IndicatorHistory
 from skytally.plans.publish import Publisher
 from skytally.schemas import FEED_FIELDS, FLIGHTS, STRING, declare
 from skytally.sources.raw_zone import read_raw_zone
 from skytally.storage.database import Database
-from tests.support import at, flight, rows_of, write_parquet
+from tests.support import at, flight, frame, named, rows_of, write_parquet
 
 
 @pytest.fixture
@@ -82,6 +83,19 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert not spark.read.parquet(f"{tmp_path}/results/flight_legs").isEmpty()
 
 
+def test_all_rows_are_shown_with_the_greatest_figures_first(spark, tmp_path, capsys):
+    history = IndicatorHistory(spark, str(tmp_path / "history"))
+    table = history.tables["top_models_per_airline"]
+    rows = [(at(14), f"airline {n:02}", "model", n // 2) for n in range(30)]
+    table.append(frame(spark, named(" ".join(table.schema.names), *rows), table.schema))
+    command = ["at", f"--history={history.root}", "--day=2024-01-01", "--hour=14"]
+    assert main(command, spark) == 0
+    shown = [int(n) for n in re.findall(r"airline (\d+)", capsys.readouterr().out)]
+    assert shown == [n + tie for n in range(28, -1, -2) for tie in (0, 1)]
+    assert main([*command, f"--output={tmp_path}/saved"], spark) == 0
+    assert spark.read.parquet(f"{tmp_path}/saved/top_models_per_airline").count() == 30
+
+
 def test_a_mistyped_input_is_reported(spark, tmp_path):
     with pytest.raises(SystemExit, match="does not exist"):
         main(["compact", f"--raw-zone={tmp_path}/typo", f"--target={tmp_path}/out"], spark)
