@@ -1,7 +1,7 @@
 """Arrow batches inside tasks: slices of bounded size, flat views of lists, and word hashes."""
 
 import pickle
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -74,14 +74,43 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def packed_by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+def packed_by_shard(
+    shards: np.ndarray, pack: Callable = nested, **columns: np.ndarray
+) -> pa.RecordBatch:
     """One row of lists for each value in sorted ``shards``, far cheaper to shuffle than rows."""
     starts = run_starts(shards)
     offsets = np.append(starts, len(shards))
-    lists = {name: nested(values, offsets) for name, values in columns.items()}
+    lists = {name: pack(values, offsets) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[starts].astype(np.int64), **lists})
 
 
+def to_planes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of 64-bit numbers as binary values: all first bytes, then all second bytes, and so on.
+
+    A shuffle compresses away the high bytes of small or sorted numbers only when they lie together.
+    """
+    content = np.empty(8 * len(values), np.uint8)
+    for plane, places in enumerate(_plane_places(offsets)):
+        content[places] = values.view(np.uint8)[plane::8]
+    buffers = [None, pa.py_buffer(8 * offsets), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def from_planes(packs: pa.ChunkedArray, dtype: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    content, offsets = joined_bytes(packs)
+    planes = [content[places] for places in _plane_places(offsets // 8)]
+    return np.stack(planes, axis=1).view(dtype).ravel(), offsets // 8
+
+
+def _plane_places(offsets: np.ndarray) -> Iterator[np.ndarray]:
+    sizes = np.diff(offsets)
+    places = np.arange(offsets[-1]) + np.repeat(7 * offsets[:-1], sizes)
+    steps = np.repeat(sizes, sizes)
+    for _ in range(8):
+        yield places
+        places += steps
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a permutation of unsigned 64-bit numbers that spreads every bit."""
     values = values ^ (values >> np.uint64(30))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm import bloom
-from skytally.llm.batches import flat, nested, packed_by_shard, run_starts
+from skytally.llm.batches import from_planes, packed_by_shard, run_starts, to_planes
 from skytally.llm.grams import Block, Grams
 from skytally.llm.rows import text_or_empty
 from skytally.llm.suffix_tree import SuffixTree, count_blocks, shard_of
@@ -38,26 +38,27 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
 
     def ask(rows: pa.Table) -> pa.Table:
         wanted = _distinct_hashes(list(_candidates(Block.of(rows["text"]), in_tree.value, depth)))
-        packs = packed_by_shard(shard_of(wanted, n_parts), gram=wanted.view(np.int64))
+        packs = packed_by_shard(shard_of(wanted, n_parts), to_planes, gram=wanted)
         return pa.table(packs).append_column("block", pa.repeat(rows["block"][0], len(packs)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = Block.of(rows["text"]), answers.sort_by("shard")
         levels = list(_candidates(block, in_tree.value, depth))
-        counts, backoffs = flat(answers["count"])[0], flat(answers["backoff"])[0]
+        counts, _ = from_planes(answers["count"])
+        backoffs, _ = from_planes(answers["backoff"], np.float64)
         scores = _scores(block, levels, counts, backoffs, n_outcomes, discount)
         return pa.table({"doc_id": rows["doc_id"], **scores})
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts))
     blocks = texts.withColumn("block", block).groupBy("block")
-    questions = blocks.applyInArrow(ask, "shard long, gram array<long>, block long")
+    questions = blocks.applyInArrow(ask, "shard long, gram binary, block long")
     shards = tree.grams.selectExpr(
         f"(gram >>> 33) * {n_parts} >> 31 AS shard", "gram", "count", "nvl(backoff, 0) AS backoff"
     )
     answers = (
         questions.groupBy("shard")
         .cogroup(shards.groupBy("shard"))
-        .applyInArrow(_answer, "block long, shard long, count array<long>, backoff array<double>")
+        .applyInArrow(_answer, "block long, shard long, count binary, backoff binary")
     )
     columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
@@ -80,10 +81,10 @@ def _distinct_hashes(levels: list[Grams]) -> np.ndarray:
 
 def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
     """The count and backoff of each gram that was asked for, or 0 where the tree has none."""
-    wanted, offsets = flat(questions["gram"])
+    wanted, offsets = from_planes(questions["gram"])
     places = pc.index_in(pa.array(wanted), shard["gram"])
     found = {
-        name: nested(shard[name].combine_chunks().take(places).fill_null(0), offsets)
+        name: to_planes(shard[name].combine_chunks().take(places).fill_null(0).to_numpy(), offsets)
         for name in ("count", "backoff")
     }
     return pa.table({"block": questions["block"], "shard": questions["shard"], **found})

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm import bloom
-from skytally.llm.batches import combine, flat, packed_by_shard, run_starts
+from skytally.llm.batches import combine, flat, from_planes, packed_by_shard, run_starts, to_planes
 from skytally.llm.grams import Block, blocks_of
-from skytally.llm.rows import text_or_empty
+from skytally.llm.rows import stored_compactly, text_or_empty
+from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.parallel import shuffle_partitions
 from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 
@@ -132,14 +133,14 @@ def _word_counts(texts: DataFrame, n_shards: int) -> DataFrame:
         for block in blocks_of((batch["text"] for batch in batches), _BLOCK_TOKENS):
             words, counts = np.unique(block.symbols[1:], return_counts=True)
             shards = shard_of(words, n_shards)
-            yield packed_by_shard(shards, gram=words.view(np.int64), count=counts)
+            yield packed_by_shard(shards, to_planes, gram=words, count=counts)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        words = flat(shard["gram"])[0]
-        firsts, totals = _totals(words, flat(shard["count"])[0])
+        words = from_planes(shard["gram"])[0]
+        firsts, totals = _totals(words, from_planes(shard["count"])[0])
         return pa.table({"gram": words[firsts], "count": totals})
 
-    counted = texts.mapInArrow(count, "shard long, gram array<long>, count array<long>")
+    counted = texts.mapInArrow(count, "shard long, gram binary, count binary")
     return counted.groupBy("shard").applyInArrow(add_up, "gram long, count long")
 
 
@@ -189,9 +190,11 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _with_probabilities(
     counts: DataFrame, contexts: DataFrame, suffixes: DataFrame, discount: float
 ) -> DataFrame:
+    contexts = contexts.selectExpr("gram AS context", "count AS context_count")
+    suffixes = suffixes.selectExpr("gram AS suffix", "probability AS inherited")
     return (
-        counts.join(contexts.selectExpr("gram AS context", "count AS context_count"), "context")
-        .join(suffixes.selectExpr("gram AS suffix", "probability AS inherited"), "suffix")
+        counts.join(broadcast_if_small(contexts), "context")
+        .join(suffixes, "suffix")
         .withColumn("probability", (F.col("count") - discount) / F.col("context_count"))
     )
 
@@ -223,7 +226,8 @@ def _pruned(levels: list[DataFrame], growth: Growth) -> DataFrame:
             parents = grams.where("backoff IS NOT NULL").selectExpr("suffix AS context").distinct()
             parents = parents.withColumn("needed", F.lit(True))
             tested = _tested_contexts(level, growth.min_gain).join(parents, "context", "left")
-            nodes = materialize(tested.where("diverges OR needed").select("context", "backoff"))
+            retained = tested.where("diverges OR needed").select("context", "backoff")
+            nodes = broadcast_if_small(stored_compactly(retained))
             grams = grams.join(nodes.selectExpr("context", "true AS is_used"), "context", "left")
             grams = grams.where(f"is_used OR count >= {growth.min_context_count}")
         tables.append(grams.select("gram", F.lit(length).alias("length"), "count", "backoff"))
