@@ -9,13 +9,30 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Text is worked on in slices of about this size, so memory does not depend on Spark's batch size.
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 _LONG_WORD = 40
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the bytes of a batch, of which a worker holds several copies."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if as_bytes(spark.conf.get(_BATCH_SETTING)) > _BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def text_udf(returns: str | DataType) -> Callable:
+    """``arrow_udf`` for functions of whole texts."""
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(returns)
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code."""
     return spark.sparkContext.broadcast(_Packed(cloudpickle.dumps(model)))
@@ -30,13 +47,17 @@ class _Packed:
 
 
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a batch between rows. A text that is longer than ``max_bytes`` is a slice of its own."""
+    """Cut a batch between rows. A text that is longer than ``max_bytes`` is a slice of its own.
+
+    Afterwards Arrow gives back the memory that it would otherwise keep for the worker's life.
+    """
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         stop = max(int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batches: Iterable[pa.Array], max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -19,7 +19,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import hash_bytes, joined_bytes, nested, offsets_of, share, text_slices
+from skytally.llm.batches import (
+    hash_bytes,
+    joined_bytes,
+    nested,
+    offsets_of,
+    share,
+    text_slices,
+    text_udf,
+)
 from skytally.llm.perfect_hash import PerfectHash
 from skytally.llm.rows import text_or_empty
 
@@ -30,11 +38,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY_BYTES = 64 << 20
 
 # A worker remembers the merges of short pre-tokens, in two generations of at most this many.
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_PIECES = 130_000
 _REMEMBERED_LENGTH = 32
 
 # Text is encoded in slices of this size. Larger ones repeat more of their words.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 3 << 19
 _IDS_PER_DECODE = 1 << 20
 
 _ENDS_OF_WHITE_SPACE = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
@@ -162,7 +170,7 @@ def encode(
     """
     shared = share(rows.sparkSession, tokenizer)
 
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, ENCODED_BYTES):
             yield nested(*shared.value.encode(texts))
@@ -181,7 +189,7 @@ def decode(
     """
     shared = share(rows.sparkSession, tokenizer)
 
-    @F.arrow_udf("binary")
+    @text_udf("binary")
     def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists in batches:
             step = max(len(lists) * _IDS_PER_DECODE // (len(lists.values) + 1), 1)
@@ -198,7 +206,7 @@ def round_trip(rows: DataFrame, tokenizer: Tokenizer, output: str = "round_trip"
     """
     shared = share(rows.sparkSession, tokenizer)
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
+    @text_udf("struct<token_ids: array<int>, decoded: binary>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches, ENCODED_BYTES):
             ids = nested(*shared.value.encode(texts))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import nested, offsets_of, share, text_slices
+from skytally.llm.batches import limit_batches, nested, offsets_of, share, text_slices, text_udf
 from skytally.llm.rows import text_or_empty
 
 _ORDERS = (1, 3, 4)
@@ -46,6 +46,7 @@ def fit_language_model(
     has the ``max_languages`` most frequent labels, which bounds its size. Rows without a label are
     ignored; if there are none, the model knows no language.
     """
+    limit_batches(labelled.sparkSession)
     identity = [name for name in ("doc_id", "text") if name in labelled.columns]
     rows = labelled.select(
         language_code(F.col("lang")).alias("code"),
@@ -78,7 +79,7 @@ def log_likelihoods(spark: SparkSession, text: Column, model: LanguageModel) ->
     """
     shared = share(spark, model)
 
-    @F.arrow_udf("array<double>")
+    @text_udf("array<double>")
     def likelihoods(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             yield _log_likelihoods(texts, shared.value)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skytally.llm.batches import slice_bounds, text_slices
+from skytally.llm.batches import slice_bounds, text_slices, text_udf
 from skytally.llm.rows import document_key, text_or_empty, with_decision
 from skytally.runtime.scratch import keeps_only_result, materialize
 
@@ -55,7 +55,7 @@ def repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame
     A run has a first and a last line, counted from 0 among the lines that are not blank.
     """
 
-    @F.arrow_udf(from_arrow_type(_FINGERPRINTS))
+    @text_udf(from_arrow_type(_FINGERPRINTS))
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             contents = texts.cast(pa.binary()).to_pylist()
@@ -89,7 +89,7 @@ def drop_repeated_lines(
     columns pass through, except one that is called ``output``.
     """
 
-    @F.arrow_udf("struct<text: string, n_lines: long>")
+    @text_udf("struct<text: string, n_lines: long>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("text", pa.string()), ("n_lines", pa.int64())])
         for texts, runs in batches:

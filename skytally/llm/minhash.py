@@ -18,6 +18,7 @@ from skytally.llm.batches import (
     run_starts,
     slice_bounds,
     text_slices,
+    text_udf,
     word_hashes,
 )
 
@@ -60,7 +61,7 @@ def sketch(text: Column, similarity: Similarity) -> Column:
     """
     kind = "struct<n_shingles: long, set_digest: binary, halves: array<long>, parity: array<long>>"
 
-    @F.arrow_udf(kind)
+    @text_udf(kind)
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             yield _sketches(_shingle_sets(texts, similarity.shingle_words), similarity)
@@ -89,7 +90,7 @@ def are_similar(a: Column, b: Column, similarity: Similarity) -> Column:
         shared = len(ours & theirs)
         return 100 * shared >= similarity.percent * (len(ours) + len(theirs) - shared) > 0
 
-    @F.arrow_udf("boolean")
+    @text_udf("boolean")
     def confirmed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for pairs in batches:
             for part in slice_bounds(pairs[0]):

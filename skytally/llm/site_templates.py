@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from skytally.llm.batches import slice_bounds, text_slices
+from skytally.llm.batches import slice_bounds, text_slices, text_udf
 from skytally.llm.html_tree import Page
 from skytally.llm.main_text import main_text, own_text
 from skytally.llm.rows import text_or_empty, with_decision
@@ -51,7 +51,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     a page never empties it. Every row stays with its columns, but for those of the three new names.
     """
 
-    @F.arrow_udf(from_arrow_type(_EXTRACT))
+    @text_udf(from_arrow_type(_EXTRACT))
     def extracted(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             for part in slice_bounds(columns[0]):
@@ -70,7 +70,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
 def recurring_subtrees(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> DataFrame:
     """For each page that has any: its key, and the hashes that are recurring and site-wide."""
 
-    @F.arrow_udf(from_arrow_type(_OUTLINE))
+    @text_udf(from_arrow_type(_OUTLINE))
     def outlined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for htmls in text_slices(batches):
             yield pa.array([_outline(Page(html)) for html in htmls.to_pylist()], _OUTLINE)

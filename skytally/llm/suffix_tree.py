@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm import bloom
-from skytally.llm.batches import combine, flat, from_planes, packed_by_shard, run_starts, to_planes
+from skytally.llm.batches import (
+    combine,
+    flat,
+    from_planes,
+    limit_batches,
+    packed_by_shard,
+    run_starts,
+    to_planes,
+)
 from skytally.llm.grams import Block, blocks_of
 from skytally.llm.rows import stored_compactly, text_or_empty
 from skytally.runtime.broadcast import broadcast_if_small
@@ -86,6 +94,7 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text.
     Without any row the tree is a root that knows no token.
     """
+    limit_batches(docs.sparkSession)
     with shuffles_released(docs.sparkSession):
         grams = _grown(docs.select(text_or_empty().alias("text")), growth)
     totals = grams.selectExpr(

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import joined_bytes, nested, offsets_of, share, slice_bounds
+from skytally.llm.batches import joined_bytes, nested, offsets_of, share, slice_bounds, text_udf
 from skytally.llm.bpe import ENCODED_BYTES, Tokenizer
 from skytally.llm.rows import text_or_empty
 
@@ -47,7 +47,7 @@ def count_tokens(
     shared = share(docs.sparkSession, tokenizer)
     by_line = sections is None
 
-    @F.arrow_udf(f"struct<doc_tokens: long, sections: array<struct<{_SPAN}, {_COUNTS}>>>")
+    @text_udf(f"struct<doc_tokens: long, sections: array<struct<{_SPAN}, {_COUNTS}>>>")
     def attributed(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, given in batches:
             for part in slice_bounds(texts, ENCODED_BYTES):
