@@ -7,7 +7,7 @@ maps over the rows: nothing is shuffled, and only the vocabulary is broadcast.
 """
 
 import base64
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
@@ -28,6 +28,7 @@ from skytally.llm.batches import (
     text_slices,
     text_udf,
 )
+from skytally.llm.memo import Memo
 from skytally.llm.perfect_hash import PerfectHash
 from skytally.llm.rows import text_or_empty
 
@@ -37,12 +38,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The vocabulary is broadcast, so a larger file is refused. Published ones are below 5 MB.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# A worker remembers the merges of short pre-tokens, in two generations of at most this many.
-_REMEMBERED_PIECES = 130_000
-_REMEMBERED_LENGTH = 32
-
 # Text is encoded in slices of this size. Larger ones repeat more of their words.
-ENCODED_BYTES = 3 << 19
+ENCODED_BYTES = 2 << 20
 _IDS_PER_DECODE = 1 << 20
 
 _ENDS_OF_WHITE_SPACE = [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
@@ -63,8 +60,7 @@ class Tokenizer:
         self.perfect_hash = PerfectHash(keys)
         self.id_of_slot = np.empty(len(ranks), np.int32)
         self.id_of_slot[self.perfect_hash.slots(keys)] = list(ranks.values())
-        self._recent: dict[bytes, tuple[int, ...]] = {}
-        self._older: dict[bytes, tuple[int, ...]] = {}
+        self._words, self._pieces = Memo(), Memo()
 
     @classmethod
     def from_file(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -78,7 +74,7 @@ class Tokenizer:
         """The ids of all texts in one array, and the offsets of the texts in it.
 
         The standard pattern never reaches from a word into the space after it. Texts are cut there
-        first, so that it runs once for each distinct word.
+        first, so that it runs only for the words that the worker has not met lately.
         """
         content, offsets = joined_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
@@ -89,8 +85,8 @@ class Tokenizer:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
-        ids = _once_each(self._encode_words, words, np.searchsorted(cuts, offsets))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
+        ids = self._words.apply(self._encode_words, words)
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if the list is null or has an unknown id."""
@@ -130,35 +126,19 @@ class Tokenizer:
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         found = list(map(self.pattern.findall, words.to_numpy(zero_copy_only=False)))
         pieces = pa.array(list(chain.from_iterable(found)), pa.binary())
-        return _once_each(self._encode_pieces, pieces, offsets_of(list(map(len, found))))
+        ids = self._pieces.apply(self._encode_pieces, pieces)
+        return nested(ids.flatten(), ids.offsets.to_numpy()[offsets_of(list(map(len, found)))])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         contents = pieces.to_numpy(zero_copy_only=False)
         guesses = self.id_of_slot[self.perfect_hash.slots(hash_bytes(contents))]
         is_token = pc.equal(self.tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
         ids = [
-            (guess,) if hit else self._merge_once(piece)
+            (guess,) if hit else self.merge(piece)
             for piece, guess, hit in zip(contents, guesses.tolist(), is_token.tolist())
         ]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def _merge_once(self, piece: bytes) -> tuple[int, ...]:
-        ids = self._recent.get(piece)
-        if ids is None:
-            ids = self._older.get(piece) or self.merge(piece)
-            if len(self._recent) >= _REMEMBERED_PIECES:
-                self._older, self._recent = self._recent, {}
-            if len(piece) <= _REMEMBERED_LENGTH:
-                self._recent[piece] = ids
-        return ids
-
-
-def _once_each(encode: Callable, parts: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """Encode each distinct part once, and join the ids of the parts between the offsets."""
-    coded = parts.dictionary_encode()
-    ids = encode(coded.dictionary).take(coded.indices)
-    return nested(ids.flatten(), ids.offsets.to_numpy()[offsets])
-
 
 def encode(
     rows: DataFrame, tokenizer: Tokenizer, text: str = "text", output: str = "token_ids"

@@ -1,6 +1,7 @@
 import pyarrow as pa
 from hypothesis import given, settings, strategies
 
+from skytally.llm import memo
 from skytally.llm.batches import slice_bounds, word_hashes
 
 PIECES = strategies.sampled_from([*"aAéÉ\x00\x08\t\r\x0e\x1c \xa0", "abcdefg", "x" * 33])
@@ -19,3 +20,17 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 def test_a_long_text_is_a_slice_of_its_own():
     texts = pa.array(["ab", None, "cd", "too long", "e"])
     assert list(slice_bounds(texts, 4)) == [slice(0, 3), slice(3, 4), slice(4, 5)]
+
+
+def test_a_memo_forgets_the_keys_that_were_used_longest_ago(monkeypatch):
+    monkeypatch.setattr(memo, "_MOST_ENTRIES", 2)
+    remembered, computed = memo.Memo(), []
+
+    def upper(keys):
+        computed.extend(keys.to_pylist())
+        return pa.array([key.upper() for key in keys.to_pylist()], pa.string())
+
+    for keys in ["aba", "cb", "", "abc"]:
+        results = remembered.apply(upper, pa.array(list(keys), pa.string()))
+        assert results.to_pylist() == list(keys.upper())
+    assert computed == list("abca")
