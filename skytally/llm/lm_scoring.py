@@ -3,10 +3,13 @@
 Joining every token to the tree would shuffle many times the corpus. Instead the texts are dealt
 into blocks. Each block asks the tree's shards once for each of its distinct words, and for those
 sequences that a Bloom filter of the tree lets through. The answers come back in the order of the
-questions, so they need no keys, and the block is then scored in memory.
+questions, so they need no keys, and the block is then scored in memory. What nearly every block
+would ask, the *head* of the tree, is broadcast instead.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm import bloom
-from skytally.llm.batches import from_planes, packed_by_shard, run_starts, to_planes
+from skytally.llm.batches import from_planes, packed_by_shard, run_starts, share, to_planes
 from skytally.llm.grams import Block, Grams
 from skytally.llm.rows import text_or_empty
 from skytally.llm.suffix_tree import SuffixTree, count_blocks, shard_of
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
 
+# The most rows in the head, at 24 bytes each. The number affects speed, never a score.
+HEAD_ROWS = 1_000_000
 
-def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
+
+class _Entries(NamedTuple):
+    """Rows of the tree in memory, sorted by hash."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+    backoffs: np.ndarray
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes it has, and where those are."""
+        places = np.searchsorted(self.grams, wanted)
+        has = places < np.searchsorted(self.grams, wanted, "right")
+        return has, places[has]
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -> DataFrame:
     """For every row: doc_id, n_tokens, n_known, base_score, score and mean_context.
 
     ``score`` is the log10 probability of the whole text, each token being predicted by the longest
@@ -34,19 +54,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     n_parts = max(count_blocks(texts), tree.grams.count() >> 21)
     in_tree = bloom.filter_of(tree.grams.where("length > 1").select("gram"))
+    head = share(docs.sparkSession, _head(tree.grams, head_rows))
     depth, discount, n_outcomes = tree.depth, tree.discount, tree.n_tokens + tree.n_distinct + 1
 
     def ask(rows: pa.Table) -> pa.Table:
         wanted = _distinct_hashes(list(_candidates(Block.of(rows["text"]), in_tree.value, depth)))
+        wanted = wanted[~head.value.find(wanted)[0]]
         packs = packed_by_shard(shard_of(wanted, n_parts), to_planes, gram=wanted)
         return pa.table(packs).append_column("block", pa.repeat(rows["block"][0], len(packs)))
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block, answers = Block.of(rows["text"]), answers.sort_by("shard")
         levels = list(_candidates(block, in_tree.value, depth))
-        counts, _ = from_planes(answers["count"])
-        backoffs, _ = from_planes(answers["backoff"], np.float64)
-        scores = _scores(block, levels, counts, backoffs, n_outcomes, discount)
+        wanted = _distinct_hashes(levels)
+        in_head, places = head.value.find(wanted)
+        counts, backoffs = np.empty(len(wanted), np.int64), np.empty(len(wanted))
+        counts[in_head], backoffs[in_head] = head.value.counts[places], head.value.backoffs[places]
+        counts[~in_head], _ = from_planes(answers["count"])
+        backoffs[~in_head], _ = from_planes(answers["backoff"], np.float64)
+        scores = _scores(block, levels, _Entries(wanted, counts, backoffs), n_outcomes, discount)
         return pa.table({"doc_id": rows["doc_id"], **scores})
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts))
@@ -64,6 +90,19 @@ def score_texts(docs: DataFrame, tree: SuffixTree) -> DataFrame:
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
 
 
+def _head(grams: DataFrame, most_rows: int) -> _Entries:
+    """Take whole bands of counts, of which there are a few hundred at most, while they fit."""
+    band = F.floor(8 * F.log2("count"))
+    sizes = sorted(grams.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    fitting = [number for (number, _), total in zip(sizes, totals) if total <= most_rows]
+    chosen = grams.where(band >= min(fitting) if fitting else F.lit(False))
+    columns = chosen.selectExpr("gram", "count", "nvl(backoff, 0)").toArrow().columns
+    hashes, counts, backoffs = [column.to_numpy() for column in columns]
+    order = np.argsort(hashes.view(np.uint64))
+    return _Entries(hashes.view(np.uint64)[order], counts[order], backoffs[order])
+
+
 def _candidates(block: Block, in_tree: bloom.BloomFilter, depth: int) -> Iterator[Grams]:
     """All words of a block, then for each greater length the sequences that the tree may have."""
     grams = block.unigrams()
@@ -91,16 +130,12 @@ def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def _scores(
-    block: Block,
-    levels: list[Grams],
-    counts: np.ndarray,
-    backoffs: np.ndarray,
-    n_outcomes: int,
-    discount: float,
+    block: Block, levels: list[Grams], entries: _Entries, n_outcomes: int, discount: float
 ) -> dict[str, np.ndarray]:
     """Start every token at the root, and let each deeper node of its history revise the guess."""
+    _, counts, backoffs = entries
     hashes = [grams.hashes for grams in levels]
-    places = pc.index_in(np.concatenate(hashes), pa.array(_distinct_hashes(levels))).to_numpy()
+    places = pc.index_in(np.concatenate(hashes), pa.array(entries.grams)).to_numpy()
     answer_of = np.split(places, np.cumsum([len(part) for part in hashes[:-1]], dtype=int))
     word_counts = counts[answer_of[0]]
     probability = (word_counts + 1) / n_outcomes

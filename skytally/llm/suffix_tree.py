@@ -5,7 +5,7 @@ further back, and is retained only if its next tokens diverge from its parent's
 than chance explains, or if one of its own children does. A node gives discounted frequencies to the
 tokens that often follow it, and shares the rest among all others as its parent would.
 
-The tree is a table that grows with the corpus and is never collected or broadcast. It is grown one
+The tree is a table that grows with the corpus and is never held by one machine. It is grown one
 depth for each pass over the texts. Tasks count their own sequences first, so that a frequent word
 costs one entry for each block, and skip those that Bloom filters of the last depth prove too rare.
 Sequences are identified by 64-bit hashes.
@@ -39,7 +39,7 @@ from skytally.runtime.parallel import shuffle_partitions
 from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 
 # The text that a task holds in memory at once, and the number of tokens that this makes.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 9 << 20
 _BLOCK_TOKENS = BLOCK_BYTES // 6
 
 

@@ -76,8 +76,10 @@ def test_scores_equal_those_of_a_tree_in_memory(spark):
     for node in expected.nodes:
         outcomes = [*expected.following[()], "unknown"]
         assert sum(expected.probability(node, token) for token in outcomes) == pytest.approx(1)
-    found = [row[1:] for row in rows_of(score_texts(docs, tree), "doc_id", "score", "mean_context")]
-    assert found == [pytest.approx(expected.score(text)) for text in [*texts, "never seen b c"]]
+    scores = [pytest.approx(expected.score(text)) for text in [*texts, "never seen b c"]]
+    for head_rows in (0, 40, 10**6):
+        found = rows_of(score_texts(docs, tree, head_rows), "doc_id", "score", "mean_context")
+        assert [row[1:] for row in found] == scores
 
 
 def test_odd_rows(spark):
