@@ -24,6 +24,7 @@ from skytally.llm.batches import (
 
 _PARITY_WORDS = 32
 _PARITY_BITS = 64 * _PARITY_WORDS
+_FOLDED = 8
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,23 @@ def similarity_bound(a: Column, b: Column) -> Column:
     """
     differences = F.zip_with(a.parity, b.parity, lambda ours, theirs: ours.bitwiseXOR(theirs))
     flipped = F.aggregate(differences, F.lit(0), lambda total, word: total + F.bit_count(word))
+    return _bound(a, b, flipped)
+
+
+def outline() -> Column:
+    """What the bounds need of a sketch: n_shingles, parity, and that folded to a few words."""
+    words = [f"parity[{n}]" for n in range(_PARITY_WORDS)]
+    folded = [f"nvl({' ^ '.join(words[n::_FOLDED])}, 0) AS word_{n}" for n in range(_FOLDED)]
+    return F.expr(f"struct(n_shingles, parity, {', '.join(folded)})")
+
+
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether ``similarity_bound`` reaches ``percent``. The folded words settle most pairs."""
+    flipped = sum(F.bit_count(a[f"word_{n}"].bitwiseXOR(b[f"word_{n}"])) for n in range(_FOLDED))
+    return (_bound(a, b, flipped) >= percent) & (similarity_bound(a, b) >= percent)
+
+
+def _bound(a: Column, b: Column, flipped: Column) -> Column:
     unshared = F.greatest(flipped, F.abs(a.n_shingles - b.n_shingles))
     both = a.n_shingles + b.n_shingles
     return 200 * both / (both + unshared) - 100

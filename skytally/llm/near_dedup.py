@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.components import merge_linked
-from skytally.llm.minhash import Similarity, are_similar, similarity_bound, sketch
+from skytally.llm.minhash import (
+    Similarity,
+    are_similar,
+    may_be_similar,
+    outline,
+    similarity_bound,
+    sketch,
+)
 from skytally.llm.rows import document_key, stored_compactly, text_or_empty, with_decision
 from skytally.operators.joins import tiled_join
 from skytally.runtime.broadcast import broadcast_if_small
@@ -74,8 +81,7 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
     """(node, component) for every node that shares a bucket with another."""
     members = stored_compactly(_bucket_members(nodes))
     candidates = nodes.join(members.select("node").distinct(), "node")
-    outline = F.struct("n_shingles", "parity").alias("sketch")
-    candidates = stored_compactly(candidates.select("node", "doc", outline))
+    candidates = stored_compactly(candidates.select("node", "doc", outline().alias("sketch")))
     texts = docs.select(document_key().alias("doc"), text_or_empty().alias("text"))
     texts = texts.join(broadcast_if_small(candidates.select("doc", "node")), "doc")
     texts = stored_compactly(texts.select("node", "text").distinct())
@@ -145,7 +151,7 @@ def _with_all_members(members: DataFrame, sketches: DataFrame, percent: int) ->
     left = rows.where("outside").drop("outside").toDF("bucket", "a", "sketch_a")
     right = rows.toDF("bucket", "b", "sketch_b", "outside")
     is_open = F.expr("a.component != b.component AND (NOT outside OR a.node < b.node)")
-    is_plausible = similarity_bound(F.col("sketch_a"), F.col("sketch_b")) >= percent
+    is_plausible = may_be_similar(F.col("sketch_a"), F.col("sketch_b"), percent)
     pairs = tiled_join(left, right, ["bucket"]).where(is_open & is_plausible)
     return pairs.select("a", "b").distinct()
 
