@@ -124,7 +124,7 @@ def _searchers(levels: list[Level], search: Search) -> DataFrame:
         spots = spots.join(closest, _LEADER, "left")
         spots = spots.withColumn("bound", F.least("bound", "closest"))
         # Searchers are small in bytes but large in work, so they are dealt out by hand.
-        spots = materialize(spots.repartition(shuffle_partitions(spots.sparkSession), *_LEADER))
+        spots = materialize(spots.repartition(shuffle_partitions(spots.sparkSession)))
     squared_bound = F.pow(F.col("bound") + _SLACK, 2).alias("squared_bound")
     return spots.select("leader", *_SPOT, *AXES, squared_bound)
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from skytally.analytics import airspace
 from skytally.analytics.airspace import Search, close_aircraft
 from skytally.cli import ready_made_queries
 from skytally.operators import joins, queries
@@ -179,6 +180,29 @@ def test_crowded_airspace_equals_comparing_all_pairs(spark, tmp_path):
     assert_same_rows(close_aircraft(flights, Search(leaf_spots=6)), expected)
 
 
+def test_dense_traffic_is_searched_in_many_tasks_and_mostly_counted_by_cells(spark, monkeypatch):
+    compared, level_pairs = [], airspace._level_pairs
+
+    def counting(*args):
+        pairs = level_pairs(*args)
+        compared.extend(n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(airspace, "_level_pairs", counting)
+    flights = spark.range(4000).selectExpr(
+        "string(id) AS id",
+        "id AS record_id",
+        "timestamp_seconds(0) AS snapshot_ts",
+        "0L AS on_ground",
+        "30000L AS altitude",
+        "pmod(hash(id, 1), 2700) * 1e-4 AS latitude",
+        "pmod(hash(id, 2), 2700) * 1e-4 AS longitude",
+    )
+    n_close = close_aircraft(flights).agg(F.sum("n_close")).first()[0]
+    assert sum(compared) < n_close
+    assert max(compared) < 3 * sum(compared) / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_huge_crowd_is_counted_without_forming_its_ten_billion_pairs(spark):
     flights = spark.range(100_000).selectExpr(
         "string(id) AS id",
