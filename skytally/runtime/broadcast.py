@@ -32,7 +32,7 @@ def _size(rows: DataFrame) -> int:
     versions = tuple(files.version(rows.sparkSession, name) for name in sorted(rows.inputFiles()))
     if not versions:
         return _bytes_in_memory(rows)
-    identity = (rows.semanticHash(), rows.schema.simpleString(), versions)
+    identity = (rows.semanticHash(), tuple(kind for _, kind in rows.dtypes), versions)
     size = _sizes.get(identity)
     if size is None:
         if len(_sizes) >= _REMEMBERED_SIZES:
