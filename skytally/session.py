@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +16,7 @@ SETTINGS = {
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A day has about 48 snapshot folders, too few to be worth a job that lists them.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    LISTING_THRESHOLD: "64",
     # Iterative jobs run the same stages again and again, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line of every expression makes plans much slower to build.

@@ -20,6 +20,7 @@ from skytally.runtime import files
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.parallel import shuffle_partitions
 from skytally.schemas import BINARY, DATE, DOUBLE, FLOAT, conform
+from skytally.session import LISTING_THRESHOLD, SETTINGS
 
 DAY_FOLDER = "tech_day"
 
@@ -255,6 +256,9 @@ class RunTable(DailyTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, time_column: str):
         super().__init__(spark, path, schema, time_column)
         self._folder_keys[_RUN_FOLDER] = format_utc(time_column, "'T'HHmmss.SSSSSS")
+        # With Spark's default, every read would start a job for each day just to list its runs.
+        if int(spark.conf.get(LISTING_THRESHOLD)) < int(SETTINGS[LISTING_THRESHOLD]):
+            spark.conf.set(LISTING_THRESHOLD, SETTINGS[LISTING_THRESHOLD])
 
     def read(
         self, days: Collection[date] | None = None, keys: DataFrame | None = None
