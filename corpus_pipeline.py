@@ -29,10 +29,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeated runs of three lines or fifty words, and drop documents that this empties.
+    """Cut out later copies of frequent lines, and of runs of two lines or fifty words.
 
-    ``n_chars`` follows the texts that change. Null and empty texts stay as they are, and rows with
-    the same doc_id and text all get the same result.
+    Documents that this empties are dropped, and ``n_chars`` follows the texts that change. Null and
+    empty texts stay as they are, and rows with the same doc_id and text all get the same result.
     """
     removed = unused_name(docs, "n_lines_removed")
     is_cut = F.col(removed) > 0

@@ -7,6 +7,9 @@ earliest position, never to all of them, and the match is extended line by line
 Where the earliest position has other neighbours, a second join finds the earliest one that has the
 same. Overlapping matches chain into runs of any length.
 
+Boilerplate is often one short line between lines that differ, so all lines are also counted over
+the whole corpus, and one that proves frequent is a window by itself.
+
 The result is exact: a line goes if and only if it lies in a window that also begins at an earlier
 place, in a document with a smaller doc_id (null ids last) or further up in the same one. Lines are
 compared without outer white space, and blank lines are passed over.
@@ -23,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from skytally.llm.batches import slice_bounds, text_slices, text_udf
 from skytally.llm.rows import document_key, text_or_empty, with_decision
+from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.scratch import keeps_only_result, materialize
 
 _HASHES = pa.list_(pa.int64())
@@ -38,14 +42,21 @@ _FINGERPRINTS = pa.list_(
         ]
     )
 )
+_LINES = pa.list_(pa.struct([("hash", pa.int64()), ("n_words", pa.int32())]))
+_DIGEST = pa.struct([("fingerprints", _FINGERPRINTS), ("lines", _LINES)])
 
 
 @dataclass(frozen=True)
 class RunLength:
-    """How long a repeated run must be to be deleted: either of the two is enough."""
+    """A repeated run is deleted if it has ``min_lines`` lines or ``min_words`` words.
+
+    So is a frequent line: one with at least ``min_copies`` copies in the corpus, which together
+    have ``min_words`` words. The shortest lines thus need more copies, as they recur by chance.
+    """
 
-    min_lines: int = 3
+    min_lines: int = 2
     min_words: int = 50
+    min_copies: int = 5
 
 
 @keeps_only_result
@@ -55,27 +66,29 @@ def repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> DataFrame
     A run has a first and a last line, counted from 0 among the lines that are not blank.
     """
 
-    @text_udf(from_arrow_type(_FINGERPRINTS))
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @text_udf(from_arrow_type(_DIGEST))
+    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             contents = texts.cast(pa.binary()).to_pylist()
-            yield pa.array([winnow(content, length) for content in contents], _FINGERPRINTS)
+            rows = [(winnow(content, length), _lines(content, length)) for content in contents]
+            yield pa.array(rows, _DIGEST)
 
-    winnowed = docs.select(document_key().alias("doc"), fingerprints(text_or_empty()).alias("all"))
-    positions = winnowed.select("doc", F.inline_outer("all")).where("line IS NOT NULL")
-    matches = materialize(_extended_matches(positions))
+    digests = docs.select(document_key().alias("doc"), digest(text_or_empty()).alias("digest"))
+    digests = materialize(digests.select("doc", "digest.*"))
+    matches = materialize(_extended_matches(digests.select("doc", F.inline("fingerprints"))))
 
     def is_matched(window: Column) -> Column:
         return (window.up <= F.col("up")) & (window.down <= F.col("down"))
 
     unmatched = matches.withColumn("open", F.explode(F.filter("windows", lambda w: ~is_matched(w))))
     window = "fingerprint, open, slice(above, 1, open.up), slice(below, 1, open.down)"
-    second_matches = _extended_matches(
+    second_positions = materialize(
         unmatched.selectExpr("doc", "line", f"xxhash64({window}) AS fingerprint", "above", "below")
     )
     run = ["doc", "struct(line - up AS first, line + down AS last) AS run"]
     runs = matches.where(F.exists("windows", is_matched)).selectExpr(*run)
-    runs = runs.union(second_matches.selectExpr(*run))
+    runs = runs.union(_extended_matches(second_positions).selectExpr(*run))
+    runs = runs.union(_frequent_lines(digests, length).selectExpr(*run))
     return runs.groupBy("doc").agg(F.sort_array(F.collect_set("run")).alias("runs"))
 
 
@@ -108,9 +121,8 @@ def drop_repeated_lines(
 
 def winnow(content: bytes, length: RunLength) -> list[tuple]:
     """The fingerprints of a text, each with the hashes around it and the windows that chose it."""
-    lines = list(filter(None, map(bytes.strip, content.split(b"\n"))))
-    hashes = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines]
-    words = [len(line.split(None, length.min_words)) for line in lines]
+    lines = _lines(content, length)
+    hashes, words = [line[0] for line in lines], [line[1] for line in lines]
     reach = length.min_lines - 1
 
     chosen: dict[int, list[tuple[int, int]]] = {}
@@ -127,9 +139,33 @@ def winnow(content: bytes, length: RunLength) -> list[tuple]:
     ]
 
 
+def _lines(content: bytes, length: RunLength) -> list[tuple[int, int]]:
+    """The hash of each line that is not blank, and its words, counted until they are enough."""
+    return [
+        (xxhash.xxh3_64_intdigest(line) - 2**63, len(line.split(None, length.min_words)))
+        for line in filter(None, map(bytes.strip, content.split(b"\n")))
+    ]
+
+
+def _frequent_lines(digests: DataFrame, length: RunLength) -> DataFrame:
+    """Each later position of a frequent line, as a match that reaches neither up nor down."""
+    lines = digests.selectExpr("doc", "posexplode(lines) AS (line, entry)")
+    lines = lines.select("doc", "line", "entry.*")
+    is_frequent = (F.count("*") >= length.min_copies) & (F.sum("n_words") >= length.min_words)
+
+    def frequent(positions: DataFrame, *summary: Column) -> DataFrame:
+        counted = positions.groupBy("hash").agg(is_frequent.alias("is_frequent"), *summary)
+        return broadcast_if_small(materialize(counted.where("is_frequent").drop("is_frequent")))
+
+    # Repeated rows are one document, so the few lines that pass are counted again without them.
+    candidates = materialize(lines.join(frequent(lines), "hash").distinct())
+    place = F.struct("doc", "line")
+    copies = candidates.join(frequent(candidates, F.min(place).alias("earliest")), "hash")
+    return copies.where(place > F.col("earliest")).selectExpr("doc", "line", "0 AS up", "0 AS down")
+
+
 def _extended_matches(positions: DataFrame) -> DataFrame:
     """Each later position of a fingerprint, with how far ``up`` and ``down`` the first agrees."""
-    positions = materialize(positions)
     place = F.struct("doc", "line", "above", "below")
     summary = F.min(place).alias("earliest"), F.count("*").alias("n")
     shared = materialize(positions.groupBy("fingerprint").agg(*summary).where("n > 1").drop("n"))

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -11,19 +13,24 @@ from tests.support import rows_of
 def remembering_every_run(rows, length=RunLength()):
     """Read the documents in order, which have no blank lines, and drop what was seen before."""
     seen = set()
+    copies = Counter((line.strip(),) for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
         for first in range(len(lines)):
             for stop in range(first + 1, min(first + 2 * length.min_lines, len(lines)) + 1):
                 run = tuple(line.strip() for line in lines[first:stop])
-                if len(run) >= length.min_lines or len(" ".join(run).split()) >= length.min_words:
+                n_words, n = len(" ".join(run).split()), copies[run]
+                is_frequent = n >= length.min_copies and n * n_words >= length.min_words
+                if len(run) >= length.min_lines or n_words >= length.min_words or is_frequent:
                     gone.update(range(first, stop) if run in seen else ())
                     seen.add(run)
         yield doc_id, "\n".join(line for n, line in enumerate(lines) if n not in gone), len(gone)
 
 
+@pytest.mark.parametrize("min_copies", [225, 10**6], ids=["some frequent", "none frequent"])
 @pytest.mark.parametrize("length", [RunLength(1, 9), RunLength(3, 6), RunLength(5, 100)])
-def test_crowded_lines_equal_remembering_every_run(spark, length):
+def test_crowded_lines_equal_remembering_every_run(spark, length, min_copies):
+    length = replace(length, min_copies=min_copies)
     chance = random.Random(2)
     lines = [prose(n, 1 + n % 4) for n in range(7)]
     rows = [(n, "\n".join(chance.choices(lines, k=chance.randint(1, 25)))) for n in range(120)]
@@ -37,6 +44,30 @@ def test_the_query_equals_remembering_every_run(spark, sample_dir):
     assert found == list(remembering_every_run(docs))
 
 
+def test_a_short_run_of_two_lines_goes_at_its_second_copy(spark):
+    rows = [(1, "one\nread more\nshare"), (2, "two\nread more\nshare\nend"), (3, "three\nshare")]
+    found = rows_of(drop_repeated_lines(documents(spark, rows)))
+    assert found == [(*rows[0], 0), (2, "two\nend", 2), (*rows[2], 0)]
+
+
+def test_a_frequent_line_keeps_its_first_copy_and_chance_repeats_stay(spark):
+    cases = [(10, 5, True), (20, 4, False), (1, 50, True), (1, 49, False)]
+    rows, expected = [], []
+    for n_words, n_copies, goes in cases:
+        line = prose((n_words, n_copies), n_words)
+        for copy in range(n_copies):
+            n = len(rows)
+            rows.append((n, f"above {n}\n{line}\nbelow {n}"))
+            expected.append((n, f"above {n}\nbelow {n}", 1) if goes and copy else (*rows[n], 0))
+    assert rows_of(drop_repeated_lines(documents(spark, rows).repartition(7))) == expected
+
+
+def test_repeated_rows_do_not_make_a_line_frequent(spark):
+    line = prose("line", 20)
+    rows = [(1, f"one\n{line}")] * 9 + [(2, f"two\n{line}")]
+    assert rows_of(drop_repeated_lines(documents(spark, rows))) == [(*row, 0) for row in rows]
+
+
 def test_winnowing_keeps_about_two_lines_in_each_window_and_one():
     content = "\n".join(words("lines", 5000)).encode()
     assert len(winnow(content, RunLength(min_lines=9))) == pytest.approx(1000, rel=0.1)
@@ -53,8 +84,9 @@ def test_odd_rows(spark):
         (4, None, None, 0),
         (5, "", "", 0),
         (6, "\n \n\n\n\n", "\n \n\n\n\n", 0),
-        (7, "a\nb\nother", "a\nb\nother", 0),
+        (7, "a\nb\nother", "other", 2),
         (8, f"{long}\n{long}", long, 20_000),
+        (9, "a\nanother", "a\nanother", 0),
     ]
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     result = drop_repeated_lines(docs)
