@@ -3,12 +3,12 @@
 The root predicts a token from no context, by add-one smoothed counts. Each child looks one word
 further back, and is retained only if its next tokens diverge from its parent's prediction by more
 than chance explains, or if one of its own children does. A node gives discounted frequencies to the
-tokens that often follow it, and shares the rest among all others as its parent would.
+tokens that follow it, and shares the rest among all others as its parent would.
 
 The tree is a table that grows with the corpus and is never held by one machine. It is grown one
 depth for each pass over the texts. Tasks count their own sequences first, so that a frequent word
-costs one entry for each block, and skip those that Bloom filters of the last depth prove too rare.
-Sequences are identified by 64-bit hashes.
+costs one entry for each block. If a caller asks for least counts, they skip the sequences that
+Bloom filters of the last depth prove too rare. Sequences are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -53,18 +53,20 @@ class Growth:
     ``min_gain``: the divergence test. A context's count times its Kullback-Leibler divergence from
     its parent must exceed this many nats for each probability that it adds; chance gives about 0.5.
     ``discount``: what is taken from each count for the tokens that were not seen, between 0 and 1.
+
+    By default every context is tested with all its next tokens, so only the divergence test prunes.
     """
 
     max_depth: int = 3
-    min_context_count: int = 50
-    min_count: int = 8
+    min_context_count: int = 1
+    min_count: int = 1
     min_gain: float = 2.0
     discount: float = 0.75
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``grams`` has a row for each word, frequent context, and (context, next token) of a node.
+    """``grams`` has a row for each word, prefix of a node, and (context, next token) of a node.
 
     Its columns are gram (the hash), length, count and backoff. The last is set where the gram is a
     node's context: the weight of the parent's prediction for the tokens that have no row.
@@ -226,18 +228,24 @@ def _tested_contexts(level: DataFrame, min_gain: float) -> DataFrame:
 
 def _pruned(levels: list[DataFrame], growth: Growth) -> DataFrame:
     """From the leaves to the root, keep the contexts that diverge and the parents of those kept."""
-    nodes = levels[0].selectExpr("gram AS context", "0D AS backoff").limit(0)
+    prefixes = levels[0].selectExpr("gram", "0D AS backoff", "true AS is_prefix").limit(0)
     tables = []
     for length in range(len(levels), 0, -1):
         level = levels[length - 1]
-        grams = level.join(nodes.withColumnRenamed("context", "gram"), "gram", "left")
+        grams = level.join(prefixes, "gram", "left")
         if length > 1:
             parents = grams.where("backoff IS NOT NULL").selectExpr("suffix AS context").distinct()
             parents = parents.withColumn("needed", F.lit(True))
             tested = _tested_contexts(level, growth.min_gain).join(parents, "context", "left")
             retained = tested.where("diverges OR needed").select("context", "backoff")
-            nodes = broadcast_if_small(stored_compactly(retained))
-            grams = grams.join(nodes.selectExpr("context", "true AS is_used"), "context", "left")
-            grams = grams.where(f"is_used OR count >= {growth.min_context_count}")
+            nodes = stored_compactly(retained)
+            # Scoring reaches a node word by word, so all that it begins with needs a row too.
+            starts = grams.where("is_prefix").selectExpr("context", "double(NULL) AS backoff")
+            prefixes = nodes.union(starts).groupBy(F.col("context").alias("gram"))
+            prefixes = prefixes.agg(F.max("backoff").alias("backoff"))
+            prefixes = broadcast_if_small(stored_compactly(prefixes))
+            prefixes = prefixes.withColumn("is_prefix", F.lit(True))
+            used = broadcast_if_small(nodes.selectExpr("context", "true AS is_used"))
+            grams = grams.join(used, "context", "left").where("is_used OR is_prefix")
         tables.append(grams.select("gram", F.lit(length).alias("length"), "count", "backoff"))
     return reduce(DataFrame.union, tables)

@@ -25,7 +25,8 @@ def steps(text):
 
 
 class TreeInMemory:
-    def __init__(self, texts):
+    def __init__(self, texts, growth=GROWTH):
+        self.growth = growth
         self.following = defaultdict(Counter)
         for contexts, token in (step for text in texts for step in steps(text)):
             for context in contexts:
@@ -35,8 +36,8 @@ class TreeInMemory:
 
     def own(self, context):
         counts = self.following[context]
-        frequent = [token for token in counts if counts[token] >= GROWTH.min_count]
-        return {token: (counts[token] - GROWTH.discount) / counts.total() for token in frequent}
+        frequent = [token for token in counts if counts[token] >= self.growth.min_count]
+        return {word: (counts[word] - self.growth.discount) / counts.total() for word in frequent}
 
     def probability(self, context, token):
         if not context:
@@ -49,11 +50,11 @@ class TreeInMemory:
 
     def diverges(self, context):
         total, own = self.following[context].total(), self.own(context)
-        if not context or total < GROWTH.min_context_count:
+        if not context or total < self.growth.min_context_count:
             return False
         cells = [(share, self.probability(context[1:], token)) for token, share in own.items()]
         cells.append((1 - sum(p for p, _ in cells), 1 - sum(q for _, q in cells)))
-        return total * sum(p * log(p / q) for p, q in cells) > GROWTH.min_gain * len(own)
+        return total * sum(p * log(p / q) for p, q in cells) > self.growth.min_gain * len(own)
 
     def score(self, text):
         states = [([c for c in contexts if c in self.nodes][-1], t) for contexts, t in steps(text)]
@@ -82,6 +83,21 @@ def test_scores_equal_those_of_a_tree_in_memory(spark):
         assert [row[1:] for row in found] == scores
 
 
+def test_by_default_only_the_divergence_test_prunes(spark):
+    chance = random.Random(5)
+    texts = [" ".join(chance.choices("abcdefgh", k=400)) for _ in range(200)]
+    texts += ["a seldom seen b"] * 3 + ["c only once d"] + ["e f g h"] * 30
+    docs = documents(spark, list(enumerate(texts)))
+    tree = grow_suffix_tree(docs)
+    expected = TreeInMemory(texts, Growth(min_context_count=1, min_count=1))
+
+    assert {("seldom",), ("only",)} <= expected.nodes
+    assert tree.grams.where("backoff IS NOT NULL").count() == len(expected.nodes) - 1
+    assert tree.grams.count() < 8**4 / 4
+    found = rows_of(score_texts(docs.where("doc_id >= 195"), tree), "doc_id", "score")
+    assert [row[1] for row in found] == pytest.approx([expected.score(t)[0] for t in texts[195:]])
+
+
 def test_odd_rows(spark):
     rows = [(None, "A\xa0b"), (1, None), (2, " \n"), (3, "É é"), (3, "É é"), (4, "x " * 600_000)]
     docs = with_clashing_columns(documents(spark, rows))
