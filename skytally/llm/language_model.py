@@ -37,13 +37,11 @@ def language_code(tag: Column) -> Column:
     return F.when(~code.isin("", "und"), code)
 
 
-def fit_language_model(
-    labelled: DataFrame, docs_per_language: int = 2000, max_languages: int = 200
-) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, docs_per_language: int = 2000) -> LanguageModel:
     """Learn from (text, lang), on a sample of about ``docs_per_language`` rows of each language.
 
     The sample is chosen by a hash of the row, so it does not depend on the partitioning. The model
-    has the ``max_languages`` most frequent labels, which bounds its size. Rows without a label are
+    has every label, however rare, and its size grows with their number. Rows without a label are
     ignored; if there are none, the model knows no language.
     """
     limit_batches(labelled.sparkSession)
@@ -53,7 +51,7 @@ def fit_language_model(
         text_or_empty().alias("text"),
         F.xxhash64(*identity).alias("lottery"),
     ).where("code IS NOT NULL")
-    sizes = dict(rows.groupBy("code").count().orderBy(F.desc("count"), "code").take(max_languages))
+    sizes = dict(rows.groupBy("code").count().collect())
     languages = sorted(sizes)
     counts = np.zeros((len(_ORDERS), len(languages), 1 << _BUCKET_BITS))
     if languages:
@@ -65,10 +63,12 @@ def fit_language_model(
         counts[tuple(column.to_numpy() for column in place)] = n.to_numpy()
 
     # Every language gives an unseen n-gram the same probability, however much text it has had.
-    shares = counts / np.maximum(counts.sum(axis=2, keepdims=True), 1)
-    weights = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / counts.shape[2])
+    weights = np.empty(counts.shape, np.float32)
+    for row in np.ndindex(counts.shape[:2]):
+        shares = counts[row] / max(counts[row].sum(), 1)
+        weights[row] = np.log((1 - _SMOOTHING) * shares + _SMOOTHING / len(shares))
     known_bytes = counts[0].any(axis=0)[_bucket(np.arange(256, dtype=np.uint32))]
-    return LanguageModel(languages, weights.astype(np.float32), known_bytes)
+    return LanguageModel(languages, weights, known_bytes)
 
 
 def log_likelihoods(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.llm import queries
 from skytally.llm.language_id import Fusion, declared_in_markup, drop_rejected, identify_languages
 from skytally.llm.language_model import fit_language_model
-from tests.llm.corpus import table, with_clashing_columns
+from tests.llm.corpus import prose, table, with_clashing_columns, words
 from tests.support import rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -72,6 +72,17 @@ def test_odd_rows(spark, model):
     assert set(rows_of(identified(docs, fit_language_model(docs)), "language")) == {("und",)}
 
 
+def test_the_rarest_of_many_languages_are_identified(spark):
+    # These labels and their texts are made up too: each language has random words of its own.
+    codes = words("labels", 205)
+    rows = [(n, prose(code, 30), code, None) for n, code in enumerate(codes + codes[:200])]
+    docs = table(spark, DOCUMENTS, rows)
+    fitted = fit_language_model(docs)
+    assert fitted.languages == sorted(codes)
+    found = rows_of(identified(docs, fitted), "key", "language", "accepted")
+    assert found == [(n, code, True) for n, _, code, _ in rows]
+
+
 def test_held_out_documents_are_identified_without_their_labels(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir, "documents")
     fitted = fit_language_model(docs.where("doc_id % 2 = 0"), docs_per_language=30)
