@@ -1,72 +1,164 @@
-"""The word sequences of a block of texts as hashes, for the suffix tree's tasks."""
+"""Tokens with the words before them, and where in a sharded suffix tree each of them belongs."""
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from skytally.llm.batches import combine, hash_bytes, offsets_of, text_slices, word_hashes
+from skytally.llm.batches import hash_bytes, offsets_of, run_starts, text_slices, word_hashes
+from skytally.llm.packs import Groups, Index, Part, pair_keys, shard_of, sort_hashes
 
 # Stands before and after every text. No word is empty, so none has this hash.
 BOUNDARY = hash_bytes([b""])[0]
 
+# What a history holds before the boundary at which its text starts.
+NOTHING = np.uint64(0)
 
-class Block:
-    """Texts laid end to end as: boundary, words, boundary, words, ..., boundary.
 
-    Position 0 is only a context. Every other position is a token: a word or the end of a text.
-    """
+def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the words and of each text's end, and how many of them each text has."""
+    hashes, offsets = word_hashes(texts)
+    return np.insert(hashes, offsets[1:], BOUNDARY), np.diff(offsets) + 1
 
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
-        self.symbols = np.concatenate([[BOUNDARY], *[symbols for symbols, _ in parts]])
-        self.n_tokens = np.concatenate([lengths for _, lengths in parts])
-        self.starts = offsets_of(self.n_tokens)[:-1] + 1
 
-    @classmethod
-    def of(cls, texts: pa.ChunkedArray) -> "Block":
-        return cls([_with_ends(part) for part in text_slices(texts.chunks)])
+def blocks_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[list[np.ndarray]]:
+    """``tokens_of`` whole texts, about ``size`` tokens at a time."""
+    parts = []
+    for texts in text_slices(batch["text"] for batch in batches):
+        parts.append(tokens_of(texts))
+        if sum(len(tokens) for tokens, _ in parts) >= size:
+            block, parts = end_to_end(parts), []
+            yield block
+    if parts:
+        yield end_to_end(parts)
 
-    def unigrams(self) -> "Grams":
-        return Grams(self, 1, np.arange(len(self.symbols), dtype=np.int32), self.symbols)
 
-    def per_text(self, values: np.ndarray, dtype: type) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, dtype=dtype)
+def end_to_end(parts: Iterable[Iterable[np.ndarray]]) -> list[np.ndarray]:
+    return [np.concatenate(column) for column in zip(*parts)]
 
 
-class Grams:
-    """Some of a block's sequences of ``length`` symbols, by the position at which they end."""
+def history_names(depth: int) -> list[str]:
+    return ["token", *[f"back_{length}" for length in range(1, depth + 1)]]
 
-    def __init__(self, block: Block, length: int, ends: np.ndarray, hashes: np.ndarray):
-        self.block, self.length, self.ends, self.hashes = block, length, ends, hashes
 
-    def where(self, wanted: np.ndarray) -> "Grams":
-        return Grams(self.block, self.length, self.ends[wanted], self.hashes[wanted])
+def histories(tokens: np.ndarray, n_tokens: np.ndarray, depth: int) -> list[np.ndarray]:
+    """The tokens, then what stands one place before each, and so on up to ``depth`` places."""
+    columns, starts = [tokens], offsets_of(n_tokens)[:-1]
+    for length in range(1, depth + 1):
+        columns.append(np.roll(columns[-1], 1))
+        if length > 1:
+            columns[-1][starts] = NOTHING
+    return columns
 
-    def extendable(self) -> np.ndarray:
-        """Each index i such that grams i and i + 1 are the context and suffix of a longer one."""
-        follows = np.diff(self.ends) == 1
-        if self.length > 1:
-            follows &= self.block.symbols[self.ends[:-1]] != BOUNDARY
-        return np.flatnonzero(follows)
 
-    def longer(self) -> "Grams":
-        at = self.extendable()
-        hashes = combine(self.hashes[at], self.hashes[at + 1])
-        return Grams(self.block, self.length + 1, self.ends[at + 1], hashes)
+class Trunk:
+    """What every task knows of a tree. It decides where counts are kept, never what they are.
 
+    The *code* of one of the most frequent ``words`` is its rank, and that of any other its hash.
+    *Hot* contexts have too many occurrences for one shard. Each is given as the key of its parent
+    and the word that it adds, and they are numbered from 1, the root being 0.
+    """
 
-def blocks_of(batches: Iterable[pa.Array], block_tokens: int) -> Iterator[Block]:
-    parts, n_tokens = [], 0
-    for texts in text_slices(batches):
-        parts.append(_with_ends(texts))
-        n_tokens += len(parts[-1][0])
-        if n_tokens >= block_tokens:
-            yield Block(parts)
-            parts, n_tokens = [], 0
-    if parts:
-        yield Block(parts)
+    def __init__(
+        self, words: list[np.ndarray], hot: list[np.ndarray], n_outcomes: int, n_shards: int
+    ):
+        hashes, counts = words
+        ranking = np.argsort(counts)[::-1]
+        self.words = Index(hashes[ranking])
+        self.word_counts = np.append(0, counts[ranking].astype(np.int64))
+        self.n_coded, self.n_outcomes, self.n_shards = len(hashes), n_outcomes, n_shards
+
+        parent_keys, added = hot
+        self.parents = np.append(0, Index(pair_keys(parent_keys, added)).find(parent_keys) + 1)
+        self.added = np.append(NOTHING, self.codes(added))
+        self.keys = pair_keys(self.parents, self.added)
+        self.contexts, self.size = Index(self.keys), len(self.keys)
+        self.lengths, above = np.zeros(self.size, np.int16), np.arange(self.size)
+        while above.any():
+            self.lengths += above > 0
+            above = self.parents[above]
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        codes = (self.words.find(hashes) + 1).view(np.uint64)
+        rare = np.flatnonzero(codes == 0)
+        codes[rare] = np.maximum(hashes[rare], self.n_coded + 1)
+        return codes
+
+
+class Placed:
+    """Coded ``histories``, followed down the trunk.
+
+    ``hot`` has, for each length from 1, the tokens whose context of that length is hot, and its
+    number. A token's ``anchor`` is its longest hot context. Its ``route`` is the key of the context
+    that is one word longer, so all occurrences within a subtree share one.
+    """
 
+    def __init__(self, columns: list[np.ndarray], trunk: Trunk):
+        self.columns, self.tokens, self.trunk = columns, columns[0], trunk
+        self.anchor = np.zeros(len(self.tokens), np.int64)
+        self.route = np.zeros(len(self.tokens), np.uint64)
+        self.hot = []
+        at, numbers, ended = np.arange(len(self.tokens)), self.anchor, []
+        for column in columns[1:]:
+            words = column[at]
+            ended.append(at[words == NOTHING])
+            self.route[at] = keys = pair_keys(numbers, words)
+            numbers = trunk.contexts.find(keys)
+            found = np.flatnonzero(numbers >= 0)
+            at, numbers = at[found], numbers[found]
+            self.anchor[at] = numbers
+            self.hot.append((at, numbers))
+        # A history that is hot to its end lies in no subtree, so its tokens are spread.
+        at = np.concatenate([at, *ended])
+        self.route[at] = pair_keys(self.route[at], self.tokens[at])
+
+    def dealt(self) -> tuple[np.ndarray, np.ndarray, Part]:
+        """The order of the routes, the lengths of its runs of equal histories, and one of each."""
+        order, routes = sort_hashes(self.route)
+        columns = [column[order] for column in self.columns]
+        starts = run_starts(*columns)
+        named = {name: columns.pop(0)[starts] for name in history_names(len(columns) - 1)}
+        shards = shard_of(routes[starts], self.trunk.n_shards)
+        return order, np.diff(starts, append=len(order)), (shards, named)
+
+
+class TrunkPairs:
+    """The distinct pairs of a hot ``context`` and a ``word`` whose counts some tokens need.
+
+    The root is paired only with the words beyond the first ``n_known``. A pair with ``NOTHING``
+    stands for all occurrences of its context. ``levels`` has, for each length from 0, the tokens
+    concerned and the pair of each.
+    """
 
-def _with_ends(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = word_hashes(texts)
-    return np.insert(hashes, offsets[1:], BOUNDARY), np.diff(offsets) + 1
+    def __init__(self, placed: Placed, n_known: int):
+        self.tokens, self.trunk = placed.tokens, placed.trunk
+        rare = np.flatnonzero(self.tokens > min(n_known, self.trunk.n_coded))
+        asking = [(rare, np.zeros_like(rare)), *placed.hot]
+        at, contexts = end_to_end(asking)
+        wholes = np.flatnonzero(np.bincount(contexts[len(rare) :]))
+        contexts = np.append(contexts, wholes)
+        words = np.append(self.tokens[at], np.full(len(wholes), NOTHING))
+        pairs = Groups(pair_keys(contexts, words))
+        self.context, self.word = contexts[pairs.firsts], words[pairs.firsts]
+        self.shards = shard_of(pairs.keys, self.trunk.n_shards)
+        of_level = np.split(pairs.of, np.cumsum([len(at) for at, _ in asking]))
+        self.levels = [(at, pair) for (at, _), pair in zip(asking, of_level)]
+
+    def local_counts(self, weights: np.ndarray) -> np.ndarray:
+        at, pair = end_to_end(self.levels)
+        counts = np.bincount(pair, weights[at], len(self.word))
+        totals = np.bincount(self.context, counts)
+        return np.where(self.word == NOTHING, totals[self.context], counts)
+
+    def word_counts(self, counts: np.ndarray) -> np.ndarray:
+        """Each token's count at the root, given those of the pairs."""
+        found = self.trunk.word_counts[np.minimum(self.tokens, self.trunk.n_coded).view(np.int64)]
+        rare, pair = self.levels[0]
+        found[rare] = counts[pair]
+        return found
+
+    def shares(self, counts: np.ndarray, discount: float) -> np.ndarray:
+        """Each pair's discounted share of its context, for the contexts below the root."""
+        totals, is_whole = np.ones(self.trunk.size), self.word == NOTHING
+        totals[self.context[is_whole]] = counts[is_whole]
+        return (counts - discount) / totals[self.context]

@@ -1,48 +1,37 @@
 """Scoring texts with a suffix tree that is too large for any one machine.
 
-Joining every token to the tree would shuffle many times the corpus. Instead the texts are dealt
-into blocks. Each block asks the tree's shards once for each of its distinct words, and for those
-sequences that a Bloom filter of the tree lets through. The answers come back in the order of the
-questions, so they need no keys, and the block is then scored in memory. What nearly every block
-would ask, the *head* of the tree, is broadcast instead.
+Joining every token to the tree would shuffle many times the corpus. Instead the texts are coded and
+dealt into blocks. Each block sends every history to the one shard that has its subtree, and asks
+once for each count that it needs of the trunk. The answers come back in the order of the questions,
+so they need no keys, and the block is then scored in memory. What nearly every block would ask, the
+counts of the most frequent words, is broadcast instead.
 """
 
 from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm import bloom
-from skytally.llm.batches import from_planes, packed_by_shard, run_starts, share, to_planes
-from skytally.llm.grams import Block, Grams
+from skytally.llm.batches import mix, offsets_of, slice_bounds
+from skytally.llm.grams import Placed, Trunk, TrunkPairs, histories, history_names, tokens_of
+from skytally.llm.packs import Index, by_shard, pack, pack_columns, pack_offsets, pair_keys, unpack
 from skytally.llm.rows import text_or_empty
-from skytally.llm.suffix_tree import SuffixTree, count_blocks, shard_of
+from skytally.llm.subtrees import NODES, OWN_TOKENS
+from skytally.llm.suffix_tree import BLOCK_TOKENS, COUNTS, HEAD_ROWS, SuffixTree, estimate_tokens
+from skytally.runtime.parallel import shuffle_partitions
+from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 
 _SCORES = "n_tokens long, n_known long, base_score double, score double, mean_context double"
+_ANSWERS = ("count", "length", "prediction")
 
-# The most rows in the head, at 24 bytes each. The number affects speed, never a score.
-HEAD_ROWS = 1_000_000
-
-
-class _Entries(NamedTuple):
-    """Rows of the tree in memory, sorted by hash."""
-
-    grams: np.ndarray
-    counts: np.ndarray
-    backoffs: np.ndarray
-
-    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes it has, and where those are."""
-        places = np.searchsorted(self.grams, wanted)
-        has = places < np.searchsorted(self.grams, wanted, "right")
-        return has, places[has]
+# Many texts are scored in this many turns, each of which frees its shuffle files for the next.
+_TURNS = 3
 
 
+@keeps_only_result
 def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -> DataFrame:
     """For every row: doc_id, n_tokens, n_known, base_score, score and mean_context.
 
@@ -50,112 +39,139 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     suffix of its history that is a node. ``base_score`` uses the root alone, and ``mean_context``
     is the mean length of those suffixes. A null or empty text is the one token that ends it.
     Repeated rows are scored again, a null doc_id is carried, and other columns are ignored.
+    ``head_rows``, the most counts that are taken from the broadcast, affects speed, never a score.
     """
+    spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    n_parts = max(count_blocks(texts), tree.grams.count() >> 21)
-    in_tree = bloom.filter_of(tree.grams.where("length > 1").select("gram"))
-    head = share(docs.sparkSession, _head(tree.grams, head_rows))
-    depth, discount, n_outcomes = tree.depth, tree.discount, tree.n_tokens + tree.n_distinct + 1
+    n_blocks = estimate_tokens(texts) // BLOCK_TOKENS + 1
+    n_turns = min(n_blocks // spark.sparkContext.defaultParallelism + 1, _TURNS)
+    n_blocks = max(n_blocks, shuffle_partitions(spark))
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = keyed.withColumn("block", F.pmod("key", F.lit(n_blocks)))
+    turns = [keyed.where(F.col("block") % n_turns == turn) for turn in range(n_turns)]
+    with shuffles_released(spark):
+        scores = [materialize(_scored(turn, tree, head_rows)) for turn in turns]
+    return reduce(DataFrame.union, scores)
+
+
+def _scored(texts: DataFrame, tree: SuffixTree, head_rows: int) -> DataFrame:
+    trunk, hot_backoffs, depth, discount = tree.trunk, tree.hot_backoffs, tree.depth, tree.discount
+    names = history_names(depth)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slice_bounds(batch["text"]):
+                tokens, n_tokens = tokens_of(batch["text"][part])
+                codes = pack(trunk.value.codes(tokens), offsets_of(n_tokens))
+                yield batch[part].drop_columns("text").append_column("codes", codes)
+
+    def opened(rows: pa.Table) -> tuple[pa.ChunkedArray, np.ndarray, Placed]:
+        """Rows arrive in any order, but must be scored in the one in which they asked."""
+        rows = rows.sort_by("key")
+        n_tokens = np.diff(pack_offsets(rows["codes"]))
+        columns = histories(unpack(rows["codes"]), n_tokens, depth)
+        return rows["doc_id"], n_tokens, Placed(columns, trunk.value)
 
     def ask(rows: pa.Table) -> pa.Table:
-        wanted = _distinct_hashes(list(_candidates(Block.of(rows["text"]), in_tree.value, depth)))
-        wanted = wanted[~head.value.find(wanted)[0]]
-        packs = packed_by_shard(shard_of(wanted, n_parts), to_planes, gram=wanted)
-        return pa.table(packs).append_column("block", pa.repeat(rows["block"][0], len(packs)))
+        *_, placed = opened(rows)
+        pairs = TrunkPairs(placed, head_rows)
+        of_trunk = pairs.shards, {"context": pairs.context, "word": pairs.word}
+        packs = by_shard(of_trunk, placed.dealt()[-1])
+        return packs.append_column("block", pa.repeat(rows["block"][0], len(packs)))
+
+    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
+        counts = pack(_trunk_counts(questions, shard), pack_offsets(questions["word"]))
+        columns = [unpack(questions[name]) for name in names]
+        lengths, predictions = _predictions(columns, shard, trunk.value, discount)
+        offsets, found = pack_offsets(questions["token"]), np.flatnonzero(lengths)
+        predictions = pack(predictions[found].view(np.uint64), np.searchsorted(found, offsets))
+        packs = dict(zip(_ANSWERS, (counts, pack(lengths, offsets), predictions)))
+        return pa.table({"block": questions["block"], "shard": questions["shard"], **packs})
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = Block.of(rows["text"]), answers.sort_by("shard")
-        levels = list(_candidates(block, in_tree.value, depth))
-        wanted = _distinct_hashes(levels)
-        in_head, places = head.value.find(wanted)
-        counts, backoffs = np.empty(len(wanted), np.int64), np.empty(len(wanted))
-        counts[in_head], backoffs[in_head] = head.value.counts[places], head.value.backoffs[places]
-        counts[~in_head], _ = from_planes(answers["count"])
-        backoffs[~in_head], _ = from_planes(answers["backoff"], np.float64)
-        scores = _scores(block, levels, _Entries(wanted, counts, backoffs), n_outcomes, discount)
-        return pa.table({"doc_id": rows["doc_id"], **scores})
-
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts))
-    blocks = texts.withColumn("block", block).groupBy("block")
-    questions = blocks.applyInArrow(ask, "shard long, gram binary, block long")
-    shards = tree.grams.selectExpr(
-        f"(gram >>> 33) * {n_parts} >> 31 AS shard", "gram", "count", "nvl(backoff, 0) AS backoff"
-    )
+        doc_ids, n_tokens, placed = opened(rows)
+        answers, starts = answers.sort_by("shard"), offsets_of(n_tokens)[:-1]
+        pairs, counts = TrunkPairs(placed, head_rows), unpack(answers["count"])
+        word_counts = pairs.word_counts(counts)
+        probability = (word_counts + 1) / placed.trunk.n_outcomes
+        base_score = np.add.reduceat(np.log10(probability), starts)
+        lengths = _revise_by_trunk(probability, pairs, pairs.shares(counts, discount), hot_backoffs)
+        _revise_by_subtrees(probability, lengths, placed, answers)
+        scores = {
+            "n_known": np.add.reduceat(word_counts > 0, starts, dtype=np.int64),
+            "base_score": base_score,
+            "score": np.add.reduceat(np.log10(probability), starts),
+            "mean_context": np.add.reduceat(lengths, starts, dtype=np.int64) / n_tokens,
+        }
+        return pa.table({"doc_id": doc_ids, "n_tokens": n_tokens, **scores})
+
+    doc_id = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
+    coded = texts.mapInArrow(encode, f"{doc_id}, key long, block long, {pack_columns(['codes'])}")
+    blocks, asked = coded.groupBy("block"), pack_columns(["context", "word", *names])
     answers = (
-        questions.groupBy("shard")
-        .cogroup(shards.groupBy("shard"))
-        .applyInArrow(_answer, "block long, shard long, count binary, backoff binary")
+        blocks.applyInArrow(ask, f"shard long, {asked}, block long")
+        .groupBy("shard")
+        .cogroup(tree.shards.groupBy("shard"))
+        .applyInArrow(answer, f"block long, shard long, {pack_columns(_ANSWERS)}")
     )
-    columns = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES}"
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, columns)
-
-
-def _head(grams: DataFrame, most_rows: int) -> _Entries:
-    """Take whole bands of counts, of which there are a few hundred at most, while they fit."""
-    band = F.floor(8 * F.log2("count"))
-    sizes = sorted(grams.groupBy(band).count().collect(), reverse=True)
-    totals = accumulate(size for _, size in sizes)
-    fitting = [number for (number, _), total in zip(sizes, totals) if total <= most_rows]
-    chosen = grams.where(band >= min(fitting) if fitting else F.lit(False))
-    columns = chosen.selectExpr("gram", "count", "nvl(backoff, 0)").toArrow().columns
-    hashes, counts, backoffs = [column.to_numpy() for column in columns]
-    order = np.argsort(hashes.view(np.uint64))
-    return _Entries(hashes.view(np.uint64)[order], counts[order], backoffs[order])
-
-
-def _candidates(block: Block, in_tree: bloom.BloomFilter, depth: int) -> Iterator[Grams]:
-    """All words of a block, then for each greater length the sequences that the tree may have."""
-    grams = block.unigrams()
-    yield grams
-    for _ in range(depth):
-        grams = grams.longer()
-        grams = grams.where(in_tree.might_contain(grams.hashes))
-        yield grams
-
-
-def _distinct_hashes(levels: list[Grams]) -> np.ndarray:
-    hashes = np.sort(np.concatenate([grams.hashes for grams in levels]))
-    return hashes[run_starts(hashes)]
-
-
-def _answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-    """The count and backoff of each gram that was asked for, or 0 where the tree has none."""
-    wanted, offsets = from_planes(questions["gram"])
-    places = pc.index_in(pa.array(wanted), shard["gram"])
-    found = {
-        name: to_planes(shard[name].combine_chunks().take(places).fill_null(0).to_numpy(), offsets)
-        for name in ("count", "backoff")
-    }
-    return pa.table({"block": questions["block"], "shard": questions["shard"], **found})
-
-
-def _scores(
-    block: Block, levels: list[Grams], entries: _Entries, n_outcomes: int, discount: float
-) -> dict[str, np.ndarray]:
-    """Start every token at the root, and let each deeper node of its history revise the guess."""
-    _, counts, backoffs = entries
-    hashes = [grams.hashes for grams in levels]
-    places = pc.index_in(np.concatenate(hashes), pa.array(entries.grams)).to_numpy()
-    answer_of = np.split(places, np.cumsum([len(part) for part in hashes[:-1]], dtype=int))
-    word_counts = counts[answer_of[0]]
-    probability = (word_counts + 1) / n_outcomes
-    base_score = block.per_text(np.log10(probability), np.float64)
-    context_length = np.zeros(len(probability), np.int16)
-
-    for length in range(1, len(levels)):
-        contexts, context_answers = levels[length - 1], answer_of[length - 1]
-        is_node = (backoffs[context_answers] > 0) & (contexts.ends + 1 < len(probability))
-        at, node = contexts.ends[is_node] + 1, context_answers[is_node]
-        own_count = np.zeros(len(probability), np.int64)
-        own_count[levels[length].ends] = counts[answer_of[length]]
-        own = (own_count[at] - discount) / counts[node]
-        probability[at] = np.where(own > 0, own, backoffs[node] * probability[at])
-        context_length[at] = length
-
-    return {
-        "n_tokens": block.n_tokens,
-        "n_known": block.per_text(word_counts > 0, np.int64),
-        "base_score": base_score,
-        "score": block.per_text(np.log10(probability), np.float64),
-        "mean_context": block.per_text(context_length, np.int64) / block.n_tokens,
-    }
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(score, f"{doc_id}, {_SCORES}")
+
+
+def _trunk_counts(questions: pa.Table, shard: pa.Table) -> np.ndarray:
+    """The count of each pair that was asked for, or 0 where the tree has none."""
+    context, word, counts = [unpack(shard[name]) for name in COUNTS]
+    wanted = pair_keys(unpack(questions["context"]), unpack(questions["word"]))
+    return np.append(counts, np.uint64(0))[Index(mix(pair_keys(context, word))).find(mix(wanted))]
+
+
+def _predictions(
+    columns: list[np.ndarray], shard: pa.Table, trunk: Trunk, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each history's deepest node below the trunk, or 0, and what that predicts.
+
+    A prediction is the token's probability or, if negative, the weight of the trunk's prediction.
+    """
+    parents, added, totals, backoffs, n_own = [unpack(shard[name]) for name in NODES]
+    tokens, counts = [unpack(shard[name]) for name in OWN_TOKENS]
+    owners = np.repeat(np.arange(len(parents)), n_own.view(np.int64))
+    nodes = Index(np.append(trunk.keys, pair_keys(parents, added)))
+    own_tokens = Index(pair_keys(owners, tokens))
+    shares = np.append((counts - discount) / totals[owners], 0)
+
+    at = np.arange(len(columns[0]))
+    node, lengths, predictions = np.zeros_like(at), np.zeros_like(at), np.full(len(at), -1.0)
+    for length, column in enumerate(columns[1:], 1):
+        node = nodes.find(pair_keys(node, column[at]))
+        below = np.flatnonzero(node >= trunk.size)
+        here, owner = at[below], node[below] - trunk.size
+        own = shares[own_tokens.find(pair_keys(owner, columns[0][here]))]
+        predictions[here] = np.where(own > 0, own, backoffs.view(float)[owner] * predictions[here])
+        lengths[here] = length
+        found = np.flatnonzero(node >= 0)
+        at, node = at[found], node[found]
+    return lengths, predictions
+
+
+def _revise_by_trunk(
+    probability: np.ndarray, pairs: TrunkPairs, shares: np.ndarray, hot_backoffs: np.ndarray
+) -> np.ndarray:
+    """Let each hot node of a history revise the guess, and return the length of the deepest."""
+    lengths, backoffs = np.zeros(len(probability), np.int16), hot_backoffs[pairs.context]
+    for length, (at, pair) in enumerate(pairs.levels[1:], 1):
+        at_nodes = np.flatnonzero(backoffs[pair] > 0)
+        at, pair = at[at_nodes], pair[at_nodes]
+        probability[at] = np.where(shares[pair] > 0, shares[pair], backoffs[pair] * probability[at])
+        lengths[at] = length
+    return lengths
+
+
+def _revise_by_subtrees(
+    probability: np.ndarray, lengths: np.ndarray, placed: Placed, answers: pa.Table
+) -> None:
+    order, repeats = placed.dealt()[:2]
+    deepest, predictions = unpack(answers["length"]), unpack(answers["prediction"]).view(float)
+    found = np.flatnonzero(deepest > 0)
+    at = order[np.flatnonzero(np.repeat(deepest > 0, repeats))]
+    predictions = np.repeat(predictions, repeats[found])
+    probability[at] = np.where(predictions > 0, predictions, -predictions * probability[at])
+    lengths[at] = np.repeat(deepest[found], repeats[found])

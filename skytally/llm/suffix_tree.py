@@ -5,16 +5,18 @@ further back, and is retained only if its next tokens diverge from its parent's
 than chance explains, or if one of its own children does. A node gives discounted frequencies to the
 tokens that follow it, and shares the rest among all others as its parent would.
 
-The tree is a table that grows with the corpus and is never held by one machine. It is grown one
-depth for each pass over the texts. Tasks count their own sequences first, so that a frequent word
-costs one entry for each block. If a caller asks for least counts, they skip the sequences that
-Bloom filters of the last depth prove too rare. Sequences are identified by 64-bit hashes.
+The tree is a table that grows with the corpus and is never held by one machine. All contexts that
+end in one word form a subtree, so every token is shuffled once, by the word before it, and a shard
+counts, tests and prunes all depths together. Only the nodes that it retains are written.
+
+Contexts that would overfill a shard form the *trunk*. Their tokens are dealt by the next word back,
+and their counts are added up in a smaller shuffle by context and token. Words and pairs are
+identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
-from typing import NamedTuple
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +24,84 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm import bloom
-from skytally.llm.batches import (
-    combine,
-    flat,
-    from_planes,
-    limit_batches,
-    packed_by_shard,
-    run_starts,
-    to_planes,
+from skytally.llm.batches import limit_batches, mix, share
+from skytally.llm.grams import (
+    NOTHING,
+    Placed,
+    Trunk,
+    TrunkPairs,
+    blocks_of,
+    end_to_end,
+    histories,
+    history_names,
+)
+from skytally.llm.packs import (
+    Groups,
+    Index,
+    by_shard,
+    pack,
+    pack_columns,
+    pack_offsets,
+    pair_keys,
+    shard_of,
+    sort_hashes,
+    unpack,
+)
+from skytally.llm.rows import text_or_empty
+from skytally.llm.subtrees import (
+    EVIDENCE,
+    NODES,
+    OWN_TOKENS,
+    Growth,
+    divergence_test,
+    evidence,
+    grow_subtrees,
+    with_ancestors,
 )
-from skytally.llm.grams import Block, blocks_of
-from skytally.llm.rows import stored_compactly, text_or_empty
-from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.parallel import shuffle_partitions
-from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
-
-# The text that a task holds in memory at once, and the number of tokens that this makes.
-BLOCK_BYTES = 9 << 20
-_BLOCK_TOKENS = BLOCK_BYTES // 6
-
-
-@dataclass(frozen=True)
-class Growth:
-    """When the tree gets a node.
+from skytally.runtime.scratch import materialize, scratch_scope, shuffles_released
 
-    ``max_depth``: the most words in a context.
-    ``min_context_count``: how often a context must occur to be tested.
-    ``min_count``: how often a token must follow a context to get a probability of its own.
-    ``min_gain``: the divergence test. A context's count times its Kullback-Leibler divergence from
-    its parent must exceed this many nats for each probability that it adds; chance gives about 0.5.
-    ``discount``: what is taken from each count for the tokens that were not seen, between 0 and 1.
+# These sizes affect speed, never the tree: the tokens that a task deals out at once, those of a
+# shard, the bytes of text that make a token, and the most words that get a short code.
+BLOCK_TOKENS = 1 << 20
+_SHARD_TOKENS = 1 << 19
+_TOKEN_BYTES = 6
+HEAD_ROWS = 1_000_000
 
-    By default every context is tested with all its next tokens, so only the divergence test prunes.
-    """
-
-    max_depth: int = 3
-    min_context_count: int = 1
-    min_count: int = 1
-    min_gain: float = 2.0
-    discount: float = 0.75
+# How often a word follows the root or a hot context.
+COUNTS = ("context", "word", "count")
+_COUNT_PACKS = f"shard long, {pack_columns(COUNTS)}"
+_TRUNK_SUMS = ("context", "depth", "total", *EVIDENCE)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """``grams`` has a row for each word, prefix of a node, and (context, next token) of a node.
+    """``shards`` holds the packed subtrees, and the ``COUNTS`` of the broadcast ``trunk``.
 
-    Its columns are gram (the hash), length, count and backoff. The last is set where the gram is a
-    node's context: the weight of the parent's prediction for the tokens that have no row.
+    A node's *backoff* is the weight of its parent's prediction for the tokens that it lacks.
+    ``hot_backoffs`` has that of each hot context, or 0 if it was not retained.
     """
 
-    grams: DataFrame
+    shards: DataFrame
+    trunk: Broadcast
+    hot_backoffs: np.ndarray
     n_tokens: int
     n_distinct: int
     depth: int
     discount: float
 
+    @property
+    def grams(self) -> DataFrame:
+        """The tree as plain rows of shard, node, word (a code), count, parent and backoff.
 
-class _Sieves(NamedTuple):
-    """Bloom filters of the frequent grams of each length so far, and of the longest contexts.
-
-    A ``hot`` context has so many occurrences that they would overfill a shard.
-    """
-
-    frequent: list[Broadcast]
-    testable: Broadcast
-    hot: Broadcast
+        A row with a parent and a backoff is a node and the word that it adds. Any other is a token
+        that follows a node. The root is node 0, and nodes below the trunk are numbered by shard.
+        """
+        trunk, hot_backoffs = self.trunk, self.hot_backoffs
+        return self.shards.groupBy("shard").applyInArrow(
+            lambda shard: _plain_rows(shard, trunk.value, hot_backoffs),
+            "shard long, node long, word long, count long, parent long, backoff double",
+        )
 
 
 def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -96,156 +110,200 @@ def grow_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end of text.
     Without any row the tree is a root that knows no token.
     """
-    limit_batches(docs.sparkSession)
-    with shuffles_released(docs.sparkSession):
-        grams = _grown(docs.select(text_or_empty().alias("text")), growth)
-    totals = grams.selectExpr(
-        "nvl(sum(count) FILTER (WHERE length = 1), 0)",
-        "count_if(length = 1)",
-        "nvl(max(length), 1) - 1",
+    spark = docs.sparkSession
+    limit_batches(spark)
+    texts = docs.select(text_or_empty().alias("text"))
+    n_shards = max(estimate_tokens(texts) // _SHARD_TOKENS + 1, shuffle_partitions(spark))
+    hot_share = 1 / (4 * n_shards)
+    with shuffles_released(spark):
+        with scratch_scope():
+            counts = materialize(_first_counts(texts, growth.max_depth, hot_share, n_shards))
+            head, n_tokens, n_distinct = _vocabulary(counts.where("context = 0"))
+            hot = counts.where(F.col("count") > n_tokens * hot_share).select("context", "word")
+            trunk = Trunk(head, _numbers(hot), n_tokens + n_distinct + 1, n_shards)
+        shared = share(spark, trunk)
+        shards = materialize(_grown_shards(texts, shared, growth))
+    hot_backoffs, depth = _tested_trunk(shards, trunk, growth)
+    return SuffixTree(
+        shards.drop("sums"), shared, hot_backoffs, n_tokens, n_distinct, depth, growth.discount
     )
-    return SuffixTree(grams, *totals.first(), growth.discount)
-
-
-def count_blocks(texts: DataFrame) -> int:
-    """Into how many parts the texts, or what is counted in them, must be cut to fit into tasks."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    return max(n_bytes // BLOCK_BYTES + 1, shuffle_partitions(texts.sparkSession))
-
-
-def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so sorted hashes are also sorted by shard."""
-    return (hashes >> np.uint64(33)) * np.uint64(n_shards) >> np.uint64(31)
-
-
-@keeps_only_result
-def _grown(texts: DataFrame, growth: Growth) -> DataFrame:
-    n_shards = count_blocks(texts)
-    words = materialize(_word_counts(texts, n_shards))
-    n_outcomes = words.selectExpr("nvl(sum(count + 1), 0) + 1").first()[0]
-    levels = [words.withColumn("probability", (F.col("count") + 1) / n_outcomes)]
-    frequent: list[Broadcast] = []
-    for _ in range(growth.max_depth):
-        common = levels[-1].where(F.col("count") >= growth.min_count)
-        contexts = common.where(F.col("count") >= growth.min_context_count)
-        if contexts.isEmpty():
-            break
-        frequent.append(bloom.filter_of(common.select("gram")))
-        hot = contexts.where(F.col("count") > n_outcomes / n_shards / 4)
-        of_contexts = [bloom.filter_of(grams.select("gram")) for grams in (contexts, hot)]
-        sieves = _Sieves(list(frequent), *of_contexts)
-        counts = _sequence_counts(texts, sieves, n_shards, growth.min_count)
-        levels.append(materialize(_with_probabilities(counts, contexts, common, growth.discount)))
-    return _pruned(levels, growth)
-
-
-def _word_counts(texts: DataFrame, n_shards: int) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of((batch["text"] for batch in batches), _BLOCK_TOKENS):
-            words, counts = np.unique(block.symbols[1:], return_counts=True)
-            shards = shard_of(words, n_shards)
-            yield packed_by_shard(shards, to_planes, gram=words, count=counts)
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        words = from_planes(shard["gram"])[0]
-        firsts, totals = _totals(words, from_planes(shard["count"])[0])
-        return pa.table({"gram": words[firsts], "count": totals})
-
-    counted = texts.mapInArrow(count, "shard long, gram binary, count binary")
-    return counted.groupBy("shard").applyInArrow(add_up, "gram long, count long")
-
-
-def _sequence_counts(texts: DataFrame, sieves: _Sieves, n_shards: int, min_count: int) -> DataFrame:
-    """The frequent sequences that are one word longer than the contexts in ``sieves``."""
-
-    def counted_block(block: Block) -> pa.RecordBatch:
-        grams = None
-        for known in sieves.frequent:
-            grams = grams.longer() if grams else block.unigrams()
-            grams = grams.where(known.value.might_contain(grams.hashes))
-        at = grams.extendable()
-        at = at[sieves.testable.value.might_contain(grams.hashes[at])]
-        context, suffix = grams.hashes[at], grams.hashes[at + 1]
-        shards = shard_of(context + suffix * sieves.hot.value.might_contain(context), n_shards)
-        # One sort brings equal pairs together, and equal contexts for the shuffle to compress.
-        order = np.argsort(shards << 36 | context >> 48 << 20 | suffix >> 44)
-        context, suffix = context[order].view(np.int64), suffix[order].view(np.int64)
-        at = run_starts(context, suffix)
-        counts = np.diff(at, append=len(order)).astype(np.int32)
-        pairs = {"context": context[at], "suffix": suffix[at], "count": counts}
-        return packed_by_shard(shards[order[at]], **pairs)
+
+def estimate_tokens(texts: DataFrame) -> int:
+    return (texts.agg(F.sum(F.octet_length("text") + _TOKEN_BYTES)).first()[0] or 0) // _TOKEN_BYTES
+
+
+def _first_counts(texts: DataFrame, depth: int, hot_share: float, n_shards: int) -> DataFrame:
+    """The count of every word, under context 0, and of longer contexts that may be hot.
+
+    A block reports one of those if it has over ``hot_share`` of its tokens, so the sum falls short
+    by at most that share of the corpus. That is close enough to choose where a context is counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(counted_block, blocks_of((batch["text"] for batch in batches), _BLOCK_TOKENS))
+        for tokens, n_tokens in blocks_of(batches, BLOCK_TOKENS):
+            words, counts = np.unique(tokens, return_counts=True)
+            found, least = [(np.zeros_like(words), words, counts)], hot_share * len(tokens)
+            _, last, *earlier = histories(tokens, n_tokens, max(depth, 1))
+            at = np.flatnonzero(Index(words[counts > least]).find(last) >= 0)
+            parents = pair_keys(np.zeros_like(at), last[at])
+            for column in earlier:
+                words = column[at]
+                contexts = Groups(keys := pair_keys(parents, words))
+                counts = contexts.sums()
+                frequent = (counts > least) & (words[contexts.firsts] != NOTHING)
+                firsts, stays = contexts.firsts[frequent], frequent[contexts.of]
+                found.append((parents[firsts], words[firsts], counts[frequent]))
+                at, parents = at[stays], keys[stays]
+            yield from _count_packs(*end_to_end(found), n_shards)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        context, suffix, counts = [flat(shard[name])[0] for name in ("context", "suffix", "count")]
-        grams = combine(context.view(np.uint64), suffix.view(np.uint64)).view(np.int64)
-        firsts, totals = _totals(grams, counts)
-        at, totals = firsts[totals >= min_count], totals[totals >= min_count]
-        keys = {"gram": grams[at], "context": context[at], "suffix": suffix[at]}
-        return pa.table({**keys, "count": totals})
-
-    packs = "shard long, context array<long>, suffix array<long>, count array<int>"
-    shards = texts.mapInArrow(count, packs).groupBy("shard")
-    return shards.applyInArrow(add_up, "gram long, context long, suffix long, count long")
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct key, one of its positions and the sum of its counts."""
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    return order[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
-
-
-def _with_probabilities(
-    counts: DataFrame, contexts: DataFrame, suffixes: DataFrame, discount: float
-) -> DataFrame:
-    contexts = contexts.selectExpr("gram AS context", "count AS context_count")
-    suffixes = suffixes.selectExpr("gram AS suffix", "probability AS inherited")
-    return (
-        counts.join(broadcast_if_small(contexts), "context")
-        .join(suffixes, "suffix")
-        .withColumn("probability", (F.col("count") - discount) / F.col("context_count"))
-    )
+        context, word, counts = [unpack(shard[name]) for name in COUNTS]
+        pairs = Groups(mix(pair_keys(context, word)))
+        keys = [column[pairs.firsts].view(np.int64) for column in (context, word)]
+        return pa.table([*keys, pairs.sums(counts)], names=COUNTS)
 
+    shards = texts.mapInArrow(count, _COUNT_PACKS).groupBy("shard")
+    return shards.applyInArrow(add_up, "context long, word long, count long")
+
+
+def _count_packs(
+    context: np.ndarray, word: np.ndarray, counts: np.ndarray, n_shards: int
+) -> list[pa.RecordBatch]:
+    order, keys = sort_hashes(pair_keys(context, word))
+    columns = dict(zip(COUNTS, (context[order], word[order], counts[order])))
+    return by_shard((shard_of(keys, n_shards), columns)).to_batches()
 
-def _tested_contexts(level: DataFrame, min_gain: float) -> DataFrame:
-    """All tokens that have no probability of their own form one more outcome of the test."""
-    sums = level.groupBy("context", "context_count").agg(
-        F.count("*").alias("n_own"),
-        F.sum(F.expr("probability * ln(probability / inherited)")).alias("own_divergence"),
-        (1 - F.sum("probability")).alias("rest"),
-        (1 - F.sum("inherited")).alias("inherited_rest"),
-    )
-    divergence = "own_divergence + rest * ln(rest / inherited_rest)"
-    return sums.selectExpr(
-        "context",
-        "rest / inherited_rest AS backoff",
-        f"context_count * ({divergence}) > {min_gain} * n_own AS diverges",
-    )
 
+def _vocabulary(words: DataFrame) -> tuple[list[np.ndarray], int, int]:
+    """The most frequent words with their counts, and the numbers of all and of distinct tokens.
 
-def _pruned(levels: list[DataFrame], growth: Growth) -> DataFrame:
-    """From the leaves to the root, keep the contexts that diverge and the parents of those kept."""
-    prefixes = levels[0].selectExpr("gram", "0D AS backoff", "true AS is_prefix").limit(0)
-    tables = []
-    for length in range(len(levels), 0, -1):
-        level = levels[length - 1]
-        grams = level.join(prefixes, "gram", "left")
-        if length > 1:
-            parents = grams.where("backoff IS NOT NULL").selectExpr("suffix AS context").distinct()
-            parents = parents.withColumn("needed", F.lit(True))
-            tested = _tested_contexts(level, growth.min_gain).join(parents, "context", "left")
-            retained = tested.where("diverges OR needed").select("context", "backoff")
-            nodes = stored_compactly(retained)
-            # Scoring reaches a node word by word, so all that it begins with needs a row too.
-            starts = grams.where("is_prefix").selectExpr("context", "double(NULL) AS backoff")
-            prefixes = nodes.union(starts).groupBy(F.col("context").alias("gram"))
-            prefixes = prefixes.agg(F.max("backoff").alias("backoff"))
-            prefixes = broadcast_if_small(stored_compactly(prefixes))
-            prefixes = prefixes.withColumn("is_prefix", F.lit(True))
-            used = broadcast_if_small(nodes.selectExpr("context", "true AS is_used"))
-            grams = grams.join(used, "context", "left").where("is_used OR is_prefix")
-        tables.append(grams.select("gram", F.lit(length).alias("length"), "count", "backoff"))
-    return reduce(DataFrame.union, tables)
+    Whole bands of counts, of which there are a few hundred at most, are taken while they fit.
+    """
+    band = F.floor(8 * F.log2("count"))
+    bands = sorted(words.groupBy(band).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    sizes = [size for _, size, _ in bands]
+    fitting = [row[0] for row, total in zip(bands, accumulate(sizes)) if total <= HEAD_ROWS]
+    head = words.where(band >= min(fitting) if fitting else F.lit(False)).select("word", "count")
+    return _numbers(head), sum(n_tokens for *_, n_tokens in bands), sum(sizes)
+
+
+def _numbers(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy().view(np.uint64) for column in rows.toArrow().columns]
+
+
+def _grown_shards(texts: DataFrame, trunk: Broadcast, growth: Growth) -> DataFrame:
+    """Each shard tells the trunk what it has counted, learns the totals, and grows its subtrees."""
+    names = history_names(growth.max_depth)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, n_tokens in blocks_of(batches, BLOCK_TOKENS):
+            yield from dealt(histories(trunk.value.codes(tokens), n_tokens, growth.max_depth))
+
+    def dealt(columns: list[np.ndarray]) -> list[pa.RecordBatch]:
+        _, weights, (shards, named) = Placed(columns, trunk.value).dealt()
+        return by_shard((shards, {**named, "weight": weights})).to_batches()
+
+    def opened(shard: pa.Table) -> tuple[Placed, TrunkPairs, np.ndarray]:
+        placed = Placed([unpack(shard[name]) for name in names], trunk.value)
+        weights = unpack(shard["weight"]).astype(float)
+        return placed, TrunkPairs(placed, placed.trunk.n_coded), weights
+
+    def tell(shard: pa.Table) -> pa.Table:
+        _, pairs, weights = opened(shard)
+        columns = pairs.context, pairs.word, pairs.local_counts(weights)
+        packs = by_shard((pairs.shards, dict(zip(COUNTS, columns))))
+        return packs.append_column("sender", pa.repeat(shard["shard"][0], len(packs)))
+
+    def grow(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        replies = unpack(totals.sort_by("replier")["reply"]).view(np.int64)
+        return _grown_shard(shard["shard"][0].as_py(), *opened(shard), replies, growth)
+
+    def coded_words(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = np.arange(1, trunk.value.n_coded + 1, dtype=np.uint64)
+        counts = trunk.value.word_counts[1:]
+        yield from _count_packs(np.zeros_like(codes), codes, counts, trunk.value.n_shards)
+
+    tokens = texts.mapInArrow(deal, f"shard long, {pack_columns([*names, 'weight'])}")
+    shards = tokens.groupBy("shard")
+    totals = (
+        shards.applyInArrow(tell, f"{_COUNT_PACKS}, sender long")
+        .groupBy("shard")
+        .applyInArrow(_trunk_totals, f"sender long, replier long, {pack_columns(['reply'])}")
+    )
+    sums = ", ".join(f"{name}: double" for name in _TRUNK_SUMS)
+    grown = shards.cogroup(totals.groupBy("sender")).applyInArrow(
+        grow, f"{_COUNT_PACKS}, {pack_columns(NODES + OWN_TOKENS)}, sums array<struct<{sums}>>"
+    )
+    head = texts.sparkSession.range(1, numPartitions=1).mapInArrow(coded_words, _COUNT_PACKS)
+    return grown.unionByName(head, allowMissingColumns=True)
+
+
+def _trunk_totals(told: pa.Table) -> pa.Table:
+    """Replies in the order told: twice each pair's total, plus 1 for the sender that keeps it."""
+    told = told.sort_by("sender")
+    context, word, counts = [unpack(told[name]) for name in COUNTS]
+    pairs = Groups(mix(pair_keys(context, word)))
+    replies = 2 * pairs.sums(counts)[pairs.of]
+    replies[pairs.firsts] += 1
+    reply = pack(replies, pack_offsets(told["word"]))
+    return pa.table({"sender": told["sender"], "replier": told["shard"], "reply": reply})
+
+
+def _grown_shard(
+    shard: int,
+    placed: Placed,
+    pairs: TrunkPairs,
+    weights: np.ndarray,
+    replies: np.ndarray,
+    growth: Growth,
+) -> pa.Table:
+    """Its subtrees, the trunk's counts that it keeps, and their part in the test of the trunk."""
+    trunk, counts, keeps = placed.trunk, replies >> 1, replies & 1 == 1
+    shares, inherited = pairs.shares(counts, growth.discount), np.zeros(len(counts))
+    probability = (pairs.word_counts(counts) + 1) / trunk.n_outcomes
+    for at, pair in pairs.levels[1:]:
+        inherited[pair], probability[at] = probability[at], shares[pair]
+    columns, depths = grow_subtrees(placed, weights, probability, growth)
+
+    follows = (pairs.context > 0) & (pairs.word != NOTHING)
+    totals = np.bincount(pairs.context, counts * (keeps & follows), trunk.size)
+    keeps &= ~follows | (counts >= growth.min_count)
+    own = np.flatnonzero(keeps & follows)
+    sums = evidence(pairs.context[own], shares[own], inherited[own], trunk.size)
+    met = np.flatnonzero(totals + depths)
+    fields = [field[met].astype(float) for field in (np.arange(trunk.size), depths, totals, *sums)]
+    columns["sums"] = pa.StructArray.from_arrays(fields, _TRUNK_SUMS)
+    kept = dict(zip(COUNTS, (pairs.context[keeps], pairs.word[keeps], counts[keeps])))
+    at_home = [(np.full(len(values), shard), {name: values}) for name, values in columns.items()]
+    return by_shard((pairs.shards[keeps], kept), *at_home)
+
+
+def _tested_trunk(shards: DataFrame, trunk: Trunk, growth: Growth) -> tuple[np.ndarray, int]:
+    """The backoffs of the hot contexts that are retained, and the depth of the whole tree."""
+    parts = shards.selectExpr("inline(sums)").groupBy("context")
+    found = parts.agg(F.max("depth"), *[F.sum(name) for name in ("total", *EVIDENCE)]).toArrow()
+    contexts, *columns = [column.to_numpy() for column in found.columns]
+    depths, totals, *sums = [np.bincount(contexts.astype(int), c, trunk.size) for c in columns]
+    diverges, backoffs = divergence_test(totals, sums, growth)
+    retained = with_ancestors(diverges | (depths > 0), trunk.parents)
+    retained[0] = True
+    return np.where(retained, backoffs, 0), int(max(depths.max(), trunk.lengths[retained].max()))
+
+
+def _plain_rows(shard: pa.Table, trunk: Trunk, hot_backoffs: np.ndarray) -> pa.Table:
+    columns = [unpack(shard[name]).view(np.int64) for name in COUNTS + NODES + OWN_TOKENS]
+    context, word, counts, parents, added, totals, backoffs, n_own, tokens, own_counts = columns
+    numbers, is_retained = trunk.size + np.arange(len(parents)), hot_backoffs[context] > 0
+    whole, own = is_retained & (word == NOTHING), is_retained & (word != NOTHING)
+    hot, hot_words = context[whole], trunk.added.view(np.int64)
+    parts = [
+        [hot, hot_words[hot], counts[whole], trunk.parents[hot], hot_backoffs[hot]],
+        [numbers, added, totals, parents, backoffs.view(float)],
+        [context[own], word[own], counts[own]],
+        [np.repeat(numbers, n_own), tokens, own_counts],
+    ]
+    names = "node", "word", "count", "parent", "backoff"
+    tables = [pa.table(dict(zip(names, part))) for part in parts]
+    rows = pa.concat_tables(tables, promote_options="default")
+    return rows.add_column(0, "shard", pa.repeat(shard["shard"][0], len(rows)))

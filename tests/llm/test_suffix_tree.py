@@ -1,18 +1,19 @@
 import random
 from collections import Counter, defaultdict
+from functools import cache
 from math import log, log10
 from zlib import crc32
 
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.llm import queries
+from skytally.llm import lm_scoring, queries, suffix_tree
 from skytally.llm.lm_scoring import score_texts
 from skytally.llm.suffix_tree import Growth, grow_suffix_tree
 from skytally.plain_sql import statement
 from skytally.runtime.scratch import materialize
 from tests.llm.corpus import documents, with_clashing_columns
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of, settings, stored_bytes
 
 GROWTH = Growth(max_depth=3, min_context_count=10, min_count=3)
 
@@ -27,6 +28,7 @@ def steps(text):
 class TreeInMemory:
     def __init__(self, texts, growth=GROWTH):
         self.growth = growth
+        self.own, self.probability = cache(self.own), cache(self.probability)
         self.following = defaultdict(Counter)
         for contexts, token in (step for text in texts for step in steps(text)):
             for context in contexts:
@@ -98,6 +100,32 @@ def test_by_default_only_the_divergence_test_prunes(spark):
     assert [row[1] for row in found] == pytest.approx([expected.score(t)[0] for t in texts[195:]])
 
 
+def test_hot_contexts_uncoded_words_and_turns_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "HEAD_ROWS", 6)
+    monkeypatch.setattr(suffix_tree, "_SHARD_TOKENS", 200)
+    monkeypatch.setattr(lm_scoring, "BLOCK_TOKENS", 100)
+    chance = random.Random(6)
+    phrases = ["a b c d e", "x x x x x", *"abcde", *[f"rare{n}" for n in range(300)]]
+    weights = [60] * 7 + [1] * 300
+    texts = [" ".join(chance.choices(phrases, weights, k=n % 20)) for n in range(500)]
+    docs = documents(spark, list(enumerate(texts)))
+    tree = grow_suffix_tree(docs.where("doc_id < 400"))
+    expected = TreeInMemory(texts[:400], Growth())
+
+    assert tree.trunk.value.lengths.max() == 3 and tree.trunk.value.n_coded <= 6
+    assert tree.grams.where("backoff IS NOT NULL").count() == len(expected.nodes) - 1
+    found = rows_of(score_texts(docs, tree), "doc_id", "score", "mean_context")[380:]
+    assert [row[1:] for row in found] == [pytest.approx(expected.score(t)) for t in texts[380:]]
+
+
+def test_contexts_that_fail_the_test_are_never_stored(spark):
+    chance = random.Random(7)
+    texts = [" ".join(chance.choices("abcdefghijklmnopqrst", k=2000)) for _ in range(100)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}), stored_bytes() as sizes:
+        grow_suffix_tree(documents(spark, list(enumerate(texts))))
+    assert sum(sizes) < sum(map(len, texts))
+
+
 def test_odd_rows(spark):
     rows = [(None, "A\xa0b"), (1, None), (2, " \n"), (3, "É é"), (3, "É é"), (4, "x " * 600_000)]
     docs = with_clashing_columns(documents(spark, rows))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from skytally.schemas import AIRLINES, AIRPORTS, DESTINATION, FLIGHTS, ORIGIN, PLANES
@@ -164,6 +164,19 @@ def settings(spark, changes: dict[str, str]):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stored_bytes():
+    """Collect the size of every Parquet table that is written inside the block."""
+    sizes, write = [], DataFrameWriter.parquet
+
+    def measuring(writer, path, *args, **kwargs):
+        write(writer, path, *args, **kwargs)
+        sizes.append(sum(part.stat().st_size for part in Path(path).rglob("*.parquet")))
+
+    with patch.object(DataFrameWriter, "parquet", measuring):
+        yield sizes
+
+
 @contextmanager
 def stopping(owner, method: str, *, after: bool = False, when=lambda *args, **kwargs: True):
     """Expect the block to be stopped before, or just after, a call of ``owner.method``."""
