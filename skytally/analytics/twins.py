@@ -8,9 +8,16 @@ from skytally.functions.text import is_known, known
 from skytally.operators.cleaning import has_route
 from skytally.operators.joins import tiled_join
 from skytally.operators.sightings import sightings
-from skytally.operators.spatial import CELL, earth_axes, in_own_cell, in_reachable_cells
+from skytally.operators.spatial import (
+    CELL,
+    Axis,
+    earth_axes,
+    in_own_cell,
+    in_reachable_cells,
+    own_cell,
+)
 from skytally.runtime.broadcast import broadcast_if_small
-from skytally.runtime.scratch import keeps_only_result, materialize
+from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 from skytally.schemas import ROUTE
 
 _CALL = ["callsign", "snapshot_ts"]
@@ -31,15 +38,16 @@ def twin_flights(flights: DataFrame, within_km: float = 5) -> DataFrame:
     smallest that has a route, or else the smallest.
     """
     rank = F.struct((~has_route().eqNullSafe(True)).alias("lacks_route"), "id").alias("rank")
-    seen = materialize(
+    seen = (
         sightings(flights, "callsign", *_IDENTITY, *ROUTE, *POSITION)
         .where(is_known("callsign") & has_fix())
         .select(*_CALL, *POSITION, rank, *[known(name).alias(name) for name in _IDENTITY])
     )
-    shared = materialize(seen.groupBy(*_CALL).count().where("count > 1"))
-    namesakes = materialize(seen.join(broadcast_if_small(shared), _CALL, "semi"))
+    axes = earth_axes(POSITION, within_km, 4 * within_km)
+    with shuffles_released(flights.sparkSession):
+        candidates = materialize(_possible_twins(materialize(seen), axes))
     return (
-        _compatible_neighbours(namesakes, within_km)
+        _compatible_neighbours(candidates, axes)
         .where("main < rank")
         .where(great_circle_km(POSITION, _MAIN_POSITION) <= within_km)
         .groupBy("rank.id", *_CALL)
@@ -53,9 +61,23 @@ def twin_flights(flights: DataFrame, within_km: float = 5) -> DataFrame:
     )
 
 
-def _compatible_neighbours(seen: DataFrame, km: float) -> DataFrame:
+def _possible_twins(seen: DataFrame, axes: list[Axis]) -> DataFrame:
+    """Every sighting that may have a twin, once or twice, found by shuffling only hashes.
+
+    Twins have the same transponder address, or one has none and the other lies within its reach.
+    The many other aircraft that share their callsign are thus never repeated for cells and keys.
+    """
+    aircraft = F.xxhash64(*_CALL, "icao_24bit")
+    addressed = seen.where("icao_24bit IS NOT NULL").groupBy(aircraft.alias("clue")).count()
+    unaddressed = in_reachable_cells(seen.where("icao_24bit IS NULL"), axes)
+    reached = unaddressed.select(F.xxhash64(*_CALL, CELL)).distinct()
+    clues = materialize(addressed.where("count > 1").select("clue").union(reached))
+    own = F.explode(F.array(aircraft, F.xxhash64(*_CALL, own_cell(axes))))
+    return seen.withColumn("clue", own).join(broadcast_if_small(clues), "clue", "semi").drop("clue")
+
+
+def _compatible_neighbours(seen: DataFrame, axes: list[Axis]) -> DataFrame:
     """Identities are part of the join key, so different aircraft never meet, however many."""
-    axes = earth_axes(POSITION, km, 4 * km)
     seekers = in_reachable_cells(seen, axes)
     mains = seen.groupBy(*_CALL, *_IDENTITY, *POSITION).agg(F.min("rank").alias("main"))
     mains = in_own_cell(mains, axes).withColumnsRenamed(dict(zip(POSITION, _MAIN_POSITION)))
