@@ -3,7 +3,8 @@
 Ordinary banding computes fresh minhashes for every table. Here every pair of m half-keys is a table
 key (Andoni and Indyk, 2006), so m(m - 1) / 2 tables cost only m half-keys: 72 minhashes instead of
 1,656 with the default settings. Equal sets are reduced to one node first, and only half-keys that
-another node shares are paired, so a text without a near copy yields almost no key.
+another node shares are paired, so a text without a near copy yields almost no key. A crowd of near
+copies would fill every table with almost the same bucket, so it gets one for each half-key instead.
 
 A bucket's pairs are never listed, since only the groups matter. Three searches follow each other,
 each only over the buckets whose members are not yet known to be one group:
@@ -88,12 +89,11 @@ def _components(nodes: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
 
     sketches = candidates.select("node", "sketch")
     labels = candidates.selectExpr("node", "node AS component")
-    for search in (_with_typical_member, _with_random_member, _with_all_members):
+    for done, search in enumerate((_with_typical_member, _with_random_member, _with_all_members)):
+        if done and (members := stored_compactly(_unsettled(members, labels))).isEmpty():
+            break
         pairs = search(members, sketches, similarity.percent)
         labels = merge_linked(labels, _confirmed(stored_compactly(pairs), texts, similarity))
-        members = stored_compactly(_unsettled(members, labels))
-        if members.isEmpty():
-            break
     return labels
 
 
@@ -107,13 +107,27 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     shared = stored_compactly(halves.groupBy("half").count().where("count > 1"))
     own = halves.join(broadcast_if_small(shared), "half").groupBy("node")
     own = own.agg(F.expr("sort_array(collect_set(half)) halves"), F.expr("sum(count) typical"))
-    table_keys = F.expr(
-        "flatten(transform(halves, (a, n) -> transform(slice(halves, 1, n), b -> xxhash64(a, b))))"
-    )
-    keyed = stored_compactly(own).select(F.explode(table_keys).alias("bucket"), "node", "typical")
+    held = stored_compactly(own).selectExpr("*", "posexplode(halves) AS (place, half)")
+    table_keys = F.expr("transform(slice(halves, 1, place), other -> xxhash64(half, other))")
+    undivided = _undivided(held.select("half", F.explode(table_keys).alias("bucket")), shared)
+    held = held.join(broadcast_if_small(undivided), "half", "left")
+    buckets = F.when(F.col("is_undivided"), F.array("half")).otherwise(table_keys)
+    keyed = held.select(F.explode(buckets).alias("bucket"), "node", "typical")
     return _in_distinct_buckets(keyed).withColumn("component", F.col("node"))
 
 
+def _undivided(keyed: DataFrame, shared: DataFrame) -> DataFrame:
+    """The half-keys whose holders make no more pairs as one bucket than in all their tables.
+
+    That bucket contains each of those that it replaces, so no pair is lost.
+    """
+    pairs = F.expr("double(count) * (count - 1)")
+    sizes = keyed.groupBy("half", "bucket").count().where("count > 1")
+    halves = sizes.groupBy("half").agg(F.sum(pairs).alias("in_tables")).join(shared, "half")
+    chosen = halves.where(pairs <= F.col("in_tables"))
+    return stored_compactly(chosen.selectExpr("half", "true AS is_undivided"))
+
+
 def _in_distinct_buckets(members: DataFrame) -> DataFrame:
     """Near copies meet in many tables. Of the buckets that have the same members, one is enough."""
     digests = [F.bit_xor(F.xxhash64("node", F.lit(n))).alias(f"digest_{n}") for n in range(2)]
@@ -125,7 +139,7 @@ def _in_distinct_buckets(members: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members of buckets that span several components, ``outside`` the largest one or not."""
-    members = members.select("bucket", "node").join(labels, "node")
+    members = stored_compactly(members.select("bucket", "node").join(labels, "node"))
     buckets = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = buckets.agg(F.expr("max(struct(count, component)) largest"), F.count("*").alias("n"))
     mixed = buckets.where("n > 1").selectExpr("bucket", "largest.component AS largest")
@@ -148,6 +162,7 @@ def _with_random_member(members: DataFrame, sketches: DataFrame, percent: int) -
 def _with_all_members(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     member = F.struct("node", "component")
     rows = members.join(sketches, "node").select("bucket", member, "sketch", "outside")
+    rows = stored_compactly(rows)
     left = rows.where("outside").drop("outside").toDF("bucket", "a", "sketch_a")
     right = rows.toDF("bucket", "b", "sketch_b", "outside")
     is_open = F.expr("a.component != b.component AND (NOT outside OR a.node < b.node)")

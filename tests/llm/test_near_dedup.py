@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import near_dedup, queries
 from skytally.llm.components import merge_linked
-from skytally.llm.minhash import Similarity
+from skytally.llm.minhash import Similarity, sketch
 from skytally.llm.near_dedup import drop_near_duplicates, near_duplicates
 from skytally.plain_sql import statement
 from tests.llm.corpus import documents, prose, with_clashing_columns, words
@@ -61,6 +61,19 @@ def test_a_large_group_is_confirmed_with_one_comparison_for_each_text(spark, mon
     assert sum(compared) < 3100
 
 
+def test_a_crowd_is_not_repeated_for_every_table_and_loses_no_pair(spark):
+    chance = random.Random(6)
+    texts = [" ".join(edited(words("crowd", 150), chance, 2)) for _ in range(120)]
+    docs = documents(spark, list(enumerate(texts)))
+    nodes = docs.select("doc_id", sketch(F.col("text"), Similarity()).halves).toDF("node", "halves")
+    members = rows_of(near_dedup._bucket_members(nodes), "node", "bucket")
+    assert len(members) < 2 * Similarity().n_halves * len(texts)
+
+    buckets = [{bucket for node, bucket in members if node == n} for n in range(len(texts))]
+    for a, b in combinations(nodes.collect(), 2):
+        assert len(set(a.halves) & set(b.halves)) < 2 or buckets[a.node] & buckets[b.node]
+
+
 def test_odd_rows(spark):
     long = prose("long", 200_000)
     rows = [(None, "a b"), (1, None), (2, ""), (2, ""), (3, "A\tB"), (3, "A\tB"), (3, "É")]
