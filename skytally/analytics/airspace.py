@@ -3,12 +3,15 @@
 Sightings at the very same *spot*, such as the placeholder (0, 0), have the same neighbours. Only
 the one with the smallest id, the spot's *leader*, searches, and the others take its answer.
 
-Leaders descend a tree of cells together, one join for each level. A cell that lies out of range is
-dropped, and one that lies wholly in range is counted without being opened. So single spots are only
-compared along the edge of the range, and right beside the leader, where its nearest must be.
+Most of the airspace is *sparse*: a cell has so few spots that one task compares them with all that
+reach it, and passes on only a count and a nearest for each leader.
+
+In a crowd, leaders descend a tree of cells together, one join for each level. A cell out of range
+is dropped, and one that lies wholly in range is counted without being opened. So single spots are
+only compared along the edge of the range, and right beside the leader, where its nearest must be.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,10 +31,11 @@ from skytally.operators.sightings import sightings
 from skytally.operators.spatial import CELL, Axis, in_own_cell, in_reachable_cells
 from skytally.runtime.broadcast import broadcast_if_small
 from skytally.runtime.parallel import shuffle_partitions
-from skytally.runtime.scratch import keeps_only_result, materialize
+from skytally.runtime.scratch import keeps_only_result, materialize, shuffles_released
 
 _SPOT = ["snapshot_ts", *POSITION, "altitude"]
 _LEADER = ["leader", "snapshot_ts"]
+_OTHER_POSITION = ("other_latitude", "other_longitude")
 
 # Absurd altitudes share one height in the tree, at which doubles are still exact.
 _HIGHEST_FEET = 10**12
@@ -40,6 +44,10 @@ _HIGHEST_FEET = 10**12
 _TOP_CELL = 8
 _SLACK = 1e-6
 
+# A tree stores its spots again for each level, which pays only if they fill more leaves than this.
+_SPARSE_LEAVES = 2 ** len(AXES)
+_SPOTS_PER_TASK = 150_000
+
 _SQUARED_CHORD = " + ".join(f"({a} - other_{a}) * ({a} - other_{a})" for a in "xyz")
 
 
@@ -55,15 +63,17 @@ class Search:
 @keeps_only_result
 def close_aircraft(flights: DataFrame, search: Search = Search()) -> DataFrame:
     """Each airborne sighting that is close to others, with their number and the nearest of them."""
-    seen = materialize(
-        active_flights(sightings(flights, "on_ground", "altitude", *POSITION))
-        .where(is_on_earth() & F.col("altitude").isNotNull())
-        .select("id", *_SPOT)
-    )
-    spots = seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
-    spots = materialize(_with_axes(spots, search))
-    shared = spots.where("n > 1").select(*_SPOT, "leader")
+    with shuffles_released(flights.sparkSession):
+        seen = materialize(
+            active_flights(sightings(flights, "on_ground", "altitude", *POSITION))
+            .where(is_on_earth() & F.col("altitude").isNotNull())
+            .select("id", *_SPOT)
+        )
+        spots = seen.groupBy(*_SPOT).agg(F.min("id").alias("leader"), F.count("*").alias("n"))
+        spots = materialize(spots)
+    shared = materialize(spots.where("n > 1").select(*_SPOT, "leader"))
     followers = seen.join(broadcast_if_small(shared), _SPOT).where("id != leader")
+    followers = materialize(followers.select("id", *_LEADER))
     same_spot = followers.selectExpr(*_LEADER, "1 AS n", "struct(0D AS km, id) AS nearest")
     contacts = reduce(DataFrame.unionByName, _contacts(spots, search), same_spot)
     leaders = materialize(
@@ -71,7 +81,7 @@ def close_aircraft(flights: DataFrame, search: Search = Search()) -> DataFrame:
     )
 
     of_leaders = leaders.select(*_LEADER, "n", "nearest.id", "nearest.km")
-    of_followers = followers.select("id", *_LEADER).join(leaders, _LEADER)
+    of_followers = broadcast_if_small(followers).join(leaders, _LEADER)
     return of_leaders.union(
         of_followers.selectExpr("id", "snapshot_ts", "n", "least(leader, nearest.id)", "nearest.km")
     ).toDF("id", "snapshot_ts", "n_close", "nearest_id", "nearest_km")
@@ -83,14 +93,56 @@ def _with_axes(spots: DataFrame, search: Search) -> DataFrame:
     return spots.withColumns({**dict(zip(AXES, axes)), "exact": height == F.col("altitude")})
 
 
+def _in_top_cells(spots: DataFrame, filed: Callable = in_reachable_cells) -> DataFrame:
+    axes = [Axis(F.col(axis), 1 + _SLACK, _TOP_CELL) for axis in AXES]
+    return filed(spots, axes).withColumn(CELL, F.xxhash64(CELL, "snapshot_ts"))
+
+
 def _contacts(spots: DataFrame, search: Search) -> Iterator[DataFrame]:
     """Rows of a leader, a number ``n`` of sightings close to it, and perhaps their ``nearest``."""
-    axes = [Axis(F.col(axis), 1 + _SLACK, _TOP_CELL) for axis in AXES]
-    in_snapshot = F.xxhash64(CELL, "snapshot_ts")
-    levels = build_levels(in_own_cell(spots, axes).withColumn(CELL, in_snapshot), search.leaf_spots)
-    frontier = in_reachable_cells(_searchers(levels, search), axes).withColumn(CELL, in_snapshot)
-    yield _with_single_spots(frontier, levels[0].spots, search)
+    n_tasks = max(spots.count() // _SPOTS_PER_TASK, shuffle_partitions(spots.sparkSession))
+    spots = _in_top_cells(_with_axes(spots, search), in_own_cell)
+    crowded = spots.groupBy(CELL).count().where(F.col("count") > _SPARSE_LEAVES * search.leaf_spots)
+    crowded = materialize(crowded.select(CELL))
+    has_crowds, crowded = not crowded.isEmpty(), broadcast_if_small(crowded)
+    sparse = spots.join(crowded, CELL, "anti")
+    reaching = _in_top_cells(sparse)
+    yield _sparse_contacts(reaching.join(crowded, CELL, "anti"), sparse, n_tasks, search)
+    if not has_crowds:
+        return
+
+    levels = build_levels(materialize(spots.join(crowded, CELL, "semi")), search.leaf_spots)
+    frontier = _in_top_cells(_searchers(levels, search))
+    reached = broadcast_if_small(materialize(frontier.select(CELL).distinct()))
+    uncut = sparse.join(reached, CELL, "semi").unionByName(levels[0].spots.select(*sparse.columns))
+    visitors = reaching.join(crowded, CELL, "semi").withColumn("squared_bound", _squared(F.lit(1)))
+    frontier = frontier.union(materialize(visitors.select(*frontier.columns)))
+    yield _with_single_spots(frontier, materialize(uncut), search)
+    yield from _crowd_contacts(frontier, levels, search)
+
+
+def _sparse_contacts(
+    searchers: DataFrame, spots: DataFrame, n_tasks: int, search: Search
+) -> DataFrame:
+    """Axes are computed anew after the shuffle, and no pair leaves the task that has its cell."""
+
+    def dealt(rows: DataFrame, needed: str) -> DataFrame:
+        rows = rows.select(CELL, "leader", *POSITION, "altitude", needed)
+        return _with_axes(rows.repartition(n_tasks, CELL), search)
+
+    km = great_circle_km(POSITION, _OTHER_POSITION)
+    return (
+        _level_pairs(dealt(searchers, "snapshot_ts"), _as_others(dealt(spots, "n")), search)
+        .where(_is_in_range(search))
+        .groupBy(CELL, *_LEADER)
+        .agg(F.sum("n").alias("n"), F.min(F.struct(km.alias("km"), "id")).alias("nearest"))
+        .drop(CELL)
+    )
 
+
+def _crowd_contacts(
+    frontier: DataFrame, levels: list[Level], search: Search
+) -> Iterator[DataFrame]:
     def squared(gap: str) -> Column:
         return F.expr(" + ".join(f"{gap.format(a=a)} * {gap.format(a=a)}" for a in "xyz"))
 
@@ -119,33 +171,45 @@ def _searchers(levels: list[Level], search: Search) -> DataFrame:
     spots = reduce(DataFrame.unionByName, [level.spots for level in levels])
     if len(levels) > 1:
         crowd = materialize(reduce(DataFrame.unionByName, [level.spots for level in levels[1:]]))
-        closest = _level_pairs(crowd.drop("n"), crowd, search).groupBy(*_LEADER)
+        others = broadcast_if_small(_as_others(crowd))
+        closest = _level_pairs(crowd.drop("n"), others, search).groupBy(*_LEADER)
         closest = closest.agg(F.sqrt(F.min(F.expr(_SQUARED_CHORD))).alias("closest"))
         spots = spots.join(closest, _LEADER, "left")
         spots = spots.withColumn("bound", F.least("bound", "closest"))
         # Searchers are small in bytes but large in work, so they are dealt out by hand.
         spots = materialize(spots.repartition(shuffle_partitions(spots.sparkSession)))
-    squared_bound = F.pow(F.col("bound") + _SLACK, 2).alias("squared_bound")
-    return spots.select("leader", *_SPOT, *AXES, squared_bound)
+    return spots.select("leader", *_SPOT, *AXES, _squared(F.col("bound")).alias("squared_bound"))
 
 
-def _level_pairs(searchers: DataFrame, spots: DataFrame, search: Search) -> DataFrame:
-    """Each searcher with the other spots of a leaf that are within its range of altitude."""
+def _squared(bound: Column) -> Column:
+    return F.pow(bound + _SLACK, 2)
+
+
+def _as_others(spots: DataFrame) -> DataFrame:
     renamed = [f"{name} AS other_{name}" for name in (*POSITION, "altitude", *"xyz")]
-    others = spots.selectExpr(CELL, "leader AS id", "n", *renamed)
+    return spots.selectExpr(CELL, "leader AS id", "n", *renamed)
+
+
+def _level_pairs(searchers: DataFrame, others: DataFrame, search: Search) -> DataFrame:
+    """Each searcher with the other spots of a leaf that are within its range of altitude."""
     climb = F.try_subtract("altitude", "other_altitude")
     is_level = (climb > -search.feet) & (climb < search.feet)
-    return searchers.join(broadcast_if_small(others), CELL).where(is_level & F.expr("leader != id"))
+    return searchers.join(others, CELL).where(is_level & F.expr("leader != id"))
+
+
+def _is_in_range(search: Search) -> Column:
+    km = great_circle_km(POSITION, _OTHER_POSITION)
+    return (F.expr(_SQUARED_CHORD) <= 1 + _SLACK) & (km < search.km)
 
 
 def _with_single_spots(searchers: DataFrame, spots: DataFrame, search: Search) -> DataFrame:
     """Spots beyond the bound cannot be the nearest, so they are only added up."""
-    km = great_circle_km(POSITION, ("other_latitude", "other_longitude"))
+    km = great_circle_km(POSITION, _OTHER_POSITION)
     may_be_nearest = F.expr(f"{_SQUARED_CHORD} <= squared_bound")
     candidate = [F.when(may_be_nearest, value) for value in (km, F.col("id"))]
     return (
-        _level_pairs(searchers, spots, search)
-        .where((F.expr(_SQUARED_CHORD) <= 1 + _SLACK) & (km < search.km))
+        _level_pairs(searchers, broadcast_if_small(_as_others(spots)), search)
+        .where(_is_in_range(search))
         .groupBy(*_LEADER, *candidate)
         .agg(F.sum("n"))
         .toDF(*_LEADER, "km", "id", "n")

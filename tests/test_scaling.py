@@ -27,6 +27,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     settings,
+    stored_bytes,
     write_parquet,
 )
 
@@ -180,6 +181,22 @@ def test_crowded_airspace_equals_comparing_all_pairs(spark, tmp_path):
     assert_same_rows(close_aircraft(flights, Search(leaf_spots=6)), expected)
 
 
+def test_sparse_traffic_is_searched_without_storing_axes_or_cells(spark):
+    flights = spark.range(30_000).selectExpr(
+        "string(id) AS id",
+        "id AS record_id",
+        "timestamp_seconds(0) AS snapshot_ts",
+        "0L AS on_ground",
+        "30000L AS altitude",
+        "if(id = 0, 0.999, id div 200 / 2 + id * 1e-6) AS latitude",
+        "id % 200 / 2 + id * 1e-6 AS longitude",
+    )
+    with stored_bytes() as sizes:
+        found = close_aircraft(flights)
+    assert rows_of(found, "id", "n_close", "nearest_id") == [("0", 1, "400"), ("400", 1, "0")]
+    assert sum(sizes) < 80 * 30_000
+
+
 def test_dense_traffic_is_searched_in_many_tasks_and_mostly_counted_by_cells(spark, monkeypatch):
     compared, level_pairs = [], airspace._level_pairs
 
