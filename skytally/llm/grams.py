@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from skytally.llm.batches import hash_bytes, offsets_of, run_starts, text_slices, word_hashes
+from skytally.llm.batches import hash_bytes, offsets_of, text_slices, word_hashes
 from skytally.llm.packs import Groups, Index, Part, pair_keys, shard_of, sort_hashes
 
 # Stands before and after every text. No word is empty, so none has this hash.
@@ -89,37 +89,58 @@ class Placed:
     """Coded ``histories``, followed down the trunk.
 
     ``hot`` has, for each length from 1, the tokens whose context of that length is hot, and its
-    number. A token's ``anchor`` is its longest hot context. Its ``route`` is the key of the context
+    number. A token's *anchor* is its longest hot context. Its ``route`` is the key of the context
     that is one word longer, so all occurrences within a subtree share one.
     """
 
     def __init__(self, columns: list[np.ndarray], trunk: Trunk):
         self.columns, self.tokens, self.trunk = columns, columns[0], trunk
-        self.anchor = np.zeros(len(self.tokens), np.int64)
-        self.route = np.zeros(len(self.tokens), np.uint64)
+        self.route = pair_keys(0, columns[1] if len(columns) > 1 else self.tokens)
         self.hot = []
-        at, numbers, ended = np.arange(len(self.tokens)), self.anchor, []
-        for column in columns[1:]:
-            words = column[at]
-            ended.append(at[words == NOTHING])
-            self.route[at] = keys = pair_keys(numbers, words)
+        at, numbers, ended = np.empty(0, np.int64), None, []
+        for length, column in enumerate(columns[1:], 1):
+            keys = self.route
+            if length > 1:
+                words = column[at]
+                ended.append(at[words == NOTHING])
+                self.route[at] = keys = pair_keys(numbers, words)
             numbers = trunk.contexts.find(keys)
             found = np.flatnonzero(numbers >= 0)
-            at, numbers = at[found], numbers[found]
-            self.anchor[at] = numbers
+            at, numbers = at[found] if length > 1 else found, numbers[found]
             self.hot.append((at, numbers))
         # A history that is hot to its end lies in no subtree, so its tokens are spread.
         at = np.concatenate([at, *ended])
         self.route[at] = pair_keys(self.route[at], self.tokens[at])
 
-    def dealt(self) -> tuple[np.ndarray, np.ndarray, Part]:
-        """The order of the routes, the lengths of its runs of equal histories, and one of each."""
-        order, routes = sort_hashes(self.route)
-        columns = [column[order] for column in self.columns]
-        starts = run_starts(*columns)
-        named = {name: columns.pop(0)[starts] for name in history_names(len(columns) - 1)}
-        shards = shard_of(routes[starts], self.trunk.n_shards)
-        return order, np.diff(starts, append=len(order)), (shards, named)
+    def anchors(self) -> np.ndarray:
+        anchors = np.zeros(len(self.tokens), np.int64)
+        for at, numbers in self.hot:
+            anchors[at] = numbers
+        return anchors
+
+    def runs(self) -> tuple[np.ndarray, np.ndarray]:
+        """An order by shard and roughly by route, and where its runs of equal histories start.
+
+        Shards are cut into as many ranges as 16 bits can number, which sort in linear time. Whole
+        histories are compared only where neighbours agree in a mark made of range and token.
+        """
+        n_ranges = self.trunk.n_shards * max((1 << 16) // self.trunk.n_shards, 1)
+        ranges = shard_of(self.route, n_ranges).astype(np.min_scalar_type(n_ranges - 1))
+        order = np.argsort(ranges, kind="stable")
+        marks = (ranges ^ self.tokens.astype(ranges.dtype)).take(order)
+        repeats = np.flatnonzero(marks[1:] == marks[:-1]) + 1
+        here, before = order[repeats], order[repeats - 1]
+        is_new = np.ones(len(order), bool)
+        is_new[repeats] = np.any([column[here] != column[before] for column in self.columns], 0)
+        return order, np.flatnonzero(is_new)
+
+    def dealt(self) -> tuple[np.ndarray, Part]:
+        """The lengths of the ``runs``, and one history of each."""
+        order, starts = self.runs()
+        firsts, names = order[starts], history_names(len(self.columns) - 1)
+        named = {name: column.take(firsts) for name, column in zip(names, self.columns)}
+        shards = shard_of(self.route.take(firsts), self.trunk.n_shards)
+        return np.diff(starts, append=len(order)), (shards, named)
 
 
 class TrunkPairs:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import mix, offsets_of, slice_bounds
+from skytally.llm.batches import offsets_of, slice_bounds
 from skytally.llm.grams import Placed, Trunk, TrunkPairs, histories, history_names, tokens_of
 from skytally.llm.packs import Index, by_shard, pack, pack_columns, pack_offsets, pair_keys, unpack
 from skytally.llm.rows import text_or_empty
@@ -121,7 +121,7 @@ def _trunk_counts(questions: pa.Table, shard: pa.Table) -> np.ndarray:
     """The count of each pair that was asked for, or 0 where the tree has none."""
     context, word, counts = [unpack(shard[name]) for name in COUNTS]
     wanted = pair_keys(unpack(questions["context"]), unpack(questions["word"]))
-    return np.append(counts, np.uint64(0))[Index(mix(pair_keys(context, word))).find(mix(wanted))]
+    return np.append(counts, np.uint64(0))[Index(pair_keys(context, word)).find(wanted)]
 
 
 def _predictions(
@@ -168,7 +168,8 @@ def _revise_by_trunk(
 def _revise_by_subtrees(
     probability: np.ndarray, lengths: np.ndarray, placed: Placed, answers: pa.Table
 ) -> None:
-    order, repeats = placed.dealt()[:2]
+    order, starts = placed.runs()
+    repeats = np.diff(starts, append=len(order))
     deepest, predictions = unpack(answers["length"]), unpack(answers["prediction"]).view(float)
     found = np.flatnonzero(deepest > 0)
     at = order[np.flatnonzero(np.repeat(deepest > 0, repeats))]

@@ -5,13 +5,20 @@ from collections.abc import Iterable, Mapping
 import numpy as np
 import pyarrow as pa
 
-from skytally.llm.batches import combine, nested, offsets_of, run_starts
+from skytally.llm.batches import nested, run_starts
 
 # Numbers below the first take two bytes, the next million three, and all others ten.
 _DIRECT = 0xF000
 _ESCAPE = 0xFFFF
 _TIERS = ("short", "low", "whole")
 
+# Odd factors: a product loses nothing of a number, and its top bits depend on all of it.
+_KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLOT_FACTOR = np.uint64(0xD1342543DE82EF95)
+
+# So many hashes are looked up at a time, so that the steps between stay in the processor's cache.
+_CACHED = 1 << 15
+
 # Sorted shard numbers, and columns that are parallel to them.
 Part = tuple[np.ndarray, Mapping[str, np.ndarray | pa.Array]]
 
@@ -38,13 +45,13 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpack(packs: pa.ChunkedArray) -> np.ndarray:
     """The numbers of all lists, end to end. Null is an empty list."""
     short, low, whole = [_content(tier)[0] for tier in packs.flatten()]
-    values = short.view(np.uint16).astype(np.uint64)
-    large = np.flatnonzero(short.view(np.uint16) >= _DIRECT)
-    marks = values[large]
-    rest = (marks - _DIRECT) << 8
-    rest[np.flatnonzero(marks < _ESCAPE)] |= low
-    rest[np.flatnonzero(marks == _ESCAPE)] = whole.view(np.uint64)
-    values[large] = rest + _DIRECT
+    short = short.view(np.uint16)
+    values = short.astype(np.uint64)
+    if len(low):
+        at = np.flatnonzero((short >= _DIRECT) & (short < _ESCAPE))
+        values[at] = ((values[at] - _DIRECT) << 8 | low) + _DIRECT
+    if len(whole):
+        values[np.flatnonzero(short == _ESCAPE)] = whole.view(np.uint64) + _DIRECT
     return values
 
 
@@ -66,11 +73,18 @@ def by_shard(*parts: Part) -> pa.Table:
 
 def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
     """Shards are ranges of hashes, so sorted hashes are also sorted by shard."""
-    return ((hashes >> 33) * np.uint64(n_shards) >> 31).view(np.int64)
+    shards = hashes >> 33
+    shards *= np.uint64(n_shards)
+    shards >>= 31
+    return shards.view(np.int64)
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return combine(first.astype(np.uint64, copy=False), second)
+def pair_keys(first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
+    """Hashes of ordered pairs, of which each member is a small number or itself a hash."""
+    keys = np.multiply(first, _KEY_FACTOR, dtype=np.uint64, casting="unsafe")
+    keys += second
+    keys *= _KEY_FACTOR
+    return keys
 
 
 def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,44 +104,78 @@ def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, ordered
 
 
-class Groups:
-    """The distinct hashes in order as ``keys``, a position of each, and the group ``of`` each."""
+class UnorderedGroups:
+    """Where each distinct hash first stands, and the group ``of`` each, found without a sort.
+
+    The earliest hash takes each slot of a table. Those that find their own hash in their slot have
+    their group, and the few others try again.
+    """
 
     def __init__(self, hashes: np.ndarray):
-        order, ordered = sort_hashes(hashes)
-        is_first = np.ones(len(order), bool)
-        is_first[1:] = ordered[1:] != ordered[:-1]
-        starts = np.flatnonzero(is_first)
-        self.keys, self.firsts = ordered[starts], order[starts]
-        self.of = np.empty(len(order), np.int64)
-        self.of[order] = np.cumsum(is_first) - 1
+        bits, positions = len(hashes).bit_length() + 1, np.arange(len(hashes), dtype=np.int32)
+        table, slots = np.full(1 << bits, len(hashes), np.int32), _slots(hashes, bits)
+        np.minimum.at(table, slots, positions)
+        leaders = table.take(slots).astype(np.int64)
+        left = np.flatnonzero(hashes.take(leaders) != hashes)
+        while len(left):
+            table[contested := slots[left]] = len(hashes)
+            np.minimum.at(table, contested, positions[left])
+            leaders[left] = winners = table.take(contested)
+            left = left.compress(hashes.take(winners) != hashes[left])
+        self.firsts = np.flatnonzero(leaders == positions)
+        positions[self.firsts] = np.arange(len(self.firsts), dtype=np.int32)
+        self.of = positions.take(leaders).astype(np.int64)
 
     def sums(self, counts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(self.of, counts).astype(np.int64, copy=False)
 
 
+class Groups(UnorderedGroups):
+    """Groups in the order of their hashes, the ``keys``, however the rows were ordered."""
+
+    def __init__(self, hashes: np.ndarray):
+        super().__init__(hashes)
+        order, self.keys = sort_hashes(hashes[self.firsts])
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        self.firsts, self.of = self.firsts.take(order), ranks.take(self.of)
+
+
 class Index:
-    """Finds hashes among distinct, evenly spread ones by starting where their top bits point."""
+    """Finds hashes among distinct ones. Those that share a slot are chained, the earliest first."""
 
     def __init__(self, hashes: np.ndarray):
-        order, ordered = sort_hashes(hashes)
-        bits = max(len(hashes).bit_length(), 16)
-        self.shift = 64 - bits
-        sizes = np.bincount((ordered >> self.shift).view(np.int64), minlength=1 << bits)
-        self.starts = offsets_of(sizes).astype(np.int32)
-        self.hashes = np.append(ordered, ~np.uint64(0))
-        self.places = np.append(order, -1).astype(np.int32)
+        self.bits = max(len(hashes).bit_length() + 1, 16)
+        self.hashes = np.append(hashes, np.uint64(0))
+        self.heads = np.full(1 << self.bits, -1, np.int32)
+        self.links = np.full(len(hashes), -1, np.int32)
+        left, slots = np.arange(len(hashes), dtype=np.int32), _slots(hashes, self.bits)
+        while len(left):
+            self.heads[slots] = left
+            winners = self.heads.take(slots)
+            lost = np.flatnonzero(winners != left)
+            left, slots = left[lost], slots[lost]
+            self.links.put(left, winners[lost])
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """The position of each, or -1."""
-        at = self.starts[(wanted >> self.shift).view(np.int64)].astype(np.int64)
-        met = self.hashes[at]
-        early = np.flatnonzero(met < wanted)
-        while len(early):
-            at[early] = further = at[early] + 1
-            met[early] = there = self.hashes[further]
-            early = early[np.flatnonzero(there < wanted[early])]
-        return (self.places[at] + np.int64(1)) * (met == wanted) - 1
+        found = np.empty(len(wanted), np.int64)
+        for start in range(0, len(wanted), _CACHED):
+            part, at = wanted[start : start + _CACHED], found[start : start + _CACHED]
+            at[:] = self.heads.take(_slots(part, self.bits))
+            left = np.flatnonzero((self.hashes.take(at, mode="clip") != part) & (at >= 0))
+            while len(left):
+                at[left] = further = self.links.take(at[left])
+                met = self.hashes.take(further, mode="clip")
+                left = left.compress((met != part[left]) & (further >= 0))
+        return found
+
+
+def _slots(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Places in a table. The hashes of one shard share their top bits, so they are spread anew."""
+    slots = hashes * _SLOT_FACTOR
+    slots >>= 64 - bits
+    return slots.view(np.int64)
 
 
 def _binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

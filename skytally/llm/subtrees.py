@@ -7,7 +7,7 @@ import numpy as np
 
 from skytally.llm.batches import mix
 from skytally.llm.grams import NOTHING, Placed, end_to_end
-from skytally.llm.packs import Groups, pair_keys, sort_hashes
+from skytally.llm.packs import UnorderedGroups, pair_keys, sort_hashes
 
 # What the test needs to know of a context's own tokens. Each is a sum over them.
 EVIDENCE = ("n_own", "own", "inherited", "divergence")
@@ -84,7 +84,7 @@ def grow_subtrees(
     Returns ``NODES`` and ``OWN_TOKENS`` of those that diverge and of their ancestors, and for each
     hot context the depth of these subtrees if it is such an ancestor, or else 0.
     """
-    trunk, node = placed.trunk, placed.anchor.copy()
+    trunk, node = placed.trunk, placed.anchors()
     anchor_length = trunk.lengths[node]
     at, n_nodes = np.empty(0, np.int64), trunk.size
     links = [(trunk.parents, trunk.lengths, np.zeros(trunk.size, bool))]
@@ -93,8 +93,8 @@ def grow_subtrees(
         at = np.append(at, np.flatnonzero(anchor_length == length - 1))
         at = at[column[at] != NOTHING]
         parents, words, tokens = node[at], column[at], placed.tokens[at]
-        contexts = Groups(pair_keys(parents, words))
-        pairs = Groups(pair_keys(contexts.of, tokens))
+        contexts = UnorderedGroups(pair_keys(parents, words))
+        pairs = UnorderedGroups(pair_keys(contexts.of, tokens))
         counts, context = pairs.sums(weights[at]), contexts.of[pairs.firsts]
         totals = np.bincount(context, counts)
         shares = (counts - growth.discount) / totals[context]

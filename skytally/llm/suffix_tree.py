@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.batches import limit_batches, mix, share
+from skytally.llm.batches import limit_batches, share
 from skytally.llm.grams import (
     NOTHING,
     Placed,
@@ -38,6 +38,7 @@ from skytally.llm.grams import (
 from skytally.llm.packs import (
     Groups,
     Index,
+    UnorderedGroups,
     by_shard,
     pack,
     pack_columns,
@@ -146,10 +147,10 @@ def _first_counts(texts: DataFrame, depth: int, hot_share: float, n_shards: int)
             found, least = [(np.zeros_like(words), words, counts)], hot_share * len(tokens)
             _, last, *earlier = histories(tokens, n_tokens, max(depth, 1))
             at = np.flatnonzero(Index(words[counts > least]).find(last) >= 0)
-            parents = pair_keys(np.zeros_like(at), last[at])
+            parents = pair_keys(0, last[at])
             for column in earlier:
                 words = column[at]
-                contexts = Groups(keys := pair_keys(parents, words))
+                contexts = UnorderedGroups(keys := pair_keys(parents, words))
                 counts = contexts.sums()
                 frequent = (counts > least) & (words[contexts.firsts] != NOTHING)
                 firsts, stays = contexts.firsts[frequent], frequent[contexts.of]
@@ -159,7 +160,7 @@ def _first_counts(texts: DataFrame, depth: int, hot_share: float, n_shards: int)
 
     def add_up(shard: pa.Table) -> pa.Table:
         context, word, counts = [unpack(shard[name]) for name in COUNTS]
-        pairs = Groups(mix(pair_keys(context, word)))
+        pairs = Groups(pair_keys(context, word))
         keys = [column[pairs.firsts].view(np.int64) for column in (context, word)]
         return pa.table([*keys, pairs.sums(counts)], names=COUNTS)
 
@@ -201,7 +202,7 @@ def _grown_shards(texts: DataFrame, trunk: Broadcast, growth: Growth) -> DataFra
             yield from dealt(histories(trunk.value.codes(tokens), n_tokens, growth.max_depth))
 
     def dealt(columns: list[np.ndarray]) -> list[pa.RecordBatch]:
-        _, weights, (shards, named) = Placed(columns, trunk.value).dealt()
+        weights, (shards, named) = Placed(columns, trunk.value).dealt()
         return by_shard((shards, {**named, "weight": weights})).to_batches()
 
     def opened(shard: pa.Table) -> tuple[Placed, TrunkPairs, np.ndarray]:
@@ -243,7 +244,7 @@ def _trunk_totals(told: pa.Table) -> pa.Table:
     """Replies in the order told: twice each pair's total, plus 1 for the sender that keeps it."""
     told = told.sort_by("sender")
     context, word, counts = [unpack(told[name]) for name in COUNTS]
-    pairs = Groups(mix(pair_keys(context, word)))
+    pairs = UnorderedGroups(pair_keys(context, word))
     replies = 2 * pairs.sums(counts)[pairs.of]
     replies[pairs.firsts] += 1
     reply = pack(replies, pack_offsets(told["word"]))

@@ -1,8 +1,14 @@
+from collections import Counter
+from time import thread_time
+from timeit import repeat
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings, strategies
 
 from skytally.llm.batches import offsets_of
+from skytally.llm.grams import Placed, Trunk, histories
 from skytally.llm.packs import Groups, Index, pack, pack_offsets, unpack
 
 EDGES = [0, 1, 0xEFFF, 0xF000, 0xFFFF, 0x10EEFF, 0x10EF00, 2**63, 2**64 - 2, 2**64 - 1]
@@ -26,3 +32,39 @@ def test_hashes_that_differ_in_any_bit_are_told_apart(hashes, wanted):
     assert groups.firsts.tolist() == [hashes.index(value) for value in distinct]
     places = Index(groups.keys).find(np.array(wanted, np.uint64))
     assert places.tolist() == [distinct.index(n) if n in distinct else -1 for n in wanted]
+
+
+def test_many_hashes_that_contend_for_slots_are_all_grouped_and_found():
+    chance = np.random.default_rng(1)
+    pool = chance.integers(0, 2**64, 100_000, np.uint64)
+    hashes = chance.choice(pool, 120_000)
+    distinct, firsts, of = np.unique(hashes, return_index=True, return_inverse=True)
+    groups = Groups(hashes)
+    assert np.array_equal(groups.firsts, firsts) and np.array_equal(groups.of, of)
+    places = np.where(np.isin(pool, distinct), np.searchsorted(distinct, pool), -1)
+    assert np.array_equal(Index(groups.keys).find(pool), places)
+
+
+def test_the_hashes_of_one_shard_are_found_as_fast_as_any_others():
+    def seconds(hashes):
+        assert np.array_equal(Index(hashes).find(hashes), np.arange(len(hashes)))
+        return min(repeat(lambda: Index(hashes).find(hashes), timer=thread_time, number=3))
+
+    spread = np.random.default_rng(2).integers(0, 2**64, 50_000, np.uint64)
+    in_first_of_4096_shards = spread >> 12
+    assert seconds(in_first_of_4096_shards) < 10 * seconds(spread)
+
+
+@pytest.mark.parametrize("n_shards", [1, 211, 40_000, 100_000])
+@pytest.mark.parametrize("depth", [0, 1, 3])
+def test_dealing_keeps_every_history_and_gives_each_subtree_one_shard(depth, n_shards):
+    tokens = np.append(np.random.default_rng(3).zipf(1.2, 20_000), [7] * 10_000).astype(np.uint64)
+    columns, none = histories(tokens, np.array([len(tokens)]), depth), [np.empty(0, np.uint64)] * 2
+    *_, weights, (shards, named) = Placed(columns, Trunk(none, none, 1, n_shards)).dealt()
+
+    dealt = [np.repeat(column, weights) for column in named.values()]
+    assert Counter(zip(*dealt)) == Counter(zip(*columns))
+    assert weights.max() >= 10_000 - depth
+    assert shards.tolist() == sorted(shards) and shards[-1] < n_shards
+    last_words = named.get("back_1", named["token"])
+    assert len(set(zip(last_words, shards))) == len(set(last_words))
